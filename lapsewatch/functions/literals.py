@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable
 from datetime import datetime
@@ -23,7 +24,7 @@ def texts(values: Iterable[str]) -> str:
 
 def double(value: float) -> str:
     """A double that reads back bit for bit."""
-    return f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def timestamp(value: datetime) -> str:

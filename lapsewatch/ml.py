@@ -1,0 +1,53 @@
+"""The risk model as a ``pyspark.ml`` estimator, for use in a ``Pipeline``."""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasSeed
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+
+from lapsewatch.operators.scoring import RiskModel
+from lapsewatch.operators.training import fit_model
+from lapsewatch.settings import FOREST, ForestSettings
+
+
+class RiskForestModel(Model):
+    """Adds the columns of ``RiskModel.score``. Keep it by saving ``model`` in a ``ModelStore``."""
+
+    def __init__(self, model: RiskModel):
+        super().__init__()
+        self.model = model
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.model.score(dataset)
+
+
+class RiskForest(Estimator[RiskForestModel], HasSeed, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits preparation, isolation forest, cutoff and score bounds on a DataFrame that has the customer features."""
+
+    numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
+    sampleSize = Param(Params._dummy(), "sampleSize", "rows that each tree is grown from", TypeConverters.toInt)
+    cutoffPercentile = Param(
+        Params._dummy(), "cutoffPercentile", "percentile of training scores above which anomalies lie", TypeConverters.toInt
+    )
+
+    def __init__(self, **values: int):
+        super().__init__()
+        self._setDefault(
+            numTrees=FOREST.n_trees,
+            sampleSize=FOREST.sample_size,
+            cutoffPercentile=FOREST.cutoff_percentile,
+            seed=FOREST.seed,
+        )
+        self._set(**values)
+
+    def _fit(self, dataset: DataFrame) -> RiskForestModel:
+        settings = ForestSettings(
+            n_trees=self.getOrDefault(self.numTrees),
+            sample_size=self.getOrDefault(self.sampleSize),
+            cutoff_percentile=self.getOrDefault(self.cutoffPercentile),
+            seed=self.getSeed(),
+        )
+        return RiskForestModel(fit_model(dataset, self.uid, settings))

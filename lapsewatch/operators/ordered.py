@@ -91,7 +91,7 @@ def as_of_join(rows: DataFrame, at: str, history: DataFrame, order: Sequence[str
         .withColumn("latest", so_far)
         .where("_asks")
         .join(F.broadcast(inherited), [*keys, _SLICE], "left")
-        .selectExpr(*rows.columns, "coalesce(latest, _inherited) AS latest")
+        .selectExpr(*rows.columns, "greatest(latest, _inherited) AS latest")
     )
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from lapsewatch.operators.ordered import running_totals
 from lapsewatch.operators.percentiles import exact_percentiles
 from lapsewatch.session import concurrently
 
+UNSEEN_CODE = -1
+
 # A vocabulary within these limits is written into the query plan. A longer one stays a table.
 INLINE_CLASSES = 1024
 INLINE_BYTES = 65_536
@@ -51,18 +52,24 @@ class FeatureFit:
     def is_long(self) -> bool:
         return len(self.codes) < self.n_classes
 
-    def inline_code(self) -> str:
-        """The code of the feature's column, or null. Maps are searched in order, so the valid values come first."""
+    def inline_value(self) -> str:
+        """The prepared value of the feature's column, taking any category outside ``codes`` as unseen."""
+        if not self.feature.is_category:
+            return self.scaled(f"coalesce({self.feature.column}, {double(self.median)})")
+        return f"coalesce({self.known_value()}, {double((UNSEEN_CODE - self.mean) / self.scale)})"
+
+    def known_value(self) -> str:
+        """The prepared value of a category among ``codes``, and null for any other.
+
+        Scaling the codes beforehand keeps the generated code for all features small enough for the JVM to compile.
+        Maps are searched in order, so the valid values come first.
+        """
         entries = sorted(self.codes.items(), key=lambda entry: entry[0] not in self.feature.domain)
-        pairs = ", ".join(f"{text(value)}, {code}" for value, code in entries)
+        pairs = ", ".join(f"{text(value)}, {double((code - self.mean) / self.scale)}" for value, code in entries)
         return f"try_element_at(map({pairs}), {or_unknown(self.feature.column)})" if entries else "NULL"
 
-    def prepared_value(self, code: str | None = None) -> str:
-        if self.feature.is_category:
-            filled = f"coalesce({code or self.inline_code()}, -1)"
-        else:
-            filled = f"coalesce({self.feature.column}, {double(self.median)})"
-        return f"({filled} - {double(self.mean)}) / {double(self.scale)}"
+    def scaled(self, value: str) -> str:
+        return f"({value} - {double(self.mean)}) / {double(self.scale)}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,26 +80,17 @@ class Preparation:
     vocabulary: DataFrame
 
     def apply(self, customers: DataFrame, name: str = "prepared") -> DataFrame:
-        """Add an array with each customer's 19 prepared values. A category that was never seen is coded -1.
-
-        Only customers with a rare value of a long vocabulary are joined to it; all others stay where they are.
-        """
-        customers = conform(customers)
-        long = [fit for fit in self.fits if fit.is_long]
-        if not long:
-            return customers.withColumn(name, F.expr(self._inline_values))
-        usual = " AND ".join(f"{or_unknown(fit.feature.column)} IN ({texts(_USUAL_VALUES)})" for fit in long)
-        common = customers.where(usual).withColumn(name, F.expr(self._inline_values))
-        return common.unionByName(self._by_join(customers.where(f"NOT ({usual})"), long, name).select(common.columns))
+        """Add an array with each customer's 19 prepared values."""
+        return self._select(customers, lambda values: ["*", f"array({', '.join(values)}) AS {name}"])
 
     def matrix(self, customers: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The ``keep`` columns and one column of prepared values per feature."""
-        return self.apply(customers).selectExpr(*keep, *feature_columns("prepared"))
+        return self._select(customers, lambda values: [*keep, *map("{} AS {}".format, values, FEATURE_COLUMNS)])
 
     def unseen(self, customers: DataFrame) -> DataFrame:
         """The category values that would be coded -1, with how many customers have them and since when."""
         candidates = {
-            fit.name: f"IF({fit.inline_code()} IS NULL, {or_unknown(fit.feature.column)}, NULL)"
+            fit.name: f"IF({fit.known_value()} IS NULL, {or_unknown(fit.feature.column)}, NULL)"
             for fit in self.fits
             if fit.feature.is_category
         }
@@ -108,20 +106,26 @@ class Preparation:
             .join(self.vocabulary, ["feature", "category_value"], "left_anti")
         )
 
-    @cached_property
-    def _inline_values(self) -> str:
-        return f"array({', '.join(fit.prepared_value() for fit in self.fits)})"
+    def _select(self, customers: DataFrame, columns: Callable[[list[str]], list[str]]) -> DataFrame:
+        """Select the ``columns`` made of the prepared values.
 
-    def _by_join(self, customers: DataFrame, long: Sequence[FeatureFit], name: str) -> DataFrame:
-        keyed = customers.withColumns({f"{fit.name}_value": F.expr(or_unknown(fit.feature.column)) for fit in long})
+        Only customers with a rare value of a long vocabulary are joined to it; all others stay where they are.
+        """
+        customers = conform(customers)
+        inline = columns([fit.inline_value() for fit in self.fits])
+        long = {fit.name: or_unknown(fit.feature.column) for fit in self.fits if fit.is_long}
+        if not long:
+            return customers.selectExpr(*inline)
+        usual = " AND ".join(f"{value} IN ({texts(_USUAL_VALUES)})" for value in long.values())
+        rare = customers.where(f"NOT ({usual})").selectExpr("*", *(f"{v} AS {name}_value" for name, v in long.items()))
         vocabularies = [
-            self.vocabulary.where(F.col("feature") == fit.name).selectExpr(
-                f"category_value AS {fit.name}_value", f"code AS {fit.name}_code"
-            )
-            for fit in long
+            self.vocabulary.where(f"feature = {text(name)}").selectExpr(f"category_value {name}_value", f"code {name}_code")
+            for name in long
         ]
-        values = (fit.prepared_value(f"{fit.name}_code" if fit.is_long else None) for fit in self.fits)
-        return look_up(keyed, vocabularies, customers.columns).withColumn(name, F.expr(f"array({', '.join(values)})"))
+        joined = [f.scaled(f"coalesce({f.name}_code, {UNSEEN_CODE})") if f.is_long else f.inline_value() for f in self.fits]
+        rare = look_up(rare, vocabularies, customers.columns).selectExpr(*columns(joined))
+        common = customers.where(usual).selectExpr(*inline)
+        return common.union(rare.select(common.columns))
 
 
 def feature_columns(values: str) -> list[str]:

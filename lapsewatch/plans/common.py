@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.errors import NothingToDo
 from lapsewatch.session import local_frame, scratch_path, with_columns
-from lapsewatch.sources.installation import Installation
-from lapsewatch.sources.tables import Tables
+from lapsewatch.sources.installation import Installation, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +33,7 @@ def returns(columns: str) -> Callable[[Query], Query]:
                 log.warning("%s has no rows: %s", query.__name__, reason)
                 return local_frame(spark, [], columns)
 
-        run.columns = columns
+        run.output_columns = columns
         return run
 
     return decorate
@@ -42,7 +41,7 @@ def returns(columns: str) -> Callable[[Query], Query]:
 
 def installation_over(spark: SparkSession, data_dir: str) -> Installation:
     """A fresh installation that starts from the input tables."""
-    return Installation(spark, scratch_path(spark, "installation"), Tables(spark, data_dir))
+    return Installation(spark, scratch_path(spark, "installation"), open_tables(spark, data_dir))
 
 
 def empty_installation(spark: SparkSession) -> Installation:

@@ -12,6 +12,7 @@ from lapsewatch.operators.customers import PENDING, PROCESSED, apply_marks
 from lapsewatch.plans.common import empty_installation, installation_over, returns
 from lapsewatch.schemas import RESULT_TABLES
 from lapsewatch.session import checkpoint
+from lapsewatch.sources.installation import open_tables
 from lapsewatch.sources.tables import Tables
 
 
@@ -19,7 +20,7 @@ from lapsewatch.sources.tables import Tables
 def seed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded CSV files into an empty customer table, as pending rows numbered from 1."""
     site = empty_installation(spark)
-    loading.seed(site, Tables(spark, data_dir).read("upload_lines"))
+    loading.seed(site, open_tables(spark, data_dir).read("upload_lines"))
     return site.customers.read()
 
 
@@ -34,13 +35,13 @@ def append_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns(RESULT_TABLES["file_audits"])
 def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, before loading, which uploaded files have all features and what else they carry."""
-    return uploads.audit_files(Tables(spark, data_dir).read("upload_lines"))
+    return uploads.audit_files(open_tables(spark, data_dir).read("upload_lines"))
 
 
 @returns(RESULT_TABLES["rejected_lines"])
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every uploaded line that a load would drop, with the reason."""
-    parsed = checkpoint(uploads.parse_lines(Tables(spark, data_dir).read("upload_lines")))
+    parsed = checkpoint(uploads.parse_lines(open_tables(spark, data_dir).read("upload_lines")))
     quarantine = empty_installation(spark).results("rejected_lines")
     quarantine.append(uploads.rejected_lines(parsed), "uploads")
     return quarantine.read()
@@ -63,20 +64,20 @@ def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns(f"id bigint, {TYPED_FEATURES}")
 def scan_by_state(spark: SparkSession, data_dir: str, processed: bool = False) -> DataFrame:
     """The customers still waiting for a refit once reported marks are counted; with ``processed``, all the others."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return apply_marks(tables.customers, _reported_ids(tables).distinct()).where(PROCESSED if processed else PENDING)
 
 
 @returns(f"cohort string, row_no bigint, {TYPED_FEATURES}")
 def generate_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable stable and at-risk test customers, a half and three tenths as many as there are real ones."""
-    return cohorts.ordinary_cohorts(spark, _cohort_sizes(Tables(spark, data_dir)))
+    return cohorts.ordinary_cohorts(spark, _cohort_sizes(open_tables(spark, data_dir)))
 
 
 @returns(f"row_no bigint, kind string, {TYPED_FEATURES}")
 def generate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable test customers of four impossible kinds, a fifth as many as there are real ones."""
-    return cohorts.anomalies(spark, _cohort_sizes(Tables(spark, data_dir)).anomaly)
+    return cohorts.anomalies(spark, _cohort_sizes(open_tables(spark, data_dir)).anomaly)
 
 
 @returns("cohort string, n_rows bigint, n_pending bigint, first_id bigint, last_id bigint")

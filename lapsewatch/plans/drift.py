@@ -1,7 +1,9 @@
-"""Drift among customers, and differences among the saved models."""
+"""Drift among customers, and differences among the saved models: all of them, or the ``versions`` named."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from lapsewatch.operators.customers import PROCESSED
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.plans.common import empty_installation, returns
 from lapsewatch.session import checkpoint, concurrently, spread
+from lapsewatch.sources.installation import open_tables
 from lapsewatch.sources.tables import Tables
 
 
 @returns("feature string, ks_distance double, ks_band string, pending_mean double, processed_mean double")
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features of the pending customers have moved away from the processed ones."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     return drift.feature_drift(model.preparation.apply(customers))
 
 
@@ -42,7 +45,7 @@ def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns("week_a date, week_b date, n_a bigint, n_b bigint, ks_distance double")
 def approx_ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact score summary per week of arrivals, and estimate the drift between any two weeks from those."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     stored = empty_installation(spark).results("weekly_summaries")
     summaries = drift.weekly_summaries(model.score(customers)).withColumn("model_version", F.lit(model.version))
     stored.replace(summaries, model.version)
@@ -53,15 +56,15 @@ def approx_ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """model_version string, lowest_score double, highest_score double, widened_min double, widened_max double,
     n_clipped bigint, fresh_cutoff double"""
 )
-def score_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_bounds(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """Whether each saved model's bounds and cutoff still suit today's customers."""
-    return comparisons.check_bounds(*_customers_and_models(Tables(spark, data_dir)))
+    return comparisons.check_bounds(*_customers_and_models(open_tables(spark, data_dir), versions))
 
 
 @returns("version_a string, version_b string, n_customers bigint, ks_distance double")
-def ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ks_distance(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """How far apart the score distributions of any two saved models lie on the processed customers."""
-    customers, models = _customers_and_models(Tables(spark, data_dir), at_least=2)
+    customers, models = _customers_and_models(open_tables(spark, data_dir), versions, at_least=2)
     return comparisons.distances_between(customers.where(PROCESSED), models)
 
 
@@ -69,46 +72,49 @@ def ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """model_version string, is_serving boolean, n_customers bigint, mean_score double, std_score double,
     anomaly_rate_pct double, rate_ok boolean, n_newly_flagged bigint, n_cleared bigint"""
 )
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """Every saved model evaluated on the processed customers, to help choose which to activate."""
-    tables = Tables(spark, data_dir)
-    customers, models = _customers_and_models(tables)
+    tables = open_tables(spark, data_dir)
+    customers, models = _customers_and_models(tables, versions)
     return comparisons.compare_with(customers.where(PROCESSED), models, _serving_among(models, tables))
 
 
 @returns("model_version string, from_tier string, to_tier string, n_customers bigint")
-def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_migration(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """How many processed customers would change tier if another saved model were activated."""
-    tables = Tables(spark, data_dir)
-    customers, models = _customers_and_models(tables, at_least=2)
+    tables = open_tables(spark, data_dir)
+    customers, models = _customers_and_models(tables, versions, at_least=2)
     return comparisons.tier_migration(customers.where(PROCESSED), models, _serving_among(models, tables))
 
 
 @returns("model_version string, n_customers bigint, n_left bigint, auc double, n_anomalies bigint, n_left_anomalies bigint")
-def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_backtest(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """Each saved model's scores against the outcomes recorded in the uploaded files, which no model ever saw."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     parsed, models = concurrently(
-        spark, lambda: checkpoint(uploads.parse_lines(tables.read("upload_lines"))), lambda: _models(tables, 1)
+        spark, lambda: checkpoint(uploads.parse_lines(tables.read("upload_lines"))), lambda: _models(tables, versions)
     )
     known = parsed.where(f"{uploads.ACCEPTED} AND outcome IN ('Yes', 'No')").selectExpr("*", "outcome = 'Yes' AS gone")
     return comparisons.backtest(known, "gone", models)
 
 
 def _scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     return model.score(customers)
 
 
-def _models(tables: Tables, at_least: int) -> list[RiskModel]:
-    models = tables.packages.load_all()
+def _models(tables: Tables, versions: Sequence[str], at_least: int = 1) -> list[RiskModel]:
+    models = (tables.packages.only(versions) if versions else tables.packages).load_all()
     if len(models) < at_least:
         raise NoModel(f"it takes {at_least} saved models, and there are {len(models)}")
     return models
 
 
-def _customers_and_models(tables: Tables, at_least: int = 1) -> tuple[DataFrame, list[RiskModel]]:
-    return tuple(concurrently(tables.spark, lambda: spread(tables.customers, "id"), lambda: _models(tables, at_least)))
+def _customers_and_models(
+    tables: Tables, versions: Sequence[str], at_least: int = 1
+) -> tuple[DataFrame, list[RiskModel]]:
+    customers, models = concurrently(tables.spark, lambda: tables.customers, lambda: _models(tables, versions, at_least))
+    return spread(customers, "id"), models
 
 
 def _serving_among(models: list[RiskModel], tables: Tables) -> RiskModel:
@@ -116,4 +122,4 @@ def _serving_among(models: list[RiskModel], tables: Tables) -> RiskModel:
     for model in models:
         if model.version == version:
             return model
-    raise NoModel(f"version {version} has no saved package")
+    raise NoModel(f"version {version} is not among the saved models")

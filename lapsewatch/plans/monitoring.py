@@ -12,7 +12,7 @@ from lapsewatch.operators.replay import replay_statuses
 from lapsewatch.plans.common import AS_OF, installation_over, returns
 from lapsewatch.schemas import CHARTED_RUN
 from lapsewatch.settings import REPORT_DAYS
-from lapsewatch.sources.tables import Tables
+from lapsewatch.sources.installation import open_tables
 
 
 @returns(
@@ -22,7 +22,7 @@ from lapsewatch.sources.tables import Tables
 )
 def monitoring_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = REPORT_DAYS) -> DataFrame:
     """The recent evaluation runs, newest first, ready for charting."""
-    return run_history.recent_runs(Tables(spark, data_dir).runs, now, days)
+    return run_history.recent_runs(open_tables(spark, data_dir).runs, now, days)
 
 
 @returns(
@@ -31,13 +31,13 @@ def monitoring_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF,
 )
 def monitoring_summary(spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = REPORT_DAYS) -> DataFrame:
     """Recent model health in one row."""
-    return run_history.summarise(Tables(spark, data_dir).runs, now, days)
+    return run_history.summarise(open_tables(spark, data_dir).runs, now, days)
 
 
 @returns(CHARTED_RUN)
 def last_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven newest runs for the overview's trend chart, with gaps filled."""
-    return run_history.last_runs(Tables(spark, data_dir).runs)
+    return run_history.last_runs(open_tables(spark, data_dir).runs)
 
 
 @returns(
@@ -46,31 +46,31 @@ def last_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def recent_alerts(spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = REPORT_DAYS) -> DataFrame:
     """The recent alerts, newest first."""
-    return run_history.recent_alerts(Tables(spark, data_dir).read("run_alerts"), now, days)
+    return run_history.recent_alerts(open_tables(spark, data_dir).read("run_alerts"), now, days)
 
 
 @returns("run_id bigint, previous_run_id bigint, score_change double, rate_change double, direction string")
 def run_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mean score and the anomaly rate moved from each run to the next."""
-    return run_history.with_changes(Tables(spark, data_dir).runs)
+    return run_history.with_changes(open_tables(spark, data_dir).runs)
 
 
 @returns("run_id bigint, n_previous int, trend double")
 def health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's health trend, from the stored statuses of the seven runs before it."""
-    return run_history.with_trend(Tables(spark, data_dir).runs)
+    return run_history.with_trend(open_tables(spark, data_dir).runs)
 
 
 @returns("run_id bigint, status string, reason string, differs boolean")
 def health_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run judged under today's limits, with the deciding figure and whether it was judged otherwise before."""
-    return run_history.judge(Tables(spark, data_dir).runs)
+    return run_history.judge(open_tables(spark, data_dir).runs)
 
 
 @returns("run_id bigint, trend double, status string")
 def status_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history judged anew, each new status feeding the trend of the runs after it."""
-    return replay_statuses(Tables(spark, data_dir).runs)
+    return replay_statuses(open_tables(spark, data_dir).runs)
 
 
 @returns(
@@ -87,7 +87,7 @@ def derive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def degraded_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive degraded runs grouped into incidents, with their length, worst drift and rollbacks."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return run_history.degraded_episodes(tables.runs, tables.read("run_alerts"))
 
 
@@ -97,5 +97,5 @@ def degraded_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def alerts_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert next to the last evaluation of its model version before it was raised."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return run_history.alerts_with_runs(tables.read("run_alerts"), tables.runs)

@@ -13,7 +13,7 @@ from lapsewatch.operators.customers import PENDING, PROCESSED, profile
 from lapsewatch.plans.common import AS_OF, installation_over, returns
 from lapsewatch.schemas import FEATURE_MATRIX
 from lapsewatch.session import local_frame
-from lapsewatch.sources.tables import Tables
+from lapsewatch.sources.installation import open_tables
 
 _FILLED_FEATURES = ", ".join(f"{f.column} {'string' if f.is_category else 'double'}" for f in FEATURES)
 _SCALER = "feature string, feature_no int, fill_value double, mean double, scale double"
@@ -47,19 +47,19 @@ def feature_snapshot(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 @returns(f"id bigint, {_FILLED_FEATURES}, n_filled int")
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the customers without gaps: medians for missing numbers and Unknown for missing categories."""
-    return preparation.fill_missing(Tables(spark, data_dir).customers)
+    return preparation.fill_missing(open_tables(spark, data_dir).customers)
 
 
 @returns("feature string, category_value string, code int, n_customers bigint")
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer code of every category value among the processed customers."""
-    return preparation.fit_vocabulary(Tables(spark, data_dir).customers.where(PROCESSED))
+    return preparation.fit_vocabulary(open_tables(spark, data_dir).customers.where(PROCESSED))
 
 
 @returns(_SCALER)
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill value, mean and scale that standardise each feature of the processed customers."""
-    fits = preparation.fit_preparation(Tables(spark, data_dir).customers.where(PROCESSED)).fits
+    fits = preparation.fit_preparation(open_tables(spark, data_dir).customers.where(PROCESSED)).fits
     rows = [
         {"feature": fit.name, "feature_no": number, "fill_value": fit.median, "mean": fit.mean, "scale": fit.scale}
         for number, fit in enumerate(fits, start=1)
@@ -70,11 +70,11 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns("feature string, category_value string, n_customers bigint, n_pending bigint, first_seen timestamp_ntz")
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values that the serving model has never seen; many of them call for a full retrain."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     return model.preparation.unseen(customers)
 
 
 @returns("feature string, n_missing bigint, n_present bigint, n_distinct bigint, median double")
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass look at each feature before a fit: gaps, distinct values and the likely fill value."""
-    return profile(Tables(spark, data_dir).customers)
+    return profile(open_tables(spark, data_dir).customers)

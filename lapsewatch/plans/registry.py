@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.jobs import versions
 from lapsewatch.operators import registry, run_history
 from lapsewatch.plans.common import AS_OF, installation_over, returns
-from lapsewatch.sources.tables import Tables
+from lapsewatch.sources.installation import open_tables
 
 _VALUES = "model_path string, trained_on_records bigint, notes string, training_date timestamp_ntz, is_active boolean"
 VERSION_STATE = f"model_version string, {_VALUES}"
@@ -19,7 +19,7 @@ VERSION_STATE = f"model_version string, {_VALUES}"
 @returns(f"model_version string, recency bigint, {_VALUES}, n_entries bigint")
 def registry_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every model version, newest first, with at most one active."""
-    return registry.newest_first(registry.current_state(Tables(spark, data_dir).read("model_registry")))
+    return registry.newest_first(registry.current_state(open_tables(spark, data_dir).read("model_registry")))
 
 
 @returns(
@@ -28,7 +28,7 @@ def registry_view(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def registry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry in one row, with the name that the next trained model will get."""
-    return registry.summarise(Tables(spark, data_dir).read("model_registry"))
+    return registry.summarise(open_tables(spark, data_dir).read("model_registry"))
 
 
 @returns(VERSION_STATE)
@@ -57,7 +57,7 @@ def rollback_model(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
 )
 def version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version: how often it was registered, how its runs went and what alerts it drew."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return run_history.version_scorecard(tables.read("model_registry"), tables.runs, tables.read("run_alerts"))
 
 

@@ -12,7 +12,7 @@ from lapsewatch.operators.tiers import tiered
 from lapsewatch.plans.common import installation_over, returns
 from lapsewatch.schemas import THRESHOLDS
 from lapsewatch.session import concurrently, spread
-from lapsewatch.sources.tables import Tables
+from lapsewatch.sources.installation import open_tables
 
 
 @returns("section string, label string, n_customers bigint, figure double")
@@ -27,7 +27,7 @@ def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def top_risk_customers(spark: SparkSession, data_dir: str, count: int = reports.TOP_CUSTOMERS) -> DataFrame:
     """The processed customers with the highest adjusted risk, with the details that a retention call needs."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     scored = ExplainedModel.against(customers, model).explain(spread(customers.where(PROCESSED), "id"))
     details = ["id", "contract", "tenure", "monthlycharges", "internetservice", "paymentmethod"]
     return reports.riskiest(tiered(scored, "adjusted_score", details).rows, "adjusted_score", count)
@@ -36,7 +36,7 @@ def top_risk_customers(spark: SparkSession, data_dir: str, count: int = reports.
 @returns("market_id bigint, risk_rank int, id bigint, risk_score double, risk_tier string, summary string")
 def market_top_risk(spark: SparkSession, data_dir: str, count: int = reports.TOP_CUSTOMERS) -> DataFrame:
     """Each market's riskiest processed customers by base score, with the three features that drive each."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     scored, explained = concurrently(
         spark,
         lambda: tiered(model.score(customers.where(PROCESSED)), "base_score", ["id", "market_id"]).rows,
@@ -49,7 +49,7 @@ def market_top_risk(spark: SparkSession, data_dir: str, count: int = reports.TOP
 @returns(f"market_id bigint, n_customers bigint, {THRESHOLDS}")
 def market_tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier thresholds for each market from its own processed customers' base scores."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     return reports.market_thresholds(model.score(customers.where(PROCESSED)), "base_score")
 
 
@@ -59,7 +59,7 @@ def market_tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def segment_risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk by contract, internet service and payment method, with all subtotals; ``*`` stands for any value."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     scored = model.score(customers.where(PROCESSED))
     return reports.segment_cube(tiered(scored, "base_score", ["anomaly_label", *reports.SEGMENTS]).rows)
 
@@ -67,7 +67,7 @@ def segment_risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns("kind string, n_customers bigint, n_anomalies bigint, mean_score double")
 def impossible_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count customers with impossible billing or services, and see whether the model flags them."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     return reports.impossible_kinds(model.score(customers))
 
 
@@ -77,12 +77,12 @@ def impossible_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def retention_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk month-to-month customers, with the risk that a one-year or two-year contract would remove."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     return projections.retention_offers(tiered(model.score(customers), "base_score", ["id", *projections.TERMS]).rows)
 
 
 @returns("scenario string, month_no int, n_customers bigint, mean_score double, n_high_risk bigint")
 def portfolio_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of the whole customer base month by month under the three contract scenarios."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     return projections.portfolio_outlook(*tiered(model.score(customers), "base_score", projections.TERMS))

@@ -10,7 +10,7 @@ from lapsewatch.operators.registry import current_state
 from lapsewatch.plans.common import empty_installation, installation_over, returns
 from lapsewatch.plans.registry import VERSION_STATE
 from lapsewatch.plans.training import RUN_FIGURES
-from lapsewatch.sources.tables import Tables
+from lapsewatch.sources.installation import open_tables
 from lapsewatch.streaming import customers, registry, requests
 
 
@@ -18,7 +18,7 @@ from lapsewatch.streaming import customers, registry, requests
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load uploaded files into the customer table as they arrive, setting bad lines aside."""
     site = empty_installation(spark)
-    customers.ingest_lines(site, Tables(spark, data_dir).stream("upload_lines")).awaitTermination()
+    customers.ingest_lines(site, open_tables(spark, data_dir).stream("upload_lines")).awaitTermination()
     return site.customers.read()
 
 
@@ -29,7 +29,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of a fresh installation that refits, calibrates and evaluates on each month's arrivals."""
     site = empty_installation(spark)
-    customers.retrain_on_history(site, Tables(spark, data_dir).customers)
+    customers.retrain_on_history(site, open_tables(spark, data_dir).customers)
     return site.runs.read().selectExpr("*", "trunc(date(arrived_through), 'month') AS arrival_month")
 
 
@@ -37,7 +37,7 @@ def stream_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_training_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the refit window of the newest customers up to date as customers arrive."""
     site = empty_installation(spark)
-    customers.keep_training_window(site, Tables(spark, data_dir).stream("raw_customers")).awaitTermination()
+    customers.keep_training_window(site, open_tables(spark, data_dir).stream("raw_customers")).awaitTermination()
     return site.results("training_window").read()
 
 
@@ -69,7 +69,7 @@ def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each caller's accepted, invalid and malformed requests per day as they arrive."""
     site = empty_installation(spark)
-    requests.watch_quality(site, Tables(spark, data_dir).stream("api_requests")).awaitTermination()
+    requests.watch_quality(site, open_tables(spark, data_dir).stream("api_requests")).awaitTermination()
     return requests.request_quality(site).read()
 
 

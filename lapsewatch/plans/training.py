@@ -21,8 +21,7 @@ from lapsewatch.operators.training import grow_models
 from lapsewatch.plans.common import empty_installation, installation_over, returns
 from lapsewatch.schemas import THRESHOLDS
 from lapsewatch.session import local_frame
-from lapsewatch.sources.installation import Installation
-from lapsewatch.sources.tables import Tables
+from lapsewatch.sources.installation import Installation, open_tables
 
 RUN_FIGURES = """mean_anomaly_score double, std_anomaly_score double, anomaly_rate_pct double, ks_distance double,
     trend_score double, status string"""
@@ -36,7 +35,7 @@ _DAILY_REPORT = f"""model_version string, new_records bigint, trained_on_records
 @returns("tree int, node int, depth int, feature string, threshold double, n_rows int")
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow an isolation forest from the processed customers and list its nodes."""
-    (model,) = grow_models(Tables(spark, data_dir).customers.where(PROCESSED))
+    (model,) = grow_models(open_tables(spark, data_dir).customers.where(PROCESSED))
     return spark.createDataFrame(pa.table(model.nodes)).selectExpr(
         "* EXCEPT (feature, threshold)",
         f"{risk.node_depth('node')} AS depth",
@@ -93,7 +92,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of a fresh installation after loading the uploads and two daily jobs, the second with no work."""
     site = empty_installation(spark)
-    daily.bring_up(site, Tables(spark, data_dir).read("upload_lines"))
+    daily.bring_up(site, open_tables(spark, data_dir).read("upload_lines"))
     daily.run_daily(site)
     return site.runs.read().withColumn("pending_after", F.lit(_count_pending(site)))
 
@@ -105,7 +104,7 @@ def cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every package as tables, read those back, and list each node with what it needs from the preparation."""
     store = empty_installation(spark).models
-    store.save_tables(Tables(spark, data_dir).packages, "packages")
+    store.save_tables(open_tables(spark, data_dir).packages, "packages")
     saved = store.read_batch("packages")
     fits = "transform(features, fit -> struct(fit.name, fit.mean, fit.scale, fit.n_classes)) AS fits"
     summary = broadcast_if_small(saved.summary.selectExpr("model_version", "global_min", "global_max", fits))
@@ -124,7 +123,7 @@ def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns("id bigint, market_id bigint, anomaly_score double, anomaly_label int, base_score double")
 def market_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one forest per market, and judge each customer against its own market."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     fitted = markets.fit_market_forests(customers, model.preparation)
     empty_installation(spark).results("market_forests").replace(fitted.models, model.version)
     return fitted.scores
@@ -136,14 +135,14 @@ def market_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def walk_forward_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a daily refit would have seen each day's arrivals, having been trained on earlier customers only."""
-    customers, model = Tables(spark, data_dir).customers_and_model()
+    customers, model = open_tables(spark, data_dir).customers_and_model()
     return backtests.walk_forward(customers, model.preparation)
 
 
 @returns("id bigint, mean_score double, std_score double, n_flagged int")
 def forest_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell firm anomalies from chance ones by scoring the processed customers under five independent forests."""
-    return backtests.seed_stability(Tables(spark, data_dir).customers.where(PROCESSED))
+    return backtests.seed_stability(open_tables(spark, data_dir).customers.where(PROCESSED))
 
 
 def _only_a_refit(plan: training.TrainingPlan | None) -> training.TrainingPlan:

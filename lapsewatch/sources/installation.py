@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 from typing import Any
@@ -11,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch import schemas
 from lapsewatch.operators import registry
 from lapsewatch.operators.scoring import RiskModel
-from lapsewatch.session import concurrently
-from lapsewatch.sources.files import CommitLog
-from lapsewatch.sources.models import ModelStore
+from lapsewatch.session import concurrently, struct_of
+from lapsewatch.sources.files import CommitLog, Folder
+from lapsewatch.sources.models import ModelStore, ModelTables
 from lapsewatch.sources.snapshots import Snapshots
 from lapsewatch.sources.stored import CustomerTable, StoredTable
 from lapsewatch.sources.tables import Tables
 
+_DESCRIPTION = "installation.json"
+_KEPT_AS = {"raw_customers": "customers", "model_registry": "registry", "model_metrics": "runs", "run_alerts": "alerts"}
+
 
 class Journal:
     """Remembers what a job set out to do, so that after a stop it finishes that rather than deciding anew."""
@@ -40,11 +44,19 @@ class Installation:
     """The customers, models, registry, logs and results under ``path``. One job at a time may change each table.
 
     Given ``existing`` tables, it takes over their customers, packages, registry and logs where they lie: those are
-    never copied or changed, and whatever the installation adds or alters is kept under ``path``.
+    never copied or changed, and whatever the installation adds or alters is kept under ``path``. It remembers them,
+    so they need only be named the first time.
     """
 
     def __init__(self, spark: SparkSession, path: str, existing: Tables | None = None):
-        self.spark, self.path, self.existing = spark, str(path).rstrip("/"), existing
+        folder, origin = Folder(spark, str(path)), existing and existing.path
+        if not folder.exists(_DESCRIPTION):
+            folder.write_text(_DESCRIPTION, json.dumps({"existing": origin}))
+        elif (recorded := json.loads(folder.read_text(_DESCRIPTION))["existing"]) != origin:
+            if existing:
+                raise ValueError(f"the installation at {path} starts from {recorded or 'nothing'}, not from {origin}")
+            existing = open_tables(spark, recorded)
+        self.spark, self.path, self.existing = spark, folder.path, existing
         self._results: dict[str, StoredTable] = {}
 
     def __truediv__(self, name: str) -> str:
@@ -96,3 +108,30 @@ class Installation:
 
     def _inherit(self, read: Callable[[Tables], Any]) -> Callable[[], Any] | None:
         return (lambda: read(self.existing)) if self.existing else None
+
+
+class InstallationTables(Tables):
+    """An installation's present state in the shape of the input tables, so that every report runs on it too."""
+
+    def __init__(self, site: Installation):
+        super().__init__(site.spark, site.path)
+        self._site = site
+
+    def read(self, name: str) -> DataFrame:
+        if name in _KEPT_AS:
+            return getattr(self._site, _KEPT_AS[name]).read().selectExpr(*struct_of(schemas.INPUT_TABLES[name]).names)
+        return self._site.existing.read(name) if self._site.existing else super().read(name)
+
+    @cached_property
+    def packages(self) -> ModelTables:
+        return self._site.models.read()
+
+    def serving_model(self) -> RiskModel:
+        return self._site.serving_model()
+
+
+def open_tables(spark: SparkSession, path: str) -> Tables:
+    """The tables at ``path``, which is a folder of input tables or that of an installation."""
+    if Folder(spark, str(path)).exists(_DESCRIPTION):
+        return InstallationTables(Installation(spark, path))
+    return Tables(spark, path)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -62,11 +62,14 @@ class ModelTables(NamedTuple):
         nodes = spark.createDataFrame(pa.table(model.nodes)).withColumn("model_version", F.lit(model.version))
         return cls(**tables, nodes=nodes.coalesce(1))
 
-    def only(self, version: str) -> ModelTables:
-        return ModelTables(*(table.where(f"model_version = {text(version)}") for table in self))
+    def only(self, versions: Collection[str]) -> ModelTables:
+        return ModelTables(*(table.where(F.col("model_version").isin(*versions)) for table in self))
+
+    def without(self, versions: Collection[str]) -> ModelTables:
+        return ModelTables(*(table.where(~F.col("model_version").isin(*versions)) for table in self))
 
     def load(self, version: str) -> RiskModel:
-        models = self.only(version).load_all()
+        models = self.only([version]).load_all()
         if not models:
             raise NoModel(f"version {version} has no saved package")
         return models[0]
@@ -75,7 +78,7 @@ class ModelTables(NamedTuple):
         """The models in order of their names. Raises ``BrokenPackage`` if the tables disagree about one."""
         summaries, nodes = concurrently(
             self.summary.sparkSession,
-            lambda: collect_at_most(self.summary, MAX_MODELS, "models; load them in groups"),
+            lambda: collect_at_most(self.summary, MAX_MODELS, "models at once; name the versions to use"),
             self.nodes.limit(MAX_MODELS * MAX_NODES).toArrow,
         )
         models = []
@@ -129,6 +132,16 @@ class ModelStore:
         folder = self._folder_of_version(version)
         return folder and self._folder / folder
 
+    def read(self) -> ModelTables:
+        """All packages; of a version that was saved more than once, the last."""
+        parts, shadowed = [[local_frame(self._spark, [], columns) for columns in _COLUMNS.values()]], []
+        for commit in reversed([commit for commit in self._log.records() if commit["versions"]]):
+            parts.append(self._tables(commit["folder"]).without(set(shadowed) & set(commit["versions"])))
+            shadowed += commit["versions"]
+        if self._existing:
+            parts.append(self._existing().without(shadowed))
+        return ModelTables(*(reduce(DataFrame.unionByName, tables) for tables in zip(*parts)))
+
     def read_batch(self, batch: str) -> ModelTables:
         return self._tables(self._folder_of_batch(batch))
 

@@ -22,8 +22,8 @@ class Tables:
     """Read-only access to the tables, each with its stated schema."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self._folder = Folder(spark, str(path))
+        self.spark, self.path = spark, self._folder.path
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(struct_of(INPUT_TABLES[name])).parquet(self._checked_path(name))
