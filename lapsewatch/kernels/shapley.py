@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
-from lapsewatch.kernels.trees import Forest
+from lapsewatch.kernels.trees import ROW_BLOCK, Forest, gather_bits
 
-_ROW_BLOCK = 10_000
+_PATHS_AT_ONCE = 32
 _TREES_AT_ONCE = 10
 _WIDTH = 4  # features per lookup table; NumPy fetches four doubles about as fast as one
 
@@ -27,41 +29,42 @@ class Explainer:
         self._forest = forest
         self._steps, self._matters = _steps(forest)
         self._unit = math.lcm(*range(1, forest.depth + 1))
+        self._paths: list[tuple[int, int]] = []
         self._lookups = defaultdict(list)
         payouts = [_payouts(level + 1, self._unit) for level in range(forest.depth)]
-        patterns = self._patterns(background)
+        patterns = partial(self._patterns, len(background), *forest.answers(background))
         for first in range(0, forest.n_trees, _TREES_AT_ONCE):
-            trees = first + np.flatnonzero(self._matters[1, first : first + _TREES_AT_ONCE])
-            self._tabulate(trees, patterns, payouts)
+            self._tabulate(first + np.flatnonzero(self._matters[1, first : first + _TREES_AT_ONCE]), patterns, payouts)
+        # Reused from block to block: asking the system for this much memory anew costs more than filling it.
+        self._buffer = np.empty((len(self._paths), ROW_BLOCK), f"u{forest.pattern_bits // 8}")
 
     def attributions(self, rows: np.ndarray) -> np.ndarray:
         """One value per row and feature; positive where the feature shortens the row's paths."""
         totals = np.zeros(rows.shape[::-1])
-        for start in range(0, len(rows), _ROW_BLOCK):
-            block = slice(start, start + _ROW_BLOCK)
-            patterns = self._patterns(rows[block])
-            subtotal, found = np.empty((2, len(rows[block]), _WIDTH))
-            for features, ((split, table), *others) in self._lookups.items():
-                table.take(patterns[split], axis=0, out=subtotal, mode="wrap")
-                for split, table in others:
-                    subtotal += table.take(patterns[split], axis=0, out=found, mode="wrap")
-                for feature, values in zip(features, subtotal.T):
-                    totals[feature, block] += values
+        for start in range(0, len(rows), ROW_BLOCK):
+            self._add_up(rows[start : start + ROW_BLOCK], totals[:, start : start + ROW_BLOCK])
         return totals.T
 
-    def _patterns(self, rows: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """By node and tree, each row's bit set of the levels down to that split at which it would go right."""
-        answers, answer_no = self._forest.turns(rows)
-        goes_right = np.unpackbits(answers.view(np.uint8), axis=1, count=len(rows))
-        bits = (1 << np.arange(self._forest.depth)).astype(np.min_scalar_type(2**self._forest.depth - 1))
-        patterns = {}
-        for (node, tree), answer in zip(np.argwhere(self._matters).tolist(), answer_no[self._matters].tolist()):
-            pattern = patterns[node, tree] = goes_right[answer] * bits[node.bit_length() - 1]
-            if node > 1:
-                pattern |= patterns[node // 2, tree]
-        return patterns
-
-    def _tabulate(self, tree: np.ndarray, background: dict, payouts: list[np.ndarray]) -> None:
+    def _add_up(self, rows: np.ndarray, totals: np.ndarray) -> None:
+        answers, patterns = self._forest.answers(rows), self._buffer[:, : len(rows)]
+        for first in range(0, len(self._paths), _PATHS_AT_ONCE):
+            some = slice(first, first + _PATHS_AT_ONCE)
+            patterns[some] = self._patterns(len(rows), *answers, *np.transpose(self._paths[some]))
+        subtotal, found = np.empty((2, len(rows), _WIDTH))
+        for features, ((path, table), *others) in self._lookups.items():
+            table.take(patterns[path], axis=0, out=subtotal, mode="wrap")
+            for path, table in others:
+                subtotal += table.take(patterns[path], axis=0, out=found, mode="wrap")
+            for feature, values in zip(features, subtotal.T):
+                totals[feature] += values
+
+    def _patterns(self, n_rows: int, answers: np.ndarray, answer_no: np.ndarray, node: np.ndarray, tree: np.ndarray):
+        """Per split and row, the bit set of the levels down to that split at which the row would go right."""
+        above = np.frexp(node)[1][:, None] - 1 - np.arange(self._forest.pattern_bits)
+        asked = np.where(above >= 0, answer_no[node[:, None] >> above.clip(0), tree[:, None]], 0)
+        return gather_bits(answers.take(asked, axis=0))[:, :n_rows]
+
+    def _tabulate(self, tree: np.ndarray, background_patterns: Callable, payouts: list[np.ndarray]) -> None:
         """Descend some trees level by level; a split hands its table on to one child, and the last one keeps it.
 
         ``failed`` gives, per split and pattern, the features that lead away from the split, as a bit set in which
@@ -77,7 +80,7 @@ class Explainer:
             bit = 1 << (features == features[:, -1:]).argmax(axis=1, keepdims=True)
             left_failed, right_failed = np.hstack([failed, failed | bit]), np.hstack([failed | bit, failed])
 
-            seen = np.array([background[split] for split in zip(node.tolist(), tree.tolist())])
+            seen = background_patterns(node, tree)
             worth = -self._steps[node, tree] / (self._unit * seen.shape[1] * self._forest.n_trees)
             table = _summed_payouts(right_failed, seen, payout, self._unit) * worth[:, None, None]
             table.reshape(len(node), 2, -1, level + 1)[..., :level] += inherited[:, None]
@@ -97,7 +100,8 @@ class Explainer:
         for start in range(0, len(distinct), _WIDTH):
             features = tuple(distinct[start : start + _WIDTH])
             levels = [on_path.index(feature) for feature in features] + [0] * (_WIDTH - len(features))
-            self._lookups[features].append((split, table.take(levels, axis=1)))
+            self._lookups[features].append((len(self._paths), table.take(levels, axis=1)))
+        self._paths.append(split)
 
 
 def _steps(forest: Forest) -> tuple[np.ndarray, np.ndarray]:

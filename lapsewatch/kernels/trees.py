@@ -8,8 +8,8 @@ LEAF = -1
 EULER_GAMMA = 0.5772156649
 NODE_FIELDS = ("tree", "node", "feature", "threshold", "n_rows")
 MAX_DEPTH = 10  # arrays double with every level; ten levels cover trees grown from up to 1,024 rows
+ROW_BLOCK = 10_000
 
-_WALK_BLOCK = 10_000
 _TREES_AT_ONCE = 10
 
 
@@ -20,6 +20,23 @@ def expected_depth(n_rows: np.ndarray) -> np.ndarray:
     return np.where(n_rows > 2, estimate, n_rows - 1.0)
 
 
+def gather_bits(answers: np.ndarray) -> np.ndarray:
+    """Turn groups of 8 or 16 answers into one integer per group and row, whose bit k is the row's bit in answer k.
+
+    This transposes small bit matrices in place by swapping ever smaller blocks (Warren, "Hacker's Delight", 7-3).
+    """
+    n_groups, width, n_words = answers.shape
+    for size in (1 << power for power in reversed(range(width.bit_length() - 1))):
+        low, high = answers.reshape(-1, 2, size * n_words).swapaxes(0, 1)
+        swap = low >> size
+        swap ^= high
+        swap &= (2**64 - 1) // (2**size + 1)
+        high ^= swap
+        swap <<= size
+        low ^= swap
+    return answers.view(f"u{width // 8}").reshape(n_groups, 64 * n_words)
+
+
 class Forest:
     """A forest as arrays indexed by node and tree. A root is node 1; node k has children 2k and 2k + 1.
 
@@ -31,6 +48,7 @@ class Forest:
         self.depth = int(node.max()).bit_length() - 1
         if self.depth > MAX_DEPTH:
             raise ValueError(f"trees of depth {self.depth} exceed the limit of {MAX_DEPTH}")
+        self.pattern_bits = 8 if self.depth <= 8 else 16
         self.n_trees = int(tree.max()) + 1
         self.typical_length = float(expected_depth(n_rows.max()))
         shape = (2 << self.depth, self.n_trees)
@@ -43,29 +61,37 @@ class Forest:
         on_feature = {f: np.flatnonzero(feature == f) for f in np.unique(feature[feature != LEAF])}
         self._splits = {f: (node[at], tree[at], threshold[at]) for f, at in on_feature.items()}
 
-    def turns(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def answers(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put every split's question to every row.
 
         Returns the distinct answers, each with one bit per row that is set where the row goes right, and for each
-        node and tree the number of its answer.
+        node and tree the number of its answer. Answer 0 sends all rows left. The bits are so ordered that
+        ``gather_bits`` gives the rows back in their own order.
         """
-        columns = np.ascontiguousarray(np.pad(rows.T, [(0, 0), (0, -len(rows) % 64)], mode="edge"))
-        answers = [np.zeros((1, columns.shape[1] // 8), np.uint8)]
-        answer_no = np.zeros(self.feature.shape, np.intp)
+        n_words = -(-len(rows) // 64)
+        word, bit = np.divmod(np.arange(64 * n_words).reshape(-1, self.pattern_bits).T.ravel(), 64)
+        bit = np.uint64(1) << bit.astype(np.uint64)
+        answers, answer_no = [np.zeros((1, n_words), np.uint64)], np.zeros(self.feature.shape, np.intp)
+        falling = np.ascontiguousarray(-rows.T)
         for feature, (node, tree, threshold) in self._splits.items():
-            gap = np.searchsorted(np.sort(columns[feature]), threshold, side="right")
-            _, first, same = np.unique(gap, return_index=True, return_inverse=True)
+            # With the rows in falling order of value, every answer is some number of leading rows.
+            order = falling[feature].argsort()
+            n_right, same = np.unique(falling[feature].take(order).searchsorted(-threshold), return_inverse=True)
+            order = order[: n_right[-1]]
+            joining = np.zeros((len(n_right), n_words), np.uint64)
+            first_answer = np.repeat(np.arange(0, joining.size, n_words), np.diff(n_right, prepend=0))
+            np.add.at(joining.reshape(-1), first_answer + word.take(order), bit.take(order))
             answer_no[node, tree] = sum(map(len, answers)) + same
-            answers.append(np.packbits(columns[feature] > threshold[first, None], axis=1))
-        return np.concatenate(answers).view(np.uint64), answer_no
+            answers.append(joining.cumsum(axis=0, out=joining))
+        return np.concatenate(answers), answer_no
 
     def path_lengths(self, rows: np.ndarray) -> np.ndarray:
         """Mean over the trees of the length of each row's path; a row's result ignores the other rows."""
         totals = np.zeros(len(rows))
         bottom = self.length[1 << self.depth :].T.copy()
-        for start in range(0, len(rows), _WALK_BLOCK):
-            total = totals[start : start + _WALK_BLOCK]
-            answers, answer_no = self.turns(rows[start : start + _WALK_BLOCK])
+        for start in range(0, len(rows), ROW_BLOCK):
+            total = totals[start : start + ROW_BLOCK]
+            answers, answer_no = self.answers(rows[start : start + ROW_BLOCK])
             for first in range(0, self.n_trees, _TREES_AT_ONCE):
                 trees = slice(first, first + _TREES_AT_ONCE)
                 for lengths, route in zip(bottom[trees], self._routes(answers, answer_no[:, trees])):
@@ -74,9 +100,10 @@ class Forest:
 
     def _routes(self, answers: np.ndarray, answer_no: np.ndarray) -> np.ndarray:
         """Per tree and row, the place in the bottom level where the row ends; 64 rows descend per machine word."""
-        routes = np.zeros((answer_no.shape[1], 64 * answers.shape[1]), np.min_scalar_type(2**self.depth - 1))
+        turns = np.zeros((answer_no.shape[1], self.pattern_bits, answers.shape[1]), np.uint64)
         taken = []
         for level in range(self.depth):
+            # Each earlier turn picks, bit by bit, one half of the level's answers.
             turn = answers.take(answer_no[1 << level : 2 << level], axis=0)
             for went_right in taken:
                 left, turn = turn[: len(turn) // 2], turn[len(turn) // 2 :]
@@ -84,9 +111,8 @@ class Forest:
                 turn &= went_right
                 turn ^= left
             taken.append(turn[0])
-            routes += routes
-            routes += np.unpackbits(turn[0].view(np.uint8), axis=1)
-        return routes
+            turns[:, self.depth - 1 - level] = turn[0]
+        return gather_bits(turns)
 
     def anomaly_scores(self, path_lengths: np.ndarray) -> np.ndarray:
         """Map path lengths onto 0-1, short paths being anomalous. A forest of one row gives 0.5."""
