@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.functions.literals import timestamp
 from lapsewatch.operators import cohorts, customers, uploads
-from lapsewatch.operators.ordered import numbered
+from lapsewatch.operators.ordered import numbered_as_stored
+from lapsewatch.session import concurrently
 from lapsewatch.settings import SEED, utc_now
 from lapsewatch.sources.installation import Installation
 
@@ -46,9 +47,9 @@ def append_cohorts(
 
 def quarantine_invalid(site: Installation, batch: str) -> DataFrame:
     """Check all customers, copy those that fail to ``invalid_customers``, and return every verdict."""
-    checked = customers.validate(site.customers.read())
-    site.results("invalid_customers").append(checked.where("NOT is_valid"), batch)
-    return checked
+    stored = site.customers.read()
+    site.results("invalid_customers").append(customers.invalid_only(stored), batch)
+    return customers.validate(stored)
 
 
 def _load(
@@ -60,13 +61,16 @@ def _load(
     now: datetime | None,
 ) -> None:
     """Report on files and lines, and then store the customers, whose commit is what completes the batch."""
-    accepted_first = [F.expr(f"NOT {uploads.ACCEPTED}"), "file_id", "line_no"]
-    parsed = numbered(uploads.parse_lines(lines), accepted_first, "id", start=first_id)
-    reports = {"file_audits": uploads.audit_files(lines), "rejected_lines": uploads.rejected_lines(parsed)}
+    parsed = uploads.parse_lines(lines, in_order=True)
+    reports = {"file_audits": uploads.audit_files(lines), "rejected_lines": parsed.rejected}
     if "file_path" in lines.columns:
         reports["file_names"] = lines.where("line_no = 0")
-    site.append_results(reports, batch)
-    store(_as_pending(parsed.where(uploads.ACCEPTED), now), batch)
+    with_ids, *_ = concurrently(
+        site.spark,
+        lambda: numbered_as_stored(parsed.accepted, "id", first_id),
+        *(partial(site.results(name).append, rows, batch) for name, rows in reports.items()),
+    )
+    store(_as_pending(with_ids, now), batch)
 
 
 def _as_pending(rows: DataFrame, now: datetime | None) -> DataFrame:

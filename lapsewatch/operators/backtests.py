@@ -101,10 +101,12 @@ def _fit_windows(
     dated: DataFrame, floors: list[int], n_days: int, preparation: Preparation, settings: ForestSettings
 ) -> DataFrame:
     """Send each row to the spans of later days whose ``floors`` it reaches; there, cut and fit each day's window."""
-    reaches = f"(floor, span) -> IF(id >= floor AND day_no + 1 < (span + 1) * {_DAYS_PER_TASK}, span, NULL)"
-    spans = f"array_compact(transform(array({', '.join(f'{floor}L' for floor in floors)}), {reaches}))"
-    candidates = preparation.apply(dated.where("id >= own_floor")).selectExpr(
-        f"explode({spans}) AS span", "day_no", "id", f"{pool_draw(settings.seed)} AS draw", "prepared"
+    all_floors = f"array({', '.join(f'{floor}L' for floor in floors)})"
+    candidates = (
+        preparation.apply(dated.where("id >= own_floor"))
+        .selectExpr("day_no", "id", "prepared", f"posexplode({all_floors}) AS (span, floor)")
+        .where(f"id >= floor AND span >= (day_no + 1) DIV {_DAYS_PER_TASK}")
+        .selectExpr("span", "day_no", "id", f"{pool_draw(settings.seed)} AS draw", "prepared")
     )
 
     def fit(span: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.features import FEATURES, NUMERICS, require_features
 from lapsewatch.functions.literals import double, text
 from lapsewatch.functions.numbers import finite, uniform
-from lapsewatch.functions.validation import from_text, invalid_names
+from lapsewatch.functions.validation import from_text, invalid_names, is_valid
 from lapsewatch.settings import SEED
 
 PROCESSED = "is_processed = 1"
@@ -42,6 +42,12 @@ def validate(customers: DataFrame) -> DataFrame:
     )
 
 
+def invalid_only(customers: DataFrame) -> DataFrame:
+    """The rows of ``validate`` that fail, gathered into few partitions; reasons are spelled out for these alone."""
+    failing = conform(customers).where(f"NOT ({' AND '.join(map(is_valid, FEATURES))})")
+    return validate(failing.hint("rebalance"))
+
+
 def apply_marks(customers: DataFrame, marks: DataFrame) -> DataFrame:
     """Flag the customers whose ``id`` is among the distinct ids of ``marks``. Only pending customers are joined."""
     marked = customers.where(PENDING).join(marks.selectExpr("id", "1 AS marked"), "id", "left")

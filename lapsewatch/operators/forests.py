@@ -75,11 +75,14 @@ def score_by_own_forest(prepared: DataFrame, forests: DataFrame, key: str, tasks
     rows = prepared.selectExpr(key, "int(pmod(xxhash64(id), n_chunks)) AS chunk", "id", "prepared")
     copies = forests.selectExpr(key, "explode(sequence(0, int(n_chunks) - 1)) AS chunk", "forest")
     dealt = rows.unionByName(copies, allowMissingColumns=True).repartition(tasks, key, "chunk")
+    # Arrow takes quadratic time to write long runs of null lists, so customers carry an empty forest instead.
+    empty = f"struct({', '.join(f'array() AS {name}' for name in NODE_FIELDS)})"
+    dealt = dealt.sortWithinPartitions(key, F.isnotnull("id")).withColumn("forest", F.expr(f"coalesce(forest, {empty})"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = None
         for batch in batches:
-            starts = np.flatnonzero(batch["forest"].is_valid()).tolist()
+            starts = np.flatnonzero(batch["id"].is_null()).tolist()
             for start, end in zip([-1, *starts], [*starts, len(batch)]):
                 if start >= 0:
                     forest = Forest(unpack(batch["forest"][start]))
@@ -88,7 +91,7 @@ def score_by_own_forest(prepared: DataFrame, forests: DataFrame, key: str, tasks
                     yield part.select([key, "id"]).append_column("anomaly_score", pa.array(scores))
 
     columns = f"{key} {rows.schema[key].dataType.simpleString()}, id bigint, anomaly_score double"
-    return dealt.sortWithinPartitions(key, F.col("forest").isNull()).mapInArrow(score, columns)
+    return dealt.mapInArrow(score, columns)
 
 
 def grow_from(pool: pa.Table, population: int, settings: ForestSettings, seed: int) -> dict[str, np.ndarray]:

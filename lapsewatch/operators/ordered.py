@@ -24,8 +24,12 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the partition above, and the
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add a gap-free row number. ``order`` must tell all rows apart; the result comes in that order."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(in_order.withColumn(name, F.monotonically_increasing_id()))
+    return numbered_as_stored(checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order)), name, start)
+
+
+def numbered_as_stored(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of a checkpoint, filtered or not, in the order in which they lie there. Nothing is shuffled."""
+    placed = rows.withColumn(name, F.monotonically_increasing_id())
     slice_no = f"int(shiftright({name}, {_ROW_BITS}))"
     sizes = dict(placed.groupBy(F.expr(slice_no)).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)

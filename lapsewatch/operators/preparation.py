@@ -79,13 +79,15 @@ class Preparation:
     fits: tuple[FeatureFit, ...]
     vocabulary: DataFrame
 
-    def apply(self, customers: DataFrame, name: str = "prepared") -> DataFrame:
-        """Add an array with each customer's 19 prepared values."""
-        return self._select(customers, lambda values: ["*", f"array({', '.join(values)}) AS {name}"])
+    def apply(self, customers: DataFrame) -> DataFrame:
+        """Add the array ``prepared`` with each customer's 19 prepared values."""
+        rows, (values,) = prepared_values(customers, [self])
+        return rows.selectExpr(*(f"`{name}`" for name in customers.columns), f"array({', '.join(values)}) AS prepared")
 
     def matrix(self, customers: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The ``keep`` columns and one column of prepared values per feature."""
-        return self._select(customers, lambda values: [*keep, *map("{} AS {}".format, values, FEATURE_COLUMNS)])
+        rows, (values,) = prepared_values(customers, [self])
+        return rows.selectExpr(*keep, *(f"{value} AS {column}" for value, column in zip(values, FEATURE_COLUMNS)))
 
     def unseen(self, customers: DataFrame) -> DataFrame:
         """The category values that would be coded -1, with how many customers have them and since when."""
@@ -106,26 +108,19 @@ class Preparation:
             .join(self.vocabulary, ["feature", "category_value"], "left_anti")
         )
 
-    def _select(self, customers: DataFrame, columns: Callable[[list[str]], list[str]]) -> DataFrame:
-        """Select the ``columns`` made of the prepared values.
 
-        Only customers with a rare value of a long vocabulary are joined to it; all others stay where they are.
-        """
-        customers = conform(customers)
-        inline = columns([fit.inline_value() for fit in self.fits])
-        long = {fit.name: or_unknown(fit.feature.column) for fit in self.fits if fit.is_long}
-        if not long:
-            return customers.selectExpr(*inline)
-        usual = " AND ".join(f"{value} IN ({texts(_USUAL_VALUES)})" for value in long.values())
-        rare = customers.where(f"NOT ({usual})").selectExpr("*", *(f"{v} AS {name}_value" for name, v in long.items()))
-        vocabularies = [
-            self.vocabulary.where(f"feature = {text(name)}").selectExpr(f"category_value {name}_value", f"code {name}_code")
-            for name in long
-        ]
-        joined = [f.scaled(f"coalesce({f.name}_code, {UNSEEN_CODE})") if f.is_long else f.inline_value() for f in self.fits]
-        rare = look_up(rare, vocabularies, customers.columns).selectExpr(*columns(joined))
-        common = customers.where(usual).selectExpr(*inline)
-        return common.union(rare.select(common.columns))
+def prepared_values(customers: DataFrame, preparations: Sequence[Preparation]) -> tuple[DataFrame, list[list[str]]]:
+    """The customers, perhaps with helper columns, and for each preparation the expressions of its values over them.
+
+    Only customers with a rare value of a long vocabulary are joined to it; all others stay where they are.
+    """
+    customers = conform(customers)
+    values, long = [], {}
+    for number, preparation in enumerate(preparations):
+        helpers = {fit.name: f"_{fit.name}_{number}" for fit in preparation.fits if fit.is_long}
+        values.append([helpers.get(fit.name) or fit.inline_value() for fit in preparation.fits])
+        long.update({helpers[fit.name]: (fit, preparation.vocabulary) for fit in preparation.fits if fit.is_long})
+    return _join_long_vocabularies(customers, long) if long else customers, values
 
 
 def feature_columns(values: str) -> list[str]:
@@ -174,6 +169,21 @@ def fill_missing(customers: DataFrame) -> DataFrame:
     return customers.withColumn("n_filled", F.expr(n_filled)).withColumns({c: F.expr(v) for c, v in filled.items()})
 
 
+def _join_long_vocabularies(customers: DataFrame, long: Mapping[str, tuple[FeatureFit, DataFrame]]) -> DataFrame:
+    """Add a column of prepared values under each of the given names."""
+    keys = {f"{name}_key": or_unknown(fit.feature.column) for name, (fit, _) in long.items()}
+    usual = " AND ".join(f"{value} IN ({texts(_USUAL_VALUES)})" for value in dict.fromkeys(keys.values()))
+    codes = [
+        vocabulary.where(f"feature = {text(fit.name)}").selectExpr(f"category_value AS {name}_key", f"code AS {name}")
+        for name, (fit, vocabulary) in long.items()
+    ]
+    rare = customers.where(f"NOT ({usual})").withColumns({key: F.expr(value) for key, value in keys.items()})
+    rare = look_up(rare, codes, ["id"] if "id" in rare.columns else customers.columns).drop(*keys)
+    joined = {name: F.expr(fit.scaled(f"coalesce({name}, {UNSEEN_CODE})")) for name, (fit, _) in long.items()}
+    inline = {name: F.expr(fit.inline_value()) for name, (fit, _) in long.items()}
+    return customers.where(usual).withColumns(inline).unionByName(rare.withColumns(joined))
+
+
 def _long_form(customers: DataFrame, values: Mapping[str, str], *keep: str) -> DataFrame:
     pairs = ", ".join(f"{text(name)}, {value}" for name, value in values.items())
     return customers.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS (feature, category_value)")

@@ -23,7 +23,7 @@ from lapsewatch.functions.numbers import clip
 from lapsewatch.kernels.shapley import Explainer
 from lapsewatch.kernels.trees import Forest
 from lapsewatch.operators.customers import PROCESSED
-from lapsewatch.operators.preparation import Preparation
+from lapsewatch.operators.preparation import Preparation, prepared_values
 from lapsewatch.settings import BACKGROUND_SIZE, SEED
 
 MAX_NODES = 512_000  # bounds the broadcast of a forest at about 12 MB; 100 trees have at most 51,100 nodes
@@ -45,7 +45,7 @@ class RiskModel:
             raise ValueError(f"{self.version} has more than {MAX_NODES} nodes")
 
     @cached_property
-    def path_length(self) -> Callable[[str], Column]:
+    def path_length(self) -> Callable[[Column | str], Column]:
         """A function from a column of prepared values to the column of mean path lengths."""
         forest = _once_per_worker(Forest, self.nodes)
 
@@ -153,9 +153,9 @@ def with_drivers(explained: DataFrame, count: int, fallback: str = "") -> DataFr
 
 def score_with_each(customers: DataFrame, models: Sequence[RiskModel], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the anomaly score under each model, as ``score_0`` and so on, from a single scan."""
-    inputs = {model.preparation: f"prepared_{number}" for number, model in enumerate(models)}
-    for preparation, name in inputs.items():
-        customers = preparation.apply(customers, name)
+    preparations = list(dict.fromkeys(model.preparation for model in models))
+    customers, values = prepared_values(customers, preparations)
+    inputs = {preparation: F.expr(f"array({', '.join(own)})") for preparation, own in zip(preparations, values)}
     lengths = (m.path_length(inputs[m.preparation]).alias(f"length_{number}") for number, m in enumerate(models))
     scores = (f"{model.anomaly_score(f'length_{number}')} AS score_{number}" for number, model in enumerate(models))
     return customers.select(*keep, *lengths).selectExpr(*keep, *scores)

@@ -6,21 +6,23 @@ one huge file is parsed by as many tasks as a thousand small ones.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.features import FEATURE_COLUMNS, FEATURE_NAMES, FEATURES
+from lapsewatch.features import FEATURE_NAMES, FEATURES
 from lapsewatch.functions.literals import texts
+from lapsewatch.functions.numbers import parse_number
 from lapsewatch.functions.parsing import csv_fields
 from lapsewatch.functions.validation import from_text
 from lapsewatch.operators.joins import look_up
-from lapsewatch.session import spread
+from lapsewatch.session import checkpoint, task_count
 
 # Columns that files commonly carry besides the features. The outcome is never a model input.
 CUSTOMER_KEY, OUTCOME = "customerID", "Churn"
 
-ACCEPTED = "reason IS NULL"
-
+_LINE_KEY = ("file_id", "line_no")
 _DATA_LINE = "line_no != 0 AND line_text != ''"
 _MISSING = f"array_except(array({texts(FEATURE_NAMES)}), names)"
 
@@ -43,38 +45,42 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty data line with its typed features and recorded ``outcome``, or the ``reason`` it is refused.
+class ParsedLines(NamedTuple):
+    """Between them, these hold every non-empty data line once, under its ``file_id`` and ``line_no``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
 
-    ``line_text`` is kept for refused lines only. Checkpoint the result before filtering on ``reason``; Spark would
-    otherwise push the filter down and split each line several times.
+
+def parse_lines(lines: DataFrame, in_order: bool = False) -> ParsedLines:
+    """Split each line once, into a checkpoint; with ``in_order``, one that is sorted by file and line.
+
+    Accepted lines have typed features and their recorded ``outcome``; rejected ones their ``reason`` and text.
     """
     places = f"transform(array({texts([*FEATURE_NAMES, OUTCOME])}), name -> int(array_position(names, name)) - 1)"
-    layouts = _headers(lines).where(f"size({_MISSING}) = 0").selectExpr("file_id", "size(names) width", f"{places} places")
-    field = [f"get(fields, places[{position}])" for position in range(len(FEATURES) + 1)]
-    values = (
-        f"""{f"nullif({text}, '')" if feature.is_category else from_text(feature, text)} AS {feature.column}"""
-        for feature, text in zip(FEATURES, field)
-    )
-    reason = """CASE WHEN width IS NULL THEN 'bad_header' WHEN n_fields != width THEN 'field_count'
-        WHEN totalcharges IS NULL THEN 'total_charges' END"""
-    return (
-        look_up(spread(lines.where(_DATA_LINE), "file_id", "line_no"), [layouts], ["line_no"])
-        .withColumn("fields", F.expr(csv_fields("line_text")))
-        .selectExpr("*", "size(fields) AS n_fields", f"{field[-1]} AS outcome", *values)
+    layouts = _headers(lines).where(f"size({_MISSING}) = 0")
+    layouts = checkpoint(layouts.selectExpr("file_id", "size(names) AS width", f"{places} AS places"))
+    laid_out = look_up(lines.where(_DATA_LINE), [layouts], ["line_no"])
+    if in_order:
+        laid_out = laid_out.repartitionByRange(task_count(lines), *_LINE_KEY).sortWithinPartitions(*_LINE_KEY)
+    total_charges = parse_number(f"get(fields, places[{FEATURE_NAMES.index('TotalCharges')}])")
+    reason = f"""CASE WHEN width IS NULL THEN 'bad_header' WHEN size(fields) != width THEN 'field_count'
+        WHEN {total_charges} IS NULL THEN 'total_charges' END"""
+    judged = checkpoint(
+        laid_out.selectExpr("*", f"{csv_fields('line_text')} AS fields")
+        .selectExpr("*", f"{reason} AS reason")
         .selectExpr(
-            "file_id",
-            "line_no",
-            f"{reason} AS reason",
-            f"IF({reason} IS NULL, NULL, line_text) AS line_text",
-            "outcome",
-            *FEATURE_COLUMNS,
+            *_LINE_KEY,
+            "reason",
+            "IF(reason IS NULL, NULL, line_text) AS line_text",
+            "IF(reason IS NULL, transform(places, place -> nullif(get(fields, place), '')), NULL) AS picked",
         )
     )
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(f"NOT {ACCEPTED}").select("file_id", "line_no", "reason", "line_text")
+    typed = (f"{from_text(feature, f'get(picked, {n})')} AS {feature.column}" for n, feature in enumerate(FEATURES))
+    return ParsedLines(
+        judged.where("reason IS NULL").selectExpr(*_LINE_KEY, *typed, f"get(picked, {len(FEATURES)}) AS outcome"),
+        judged.where("reason IS NOT NULL").drop("picked"),
+    )
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from lapsewatch.operators import cohorts, uploads
 from lapsewatch.operators.customers import PENDING, PROCESSED, apply_marks
 from lapsewatch.plans.common import empty_installation, installation_over, returns
 from lapsewatch.schemas import RESULT_TABLES
-from lapsewatch.session import checkpoint
 from lapsewatch.sources.installation import open_tables
 from lapsewatch.sources.tables import Tables
 
@@ -41,9 +40,9 @@ def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns(RESULT_TABLES["rejected_lines"])
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every uploaded line that a load would drop, with the reason."""
-    parsed = checkpoint(uploads.parse_lines(open_tables(spark, data_dir).read("upload_lines")))
+    parsed = uploads.parse_lines(open_tables(spark, data_dir).read("upload_lines"))
     quarantine = empty_installation(spark).results("rejected_lines")
-    quarantine.append(uploads.rejected_lines(parsed), "uploads")
+    quarantine.append(parsed.rejected, "uploads")
     return quarantine.read()
 
 

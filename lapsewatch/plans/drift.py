@@ -12,7 +12,7 @@ from lapsewatch.operators import comparisons, drift, registry, uploads
 from lapsewatch.operators.customers import PROCESSED
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.plans.common import empty_installation, returns
-from lapsewatch.session import checkpoint, concurrently, spread
+from lapsewatch.session import concurrently, spread
 from lapsewatch.sources.installation import open_tables
 from lapsewatch.sources.tables import Tables
 
@@ -91,10 +91,9 @@ def tier_migration(spark: SparkSession, data_dir: str, versions: Sequence[str] =
 def churn_backtest(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """Each saved model's scores against the outcomes recorded in the uploaded files, which no model ever saw."""
     tables = open_tables(spark, data_dir)
-    parsed, models = concurrently(
-        spark, lambda: checkpoint(uploads.parse_lines(tables.read("upload_lines"))), lambda: _models(tables, versions)
-    )
-    known = parsed.where(f"{uploads.ACCEPTED} AND outcome IN ('Yes', 'No')").selectExpr("*", "outcome = 'Yes' AS gone")
+    lines = spread(tables.read("upload_lines"), "file_id", "line_no")
+    parsed, models = concurrently(spark, lambda: uploads.parse_lines(lines), lambda: _models(tables, versions))
+    known = parsed.accepted.where("outcome IN ('Yes', 'No')").selectExpr("*", "outcome = 'Yes' AS gone")
     return comparisons.backtest(known, "gone", models)
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
-from functools import cached_property, partial
+from collections.abc import Callable
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch import schemas
 from lapsewatch.operators import registry
 from lapsewatch.operators.scoring import RiskModel
-from lapsewatch.session import concurrently, struct_of
+from lapsewatch.session import struct_of
 from lapsewatch.sources.files import CommitLog, Folder
 from lapsewatch.sources.models import ModelStore, ModelTables
 from lapsewatch.sources.snapshots import Snapshots
@@ -98,10 +98,6 @@ class Installation:
             self._results.setdefault(name, StoredTable(self.spark, self / name, schemas.RESULT_TABLES[name]))
         return self._results[name]
 
-    def append_results(self, rows_by_table: Mapping[str, DataFrame], batch: str) -> None:
-        """Append to several result tables side by side."""
-        concurrently(self.spark, *(partial(self.results(n).append, rows, batch) for n, rows in rows_by_table.items()))
-
     def serving_model(self) -> RiskModel:
         """The package of the active version. Raises ``NoModel`` if there is no such version or package."""
         return self.models.load(registry.active_version(self.registry.read()))
