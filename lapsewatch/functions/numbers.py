@@ -7,18 +7,19 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 
 
 def finite(value: str) -> str:
-    """The double, or null if it is NaN or infinite: only those leave NaN as their remainder by infinity."""
-    return f"nanvl(({value}) % double('inf'), NULL)"
+    """The double, or null if it is infinite or NaN, which Spark counts above infinity."""
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def parse_number(value: str) -> str:
     """Text as a double if, outer spaces aside, it is a finite ASCII decimal; otherwise null."""
-    return finite(f"IF({value} RLIKE r'{_DECIMAL}', try_cast({value} AS DOUBLE), NULL)")
+    return f"IF({value} RLIKE r'{_DECIMAL}', {finite(f'try_cast({value} AS DOUBLE)')}, NULL)"
 
 
 def parse_whole(value: str) -> str:
     """Text as an int if it is a number with a whole 32-bit value, such as ``12.0``; otherwise null."""
-    return f"IF({parse_number(value)} % 1 = 0, try_cast(try_cast({value} AS DOUBLE) AS INT), NULL)"
+    number = f"try_cast({value} AS DOUBLE)"
+    return f"IF({value} RLIKE r'{_DECIMAL}' AND {number} % 1 = 0, try_cast({number} AS INT), NULL)"
 
 
 def clip(value: str, low: float, high: float) -> str:
