@@ -4,11 +4,7 @@ from __future__ import annotations
 
 from lapsewatch.features import FEATURE_NAMES
 from lapsewatch.functions.literals import text, texts
-
-# The wording of explanations.
-SUMMARY_OPENING = "Risk driven by: "
-NOT_AVAILABLE = "Explanation not available."
-INCREASES, DECREASES = "increases_risk", "decreases_risk"
+from lapsewatch.wording import DECREASES_RISK, INCREASES_RISK, SUMMARY_OPENING
 
 DRIVERS_TYPE = "array<struct<driver_rank int, feature string, shap_value double, direction string, strength_pct int>>"
 
@@ -39,11 +35,12 @@ def ranked_drivers(attributions: str, count: int) -> str:
         above + 1 AS driver_rank,
         {feature_name("item.place")} AS feature,
         rint({value} * 1e6) / 1e6 + 0D AS shap_value,
-        IF({value} > 0, '{INCREASES}', '{DECREASES}') AS direction,
+        IF({value} > 0, '{INCREASES_RISK}', '{DECREASES_RISK}') AS direction,
         int(100 * (abs({value}) / {strongest}) + 0.5D) AS strength_pct))"""
 
 
 def driver_summary(drivers: str, fallback: str = "") -> str:
     """One line naming the drivers in rank order, each with an arrow; ``fallback`` where there are none."""
-    named = f"transform({drivers}, item -> concat(item.feature, IF(item.direction = '{INCREASES}', ' (↑)', ' (↓)')))"
+    arrow = f"IF(item.direction = '{INCREASES_RISK}', ' (↑)', ' (↓)')"
+    named = f"transform({drivers}, item -> concat(item.feature, {arrow}))"
     return f"coalesce(concat('{SUMMARY_OPENING}', array_join({named}, ', ')), {text(fallback)})"

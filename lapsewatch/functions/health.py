@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lapsewatch.functions.literals import double, first_match, text
 from lapsewatch.settings import LIMITS, HealthLimits
+from lapsewatch.wording import STATUS_ALERT
 
 
 def status_worth(status: str) -> str:
@@ -33,7 +34,7 @@ def judged_reason(ks: str, rate: str, trend: str, limits: HealthLimits = LIMITS)
 
 def alert_message(version: str, status: str, ks: str, rate: str, trend: str) -> str:
     figures = f"{_shown(ks, 4)}, {_shown(rate, 2)}, {_shown(trend, 4)}"
-    return f"format_string('Model %s %s — KS=%s, anomaly_rate=%s%%, trend=%s', {version}, {status}, {figures})"
+    return f"format_string({text(STATUS_ALERT)}, {version}, {status}, {figures})"
 
 
 def _rules(ks: str, rate: str, trend: str, limits: HealthLimits) -> list[tuple[str, str, str]]:

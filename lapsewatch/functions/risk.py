@@ -18,11 +18,9 @@ def expected_depth(n_rows: str) -> str:
     return f"IF({n_rows} > 2, {estimate}, {n_rows} - 1)"
 
 
-def anomaly_score(path_length: str, sample_size: int) -> str:
-    """0-1, near 1 for rows that are isolated quickly; 0.5 under a forest grown from one row."""
-    if sample_size == 1:
-        return "0.5D"
-    return f"power(2, -{path_length} / {expected_depth(str(sample_size))})"
+def anomaly_score(path_length: str, typical_length: float) -> str:
+    """0-1, near 1 for rows that are isolated quickly; 0.5 under a forest grown from one row, which has no paths."""
+    return f"power(2, -{path_length} / {double(typical_length)})" if typical_length else "0.5D"
 
 
 def anomaly_label(score: str, cutoff: str) -> str:

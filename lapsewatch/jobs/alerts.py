@@ -17,6 +17,7 @@ from lapsewatch.operators.ordered import numbered
 from lapsewatch.session import local_frame
 from lapsewatch.settings import LIMITS, HealthLimits, utc_now
 from lapsewatch.sources.installation import Installation
+from lapsewatch.wording import FAILURE_ALERT
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def log_critical(site: Installation, kind: str, message: str, version: str | Non
 
 
 def alert_on_all_runs(site: Installation, batch: str, limits: HealthLimits = LIMITS) -> DataFrame:
-    """Judge every logged run and raise an alert for each bad one that has none of its own yet; return the new alerts."""
+    """Judge every logged run and raise an alert for each bad one that has none yet; return the new alerts."""
     if not site.alerts.has(batch):
         alerted = site.alerts.read().where("run_id IS NOT NULL").select("run_id")
         due = run_history.alerts_for(site.runs.read(), limits).join(alerted, "run_id", "left_anti")
@@ -47,7 +48,8 @@ def alerting_on_failure(site: Installation) -> Iterator[None]:
         yield
     except Exception as error:
         try:
-            log_critical(site, "PIPELINE_FAIL", f"The job failed: {error}", None, utc_now(), f"failure/{uuid.uuid4()}")
+            message = FAILURE_ALERT.format(error=error)
+            log_critical(site, "PIPELINE_FAIL", message, None, utc_now(), f"failure/{uuid.uuid4()}")
         except Exception:
             log.exception("the failure could not be written to the alert log")
         raise

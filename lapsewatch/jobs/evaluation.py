@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from lapsewatch import schemas
 from lapsewatch.errors import NoCustomers
-from lapsewatch.functions import health
+from lapsewatch.functions import health, summaries
 from lapsewatch.jobs import alerts, versions
 from lapsewatch.operators import run_history
 from lapsewatch.operators.customers import PROCESSED
@@ -44,20 +44,32 @@ def log_run(
     now: datetime,
     training: Mapping[str, Any] | None = None,
 ) -> None:
-    """Measure ``scores``, compare them with the earlier runs and append the judged run, with any ``training`` facts."""
+    """Measure ``scores``, compare them with earlier runs, and append the judged run with any ``training`` facts."""
     measured = scores.selectExpr(
         "count(*) AS total_records_scored",
         "avg(base_score) AS mean_anomaly_score",
         "stddev_pop(base_score) AS std_anomaly_score",
         "try_divide(100 * count_if(anomaly_label = -1), count(*)) AS anomaly_rate_pct",
+        f"{summaries.quantiles('base_score')} AS score_quantiles",
     )
-    figures, history, run_id = concurrently(
-        site.spark, measured.first, lambda: _against_history(site, scores, limits), lambda: site.runs.next_id("run_id")
+    newest = run_history.newest_runs(site.runs.read(), limits.trend_runs)
+    newest = newest.selectExpr("*", f"{health.status_worth('status')} AS worth")
+    figures, earlier, run_id = concurrently(
+        site.spark, measured.first, newest.collect, lambda: site.runs.next_id("run_id")
     )
     if not figures.total_records_scored:
         raise NoCustomers("there are no processed customers to evaluate on")
-    run = {"run_id": run_id, "logged_at": now, **figures.asDict(), **history, **(training or {})}
-    run.update(model_version=model.version, global_min=model.global_min, global_max=model.global_max)
+    run = {
+        "run_id": run_id,
+        "logged_at": now,
+        "model_version": model.version,
+        "global_min": model.global_min,
+        "global_max": model.global_max,
+        "ks_distance": _drift(scores, figures, earlier[0], limits) if earlier else 0.0,
+        "trend_score": fmean(run.worth for run in earlier) if earlier else 1.0,
+        **figures.asDict(),
+        **(training or {}),
+    }
     site.runs.append(run_history.judge(local_frame(site.spark, [run], schemas.RUN_LOG), limits), batch)
 
 
@@ -72,13 +84,13 @@ def act_on_run(site: Installation, batch: str, limits: HealthLimits) -> Row:
     return run
 
 
-def _against_history(site: Installation, scores: DataFrame, limits: HealthLimits) -> dict[str, float]:
-    """The trend of the newest runs, and the drift from the last one, of which only mean, deviation and size are kept."""
-    newest = run_history.newest_runs(site.runs.read(), limits.trend_runs)
-    runs = newest.selectExpr("*", f"{health.status_worth('status')} AS worth").collect()
-    if not runs:
-        return {"ks_distance": 0.0, "trend_score": 1.0}
-    mean, deviation, size = runs[0].mean_anomaly_score, runs[0].std_anomaly_score, runs[0].total_records_scored
-    comparable = None not in (mean, deviation, size) and deviation >= 0 and size >= 1
-    drift = ks_to_clipped_normal(scores, "base_score", mean, deviation, size) if comparable else 0.0
-    return {"ks_distance": drift, "trend_score": fmean(run.worth for run in runs)}
+def _drift(scores: DataFrame, figures: Row, last: Row, limits: HealthLimits) -> float:
+    """The KS distance from the last run, whose scores themselves are not kept; 0 if too little is known of it."""
+    if limits.drift_from_quantiles and last.score_quantiles:
+        both = [{"now": figures.score_quantiles, "before": last.score_quantiles}]
+        both = local_frame(scores.sparkSession, both, "now array<double>, before array<double>")
+        return both.selectExpr(summaries.ks_between("now", "before")).first()[0]
+    mean, deviation, size = last.mean_anomaly_score, last.std_anomaly_score, last.total_records_scored
+    if None in (mean, deviation, size) or deviation < 0 or size < 1:
+        return 0.0
+    return ks_to_clipped_normal(scores, "base_score", mean, deviation, size)

@@ -48,8 +48,15 @@ class Serving:
             self._tiers[score] = kept_tiers(self.site, self.model, score, lambda: self._calibrate(score))
         return self._tiers[score]
 
+    def get_ready(self, route: Route) -> None:
+        """Work out all that a route needs. Only thresholds for adjusted scores have to wait for the background."""
+        if route.score == "base_score":
+            concurrently(self.site.spark, lambda: self.explained, lambda: self.tiers(route.score))
+        else:
+            self.tiers(route.score)
+
     def answer(self, judged: DataFrame, route: Route) -> DataFrame:
-        """Answers to a checkpoint of judged requests. A route that is all explanation cannot do without a background."""
+        """Answers to a checkpoint of judged requests. A route without a fallback text needs a background."""
         if route.fallback is None:
             self.explained.require_background()
         return requests.answer_requests(judged, route, self.explained, self.tiers(route.score))
@@ -83,7 +90,7 @@ def answer_requests(site: Installation, received: DataFrame, route: Route, batch
         judged, _ = concurrently(
             site.spark,
             lambda: check_requests(site, received.where(f"route = {text(route.name)}"), batch),
-            lambda: serving.tiers(route.score),
+            lambda: serving.get_ready(route),
         )
         answers.append(serving.answer(judged, route), batch)
     return answers.read_batch(batch)
@@ -108,7 +115,7 @@ def project_timelines(site: Installation, received: DataFrame, batch: str) -> Da
 
 
 def publish_dashboard(site: Installation, batch: str) -> DataFrame:
-    """Store the overview as one row, with the serving version, its thresholds, the newest runs and the latest status."""
+    """Store the overview as one row, with the serving version, its thresholds, the newest runs and their status."""
 
     def build() -> dict:
         serving, customers = Serving(site), site.customers.read()

@@ -15,6 +15,7 @@ from lapsewatch.operators.training import fit_model, refit_model
 from lapsewatch.session import concurrently
 from lapsewatch.settings import FOREST, ForestSettings, utc_now
 from lapsewatch.sources.installation import Installation
+from lapsewatch.wording import FULL_TRAINING_NOTES, REFIT_NOTES
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def carry_out(site: Installation, plan: TrainingPlan, settings: ForestSettings,
             fitted = fit_model(customers if plan.new_records else customers.where(PROCESSED), plan.version, settings)
         site.models.save(fitted, plan.batch)
     model = site.models.load(plan.version)
-    notes = f"Refit of {plan.parent} after {plan.new_records} new customers" if plan.parent else "Trained from scratch"
+    notes = REFIT_NOTES.format(new_records=plan.new_records) if plan.parent else FULL_TRAINING_NOTES
     versions.register(site, plan.version, plan.trained_on_records, notes, now, plan.batch)
     if plan.new_records:
         site.customers.mark_all(plan.position, plan.batch)
@@ -87,8 +88,10 @@ def _plan(site: Installation, full: bool, settings: ForestSettings) -> TrainingP
         trained_on, n_pending, arrived_through = n_customers - n_pending, 0, None
     else:
         trained_on = n_customers
+    if not trained_on:
+        return None
     batch = f"{version}/{uuid.uuid4().hex}"
-    return TrainingPlan(batch, version, parent, position, trained_on, n_pending, arrived_through) if trained_on else None
+    return TrainingPlan(batch, version, parent, position, trained_on, n_pending, arrived_through)
 
 
 def _serving_version(site: Installation) -> str | None:

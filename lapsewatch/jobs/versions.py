@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lapsewatch.jobs.alerts import log_critical
 from lapsewatch.operators import registry
 from lapsewatch.sources.installation import Installation
+from lapsewatch.wording import ACTIVATION_NOTES, ROLLBACK_ALERT
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +22,7 @@ def register(site: Installation, version: str, records: int, notes: str, at: dat
     _put_in_service(site, {**entry, "model_version": version, "notes": notes, "training_date": at}, batch)
 
 
-def activate(site: Installation, version: str, at: datetime, batch: str, notes: str = "Manually activated") -> None:
+def activate(site: Installation, version: str, at: datetime, batch: str, notes: str = ACTIVATION_NOTES) -> None:
     """Put a version into service by hand. Raises ``NoModel`` rather than activate one that could not be loaded."""
     site.models.load(version)
     known = registry.newest_entry(site.registry.read().where(F.col("model_version") == version))
@@ -53,7 +54,7 @@ def roll_back(site: Installation, at: datetime, batch: str, only_from: str | Non
         log.warning("there is no version to roll back to; %s stays active", active.model_version)
         return
     # The alert goes first: until the registry changes, a retry arrives at the same two versions.
-    message = f"Rolled back from degraded {active.model_version} to {entry['model_version']}"
+    message = ROLLBACK_ALERT.format(degraded=active.model_version, target=entry["model_version"])
     log_critical(site, "ROLLBACK", message, entry["model_version"], at, batch)
     _put_in_service(site, entry, batch)
 

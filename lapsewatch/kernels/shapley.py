@@ -113,7 +113,7 @@ def _steps(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         leftmost[at] = leftmost[2 * at]
         steps[at] = leftmost[2 * at + 1] - leftmost[2 * at]
         matters[at] = (steps[at] != 0) | matters[2 * at] | matters[2 * at + 1]
-    return steps, matters
+    return steps * forest.length_unit, matters
 
 
 def _summed_payouts(failed: np.ndarray, seen: np.ndarray, payout: np.ndarray, unit: int) -> np.ndarray:

@@ -40,7 +40,8 @@ def gather_bits(answers: np.ndarray) -> np.ndarray:
 class Forest:
     """A forest as arrays indexed by node and tree. A root is node 1; node k has children 2k and 2k + 1.
 
-    Every tree is padded to the full depth: a node below a leaf repeats the leaf's path length.
+    Every tree is padded to the full depth: a node below a leaf repeats the leaf's path length. Lengths are whole
+    multiples of ``length_unit``, so their sums are exact and rows whose paths are equally long tie exactly.
     """
 
     def __init__(self, nodes: dict[str, np.ndarray]):
@@ -52,9 +53,11 @@ class Forest:
         self.n_trees = int(tree.max()) + 1
         self.typical_length = float(expected_depth(n_rows.max()))
         shape = (2 << self.depth, self.n_trees)
-        self.feature, self.length = np.full(shape, LEAF), np.zeros(shape)
+        self.feature, self.length = np.full(shape, LEAF), np.zeros(shape, np.int64)
         self.feature[node, tree] = feature
-        self.length[node, tree] = np.frexp(node)[1] - 1 + expected_depth(n_rows)
+        self.length_unit = 2.0 ** (int(self.n_trees * (self.depth + self.typical_length)).bit_length() - 62)
+        for part in (np.frexp(node)[1] - 1, expected_depth(n_rows)):
+            self.length[node, tree] += np.rint(part / self.length_unit).astype(np.int64)
         for level in range(1, self.depth + 1):
             at = np.arange(1 << level, 2 << level)
             self.length[at] = np.where(self.feature[at // 2] == LEAF, self.length[at // 2], self.length[at])
@@ -87,7 +90,7 @@ class Forest:
 
     def path_lengths(self, rows: np.ndarray) -> np.ndarray:
         """Mean over the trees of the length of each row's path; a row's result ignores the other rows."""
-        totals = np.zeros(len(rows))
+        totals = np.zeros(len(rows), np.int64)
         bottom = self.length[1 << self.depth :].T.copy()
         for start in range(0, len(rows), ROW_BLOCK):
             total = totals[start : start + ROW_BLOCK]
@@ -96,7 +99,7 @@ class Forest:
                 trees = slice(first, first + _TREES_AT_ONCE)
                 for lengths, route in zip(bottom[trees], self._routes(answers, answer_no[:, trees])):
                     total += lengths.take(route[: len(total)], mode="wrap")
-        return totals / self.n_trees
+        return totals // self.n_trees * self.length_unit
 
     def _routes(self, answers: np.ndarray, answer_no: np.ndarray) -> np.ndarray:
         """Per tree and row, the place in the bottom level where the row ends; 64 rows descend per machine word."""

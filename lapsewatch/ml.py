@@ -30,7 +30,7 @@ class RiskForest(Estimator[RiskForestModel], HasSeed, DefaultParamsReadable, Def
     numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
     sampleSize = Param(Params._dummy(), "sampleSize", "rows that each tree is grown from", TypeConverters.toInt)
     cutoffPercentile = Param(
-        Params._dummy(), "cutoffPercentile", "percentile of training scores above which anomalies lie", TypeConverters.toInt
+        Params._dummy(), "cutoffPercentile", "percentile of scores above which anomalies lie", TypeConverters.toInt
     )
 
     def __init__(self, **values: int):

@@ -156,4 +156,5 @@ def _draw(spark: SparkSession, cohort: str, profile: Mapping[str, str], row_numb
     typed = (f"CAST({values[f.column]} AS {f.sql_type}) AS {f.column}" for f in FEATURES if f.column in values)
     tasks = max(spark.sparkContext.defaultParallelism, len(row_numbers) // _ROWS_PER_TASK)
     rows = spark.range(row_numbers.start, row_numbers.stop, numPartitions=tasks)
-    return rows.selectExpr(f"{text(cohort)} AS cohort", "id", *typed).selectExpr("*", total).withColumnRenamed("id", "row_no")
+    drawn = rows.selectExpr(f"{text(cohort)} AS cohort", "id", *typed).selectExpr("*", total)
+    return drawn.withColumnRenamed("id", "row_no")

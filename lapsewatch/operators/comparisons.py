@@ -98,7 +98,8 @@ def tier_migration(customers: DataFrame, models: Sequence[RiskModel], serving: R
         {"model_version": model.version, "from_tier": from_tier, "to_tier": to_tier, "n": 0}
         for model, from_tier, to_tier in product(others, TIER_ACTIONS, TIER_ACTIONS)
     ]
-    zeros = local_frame(scores.sparkSession, every_move, "model_version string, from_tier string, to_tier string, n int")
+    columns = "model_version string, from_tier string, to_tier string, n int"
+    zeros = local_frame(scores.sparkSession, every_move, columns)
     return moved.unionByName(zeros).groupBy("model_version", "from_tier", "to_tier").agg(F.expr("sum(n) n_customers"))
 
 

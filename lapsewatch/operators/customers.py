@@ -15,7 +15,8 @@ PROCESSED = "is_processed = 1"
 PENDING = "is_processed = 0"
 
 _SKETCH_BITS = 14  # distinct counts are off by about 0.8%
-_MEDIAN_ACCURACY = 4000
+_SKETCH_ACCURACY = 4000
+_MERGED_IDS = 1_000_000
 
 
 def conform(customers: DataFrame) -> DataFrame:
@@ -56,8 +57,18 @@ def apply_marks(customers: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def window_start(customers: DataFrame, size: int) -> tuple[int | None, int]:
-    """The lowest of the ``size`` highest ids, and how many there are. Filtering on it lets a scan skip older rows."""
-    return tuple(customers.select("id").orderBy(F.desc("id")).limit(size).selectExpr("min(id)", "count(*)").first())
+    """The lowest of the ``size`` highest ids, and how many there are. Filtering on it lets a scan skip older rows.
+
+    A plain top-k would send ``size`` ids from every split to one task. So on a table of many splits, sketches first
+    cut away the ids that are certainly too low, each leaving about a thousandth of them.
+    """
+    ids = customers.select("id")
+    if ids.rdd.getNumPartitions() * size > _MERGED_IDS:
+        while (count := ids.count()) > size + _MERGED_IDS:
+            surely_below = double(max(0, 1 - size / count - 2 / _SKETCH_ACCURACY))
+            (floor,) = ids.selectExpr(f"percentile_approx(id, {surely_below}, {_SKETCH_ACCURACY})").first()
+            ids = ids.where(f"id >= {floor}")
+    return tuple(ids.orderBy(F.desc("id")).limit(size).selectExpr("min(id)", "count(*)").first())
 
 
 def sample(customers: DataFrame, share: float, purpose: str, seed: int = SEED) -> DataFrame:
@@ -71,7 +82,7 @@ def profile(customers: DataFrame) -> DataFrame:
     for feature in FEATURES:
         value = feature.column
         sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
-        median = "NULL" if feature.is_category else f"percentile_approx({value}, 0.5, {_MEDIAN_ACCURACY})"
+        median = "NULL" if feature.is_category else f"percentile_approx({value}, 0.5, {_SKETCH_ACCURACY})"
         figures.append(
             f"""struct({text(feature.name)} AS feature, count(*) - count({value}) AS n_missing,
             count({value}) AS n_present, hll_sketch_estimate({sketch}) AS n_distinct, double({median}) AS median)"""

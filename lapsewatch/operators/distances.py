@@ -37,7 +37,9 @@ def ks_by_group(counts: DataFrame, keys: Sequence[str], value: str, left: str, r
     return totals.groupBy(*keys).agg(F.expr(ks_statistic(left, right)).alias("ks_distance"), *also)
 
 
-def auc_by_group(counts: DataFrame, keys: Sequence[str], value: str, hits: str, misses: str, *also: Column) -> DataFrame:
+def auc_by_group(
+    counts: DataFrame, keys: Sequence[str], value: str, hits: str, misses: str, *also: Column
+) -> DataFrame:
     """Each group's ``auc``: the share of hit-miss pairs in which the hit has the higher value, ties counting half."""
     won = f"sum({hits} * ({misses}_upto - {misses} / 2))"
     auc = F.expr(f"try_divide({won}, double(sum({hits})) * sum({misses})) AS auc")

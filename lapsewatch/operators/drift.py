@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import health
+from lapsewatch.functions import health, summaries
 from lapsewatch.functions.explanations import feature_name
 from lapsewatch.operators.customers import PENDING, PROCESSED
 from lapsewatch.operators.distances import ks_by_group
 from lapsewatch.session import checkpoint, collect_at_most, local_frame
 from lapsewatch.settings import LIMITS, MAX_DAYS, HealthLimits
 
-# A week is summarised by this many evenly spaced quantiles. With the sketch's own error, the summary's distribution
-# is within 1/(2 * 250) + 1/2000 = 0.0025 of the week's, so a distance between two weeks is within 0.005.
-SUMMARY_POINTS = 250
-_SUMMARY_ACCURACY = 2000
+_SIDES = {"pending": PENDING, "processed": PROCESSED}
 
 
 def feature_drift(prepared: DataFrame, limits: HealthLimits = LIMITS) -> DataFrame:
@@ -23,9 +20,9 @@ def feature_drift(prepared: DataFrame, limits: HealthLimits = LIMITS) -> DataFra
     counts = (
         prepared.selectExpr("is_processed", "posexplode_outer(prepared) AS (place, value)")
         .groupBy("place", "value")
-        .agg(F.expr(f"count_if({PENDING}) AS pending"), F.expr(f"count_if({PROCESSED}) AS processed"))
+        .agg(*(F.expr(f"count_if({condition}) AS {side}") for side, condition in _SIDES.items()))
     )
-    means = (F.expr(f"try_divide(sum(value * {side}), sum({side})) AS {side}_mean") for side in ("pending", "processed"))
+    means = (F.expr(f"try_divide(sum(value * {side}), sum({side})) AS {side}_mean") for side in _SIDES)
     distances = ks_by_group(counts, ["place"], "value", "pending", "processed", *means).where("ks_distance IS NOT NULL")
     band = health.ks_band("ks_distance", limits)
     return distances.selectExpr(f"{feature_name('place')} AS feature", f"{band} AS ks_band", "* EXCEPT (place)")
@@ -34,7 +31,7 @@ def feature_drift(prepared: DataFrame, limits: HealthLimits = LIMITS) -> DataFra
 def market_drift(scored: DataFrame) -> DataFrame:
     """Per market, the KS distance between pending and processed customers' base scores, and their anomaly rates."""
     counted, figures = [], []
-    for side, condition in {"pending": PENDING, "processed": PROCESSED}.items():
+    for side, condition in _SIDES.items():
         counted += [f"count_if({condition}) AS {side}", f"count_if({condition} AND anomaly_label = -1) AS odd_{side}"]
         figures += [f"sum({side}) AS n_{side}", f"try_divide(100 * sum(odd_{side}), sum({side})) AS {side}_anomaly_pct"]
     counts = scored.where("market_id IS NOT NULL").groupBy("market_id", "base_score").agg(*map(F.expr, counted))
@@ -69,24 +66,17 @@ def daily_drift(scored: DataFrame) -> DataFrame:
 
 def weekly_summaries(scored: DataFrame) -> DataFrame:
     """Per week of arrival, named by its Monday: ``n_customers`` and a fixed number of base-score ``quantiles``."""
-    shares = ", ".join(f"{(point + 0.5) / SUMMARY_POINTS}D" for point in range(SUMMARY_POINTS))
     return scored.groupBy(F.expr("trunc(date(created_at), 'week') AS week")).agg(
         F.expr("count(*) AS n_customers"),
-        F.expr(f"percentile_approx(base_score, array({shares}), {_SUMMARY_ACCURACY}) AS quantiles"),
+        F.expr(f"{summaries.quantiles('base_score')} AS quantiles"),
     )
 
 
-def distances_between_weeks(summaries: DataFrame) -> DataFrame:
+def distances_between_weeks(weeks: DataFrame) -> DataFrame:
     """The estimated KS distance from each week to each later one. The work depends on the calendar alone."""
-    last_week = summaries.selectExpr("max(week)").scalar()
-    earlier = summaries.selectExpr("week AS week_a", "n_customers AS n_a", "quantiles AS a").withColumn("last", last_week)
+    last_week = weeks.selectExpr("max(week)").scalar()
+    earlier = weeks.selectExpr("week AS week_a", "n_customers AS n_a", "quantiles AS a").withColumn("last", last_week)
     earlier = earlier.selectExpr("*", "explode(sequence(week_a, last, INTERVAL 7 DAYS)) AS week_b")
-    later = summaries.selectExpr("week AS week_b", "n_customers AS n_b", "quantiles AS b")
-    steps = "sort_array(transform(a, value -> struct(value, 1 AS step)) || transform(b, value -> struct(value, -1 AS step)))"
-    # The gap counts only where the value changes, so that equal values step together.
-    widest = f"""aggregate({steps}, struct(-1D AS value, 0 AS gap, 0 AS widest), (seen, next) -> struct(
-        next.value AS value,
-        seen.gap + next.step AS gap,
-        IF(next.value > seen.value, greatest(seen.widest, abs(seen.gap)), seen.widest) AS widest)).widest"""
+    later = weeks.selectExpr("week AS week_b", "n_customers AS n_b", "quantiles AS b")
     pairs = earlier.where("week_b > week_a").join(later, "week_b")
-    return pairs.selectExpr("week_a", "week_b", "n_a", "n_b", f"{widest} / {SUMMARY_POINTS} AS ks_distance")
+    return pairs.selectExpr("week_a", "week_b", "n_a", "n_b", f"{summaries.ks_between('a', 'b')} AS ks_distance")

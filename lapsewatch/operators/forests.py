@@ -18,8 +18,8 @@ from lapsewatch.functions.numbers import uniform
 from lapsewatch.kernels.trees import NODE_FIELDS, Forest, grow
 from lapsewatch.operators.preparation import Preparation
 from lapsewatch.operators.scoring import as_matrix
-from lapsewatch.settings import ForestSettings
 from lapsewatch.schemas import FOREST_TYPE
+from lapsewatch.settings import ForestSettings
 
 _FOREST_DTYPES = (np.int16, np.int16, np.int8, np.float64, np.int16)
 _CHUNK_ROWS = 10_000
@@ -77,7 +77,8 @@ def score_by_own_forest(prepared: DataFrame, forests: DataFrame, key: str, tasks
     dealt = rows.unionByName(copies, allowMissingColumns=True).repartition(tasks, key, "chunk")
     # Arrow takes quadratic time to write long runs of null lists, so customers carry an empty forest instead.
     empty = f"struct({', '.join(f'array() AS {name}' for name in NODE_FIELDS)})"
-    dealt = dealt.sortWithinPartitions(key, F.isnotnull("id")).withColumn("forest", F.expr(f"coalesce(forest, {empty})"))
+    dealt = dealt.sortWithinPartitions(key, F.isnotnull("id"))
+    dealt = dealt.withColumn("forest", F.expr(f"coalesce(forest, {empty})"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = None

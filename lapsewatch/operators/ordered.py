@@ -37,6 +37,14 @@ def numbered_as_stored(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     return placed.withColumn(name, F.expr(f"{first} + {name} % {2**_ROW_BITS}L"))
 
 
+def top_ranked(rows: DataFrame, order: Sequence[str], count: int, name: str, descending: bool = True) -> DataFrame:
+    """The first ``count`` rows of an order, ranked from 1. Each task hands on no more than its own first ``count``."""
+    row = ", ".join([*order, *(column for column in rows.columns if column not in order)])
+    first = rows.orderBy(*order, ascending=not descending).limit(count)
+    ranked = first.selectExpr(f"posexplode(sort_array(collect_list(struct({row})), {not descending})) AS (place, row)")
+    return ranked.selectExpr(f"place + 1 AS {name}", "row.*")
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For each amount add ``<amount>_upto``, its sum up to and including the row, and ``<amount>_total``.
 
@@ -76,7 +84,7 @@ def as_of_join(rows: DataFrame, at: str, history: DataFrame, order: Sequence[str
     ``order`` is the history's time column followed by its tie-breakers. ``keys`` may be empty but must not be null.
     """
     others = [column for column in history.columns if column not in (*keys, *order)]
-    events = history.select(*keys, F.struct(*order, *others).alias("latest")).withColumn("_at", F.col("latest")[order[0]])
+    events = history.select(*keys, F.struct(*order, *others).alias("latest"), F.col(order[0]).alias("_at"))
     events = events.unionByName(rows.withColumn("_at", F.col(at)), allowMissingColumns=True)
     events = events.selectExpr("*", "latest IS NULL AS _asks", "xxhash64(*) AS _tie")
     sliced, keys = _sliced(events, keys, ["_at", "_asks", "_tie"])

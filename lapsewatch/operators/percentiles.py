@@ -48,7 +48,7 @@ def exact_percentiles(rows: DataFrame, columns: Sequence[str], percents: Sequenc
     Nothing is sorted or shuffled whole: a histogram shows which cell holds each wanted rank, and further passes split
     only those cells. ``rows`` is read once per pass, so checkpoint it if it is costly.
     """
-    cells = _histograms(rows, {c: (c, f"floor(signum({c}) * log1p(abs(double({c}))) * {_FIRST_CELLS})") for c in columns})
+    cells = _histograms(rows, {column: (column, _logarithmic_cell(column)) for column in columns})
     spans = {column: _spans(column, 0, cells[column]) for column in columns}
     counts = {column: sum(span.count for span in spans[column]) for column in columns}
     searches = {
@@ -80,6 +80,10 @@ def percentiles_by_group(rows: DataFrame, keys: Sequence[str], value: str, perce
     return running_totals(counts, keys, [value], ["n"]).groupBy(*keys).agg(*columns)
 
 
+def _logarithmic_cell(value: str) -> str:
+    return f"floor(signum({value}) * log1p(abs(double({value}))) * {_FIRST_CELLS})"
+
+
 def _position(percent: int, count: int) -> tuple[int, int, float]:
     """The two ranks, from 0, between which a percentile lies, and how far along; in whole numbers, so it is exact."""
     rank, rest = divmod(percent * (count - 1), 100)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.features import BY_COLUMN, CONTRACTS, Feature
+from lapsewatch.functions import risk
 from lapsewatch.functions.literals import double, text
 from lapsewatch.functions.projection import MONTHS, noisy_scores, scenario_steps, steady_score
 from lapsewatch.functions.validation import invalid_names, is_valid
@@ -30,16 +31,28 @@ def judge_timelines(requests: DataFrame) -> DataFrame:
 
 def project_timelines(requests: DataFrame) -> DataFrame:
     """For each valid request, scenario and month: the ``steady_score`` and the ``score`` with noise."""
-    scenarios = _scenarios(requests, ("contract", "tenure", "monthly_charges"), "timeline_id", "churn_risk_score AS start")
+    terms = ("contract", "tenure", "monthly_charges")
+    scenarios = _scenarios(requests, terms, "timeline_id", "churn_risk_score AS start")
     return scenarios.selectExpr("*", f"posexplode({noisy_scores('start', 'step')}) AS (month, noisy)").selectExpr(
         "timeline_id",
         "scenario",
         "month + 1 AS month_no",
         f"{steady_score('start', 'step', 'month + 1')} AS steady_score",
-        "rint(100 * noisy) / 100 AS score",
+        f"{_shown('noisy')} AS score",
     )
 
 
+def project_customers(scored: DataFrame, score: str) -> DataFrame:
+    """For each customer with valid tenure and charges, and each scenario: its ``risk_score`` and a column per month.
+
+    These are the scores that a projection request with the customer's values would get.
+    """
+    started = scored.where(_PROJECTABLE).selectExpr("id", *TERMS, f"{risk.risk_score(score)} AS risk_score")
+    paths = _scenarios(started, TERMS, "id", "risk_score").selectExpr("*", f"{noisy_scores('risk_score', 'step')} path")
+    months = (f"{_shown(f'path[{month}]')} AS month_{month + 1}" for month in range(MONTHS))
+    return paths.selectExpr("id", "scenario", "risk_score", *months)
+
+
 def retention_offers(tiered: DataFrame) -> DataFrame:
     """For High and Critical month-to-month customers, the risk that a longer contract would remove within a year."""
     at_risk = tiered.where(f"risk_tier IN ('High', 'Critical') AND contract = 'Month-to-month' AND {_PROJECTABLE}")
@@ -67,6 +80,11 @@ def portfolio_outlook(scored: DataFrame, tiers: Tiers) -> DataFrame:
     )
 
 
+def _shown(score: str) -> str:
+    return f"rint(100 * {score}) / 100"
+
+
 def _scenarios(rows: DataFrame, terms: tuple[str, str, str], *keep: str) -> DataFrame:
-    steps = ", ".join(f"struct({text(name)} AS scenario, {step} AS step)" for name, step in scenario_steps(*terms).items())
-    return rows.selectExpr(*keep, f"inline(array({steps}))")
+    steps = scenario_steps(*terms)
+    scenarios = ", ".join(f"struct({text(name)} AS scenario, {step} AS step)" for name, step in steps.items())
+    return rows.selectExpr(*keep, f"inline(array({scenarios}))")

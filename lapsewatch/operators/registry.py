@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch.errors import NoModel
 from lapsewatch.operators.ordered import numbered
-from lapsewatch.session import local_frame
 from lapsewatch.schemas import MODEL_REGISTRY
+from lapsewatch.session import local_frame
+from lapsewatch.wording import ROLLBACK_NOTES
 
 VERSION_PREFIX = "model_v"
-ROLLBACK_NOTES = "ROLLED BACK due to degradation"
 
 _ENTRY = "struct(training_date, entry_id, model_version, model_path, trained_on_records, notes)"
 
@@ -57,7 +57,7 @@ def newest_first(state: DataFrame) -> DataFrame:
 
 def summarise(entries: DataFrame) -> DataFrame:
     """One row of counts, the active version, and the name for the next; names without a number are skipped."""
-    number = rf"try_cast(regexp_extract(replace(model_version, '{VERSION_PREFIX}', ''), r'\A[0-9]{{1,18}}\z', 0) AS LONG)"
+    digits = rf"regexp_extract(replace(model_version, '{VERSION_PREFIX}', ''), r'\A[0-9]{{1,18}}\z', 0)"
     active = f"max(IF(is_active = 1, {_ENTRY}, NULL))"
     return entries.selectExpr(
         "count(*) AS n_entries",
@@ -65,7 +65,7 @@ def summarise(entries: DataFrame) -> DataFrame:
         "max(training_date) AS latest_training_date",
         f"{active}.model_version AS active_version",
         f"{active}.trained_on_records AS active_records",
-        f"concat('{VERSION_PREFIX}', coalesce(max({number}), 0) + 1) AS next_version",
+        f"concat('{VERSION_PREFIX}', coalesce(max(try_cast({digits} AS BIGINT)), 0) + 1) AS next_version",
     )
 
 
@@ -78,7 +78,8 @@ def with_active_entry(entries: DataFrame, entry: Mapping[str, Any]) -> DataFrame
     values = {**entry, "entry_id": _next_entry_id(entries), "is_active": 1}
     later = F.col("training_date") > F.lit(entry["training_date"].isoformat()).cast("timestamp_ntz")
     kept = entries.where(~(later & (F.col("model_version") == entry["model_version"])))
-    return kept.withColumn("is_active", F.lit(0)).unionByName(local_frame(entries.sparkSession, [values], MODEL_REGISTRY))
+    added = local_frame(entries.sparkSession, [values], MODEL_REGISTRY)
+    return kept.withColumn("is_active", F.lit(0)).unionByName(added)
 
 
 def rollback_entry(entries: DataFrame, degraded_version: str, at: datetime) -> dict[str, Any] | None:

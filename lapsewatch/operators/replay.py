@@ -48,10 +48,11 @@ def replay_statuses(runs: DataFrame, limits: HealthLimits = LIMITS, block_rows:
     maps = blocks.select("block", "position", "good_needed").groupBy("block")
     entering = _entering_states(maps.applyInArrow(leaving_states, "block bigint, leaving array<bigint>"))
     counted = blocks.groupBy("block").cogroup(entering.groupBy("block"))
+    held_back = f"verdict = 'GOOD' AND trend < {double(limits.min_trend)}"
     return (
         counted.applyInArrow(count_good, "run_id long, verdict string, n_previous long, n_degraded long, n_good long")
         .selectExpr("run_id", "verdict", f"{_trend('n_good')} AS trend")
-        .selectExpr("run_id", "trend", f"IF(verdict = 'GOOD' AND trend < {double(limits.min_trend)}, 'WARNING', verdict) status")
+        .selectExpr("run_id", "trend", f"IF({held_back}, 'WARNING', verdict) AS status")
     )
 
 

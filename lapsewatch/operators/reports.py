@@ -14,6 +14,7 @@ from lapsewatch.functions.literals import first_match, text, texts
 from lapsewatch.functions.validation import or_unknown
 from lapsewatch.operators.customers import sample
 from lapsewatch.operators.joins import broadcast_if_small
+from lapsewatch.operators.ordered import top_ranked
 from lapsewatch.operators.percentiles import percentiles_by_group
 from lapsewatch.operators.scoring import ExplainedModel, with_drivers
 from lapsewatch.operators.tiers import sample_tasks
@@ -63,10 +64,8 @@ def overview(tiered: DataFrame, score: str, n_total: int, n_processed: int) -> D
 
 def riskiest(scored: DataFrame, score: str, count: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``count`` customers with the highest shown ``risk_score``, with ``risk_rank``; the higher id wins a tie."""
-    shown = scored.selectExpr(f"{risk.risk_score(score)} AS risk_score", "id", "* EXCEPT (id)")
-    top = shown.orderBy(F.desc("risk_score"), F.desc("id")).limit(count)
-    ranked = top.selectExpr("posexplode(sort_array(collect_list(struct(*)), false)) AS (place, customer)")
-    return ranked.selectExpr("place + 1 AS risk_rank", "customer.*")
+    shown = scored.selectExpr("*", f"{risk.risk_score(score)} AS risk_score")
+    return top_ranked(shown, ["risk_score", "id"], count, "risk_rank")
 
 
 def riskiest_by_market(scored: DataFrame, score: str, count: int = TOP_CUSTOMERS) -> DataFrame:
@@ -137,7 +136,7 @@ def importance_by_tier(explained: DataFrame) -> DataFrame:
 
 
 def sampled_importance(customers: DataFrame, explained: ExplainedModel, size: int = _IMPORTANCE_SAMPLE) -> DataFrame:
-    """Estimate and rank the features' mean absolute attributions from a sample that grows until it is precise enough."""
+    """Estimate and rank the features' mean absolute attributions from a sample that grows until it is precise."""
     n_customers = customers.count()
     if not n_customers:
         raise NoCustomers("there are no customers to explain")
@@ -153,8 +152,8 @@ def sampled_importance(customers: DataFrame, explained: ExplainedModel, size: in
             break
         size *= 4
     rows = [
-        {"feature": FEATURE_NAMES[place], "n_customers": n_customers, "mean_abs_attribution": mean, "importance_rank": rank}
+        {"feature": FEATURE_NAMES[place], "mean_abs_attribution": mean, "importance_rank": rank}
         for rank, (place, mean, *_) in enumerate(sorted(found, key=lambda row: -row[1]), start=1)
     ]
-    columns = "feature string, n_customers bigint, mean_abs_attribution double, importance_rank int"
-    return local_frame(customers.sparkSession, rows, columns)
+    columns = "feature string, mean_abs_attribution double, importance_rank int"
+    return local_frame(customers.sparkSession, rows, columns).withColumn("n_customers", F.lit(n_customers))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.features import FEATURE_NAMES, FEATURES
 from lapsewatch.functions import explanations, risk
@@ -17,6 +16,7 @@ from lapsewatch.operators.scoring import ExplainedModel, with_drivers
 from lapsewatch.operators.tiers import with_tier
 from lapsewatch.session import checkpoint, task_count
 from lapsewatch.settings import Tiers
+from lapsewatch.wording import NO_EXPLANATION
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Route:
 
 
 PREDICT = Route("predict", "adjusted_score", 5)
-PREDICT_BATCH = Route("predict-batch", "base_score", 3, explanations.NOT_AVAILABLE)
+PREDICT_BATCH = Route("predict-batch", "base_score", 3, NO_EXPLANATION)
 EXPLAIN = Route("explain", "base_score", 10, fallback=None)
 ROUTES = {route.name: route for route in (PREDICT, PREDICT_BATCH, EXPLAIN)}
 
@@ -89,7 +89,7 @@ def answer_requests(judged: DataFrame, route: Route, explained: ExplainedModel,
 
 
 def answer(customers: DataFrame, route: Route, explained: ExplainedModel, tiers: Tiers) -> DataFrame:
-    """Add ``risk_score``, ``risk_tier``, ``is_anomaly``, ``drivers``, ``summary`` and ``model_version`` to customers."""
+    """Add ``risk_score``, ``risk_tier``, ``is_anomaly``, ``drivers``, ``summary`` and ``model_version``."""
     scored = with_drivers(explained.explain(customers), route.n_drivers, route.fallback or "")
     return with_tier(scored, route.score, tiers).selectExpr(
         "*",
@@ -107,6 +107,7 @@ def describe_compared(pairs: DataFrame, customers: DataFrame, explained: Explain
     named = checkpoint(pairs.selectExpr("explode(array(id_a, id_b)) AS id").distinct())
     wanted = customers.join(broadcast_if_small(named), "id", "left_semi").repartition(task_count(named), "id")
     summary = explanations.driver_summary(f"slice(drivers, 1, {_COMPARISON_SUMMARY})")
-    side = f"struct(risk_score, risk_tier, is_anomaly, concat_ws(',', drivers.feature) AS drivers, {summary} AS summary)"
+    names = "concat_ws(',', drivers.feature)"
+    side = f"struct(risk_score, risk_tier, is_anomaly, {names} AS drivers, {summary} AS summary)"
     sides = checkpoint(answer(wanted, _COMPARISON, explained, tiers).selectExpr("id", side))
     return look_up(pairs, [sides.toDF("id_a", "a"), sides.toDF("id_b", "b")], ["pair_id"])

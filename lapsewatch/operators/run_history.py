@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions import health
 from lapsewatch.functions.literals import timestamp
 from lapsewatch.functions.numbers import finite
-from lapsewatch.operators.ordered import as_of_join, looking_back, numbered, running_totals
+from lapsewatch.operators.ordered import as_of_join, looking_back, numbered, running_totals, top_ranked
 from lapsewatch.settings import LIMITS, REPORT_DAYS, HealthLimits
 
 RUN_ORDER = ("logged_at", "run_id")
@@ -23,11 +23,12 @@ def clean_runs(runs: DataFrame) -> DataFrame:
 
 
 def newest_runs(runs: DataFrame, count: int) -> DataFrame:
-    return runs.orderBy(*map(F.desc, RUN_ORDER)).limit(count)
+    """The newest runs, newest first, with their ``recency``."""
+    return top_ranked(runs, RUN_ORDER, count, "recency")
 
 
 def recent_runs(runs: DataFrame, now: datetime, days: int = REPORT_DAYS, limits: HealthLimits = LIMITS) -> DataFrame:
-    """The runs of the last ``days``, newest first, with their ``recency``, drift band, status level and chart labels."""
+    """The runs of the last ``days``, newest first, with ``recency``, drift band, status level and chart labels."""
     recent = runs.where(_since("logged_at", now, days))
     return numbered(recent, list(map(F.desc, RUN_ORDER)), "recency").selectExpr(
         "*",
@@ -57,9 +58,7 @@ def summarise(runs: DataFrame, now: datetime, days: int = REPORT_DAYS) -> DataFr
 def last_runs(runs: DataFrame, count: int = LIMITS.trend_runs) -> DataFrame:
     """The newest runs for a chart: missing figures read as 0, and a missing status as GOOD."""
     figures = (f"coalesce({name}, 0) AS {name}" for name in ("mean_anomaly_score", "anomaly_rate_pct", "ks_distance"))
-    run = f"struct({', '.join([*RUN_ORDER, *figures])}, coalesce(nullif(status, ''), 'GOOD') AS status)"
-    ranked = newest_runs(runs, count).selectExpr(f"posexplode(sort_array(collect_list({run}), false)) AS (place, run)")
-    return ranked.selectExpr("place + 1 AS recency", "run.*")
+    return newest_runs(runs.selectExpr(*RUN_ORDER, *figures, "coalesce(nullif(status, ''), 'GOOD') AS status"), count)
 
 
 def with_changes(runs: DataFrame) -> DataFrame:

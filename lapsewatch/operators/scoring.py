@@ -21,8 +21,9 @@ from lapsewatch.functions import explanations, risk
 from lapsewatch.functions.literals import double
 from lapsewatch.functions.numbers import clip
 from lapsewatch.kernels.shapley import Explainer
-from lapsewatch.kernels.trees import Forest
+from lapsewatch.kernels.trees import Forest, expected_depth
 from lapsewatch.operators.customers import PROCESSED
+from lapsewatch.operators.ordered import top_ranked
 from lapsewatch.operators.preparation import Preparation, prepared_values
 from lapsewatch.settings import BACKGROUND_SIZE, SEED
 
@@ -56,7 +57,7 @@ class RiskModel:
         return path_length
 
     def anomaly_score(self, path_length: str) -> str:
-        return risk.anomaly_score(path_length, int(self.nodes["n_rows"].max()))
+        return risk.anomaly_score(path_length, float(expected_depth(self.nodes["n_rows"].max())))
 
     def is_anomaly(self, anomaly_score: str) -> str:
         return f"({anomaly_score} > {double(self.cutoff)})"
@@ -133,11 +134,11 @@ def draw_background(
 ) -> list[dict]:
     """The ``size`` processed customers with the lowest seeded digest, as ``id``, ``sample_no`` and ``prepared``.
 
-    The draw reads ids alone; features are then fetched and prepared for the chosen few.
+    The draw reads ids alone and is merged by the executors; features are then fetched for the chosen few.
     """
     processed = customers.where(PROCESSED)
-    digest = F.expr(f"md5(concat('{seed}:background:', id))")
-    ids = [row.id for row in processed.select("id", digest.alias("digest")).orderBy("digest", "id").head(size)]
+    digests = processed.selectExpr(f"md5(concat('{seed}:background:', id)) AS digest", "id")
+    ids = [row.id for row in top_ranked(digests, ["digest", "id"], size, "sample_no", descending=False).collect()]
     if not ids:
         return []
     chosen = processed.where(f"id IN ({', '.join(map(str, ids))})")

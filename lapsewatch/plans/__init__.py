@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a folder, of input tables or of an installation, and returns a DataFrame.
+"""Ready-made queries, from a session and the folder of the input tables or of an installation to a DataFrame.
 
 They only put operators and jobs together. A query that changes state runs its job in a fresh installation in the
 cluster's shared folder, on top of the given folder, and returns what was stored; the given folder never changes.

@@ -41,7 +41,8 @@ def spread_out(values: str) -> str:
 def _prepared_value(number: int, feature: Feature) -> str:
     fit = f"features[{number}]"
     code = f"coalesce(list_position({fit}.classes, coalesce({feature.column}, 'Unknown')), 0) - 1"
-    return f"({code if feature.is_category else f'coalesce({feature.column}, {fit}.median)'} - {fit}.mean) / {fit}.scale"
+    value = code if feature.is_category else f"coalesce({feature.column}, {fit}.median)"
+    return f"({value} - {fit}.mean) / {fit}.scale"
 
 
 CUSTOMERS = f"""
@@ -85,7 +86,8 @@ walks AS (
     SELECT id, model_version, tree, 2 * node + (x > threshold)::INT, depth + 1
     FROM walks JOIN nodes USING (model_version, tree, node) JOIN cells USING (id, model_version, feature)),
 lengths AS (
-    SELECT id, model_version, sum((depth + {expected_depth("n_rows")})::DECIMAL(18, 15))::DOUBLE / count(*) path_length
+    SELECT id, model_version,
+        (sum(depth)::INT + sum(({expected_depth("n_rows")})::DECIMAL(18, 15)))::DOUBLE / count(*) AS path_length
     FROM walks JOIN nodes USING (model_version, tree, node) WHERE feature = -1 GROUP BY ALL),
 scored AS (
     SELECT customers.*, model_version, path_length, global_min, global_max,
@@ -167,10 +169,10 @@ requested AS (
     SELECT request_id, received_at, item_no, {", ".join(map(_requested_value, FEATURES))}
     FROM (
         SELECT *, {_MEMBERS.format("item")} AS members
-        FROM (SELECT request_id, received_at, generate_subscripts(items, 1)::INT item_no, unnest(items) item FROM shaped))),
+        FROM (SELECT *, generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item FROM shaped))),
 faults AS (
     SELECT request_id, concat_ws(',',
-        {", ".join(f"CASE WHEN bool_or({invalid(feature)}) THEN '{feature.name}' END" for feature in FEATURES)}) AS names
+        {", ".join(f"IF(bool_or({invalid(feature)}), '{feature.name}', NULL)" for feature in FEATURES)}) AS names
     FROM requested GROUP BY ALL),
 judged AS (
     SELECT documents.* EXCLUDE (body, document),

@@ -45,7 +45,9 @@ WITH {CUSTOMERS}
 SELECT id, {COLUMNS} FROM customers WHERE is_processed = 0 AND id NOT IN (SELECT customer_id FROM processed_marks)"""
 
 APPEND_TEST_COHORTS = """
-WITH old AS (SELECT count(*) n, count(*) FILTER (is_processed = 0) pending, min(id) low, max(id) high FROM raw_customers),
+WITH old AS (
+    SELECT count(*) AS n, count(*) FILTER (is_processed = 0) AS pending, min(id) AS low, max(id) AS high
+    FROM raw_customers),
 added AS (
     SELECT unnest(['stable', 'at_risk', 'anomaly']) AS cohort, unnest([n // 2, 3 * n // 10, n // 5]) AS n_rows,
         high + unnest([0, n // 2, n // 2 + 3 * n // 10]) AS before

@@ -87,7 +87,9 @@ def tier_migration(spark: SparkSession, data_dir: str, versions: Sequence[str] =
     return comparisons.tier_migration(customers.where(PROCESSED), models, _serving_among(models, tables))
 
 
-@returns("model_version string, n_customers bigint, n_left bigint, auc double, n_anomalies bigint, n_left_anomalies bigint")
+@returns(
+    "model_version string, n_customers bigint, n_left bigint, auc double, n_anomalies bigint, n_left_anomalies bigint"
+)
 def churn_backtest(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """Each saved model's scores against the outcomes recorded in the uploaded files, which no model ever saw."""
     tables = open_tables(spark, data_dir)
@@ -112,7 +114,9 @@ def _models(tables: Tables, versions: Sequence[str], at_least: int = 1) -> list[
 def _customers_and_models(
     tables: Tables, versions: Sequence[str], at_least: int = 1
 ) -> tuple[DataFrame, list[RiskModel]]:
-    customers, models = concurrently(tables.spark, lambda: tables.customers, lambda: _models(tables, versions, at_least))
+    customers, models = concurrently(
+        tables.spark, lambda: tables.customers, lambda: _models(tables, versions, at_least)
+    )
     return spread(customers, "id"), models
 
 

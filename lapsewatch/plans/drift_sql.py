@@ -37,7 +37,8 @@ compared AS (
     SELECT arrival_date AS sample, arrival_date AS day FROM days
     UNION ALL
     SELECT arrival_date, lag(arrival_date) OVER (ORDER BY arrival_date) FROM days),
-samples AS (SELECT sample, sample = day AS is_left, base_score AS value FROM compared JOIN scored ON day = created_at::DATE),
+samples AS (
+    SELECT sample, sample = day AS is_left, base_score AS value FROM compared JOIN scored ON day = created_at::DATE),
 {KS_DISTANCES}
 SELECT days.*, coalesce(ks_distance, 0) AS ks_distance FROM days JOIN distances ON sample = arrival_date"""
 
@@ -49,7 +50,9 @@ SELECT model_version, min(anomaly_score) AS lowest_score, max(anomaly_score) AS
 FROM scored GROUP BY ALL"""
 
 KS_DISTANCE = f"""{WITH_ALL_TIERS},
-pairs AS (SELECT [a.model_version, b.model_version] AS sample FROM models a JOIN models b ON a.model_version < b.model_version),
+pairs AS (
+    SELECT [a.model_version, b.model_version] AS sample
+    FROM models a JOIN models b ON a.model_version < b.model_version),
 samples AS (
     SELECT sample, model_version = sample[1] AS is_left, base_score AS value
     FROM (SELECT sample, unnest(sample) AS model_version FROM pairs) JOIN scored USING (model_version)

@@ -41,7 +41,8 @@ changes AS (
         round(100 * (mean_anomaly_score - lag(mean_anomaly_score) OVER earlier), 2) AS score_change,
         round(anomaly_rate_pct - lag(anomaly_rate_pct) OVER earlier, 2) AS rate_change
     FROM runs WINDOW earlier AS (ORDER BY logged_at, run_id))
-SELECT *, CASE WHEN score_change > 0 THEN 'up' WHEN score_change IS NOT NULL THEN 'down' END AS direction FROM changes"""
+SELECT *, CASE WHEN score_change > 0 THEN 'up' WHEN score_change IS NOT NULL THEN 'down' END AS direction
+FROM changes"""
 
 HEALTH_TREND = """
 SELECT run_id, (count(*) OVER earlier)::INT AS n_previous,

@@ -62,7 +62,8 @@ FROM customers"""
 
 UNSEEN_CATEGORIES = f"""
 WITH {CUSTOMERS}, {SERVING_MODEL}, {_CATEGORY_VALUES},
-classes AS (SELECT fit.name AS feature, unnest(fit.classes) AS category_value FROM (SELECT unnest(features) fit FROM models))
+fits AS (SELECT unnest(features) AS fit FROM models),
+classes AS (SELECT fit.name AS feature, unnest(fit.classes) AS category_value FROM fits)
 SELECT feature, category_value, count(*) AS n_customers, count(*) FILTER (is_processed = 0) AS n_pending,
     min(created_at) AS first_seen
 FROM category_values ANTI JOIN classes USING (feature, category_value) WHERE EXISTS (FROM models) GROUP BY ALL"""

@@ -43,7 +43,7 @@ REGISTRY_SUMMARY = f"""
 WITH {ACTIVE_ENTRY}
 SELECT count(*) AS n_entries, count(DISTINCT model_version) AS n_versions, max(training_date) AS latest_training_date,
     (SELECT model_version FROM active) AS active_version, (SELECT trained_on_records FROM active) AS active_records,
-    'model_v' || (coalesce(max(IF(regexp_full_match(rest, '[0-9]{{1,18}}'), rest, NULL)::BIGINT), 0) + 1) AS next_version
+    'model_v' || (coalesce(max(IF(rest SIMILAR TO '[0-9]{{1,18}}', rest, NULL)::BIGINT), 0) + 1) AS next_version
 FROM (SELECT *, replace(model_version, 'model_v', '') AS rest FROM model_registry)"""
 
 ACTIVATE_MODEL = after_changes("change_type = 'activate'")

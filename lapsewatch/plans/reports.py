@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.functions.projection import MONTHS
 from lapsewatch.jobs import serving
 from lapsewatch.operators import projections, reports
 from lapsewatch.operators.customers import PROCESSED
@@ -14,6 +15,8 @@ from lapsewatch.schemas import THRESHOLDS
 from lapsewatch.session import concurrently, spread
 from lapsewatch.sources.installation import open_tables
 
+_MONTH_COLUMNS = ", ".join(f"month_{month + 1} double" for month in range(MONTHS))
+
 
 @returns("section string, label string, n_customers bigint, figure double")
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +84,14 @@ def retention_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return projections.retention_offers(tiered(model.score(customers), "base_score", ["id", *projections.TERMS]).rows)
 
 
+@returns(f"id bigint, scenario string, risk_score double, {_MONTH_COLUMNS}")
+def project_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's adjusted risk over twelve months, under its own, a one-year and a two-year contract."""
+    customers, model = open_tables(spark, data_dir).customers_and_model()
+    scored = ExplainedModel.against(customers, model).explain(spread(customers, "id"))
+    return projections.project_customers(scored, "adjusted_score")
+
+
 @returns("scenario string, month_no int, n_customers bigint, mean_score double, n_high_risk bigint")
 def portfolio_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of the whole customer base month by month under the three contract scenarios."""

@@ -8,7 +8,13 @@ from lapsewatch.jobs import serving
 from lapsewatch.operators.requests import EXPLAIN, PREDICT, PREDICT_BATCH, Route, accepted_customers
 from lapsewatch.plans.common import installation_over, returns
 
-_SIDE = {"risk_score": "double", "risk_tier": "string", "is_anomaly": "boolean", "drivers": "string", "summary": "string"}
+_SIDE = {
+    "risk_score": "double",
+    "risk_tier": "string",
+    "is_anomaly": "boolean",
+    "drivers": "string",
+    "summary": "string",
+}
 _BOTH_SIDES = ", ".join(f"{name}_{side} {sql_type}" for side in "ab" for name, sql_type in _SIDE.items())
 
 

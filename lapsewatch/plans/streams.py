@@ -49,7 +49,9 @@ def stream_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.daily_risk(site).read()
 
 
-@returns("request_id bigint, risk_score double, risk_tier string, anomaly_label int, summary string, model_version string")
+@returns(
+    "request_id bigint, risk_score double, risk_tier string, anomaly_label int, summary string, model_version string"
+)
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and answer single-customer requests as they arrive, once each."""
     site = installation_over(spark, data_dir)

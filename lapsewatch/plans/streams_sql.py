@@ -3,14 +3,17 @@
 from lapsewatch.plans.common_sql import ALL_MODELS, COLUMNS, CUSTOMERS, REQUESTS, SCORED, UPLOADED, WITH_SERVING_TIERS
 from lapsewatch.plans.registry_sql import after_changes
 
-STREAM_INGEST = f"WITH {UPLOADED} SELECT file_id, line_no, {COLUMNS}, 0 AS is_processed FROM uploaded WHERE reason IS NULL"
+STREAM_INGEST = f"""
+WITH {UPLOADED}
+SELECT file_id, line_no, {COLUMNS}, 0 AS is_processed FROM uploaded WHERE reason IS NULL"""
 
 STREAM_TRAINING_WINDOW = f"""
 WITH {CUSTOMERS}
 SELECT id, (row_number() OVER (ORDER BY id DESC))::INT AS recency, {COLUMNS} FROM customers QUALIFY recency <= 8000"""
 
 STREAM_DAILY_RISK = f"""{WITH_SERVING_TIERS}
-SELECT created_at::DATE AS arrival_date, market_id, count(*) AS n_customers, count(*) FILTER (is_anomaly) AS n_anomalies,
+SELECT created_at::DATE AS arrival_date, market_id,
+    count(*) AS n_customers, count(*) FILTER (is_anomaly) AS n_anomalies,
     avg(base_score) AS mean_score, max(base_score) AS max_score
 FROM scored WHERE market_id IS NOT NULL GROUP BY ALL"""
 

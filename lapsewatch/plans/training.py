@@ -44,7 +44,9 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@returns(f"id bigint, model_version string, trained_on_records bigint, anomaly_score double, anomaly_label int, {_LIMITS}")
+@returns(
+    f"id bigint, model_version string, trained_on_records bigint, anomaly_score double, anomaly_label int, {_LIMITS}"
+)
 def train_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and activate a model from scratch, and score its training customers with the saved package."""
     site = installation_over(spark, data_dir)
@@ -99,7 +101,8 @@ def cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @returns(
     """model_version string, tree int, node int, depth int, n_rows int, feature string, threshold double,
-    feature_mean double, feature_scale double, n_classes int, leaf_length double, global_min double, global_max double"""
+    feature_mean double, feature_scale double, n_classes int, leaf_length double, global_min double,
+    global_max double"""
 )
 def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every package as tables, read those back, and list each node with what it needs from the preparation."""

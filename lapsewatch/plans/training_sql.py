@@ -8,6 +8,6 @@ nodes AS (SELECT model_version, global_min, global_max, unnest(nodes, recursive
 fits AS (SELECT model_version, generate_subscripts(features, 1) - 1 AS feature, unnest(features) AS fit FROM models)
 SELECT model_version, tree, node, floor(log2(node))::INT AS depth, n_rows, fit.name AS feature,
     CASE WHEN fit IS NOT NULL THEN threshold END AS threshold, fit.mean AS feature_mean, fit.scale AS feature_scale,
-    len(fit.classes)::INT AS n_classes, CASE WHEN fit IS NULL THEN depth + {expected_depth("n_rows")} END AS leaf_length,
+    len(fit.classes)::INT AS n_classes, IF(fit IS NULL, depth + {expected_depth("n_rows")}, NULL) AS leaf_length,
     global_min, global_max
 FROM nodes LEFT JOIN fits USING (model_version, feature)"""

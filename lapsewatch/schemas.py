@@ -63,7 +63,7 @@ CHARTED_RUN = """run_id bigint, recency int, logged_at timestamp_ntz, mean_anoma
     anomaly_rate_pct double, ks_distance double, status string"""
 
 RUN_LOG = f"""{MODEL_METRICS}, global_min double, global_max double, new_records bigint, trained_on_records bigint,
-    arrived_through timestamp_ntz"""
+    arrived_through timestamp_ntz, score_quantiles array<double>"""
 ALERT_LOG = f"{RUN_ALERTS}, run_id bigint"
 DAILY_RISK = """arrival_date date, market_id bigint, n_customers bigint, n_anomalies bigint, mean_score double,
     max_score double"""

@@ -34,7 +34,12 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class HealthLimits:
-    """Where an evaluation run stops being GOOD. Rates are percentages."""
+    """Where an evaluation run stops being GOOD. Rates are percentages.
+
+    Drift is measured against a normal distribution with the last run's mean and deviation, so scores that are skewed
+    show some drift although nothing has changed. With ``drift_from_quantiles`` it is measured against the last run's
+    own score quantiles instead, wherever that run has stored them.
+    """
 
     ks_warning: float = 0.15
     ks_critical: float = 0.30
@@ -42,6 +47,7 @@ class HealthLimits:
     max_anomaly_rate: float = 40.0
     min_trend: float = 0.5
     trend_runs: int = 7
+    drift_from_quantiles: bool = False
 
 
 @dataclass(frozen=True)

@@ -14,9 +14,10 @@ class Folder:
     """A folder reached through Hadoop's file systems, so any path that Spark can write to will do."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(path)
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(location).toString()
         self._claimed: set[str] = set()
 
     def __truediv__(self, name: str) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from functools import cached_property
 from typing import Any
@@ -19,7 +18,7 @@ from lapsewatch.sources.snapshots import Snapshots
 from lapsewatch.sources.stored import CustomerTable, StoredTable
 from lapsewatch.sources.tables import Tables
 
-_DESCRIPTION = "installation.json"
+_ORIGIN = "origin.txt"
 _KEPT_AS = {"raw_customers": "customers", "model_registry": "registry", "model_metrics": "runs", "run_alerts": "alerts"}
 
 
@@ -49,14 +48,14 @@ class Installation:
     """
 
     def __init__(self, spark: SparkSession, path: str, existing: Tables | None = None):
-        folder, origin = Folder(spark, str(path)), existing and existing.path
-        if not folder.exists(_DESCRIPTION):
-            folder.write_text(_DESCRIPTION, json.dumps({"existing": origin}))
-        elif (recorded := json.loads(folder.read_text(_DESCRIPTION))["existing"]) != origin:
-            if existing:
-                raise ValueError(f"the installation at {path} starts from {recorded or 'nothing'}, not from {origin}")
-            existing = open_tables(spark, recorded)
-        self.spark, self.path, self.existing = spark, folder.path, existing
+        folder = Folder(spark, str(path))
+        origin = folder.read_text(_ORIGIN) if folder.exists(_ORIGIN) else None
+        if existing and existing.path != origin:
+            if _is_installation(folder):
+                raise ValueError(f"the installation at {path} starts from {origin or 'nothing'}, not {existing.path}")
+            folder.write_text(_ORIGIN, existing.path)
+        self.spark, self.path = spark, folder.path
+        self.existing = existing or (open_tables(spark, origin) if origin else None)
         self._results: dict[str, StoredTable] = {}
 
     def __truediv__(self, name: str) -> str:
@@ -128,6 +127,10 @@ class InstallationTables(Tables):
 
 def open_tables(spark: SparkSession, path: str) -> Tables:
     """The tables at ``path``, which is a folder of input tables or that of an installation."""
-    if Folder(spark, str(path)).exists(_DESCRIPTION):
+    if _is_installation(Folder(spark, str(path))):
         return InstallationTables(Installation(spark, path))
     return Tables(spark, path)
+
+
+def _is_installation(folder: Folder) -> bool:
+    return any(map(folder.exists, (_ORIGIN, "customers/_commits", "registry/_commits")))

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch import schemas
 from lapsewatch.errors import BrokenPackage, NoModel
 from lapsewatch.features import FEATURE_NAMES
 from lapsewatch.functions.literals import text
@@ -19,7 +20,6 @@ from lapsewatch.kernels.trees import NODE_FIELDS
 from lapsewatch.operators.preparation import FeatureFit, Preparation, is_inline
 from lapsewatch.operators.scoring import MAX_NODES, RiskModel
 from lapsewatch.session import collect_at_most, concurrently, local_frame, struct_of, with_columns
-from lapsewatch import schemas
 from lapsewatch.sources.files import CommitLog, Folder
 
 MAX_MODELS = 32  # models held in memory at once
@@ -58,7 +58,8 @@ class ModelTables(NamedTuple):
     @classmethod
     def of_model(cls, spark: SparkSession, model: RiskModel) -> ModelTables:
         limits = {"cutoff": model.cutoff, "global_min": model.global_min, "global_max": model.global_max}
-        tables = _preparation_tables(spark, model.preparation, model.version, n_nodes=len(model.nodes["node"]), **limits)
+        n_nodes = len(model.nodes["node"])
+        tables = _preparation_tables(spark, model.preparation, model.version, n_nodes=n_nodes, **limits)
         nodes = spark.createDataFrame(pa.table(model.nodes)).withColumn("model_version", F.lit(model.version))
         return cls(**tables, nodes=nodes.coalesce(1))
 

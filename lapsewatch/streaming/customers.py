@@ -10,6 +10,7 @@ from lapsewatch import schemas
 from lapsewatch.jobs import daily, loading
 from lapsewatch.jobs.alerts import alerting_on_failure
 from lapsewatch.operators.customers import conform, window_start
+from lapsewatch.operators.ordered import top_ranked
 from lapsewatch.session import checkpoint, collect_at_most, with_columns
 from lapsewatch.settings import FOREST, LIMITS, MAX_DAYS, ForestSettings, HealthLimits
 from lapsewatch.sources import csv_files
@@ -74,17 +75,16 @@ def keep_training_window(
     window = site.results("training_window")
 
     def slide(arrived: DataFrame, batch: str) -> None:
-        candidates = window.read().union(with_columns(arrived, window.columns, fill=True))
+        candidates = window.read().union(with_columns(arrived, window.columns, fill=True)).drop("recency")
         first_id, count = window_start(candidates, size)
         if count:
-            newest = candidates.where(f"id >= {first_id}").orderBy(F.desc("id")).limit(size)
-            window.replace(newest.withColumn("recency", F.expr("row_number() OVER (ORDER BY id DESC)")), batch)
+            window.replace(top_ranked(candidates.where(f"id >= {first_id}"), ["id"], size, "recency"), batch)
 
     return start(site, "training_window", conform(arrivals), slide, every)
 
 
 def keep_daily_risk(site: Installation, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Score arrivals with the serving model and keep ``daily_risk`` current. The state is one row per day and market."""
+    """Score arrivals with the serving model and keep ``daily_risk`` current; the state is a row per day and market."""
     scored = site.serving_model().score(arrivals.where("market_id IS NOT NULL"))
     figures = scored.groupBy(F.expr("date(created_at) AS arrival_date"), "market_id").agg(
         F.expr("count(*) AS n_customers"),
@@ -93,12 +93,16 @@ def keep_daily_risk(site: Installation, arrivals: DataFrame, every: str | None =
         F.expr("max(base_score) AS max_score"),
     )
     table = daily_risk(site)
-    # The checkpoint runs the batch even when its rows are stored already, which is what commits Spark's state.
-    return start(site, "daily_risk", figures, lambda rows, batch: table.append(checkpoint(rows), batch), every, "update")
+
+    def store(changed: DataFrame, batch: str) -> None:
+        # The checkpoint runs the batch even when its rows are stored already, which is what commits Spark's state.
+        table.append(checkpoint(changed), batch)
+
+    return start(site, "daily_risk", figures, store, every, "update")
 
 
 def daily_risk(site: Installation) -> MergedTable:
-    """Figures per day and market. Counts only grow, so of a key's stored rows the one with most customers is current."""
+    """Figures per day and market. Counts only grow, so a key's stored row with the most customers is current."""
 
     def current(rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct("n_customers", "n_anomalies", "mean_score", "max_score")).alias("newest")

@@ -40,7 +40,7 @@ def answer(
         judged, _ = concurrently(
             site.spark,
             lambda: check_requests(site, _unseen(site, arrived, ["answers", "refused_requests"]), batch),
-            lambda: serving.tiers(route.score),
+            lambda: serving.get_ready(route),
         )
         site.results("answers").append(serving.answer(judged, route), batch)
 

@@ -15,11 +15,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lapsewatch.features import FEATURE_NAMES, FEATURES
+from lapsewatch.kernels.trees import NODE_FIELDS
 from tests import brute_force
 
 NAN, INF = float("nan"), float("inf")
 SERVING = "it's ${model} v2\\"
-ODD_TEXTS = [None, "", " Yes", "yes", "Unknown", "Sí", "Si\N{COMBINING ACUTE ACCENT}", "Ｙes", "💳", "*", "x" * 3000, "'); DROP ${a}\\"]
+ODD_TEXTS = [None, "", " Yes", "yes", "Unknown", "Sí", "Si\N{COMBINING ACUTE ACCENT}", "Ｙes", "💳", "*", "x" * 3000]
+ODD_TEXTS += ["'); DROP ${a}\\"]
 ODD_NUMBERS = [None, "", " ", "NaN", "inf", "1d", "0x1F", "1,204.50", "１２", "1e3", ".5", "640.", " +7 ", "1e999", "5\n"]
 
 VALID = {
@@ -30,7 +32,7 @@ VALID = {
 
 def valid_customer(draw: random.Random) -> dict:
     """Features by their names in files and requests."""
-    values = {f.name: draw.choice(f.domain) if f.is_category else draw.randint(0, min(f.limits[1], 80)) for f in FEATURES}
+    values = {f.name: draw.choice(f.domain or range(min(f.limits[1], 80) + 1)) for f in FEATURES}
     return {**values, "MonthlyCharges": draw.randint(1800, 15000) / 100, "TotalCharges": draw.randint(0, 900000) / 100}
 
 
@@ -87,16 +89,19 @@ def csv_files(draw: random.Random) -> dict[int, list[str]]:
         values = {**valid_customer(draw), "Churn": draw.choice(["Yes", "No", "No", "yes", ""]), **changes}
         return ",".join(str(values.get(name, "x")) for name in names)
 
+    def quoted(text):
+        return '"' + text.replace(",", '","') + '"'
+
     usual = ["customerID", *FEATURE_NAMES, "Churn"]
     shuffled = ["Note", *reversed(FEATURE_NAMES), "", "Zeta", "Älter", "Note"]
-    fields = ['""', '"a, b"', '"say ""hi"""', 'a"b', '"open', '"a"b', '""""', " ", '" "', "\\", "#", '"' + '""' * 5000 + '"']
+    fields = ['""', '"a, b"', '"say ""hi"""', 'a"b', '"open', '"a"b', '""""', " ", '" "', "\\", "#", '""' * 5001]
     odd = [line(usual, Contract=field) for field in fields] + [line(usual, Churn='"Yes')]
     odd += [line(usual, TotalCharges=text) for text in ODD_NUMBERS[1:-1]] + [line(usual, MonthlyCharges="NaN")]
     odd += [line(usual, tenure=text) for text in ("12.0", "12.5", "1e1", "2147483647", "2147483648", "-2147483648", "")]
     odd += ["", " ", ",", ",".join(usual), line(usual) + ",", line(usual[:-1])] + [line(usual)] * 3
     return {
         1: [",".join(usual), *odd, *(line(usual) for _ in range(60))],
-        -4: ['\N{BYTE ORDER MARK}"' + '","'.join(FEATURE_NAMES) + '"', '"' + line(FEATURE_NAMES).replace(",", '","') + '"'],
+        -4: ["\N{BYTE ORDER MARK}" + quoted(",".join(FEATURE_NAMES)), quoted(line(FEATURE_NAMES))],
         2**35: [",".join([*shuffled, "tenure"]), *(line(shuffled) + ",999" for _ in range(5))],
         5: [",".join(usual).replace("tenure", "Tenure"), line(usual)],
         6: [",".join(usual)],
@@ -106,7 +111,8 @@ def csv_files(draw: random.Random) -> dict[int, list[str]]:
 
 def request_bodies(draw: random.Random) -> list[tuple[str, str | None]]:
     good = json.dumps(VALID)
-    changes = [{"tenure": value} for value in (12.0, 12.5, "12", " 12 ", "1e1", 1e1, 121, -1, True, None, [3], "", "1d")]
+    tenures = (12.0, 12.5, "12", " 12 ", "1e1", 1e1, 121, -1, True, None, [3], "", "1d")
+    changes = [{"tenure": value} for value in tenures]
     changes += [{"gender": value} for value in ("male", "Male ", 1, None, ["Male"], {"a": "Male"})]
     changes += [{"TotalCharges": 100000}, {"TotalCharges": 100000.01}, {"Tenure": 999}, {"customers": [7]}]
     changes += [{"old": {"tenure": 999}}, {"_seal": 5}, {"note": '"[ ] }'}, {"gender": "x", "MonthlyCharges": "NaN"}]
@@ -242,10 +248,11 @@ def tables() -> dict[str, list[dict]]:
 def write(folder: Path, **replaced: list[dict]) -> str:
     """Write the tables, any of them with other rows, and return the folder."""
     small_numbers = ("seniorcitizen", "tenure", "is_processed", "is_active")
-    node = [(name, pa.float64() if name == "threshold" else pa.int32()) for name in tables()["model_packages"][0]["nodes"][0]]
+    node = [(name, pa.float64() if name == "threshold" else pa.int32()) for name in NODE_FIELDS]
     types = {**dict.fromkeys(small_numbers, pa.int32()), "run_id": pa.int64(), "nodes": pa.list_(pa.struct(node))}
     folder.mkdir(exist_ok=True)
     for name, rows in tables().items():
-        schema = pa.schema([(field.name, types.get(field.name, field.type)) for field in pa.Table.from_pylist(rows).schema])
+        inferred = pa.Table.from_pylist(rows).schema
+        schema = pa.schema([(field.name, types.get(field.name, field.type)) for field in inferred])
         pq.write_table(pa.Table.from_pylist(replaced.get(name, rows), schema), folder / f"{name}.parquet")
     return str(folder)

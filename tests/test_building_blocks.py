@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import distances, joins, ordered
+from lapsewatch.operators import customers, distances, joins, ordered
 from lapsewatch.operators.percentiles import exact_percentiles, percentiles_by_group
 from lapsewatch.session import collect_at_most
 from tests import brute_force
@@ -42,6 +42,14 @@ def test_numbering_follows_the_order_without_gaps(rows, skewed):
     assert found.place.tolist() == list(range(2**40, 2**40 + len(skewed)))
 
 
+@pytest.mark.parametrize("size", [1, 70, 5000])
+def test_the_window_of_highest_ids_is_exact_after_sketches_narrow_it(rows, skewed, monkeypatch, size):
+    monkeypatch.setattr(customers, "_MERGED_IDS", 3)
+    monkeypatch.setattr(customers, "_SKETCH_ACCURACY", 100)
+    highest = skewed.id.nlargest(size)
+    assert customers.window_start(rows, size) == (highest.min(), len(highest))
+
+
 def test_running_totals_carry_over_from_slice_to_slice(rows):
     found = ordered.running_totals(rows, ["key"], ["id"], ["side"]).toArrow().to_pandas().sort_values("id")
     assert found.side_upto.tolist() == found.groupby("key").side.cumsum().tolist()
@@ -71,7 +79,7 @@ def test_as_of_join_finds_history_many_slices_back(rows, skewed):
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
 def test_look_up_is_the_same_join_whether_or_not_it_broadcasts(spark, rows, skewed, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    tables = [spark.range(20).selectExpr("id AS key", "2 * id AS twice"), spark.range(1).selectExpr("id side", "5 five")]
+    tables = [spark.range(20).selectExpr("id key", "2 * id twice"), spark.range(1).selectExpr("id side", "5 five")]
     joined = joins.look_up(rows, tables, ["id"])
     found = rows_of(joined)
     assert len(found) == len(skewed)
@@ -122,7 +130,8 @@ def test_ks_and_auc_by_group(rows, skewed):
 
 @pytest.mark.parametrize(
     ("mean", "deviation", "n_draws"),
-    [(0.4, 0.3, 100_000), (0.9, 0.5, 7), (0.5, 0.1, 1), (-3, 0.1, 50), (0.2, 0, 50), (1.5, 0, 50), (0, 0, 9), (0, 90, 999)],
+    [(0.4, 0.3, 100_000), (0.9, 0.5, 7), (0.5, 0.1, 1), (-3, 0.1, 50), (0, 90, 999)]
+    + [(mean, 0, 50) for mean in (0, 0.2, 1.5)],
 )
 def test_ks_to_clipped_normal_matches_the_draws_themselves(rows, skewed, mean, deviation, n_draws):
     scores = rows.selectExpr("least(greatest(1.2D * value - 0.1D, 0), 1) AS score")

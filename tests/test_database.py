@@ -58,7 +58,7 @@ def test_rows_that_a_retried_task_staged_twice_are_inserted_once(spark, awkward_
 
 
 def test_a_failing_statement_undoes_the_insert(spark, awkward_dir, url):
-    database = Database(spark, url)
+    alerts, database = Tables(spark, awkward_dir).read("run_alerts"), Database(spark, url)
     with pytest.raises(Exception, match="NOWHERE"):
-        database.insert_missing(Tables(spark, awkward_dir).read("run_alerts"), "run_alerts", "id", "UPDATE nowhere SET a = 1")
+        database.insert_missing(alerts, "run_alerts", "id", "UPDATE nowhere SET a = 1")
     assert database.count("run_alerts") == 0

@@ -9,10 +9,12 @@ import pytest
 from lapsewatch.features import FEATURES
 from lapsewatch.operators import cohorts, reports, tiers
 from lapsewatch.operators.customers import validate
+from lapsewatch.operators.projections import project_timelines
 from lapsewatch.operators.replay import replay_statuses
 from lapsewatch.operators.scoring import ExplainedModel, as_matrix
 from lapsewatch.operators.training import grow_models
 from lapsewatch.plans import customers, drift, preparation, requests, scores
+from lapsewatch.plans import reports as report_plans
 from lapsewatch.schemas import MODEL_METRICS
 from lapsewatch.session import local_frame
 from lapsewatch.sources.tables import Tables
@@ -34,9 +36,11 @@ def assert_is_quantile(estimate, values, share, error):
 def test_estimated_thresholds(spark, small_dir, explained):
     stored, explainer, exact = explained
     exact = exact[exact.is_processed == 1]
-    for query, score in ((scores.approx_tier_thresholds, "base_score"), (scores.approx_calibrate_tiers, "adjusted_score")):
+    estimates = {"base_score": scores.approx_tier_thresholds, "adjusted_score": scores.approx_calibrate_tiers}
+    for score, query in estimates.items():
         found = query(spark, small_dir).collect()
-        assert [(row.risk_tier, row.n_customers) for row in found] == [(t, len(exact)) for t in ("Medium", "High", "Critical")]
+        assert [row.risk_tier for row in found] == ["Medium", "High", "Critical"]
+        assert {row.n_customers for row in found} == {len(exact)}
         for row in found:
             assert_is_quantile(row.threshold, exact[score], row.target_share, 0.001 + 1 / len(exact))
     sampled = tiers.sampled_adjusted_tiers(stored, explainer, size=500)
@@ -47,9 +51,10 @@ def test_estimated_thresholds(spark, small_dir, explained):
 def test_a_sample_too_small_for_importances_is_enlarged(spark, small_dir, explained):
     stored, explainer, exact = explained
     expected = dict(zip((feature.name for feature in FEATURES), np.abs(np.stack(exact.attributions)).mean(axis=0)))
-    for found in (reports.sampled_importance(stored, explainer, size=100), scores.approx_driver_importance(spark, small_dir)):
+    from_few = reports.sampled_importance(stored, explainer, size=100)
+    for found in (from_few, scores.approx_driver_importance(spark, small_dir)):
         found = found.orderBy("importance_rank").collect()
-        assert [row.mean_abs_attribution for row in found] == sorted((row.mean_abs_attribution for row in found), reverse=True)
+        assert found == sorted(found, key=lambda row: -row.mean_abs_attribution)
         assert {row.feature: row.mean_abs_attribution for row in found} == pytest.approx(expected, rel=0.05, abs=0.002)
 
 
@@ -70,7 +75,8 @@ def test_feature_profile(spark, awkward_dir):
         values = [customer[feature.column] for customer in awkward.tables()["raw_customers"]]
         present = [v for v in (values if feature.is_category else map(brute_force.number, values)) if v is not None]
         row = found[feature.name]
-        assert (row.n_missing, row.n_present, row.n_distinct) == (len(values) - len(present), len(present), len(set(present)))
+        assert (row.n_missing, row.n_present) == (len(values) - len(present), len(present))
+        assert row.n_distinct == len(set(present))
         if feature.is_category:
             assert row.median is None
         else:
@@ -79,7 +85,8 @@ def test_feature_profile(spark, awkward_dir):
 
 def test_projections_follow_the_monthly_rule(spark, awkward_dir):
     drifts = {"Month-to-month": 0.9, "One year": -1.2, "Two year": -1.8}
-    found = {(row.timeline_id, row.scenario, row.month_no): row for row in requests.project_risk(spark, awkward_dir).collect()}
+    projected = requests.project_risk(spark, awkward_dir).collect()
+    found = {(row.timeline_id, row.scenario, row.month_no): row for row in projected}
     noise, n_expected = {}, 0
     for request in {row["timeline_id"]: row for row in awkward.tables()["timeline_requests"]}.values():
         key, start, contract, tenure, charges, _ = request.values()
@@ -99,6 +106,17 @@ def test_projections_follow_the_monthly_rule(spark, awkward_dir):
     assert 0.35 < np.std(list(noise.values())) < 0.55 and max(map(abs, noise.values())) < 0.81
 
 
+def test_a_customers_path_is_that_of_a_request_with_its_values(spark, awkward_dir):
+    paths = report_plans.project_customer_risk(spark, awkward_dir)
+    stored = Tables(spark, awkward_dir).customers.where("tenure BETWEEN 0 AND 120 AND monthlycharges BETWEEN 0 AND 500")
+    asked = stored.join(scores.adjust_score(spark, awkward_dir), "id").selectExpr(
+        "*", "id AS timeline_id", "round(100 * adjusted_score, 2) AS churn_risk_score", "monthlycharges monthly_charges"
+    )
+    expected = {tuple(row[:3]): row.score for row in project_timelines(asked).collect()}
+    found = {(row.id, row.scenario, month): row[f"month_{month}"] for row in paths.collect() for month in range(1, 13)}
+    assert found == expected
+
+
 @pytest.mark.parametrize("pattern", ["DDDGGGGG", "DDGGGGG", "GDGWGGDGGGWDDGGGGGGGGGD"])
 def test_replay_across_blocks_even_if_the_start_is_never_forgotten(spark, many_slices, pattern):
     verdicts = "WWWWWWW" + pattern * 20 + "G" * 14 + "DGG" * 50
@@ -119,10 +137,12 @@ def test_cohorts_are_valid_and_follow_their_profiles(spark, small_dir):
     assert rows_of(generated) == rows_of(customers.generate_cohort(spark, small_dir))
     stable, at_risk = (generated.where(f"cohort = '{name}'").toArrow().to_pandas() for name in ("stable", "at_risk"))
     assert (stable.row_no.tolist(), at_risk.row_no.tolist()) == (list(range(1, 1001)), list(range(1, 601)))
-    shares = [stable.seniorcitizen, stable.partner == "Yes", stable.contract == "One year", at_risk.streamingtv == "Yes"]
+    shares = [stable.seniorcitizen, stable.partner == "Yes", stable.contract == "One year"]
+    shares += [at_risk.streamingtv == "Yes"]
     shares += [stable.streamingtv == stable.streamingmovies, stable.gender[:600] == at_risk.gender]
     assert [share.mean() for share in shares] == pytest.approx([0.16, 0.55, 0.45, 0.6, 0.5, 0.5], abs=0.06)
-    for cohort, tenures, charges, extras in ((stable, (24, 64), (45, 80), (-50, 50)), (at_risk, (1, 11), (80, 110), (0, 20))):
+    ranges = [(stable, (24, 64), (45, 80), (-50, 50)), (at_risk, (1, 11), (80, 110), (0, 20))]
+    for cohort, tenures, charges, extras in ranges:
         assert (cohort.tenure.min(), cohort.tenure.max()) == tenures and cohort.monthlycharges.between(*charges).all()
         assert (cohort.totalcharges - cohort.monthlycharges * cohort.tenure).round(2).between(*extras).all()
         assert (cohort.totalcharges == cohort.totalcharges.round(2)).all()
@@ -137,12 +157,13 @@ def test_anomalies_are_of_their_impossible_kind(spark, size, kinds):
 
 
 def test_held_out_anomalies_rank_as_high_as_under_independent_forests(spark, small_dir):
-    """The share of anomaly-ordinary pairs in the right order varies by about 0.03 with the seed, so five are averaged."""
+    """The share of pairs in the right order varies by about 0.03 with the seed, so five forests are averaged."""
     ordinary_only = cohorts.all_cohorts(spark, cohorts.CohortSizes(1500, 500, 0), first_id=1, seed=1)
     models = grow_models(ordinary_only, 5)
+    held_out = customers.generate_cohort(spark, small_dir), customers.generate_anomalies(spark, small_dir)
     trained_on, ordinary, impossible = (
         as_matrix(models[0].preparation.apply(rows).toArrow()["prepared"])
-        for rows in (ordinary_only, customers.generate_cohort(spark, small_dir), customers.generate_anomalies(spark, small_dir))
+        for rows in (ordinary_only, *held_out)
     )
 
     def in_right_order(nodes):

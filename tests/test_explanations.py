@@ -78,7 +78,8 @@ def requested(data_dir: str, route: str) -> list[dict]:
         body = json.loads(bodies[request["request_id"]])
         for item_no, item in enumerate(body["customers"] if route == "predict-batch" else [body], start=1):
             features = {name.lower(): item[name] for name in FEATURE_NAMES}
-            customers.append(pick(request, "request_id", item_no=item_no, batch_size=request["n_customers"], **features))
+            place = {"item_no": item_no, "batch_size": request["n_customers"]}
+            customers.append(pick(request, "request_id", **place, **features))
     return assess(customers)
 
 
@@ -96,7 +97,8 @@ def test_attributions_of_a_full_sized_forest_add_up(spark, small_dir):
 
 def test_top_drivers(spark, awkward_dir):
     expected = [
-        pick(row, "id", **driver, strength_pct=int(100 * abs(value / row["ranking"][0][1]) + 0.5), summary=summary(row, 5))
+        pick(row, "id", **driver)
+        | {"strength_pct": int(100 * abs(value / row["ranking"][0][1]) + 0.5), "summary": summary(row, 5)}
         for row in ASSESSED
         for driver, (_, value) in zip(drivers(row, 5), row["ranking"])
     ]
@@ -148,7 +150,9 @@ def test_predict_batch(spark, awkward_dir):
 
 def test_explain_requests(spark, awkward_dir):
     explained = requested(awkward_dir, "explain")
-    expected = [pick(row, "request_id", **one, **risk(row, "base_score")) for row in explained for one in drivers(row, 10)]
+    expected = [
+        pick(row, "request_id", **driver, **risk(row, "base_score")) for row in explained for driver in drivers(row, 10)
+    ]
     assert_same_rows(rows_of(requests.explain_requests(spark, awkward_dir)), expected)
 
 
@@ -193,7 +197,8 @@ def test_dashboard(site):
     tiers = [risk(row, "adjusted_score")["risk_tier"] for row in CALIBRATED]
     buckets = [min(int(10 * row["adjusted_score"]), 9) for row in CALIBRATED]
     expected = [("customers", "total", len(CUSTOMERS), None), ("customers", "processed", len(tiers), None)]
-    expected += [("tier", t, tiers.count(t), math.floor(1000 * tiers.count(t) / len(tiers) + 0.5) / 10) for t in TIER_NAMES]
+    for name in TIER_NAMES:
+        expected.append(("tier", name, tiers.count(name), math.floor(1000 * tiers.count(name) / len(tiers) + 0.5) / 10))
     expected += [("bucket", f"{10 * b}-{10 * b + 10}", buckets.count(b), None) for b in range(10)]
     for contract in CONTRACTS:
         own = [row["adjusted_score"] for row in CALIBRATED if row["contract"] == contract]

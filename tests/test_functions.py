@@ -16,7 +16,8 @@ def apply(spark):
     """Evaluate an expression over the column ``x``."""
 
     def evaluate(expression, values):
-        return spark.createDataFrame(pa.table({"x": values})).selectExpr(f"{expression} AS y").toArrow()["y"].to_pylist()
+        results = spark.createDataFrame(pa.table({"x": values})).selectExpr(f"{expression} AS y")
+        return results.toArrow()["y"].to_pylist()
 
     return evaluate
 

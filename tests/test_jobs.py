@@ -12,7 +12,7 @@ from lapsewatch.operators.cohorts import CohortSizes
 from lapsewatch.plans import customers_sql, monitoring_sql, registry_sql
 from lapsewatch.plans import training as training_plans
 from lapsewatch.session import local_frame
-from lapsewatch.settings import ForestSettings
+from lapsewatch.settings import ForestSettings, HealthLimits
 from tests import awkward, brute_force
 from tests.support import (
     Stopped,
@@ -149,6 +149,13 @@ def test_evaluation_compares_with_the_newest_runs(site):
     assert [alert.alert_type for alert in new_alerts(site)].count(run.status) == 1
 
 
+def test_unchanged_scores_show_no_drift_against_stored_quantiles(site):
+    limits = HealthLimits(ks_critical=1, min_anomaly_rate=0, max_anomaly_rate=100, drift_from_quantiles=True)
+    evaluation.evaluate(site, "monday", limits)
+    assert evaluation.evaluate(site, "tuesday", limits).ks_distance == 0
+    assert evaluation.evaluate(site, "wednesday").ks_distance > 0.1
+
+
 @pytest.mark.parametrize(("deviation", "size"), [(None, 10), (-0.1, 10), (0.1, 0)])
 def test_an_unusable_last_run_means_no_drift(site, deviation, size):
     log_history(site, ["GOOD"], mean_anomaly_score=0.9, std_anomaly_score=deviation, total_records_scored=size)
@@ -156,7 +163,8 @@ def test_an_unusable_last_run_means_no_drift(site, deviation, size):
 
 
 def test_evaluation_and_daily_reports(spark, small_dir):
-    (judged,), (day,) = (query(spark, small_dir).collect() for query in (training_plans.evaluate_model, training_plans.daily_run))
+    (judged,) = training_plans.evaluate_model(spark, small_dir).collect()
+    (day,) = training_plans.daily_run(spark, small_dir).collect()
     assert day.total_records_scored == day.trained_on_records == judged.total_records_scored + day.new_records
     assert 0 == day.pending_after <= day.medium_threshold <= day.high_threshold <= day.critical_threshold <= 1
     for report in (judged, day):

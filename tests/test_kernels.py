@@ -53,13 +53,20 @@ def test_a_row_gets_the_same_bits_in_any_batch():
 
 
 def test_a_value_on_the_threshold_goes_left_and_unused_features_get_zero():
-    fields = {"tree": [0, 0, 0], "node": [1, 2, 3], "feature": [1, -1, -1], "threshold": [0.5, 0, 0], "n_rows": [3, 1, 2]}
+    fields = dict(tree=[0, 0, 0], node=[1, 2, 3], feature=[1, -1, -1], threshold=[0.5, 0, 0], n_rows=[3, 1, 2])
     forest = Forest({name: np.array(values) for name, values in fields.items()})
     rows = np.array([[9.0, 0.5], [7.0, np.nextafter(0.5, 1)]])
     assert forest.path_lengths(rows).tolist() == [1, 2]
     assert Explainer(forest, rows[1:]).attributions(rows).tolist() == [[0, 1], [0, 0]]
 
 
+def test_the_order_of_the_trees_does_not_change_a_length():
+    rows = mixed_rows(7, 500, 6)
+    nodes = grow(rows, len(rows), 100, 256, 7)
+    backwards = Forest({**nodes, "tree": 99 - nodes["tree"]})
+    assert np.array_equal(Forest(nodes).path_lengths(rows), backwards.path_lengths(rows))
+
+
 def test_grown_nodes_count_the_rows_that_reach_them():
     rows = np.repeat(mixed_rows(3, 50, 4), 2, axis=0)
     for tree in brute_force.trees_of(brute_force.listed(grow(rows, len(rows), 10, 256, 3))):

@@ -1,4 +1,4 @@
-"""Streams end up like their batch counterparts, however rows are grouped into arrivals and wherever they are stopped."""
+"""Streams end up like their batch counterparts, however rows are grouped into arrivals and wherever they stop."""
 
 import random
 from contextlib import suppress
@@ -29,7 +29,8 @@ def deliver(spark, awkward_dir, tmp_path):
         rows, inbox = pq.read_table(f"{awkward_dir}/{table}.parquet"), tmp_path / "inbox" / f"{table}.parquet"
         inbox.mkdir(parents=True)
         draw = random.Random(1)
-        places = [key % 3 for key in rows[keep_together].to_pylist()] if keep_together else draw.choices(range(3), k=len(rows))
+        keys = rows[keep_together].to_pylist() if keep_together else draw.choices(range(3), k=len(rows))
+        places = [key % 3 for key in keys]
 
         def catch_up():
             job(reopened(site), Tables(spark, str(inbox.parent)).stream(table)).awaitTermination()
@@ -124,7 +125,8 @@ def test_each_arrival_makes_one_version_and_one_run(empty_site, deliver):
     runs = empty_site.runs.read().orderBy("run_id").collect()
     assert [run.model_version for run in runs] == empty_site.models.versions() == ["model_v1", "model_v2", "model_v3"]
     assert [run.trained_on_records for run in runs] == [runs[0].new_records, 100, 100]
-    assert sum(run.new_records for run in runs) == runs[-1].total_records_scored == len(awkward.tables()["raw_customers"])
+    n_customers = len(awkward.tables()["raw_customers"])
+    assert sum(run.new_records for run in runs) == runs[-1].total_records_scored == n_customers
     assert empty_site.results("tiers").read().count() == 3
 
 

@@ -56,14 +56,16 @@ def test_train_full(spark, small_dir, tables):
     limits = found[["global_min", "cutoff", "global_max"]].drop_duplicates().to_numpy()
     assert limits == pytest.approx(np.percentile(found.anomaly_score, [[0, 85, 100]]), abs=1e-15)
     assert ((found.anomaly_label == -1) == (found.anomaly_score > found.cutoff)).all()
-    assert_like_an_independent_forest(found.anomaly_score, by_id(preparation.fit_preparation(processed).matrix(processed)))
+    matrix = preparation.fit_preparation(processed).matrix(processed)
+    assert_like_an_independent_forest(found.anomaly_score, by_id(matrix))
 
 
 def test_train_incremental(spark, small_dir, tables):
     found = by_id(training.train_incremental(spark, small_dir))
     assert found.in_window.all() and (found.is_processed == 1).all()
     assert (found.was_pending == (by_id(tables.customers).is_processed == 0)).all()
-    assert_like_an_independent_forest(found.anomaly_score, by_id(tables.serving_model().preparation.matrix(tables.customers)))
+    matrix = tables.serving_model().preparation.matrix(tables.customers)
+    assert_like_an_independent_forest(found.anomaly_score, by_id(matrix))
 
 
 def test_a_refit_sees_only_its_window_and_only_widens_the_bounds(tables):
@@ -78,8 +80,8 @@ def test_a_refit_sees_only_its_window_and_only_widens_the_bounds(tables):
 
 def test_a_fit_ignores_row_order_and_partitioning(tables):
     shuffled = tables.customers.repartition(5, "totalcharges")
-    first, second = (by_id(fit_model(rows, "v", SMALL).score(rows)).anomaly_score for rows in (tables.customers, shuffled))
-    assert first.tolist() == second.tolist()
+    first, second = (by_id(fit_model(rows, "v", SMALL).score(rows)) for rows in (tables.customers, shuffled))
+    assert first.anomaly_score.tolist() == second.anomaly_score.tolist()
 
 
 @pytest.mark.parametrize("n_customers", [1, 2])
@@ -97,8 +99,8 @@ def test_fitting_needs_all_features_and_a_customer(tables):
 
 
 def test_absurd_constant_and_absent_numbers_are_standardised(tables):
-    odd = {"monthlycharges": F.expr("IF(gender = 'Male', 1e308, 1)"), "totalcharges": F.lit(0.1), "tenure": F.expr("int(NULL)")}
-    customers = tables.customers.withColumns(odd)
+    odd = {"monthlycharges": "IF(gender = 'Male', 1e308, 1)", "totalcharges": "0.1D", "tenure": "int(NULL)"}
+    customers = tables.customers.withColumns({name: F.expr(value) for name, value in odd.items()})
     matrix = by_id(preparation.fit_preparation(customers).matrix(customers))
     assert (matrix.monthlycharges.mean(), matrix.monthlycharges.std(ddof=0)) == pytest.approx((0, 1))
     assert set(matrix.totalcharges) == set(matrix.tenure) == {0}
