@@ -19,7 +19,7 @@ from lapsewatch.operators.cohorts import CohortSizes
 from lapsewatch.operators.requests import ROUTES
 from lapsewatch.plans import catalog
 from lapsewatch.session import build_session
-from lapsewatch.settings import SEED, utc_now
+from lapsewatch.settings import SEED, HealthLimits, utc_now
 from lapsewatch.sources.csv_files import read_lines
 from lapsewatch.sources.database import Database
 from lapsewatch.sources.installation import Installation
@@ -64,12 +64,12 @@ def train(site: Installation, args: Arguments) -> object:
 
 def evaluate(site: Installation, args: Arguments) -> object:
     """Judge the serving model, log the run, alert and roll back."""
-    return evaluation.evaluate(site, args.batch, now=args.now)
+    return evaluation.evaluate(site, args.batch, _limits(args), args.now)
 
 
 def run_now(site: Installation, args: Arguments) -> object:
     """Run the daily job: train, calibrate, evaluate, alert and roll back."""
-    return daily.run_daily(site, now=args.now) or "nothing is pending"
+    return daily.run_daily(site, limits=_limits(args), now=args.now) or "nothing is pending"
 
 
 def snapshot(site: Installation, args: Arguments) -> None:
@@ -87,6 +87,11 @@ def rollback(site: Installation, args: Arguments) -> None:
     versions.roll_back(site, args.now, args.batch)
 
 
+def compact(site: Installation, args: Arguments) -> object:
+    """Merge small writes, and list the folders that can then be removed."""
+    return "\n".join(site.compact())
+
+
 def answer(site: Installation, args: Arguments) -> DataFrame:
     """Check and answer the scoring requests of one route."""
     received = Tables(site.spark, args.tables).read("api_requests")
@@ -99,6 +104,11 @@ def stream(site: Installation, args: Arguments) -> None:
     start(site, Tables(site.spark, args.tables).stream(table), every=args.every).awaitTermination()
 
 
+def watch(site: Installation, args: Arguments) -> None:
+    """Load the CSV files that are dropped into a folder, each once."""
+    customers.ingest_csv_folder(site, args.folder, args.every).awaitTermination()
+
+
 def sync_database(site: Installation, args: Arguments) -> object:
     """Pull new customers from a database, and write flags, registry, runs and alerts back."""
     database = Database(site.spark, args.url, json.loads(Path(args.properties).read_text()) if args.properties else {})
@@ -133,10 +143,10 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=lambda spark, args: run(_installation(spark, args), args))
         return added
 
-    loads = job(seed), job(append, batch=True)
-    for options in loads:
+    seeding = job(seed)
+    for options in (seeding, job(append, batch=True)):
         options.add_argument("csv", help="a headed CSV file, or a folder or pattern of them")
-    loads[0].add_argument("--force", action="store_true", help="replace the customers that are there")
+    seeding.add_argument("--force", action="store_true", help="replace the customers that are there")
 
     options = job(cohorts, batch=True)
     for cohort, size in vars(CohortSizes()).items():
@@ -144,8 +154,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, default=SEED)
 
     job(train).add_argument("--full", action="store_true", help="train from scratch even if a model serves")
-    job(evaluate, batch=True)
-    job(run_now)
+    for options in (job(evaluate, batch=True), job(run_now)):
+        options.add_argument(
+            "--drift-from-quantiles", action="store_true", help="compare with the last run's stored score quantiles"
+        )
+    job(compact)
     job(snapshot)
     job(activate, batch=True).add_argument("version")
     job(rollback, batch=True)
@@ -154,10 +167,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("route", choices=ROUTES)
     options.add_argument("tables", help="the folder that holds api_requests.parquet")
 
-    options = job(stream)
-    options.add_argument("job", choices=STREAMS)
-    options.add_argument("tables", help="the folder that holds the job's input table")
-    options.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"; default: catch up and end')
+    streaming, watching = job(stream), job(watch)
+    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("tables", help="the folder that holds the job's input table")
+    watching.add_argument("folder")
+    for options in (streaming, watching):
+        options.add_argument("--every", metavar="INTERVAL", help='keep looking, e.g. "1 minute"; else catch up and end')
 
     options = job(sync_database)
     options.add_argument("url", help="the JDBC URL")
@@ -189,5 +204,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _limits(args: Arguments) -> HealthLimits:
+    return HealthLimits(drift_from_quantiles=args.drift_from_quantiles)
+
+
 def _installation(spark: SparkSession, args: Arguments) -> Installation:
     return Installation(spark, args.home, Tables(spark, args.existing) if args.existing else None)

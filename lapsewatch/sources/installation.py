@@ -15,7 +15,7 @@ from lapsewatch.session import struct_of
 from lapsewatch.sources.files import CommitLog, Folder
 from lapsewatch.sources.models import ModelStore, ModelTables
 from lapsewatch.sources.snapshots import Snapshots
-from lapsewatch.sources.stored import CustomerTable, StoredTable
+from lapsewatch.sources.stored import MAX_PARTS, CustomerTable, StoredTable
 from lapsewatch.sources.tables import Tables
 
 _ORIGIN = "origin.txt"
@@ -97,6 +97,16 @@ class Installation:
             self._results.setdefault(name, StoredTable(self.spark, self / name, schemas.RESULT_TABLES[name]))
         return self._results[name]
 
+    def compact(self, max_parts: int = MAX_PARTS) -> list[str]:
+        """Merge the writes of tables that have many, and return all folders that no table needs any longer.
+
+        Run it while no other job does, and none is waiting to be retried.
+        """
+        tables = [self.customers, self.registry, self.runs, self.alerts, *map(self.results, schemas.RESULT_TABLES)]
+        for table in tables:
+            table.compact(max_parts)
+        return [folder for store in (*tables, self.snapshots) for folder in store.retired_folders()]
+
     def serving_model(self) -> RiskModel:
         """The package of the active version. Raises ``NoModel`` if there is no such version or package."""
         return self.models.load(registry.active_version(self.registry.read()))

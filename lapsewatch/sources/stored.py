@@ -19,6 +19,9 @@ from lapsewatch.session import local_frame, struct_of, with_columns
 from lapsewatch.sources.files import CommitLog, Folder
 
 Commit = dict[str, Any]
+Merge = Callable[[DataFrame], DataFrame]
+
+MAX_PARTS = 32
 
 _EXISTING: Commit = {"kind": "append", "batch": None, "folder": None}
 
@@ -57,6 +60,12 @@ class StoredTable:
     def next_id(self, column: str) -> int:
         return self._rows(_live(self._commits())).selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]
 
+    def compact(self, max_parts: int = MAX_PARTS) -> None:
+        """Rewrite the table as one write if it has grown to more than ``max_parts``, which slow its readers down."""
+        commits = self._commits()
+        if len(_live(commits)) > max_parts:
+            self.replace(self.read(), f"compaction/{len(commits)}")
+
     def retired_folders(self) -> list[str]:
         """Folders that a replacement has superseded; they can be removed once their last readers are done."""
         commits = self._commits()
@@ -89,16 +98,13 @@ class MergedTable(StoredTable):
     An append costs as much as the change, not the table. Now and then the changes are folded for good.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: str, merge: Merge, max_parts: int = MAX_PARTS):
         super().__init__(spark, path, columns)
         self._merge, self._max_parts = merge, max_parts
 
     def append(self, rows: DataFrame, batch: str) -> None:
         super().append(rows, batch)
-        if len(_live(self._commits())) > self._max_parts:
-            self.replace(self.read(), f"{batch}/merged")
+        self.compact(self._max_parts)
 
     def read(self) -> DataFrame:
         return self._merge(super().read())
