@@ -101,7 +101,8 @@ def answer(site: Installation, args: Arguments) -> DataFrame:
 def stream(site: Installation, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in an input table."""
     start, table = STREAMS[args.job]
-    start(site, Tables(site.spark, args.tables).stream(table), every=args.every).awaitTermination()
+    arrivals = Tables(site.spark, args.tables).stream(table, args.files_per_trigger)
+    start(site, arrivals, every=args.every).awaitTermination()
 
 
 def watch(site: Installation, args: Arguments) -> None:
@@ -170,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming, watching = job(stream), job(watch)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("tables", help="the folder that holds the job's input table")
+    streaming.add_argument("--files-per-trigger", type=int, metavar="N", help="work off a backlog in smaller steps")
     watching.add_argument("folder")
     for options in (streaming, watching):
         options.add_argument("--every", metavar="INTERVAL", help='keep looking, e.g. "1 minute"; else catch up and end')

@@ -82,6 +82,13 @@ def check_requests(site: Installation, received: DataFrame, batch: str) -> DataF
     return judged
 
 
+def take_in_requests(site: Installation, received: DataFrame, batch: str) -> DataFrame:
+    """Like ``check_requests``, and keep the accepted requests' customers as typed rows in ``request_customers``."""
+    judged = check_requests(site, received, batch)
+    site.results("request_customers").append(requests.accepted_customers(judged), batch)
+    return judged
+
+
 def answer_requests(site: Installation, received: DataFrame, route: Route, batch: str) -> DataFrame:
     """Check and answer the requests of one route; returns the stored answers, each with its ranked drivers."""
     answers, batch = site.results("answers"), f"{batch}/{route.name}"

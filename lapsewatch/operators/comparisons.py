@@ -8,10 +8,10 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.errors import NoCustomers
 from lapsewatch.functions import risk
 from lapsewatch.functions.literals import double, text, texts
-from lapsewatch.operators.distances import auc_by_group, ks_statistic
-from lapsewatch.operators.ordered import running_totals
+from lapsewatch.operators.distances import auc_by_group, ks_between_columns
 from lapsewatch.operators.percentiles import exact_percentiles
 from lapsewatch.operators.scoring import RiskModel, score_with_each
 from lapsewatch.operators.tiers import calibrate
@@ -22,35 +22,40 @@ from lapsewatch.settings import FOREST, LIMITS, TIER_ACTIONS, ForestSettings, He
 def check_bounds(customers: DataFrame, models: Sequence[RiskModel], settings: ForestSettings = FOREST) -> DataFrame:
     """Per model: today's score extremes and cutoff, how many customers its bounds clip, and bounds that clip none."""
     scores = checkpoint(score_with_each(customers, models))
-    found = exact_percentiles(scores, scores.columns, [settings.cutoff_percentile])
-    figures = []
-    for model, score, percentiles in zip(models, scores.columns, found):
-        low, high = double(model.global_min), double(model.global_max)
-        figures.append(
-            f"""{text(model.version)} AS model_version, min({score}) AS lowest_score, max({score}) AS highest_score,
-            least(min({score}), {low}) AS widened_min, greatest(max({score}), {high}) AS widened_max,
-            count_if({score} NOT BETWEEN {low} AND {high}) AS n_clipped,
-            {double(sum(percentiles.values))} AS fresh_cutoff"""
+    cutoffs = exact_percentiles(scores, scores.columns, [settings.cutoff_percentile])
+    if not cutoffs[0].count:
+        raise NoCustomers("there are no customers to check the bounds against")
+    low, high = _per_model(m.global_min for m in models), _per_model(m.global_max for m in models)
+    return (
+        scores.selectExpr("posexplode(array(*)) AS (number, score)")
+        .groupBy("number")
+        .agg(
+            F.expr("min(score) AS lowest_score"),
+            F.expr("max(score) AS highest_score"),
+            F.expr(f"count_if(score NOT BETWEEN {low} AND {high}) AS n_clipped"),
         )
-    return _aggregate_into_rows(scores, figures)
+        .selectExpr(
+            _model_version(models),
+            f"least(lowest_score, {low}) AS widened_min",
+            f"greatest(highest_score, {high}) AS widened_max",
+            f"{_per_model(cutoff.values[0] for cutoff in cutoffs)} AS fresh_cutoff",
+            "* EXCEPT (number)",
+        )
+    )
 
 
 def distances_between(customers: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
-    """The exact KS distance between the base scores of every two models; one ordering of all scores serves them all."""
-    sides = [f"side_{number}" for number in range(len(models))]
-    counts = (
-        score_with_each(customers, models)
-        .selectExpr(f"posexplode(array({', '.join(_base_scores(models))})) AS (side, score)")
-        .groupBy("score")
-        .agg(*(F.expr(f"count_if(side = {number}) AS {side}") for number, side in enumerate(sides)))
-    )
-    by_version = sorted(zip((model.version for model in models), sides))
-    figures = [
-        f"""{text(version_a)} AS version_a, {text(version_b)} AS version_b, max({a}_total) AS n_customers,
-        {ks_statistic(a, b)} AS ks_distance"""
-        for (version_a, a), (version_b, b) in combinations(by_version, 2)
+    """The exact KS distance between the base scores of every two models."""
+    models = sorted(models, key=lambda model: model.version)
+    pairs = list(combinations(range(len(models)), 2))
+    n_customers, distances = ks_between_columns(_stored_base_scores(customers, models), pairs)
+    rows = [
+        {"version_a": models[a].version, "version_b": models[b].version, "n_customers": n_customers, "ks_distance": ks}
+        for (a, b), ks in zip(pairs, distances)
+        if n_customers
     ]
-    return _aggregate_into_rows(running_totals(counts, [], ["score"], sides), figures)
+    columns = "version_a string, version_b string, n_customers bigint, ks_distance double"
+    return local_frame(customers.sparkSession, rows, columns)
 
 
 def compare_with(
@@ -76,7 +81,7 @@ def compare_with(
             F.expr("count_if(flagged_now AND NOT flagged) AS n_cleared"),
         )
         .selectExpr(
-            _version_of("number", models),
+            _model_version(models),
             f"number = {models.index(serving)} AS is_serving",
             f"anomaly_rate_pct BETWEEN {usual_rates} AS rate_ok",
             "* EXCEPT (number)",
@@ -86,8 +91,7 @@ def compare_with(
 
 def tier_migration(customers: DataFrame, models: Sequence[RiskModel], serving: RiskModel) -> DataFrame:
     """For each other model and every two tiers, how many customers it would move from the one to the other."""
-    scores = score_with_each(customers, models)
-    scores = checkpoint(scores.selectExpr(*_base_scores(models)).toDF(*scores.columns))
+    scores = _stored_base_scores(customers, models)
     tier = dict(zip(models, map(risk.tier, scores.columns, calibrate(scores, scores.columns))))
     others = [model for model in models if model is not serving]
     moves = ", ".join(f"{text(model.version)}, {tier[model]}" for model in others)
@@ -111,7 +115,7 @@ def backtest(customers: DataFrame, has_left: str, models: Sequence[RiskModel]) -
         .groupBy("number", "score")
         .agg(F.expr(f"count_if({has_left}) AS leavers"), F.expr(f"count_if(NOT {has_left}) AS stayers"))
     )
-    flagged = f"score > array({', '.join(double(model.cutoff) for model in models)})[number]"
+    flagged = f"score > {_per_model(model.cutoff for model in models)}"
     figures = (
         "sum(leavers + stayers) AS n_customers",
         "sum(leavers) AS n_left",
@@ -119,18 +123,22 @@ def backtest(customers: DataFrame, has_left: str, models: Sequence[RiskModel]) -
         f"sum(IF({flagged}, leavers, 0)) AS n_left_anomalies",
     )
     found = auc_by_group(counts, ["number"], "score", "leavers", "stayers", *map(F.expr, figures))
-    return found.selectExpr(_version_of("number", models), "* EXCEPT (number)")
+    return found.selectExpr(_model_version(models), "* EXCEPT (number)")
 
 
 def _base_scores(models: Sequence[RiskModel]) -> list[str]:
     return [model.base_score(f"score_{number}") for number, model in enumerate(models)]
 
 
-def _version_of(number: str, models: Sequence[RiskModel]) -> str:
-    return f"array({texts(model.version for model in models)})[{number}] AS model_version"
+def _stored_base_scores(customers: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
+    scores = score_with_each(customers, models)
+    return checkpoint(scores.selectExpr(*_base_scores(models)).toDF(*scores.columns))
+
+
+def _per_model(values: Iterable[float]) -> str:
+    """The value that belongs to a row's model ``number``."""
+    return f"array({', '.join(map(double, values))})[number]"
 
 
-def _aggregate_into_rows(rows: DataFrame, figures: Iterable[str]) -> DataFrame:
-    """Aggregate once, giving one result row per list of figures, and none if there is nothing to aggregate."""
-    structs = ", ".join(f"struct({row})" for row in figures)
-    return rows.selectExpr(f"inline(IF(count(*) > 0, array({structs}), NULL))")
+def _model_version(models: Sequence[RiskModel]) -> str:
+    return f"array({texts(model.version for model in models)})[number] AS model_version"

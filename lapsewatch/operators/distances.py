@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +22,35 @@ from lapsewatch.operators.ordered import running_totals
 _MIN_CELLS, _MAX_CELLS = 1024, 65_536
 _TAIL = 7
 
-
-def ks_statistic(left: str, right: str) -> str:
-    """Aggregates the running totals of two sides into their KS distance; null if either side is empty.
-
-    Shares are compared as cross products and divided once, so a distance that lies on a limit is not nudged over it.
-    """
-    gap = f"abs(double({left}_upto) * {right}_total - double({right}_upto) * {left}_total)"
-    return f"try_divide(max({gap}), double(max({left}_total)) * max({right}_total))"
+_GRID = 4096  # a power of two, so that a score's cell and the cell's edge are exact
 
 
 def ks_by_group(counts: DataFrame, keys: Sequence[str], value: str, left: str, right: str, *also: Column) -> DataFrame:
     """Each group's exact two-sample ``ks_distance``, next to any other aggregates over ``counts``."""
     totals = running_totals(counts, keys, [value], [left, right])
-    return totals.groupBy(*keys).agg(F.expr(ks_statistic(left, right)).alias("ks_distance"), *also)
+    return totals.groupBy(*keys).agg(F.expr(_ks_statistic(left, right)).alias("ks_distance"), *also)
+
+
+def ks_between_columns(scores: DataFrame, pairs: Sequence[tuple[int, int]]) -> tuple[int, list[float]]:
+    """The row count of a checkpoint of 0-1 scores, and the exact KS distance of each pair of its columns, by position.
+
+    A histogram gives the gaps at its cells' edges, and shows in which few cells a wider one could hide. Only scores in
+    those cells are told apart and ordered; all others count as their cell's edge, and so collapse before the shuffle.
+    """
+    sides = [f"side_{number}" for number in range(len(scores.columns))]
+    values = scores.selectExpr("posexplode(array(*)) AS (side, value)").selectExpr("*", f"int(value * {_GRID}) AS cell")
+    side, cell, count = (column.to_numpy() for column in values.groupBy("side", "cell").count().toArrow())
+    histogram = np.zeros((len(sides), _GRID + 1), np.int64)
+    histogram[side, cell] = count
+    after = histogram.cumsum(axis=1)
+    before = after - histogram
+    doubtful = np.zeros(_GRID + 1, bool)
+    for a, b in pairs:
+        doubtful |= np.maximum(after[a] - before[b], after[b] - before[a]) >= np.abs(after[a] - after[b]).max()
+    resolved = f"IF(cell IN ({', '.join(map(str, np.flatnonzero(doubtful)))}), value, cell / {_GRID}) AS score"
+    counts = values.groupBy(F.expr(resolved)).agg(*(F.expr(f"count_if(side = {n}) {s}") for n, s in enumerate(sides)))
+    distances = (_ks_statistic(sides[a], sides[b]) for a, b in pairs)
+    return int(after[0, -1]), list(running_totals(counts, [], ["score"], sides).selectExpr(*distances).first())
 
 
 def auc_by_group(
@@ -75,3 +91,12 @@ def ks_to_clipped_normal(rows: DataFrame, score: str, mean: float, deviation: fl
         seen += n
         distance = max(distance, seen / total - share_of_draws(high, True))
     return distance
+
+
+def _ks_statistic(left: str, right: str) -> str:
+    """Aggregates the running totals of two sides into their KS distance; null if either side is empty.
+
+    Shares are compared as cross products and divided once, so a distance that lies on a limit is not nudged over it.
+    """
+    gap = f"abs(double({left}_upto) * {right}_total - double({right}_upto) * {left}_total)"
+    return f"try_divide(max({gap}), double(max({left}_total)) * max({right}_total))"

@@ -23,7 +23,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def look_up(rows: DataFrame, tables: Sequence[DataFrame], spread_by: Sequence[str]) -> DataFrame:
+def look_up(rows: DataFrame, tables: Sequence[DataFrame], spread_by: Sequence[str] = ()) -> DataFrame:
     """Left-join each table on its first column, which must be unique in it and be a column of ``rows`` too.
 
     A table too large to broadcast is joined on the key and a salt taken from ``spread_by``, so a key that holds a

@@ -29,19 +29,35 @@ def fit_market_forests(
     """Grow every market's forest and score its customers. The forests stay a table, however many markets there are."""
     members = customers.where("market_id IS NOT NULL")
     tasks = task_count(members)
-    sizes = members.groupBy("market_id").agg(F.count("*").alias("population"))
-    sizes = checkpoint(sizes.selectExpr("*", f"{chunk_count('population', tasks)} AS n_chunks"))
+    sizes = _market_sizes(members, tasks)
     sized = look_up(members, [sizes], ["id"]).withColumn("seed", F.lit(settings.seed))
-    forests = grow_forests(sized, "market_id", preparation, settings, tasks)
-    forests = checkpoint(look_up(forests, [sizes], []))
+    forests = checkpoint(look_up(grow_forests(sized, "market_id", preparation, settings, tasks), [sizes]))
     scores = checkpoint(score_by_own_forest(preparation.apply(sized), forests, "market_id", tasks))
     percents = {"global_min": 0, "cutoff": settings.cutoff_percentile, "global_max": 100}
     limits = checkpoint(percentiles_by_group(scores, ["market_id"], "anomaly_score", percents))
-    judged = look_up(scores, [limits], ["id"]).selectExpr(
+    return MarketForests(look_up(forests, [limits]), _judge(scores, limits))
+
+
+def score_in_markets(customers: DataFrame, preparation: Preparation, models: DataFrame) -> DataFrame:
+    """Score any customers with saved market ``models``; those whose market has none are left out."""
+    limits = models.select("market_id", "global_min", "cutoff", "global_max")
+    tasks = task_count(customers)
+    sizes = _market_sizes(customers, tasks).join(limits, "market_id", "left_semi")
+    sized, forests = look_up(customers, [sizes], ["id"]), look_up(models.select("market_id", "forest"), [sizes])
+    sized, forests = (side.where("n_chunks IS NOT NULL") for side in (sized, forests))
+    return _judge(score_by_own_forest(preparation.apply(sized), forests, "market_id", tasks), limits)
+
+
+def _market_sizes(customers: DataFrame, tasks: int) -> DataFrame:
+    sizes = customers.groupBy("market_id").agg(F.count("*").alias("population"))
+    return checkpoint(sizes.selectExpr("*", f"{chunk_count('population', tasks)} AS n_chunks"))
+
+
+def _judge(scores: DataFrame, limits: DataFrame) -> DataFrame:
+    return look_up(scores, [limits], ["id"]).selectExpr(
         "id",
         "market_id",
         "anomaly_score",
         f"{risk.anomaly_label('anomaly_score', 'cutoff')} AS anomaly_label",
         f"{risk.base_score('anomaly_score', 'global_min', 'global_max')} AS base_score",
     )
-    return MarketForests(look_up(forests, [limits], []), judged)

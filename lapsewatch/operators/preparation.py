@@ -17,7 +17,7 @@ from lapsewatch.operators.customers import PENDING, conform
 from lapsewatch.operators.joins import look_up
 from lapsewatch.operators.ordered import running_totals
 from lapsewatch.operators.percentiles import exact_percentiles
-from lapsewatch.session import concurrently
+from lapsewatch.session import checkpoint, concurrently
 
 UNSEEN_CODE = -1
 
@@ -25,6 +25,7 @@ UNSEEN_CODE = -1
 INLINE_CLASSES = 1024
 INLINE_BYTES = 65_536
 
+_FIXED_POINT = 2**58
 _USUAL_VALUES = sorted({UNKNOWN, *(value for feature in CATEGORIES for value in feature.domain)})
 
 
@@ -196,25 +197,29 @@ def _ranges(customers: DataFrame) -> dict[Feature, tuple[float, ...]]:
 
 
 def _fit_numerics(customers: DataFrame) -> list[FeatureFit]:
+    """Moments are summed in fixed point, so a fit is the same bit for bit however the rows are ordered or split.
+
+    Values are taken from the median, in a power of two that spans them all; so even absurd ones cannot overflow.
+    """
     ranges = _ranges(customers)
-    moments = []
+    units, sums = {}, []
     for feature, (low, median, high) in ranges.items():
-        # Dividing by a power of two loses nothing, and keeps the squares of absurd values from overflowing.
-        unit = double(math.ldexp(0.5, math.frexp(max(-low, high))[1]))
-        filled = f"coalesce({feature.column}, {double(median)}) / {unit}"
-        moments.append(f"array(avg({filled}) * {unit}, stddev_pop({filled}) * {unit})")
-    n_customers, *measured = customers.selectExpr("count(*)", *moments).first()
+        units[feature] = math.ldexp(0.5, math.frexp(high / 2 - low / 2 or 1.0)[1])
+        offset = f"coalesce({feature.column} / {double(units[feature])} - {double(median / units[feature])}, 0)"
+        sums.append(f"array({_fixed_point_sum(offset)}, {_fixed_point_sum(f'{offset} * {offset}')})")
+    n_customers, *measured = customers.selectExpr("count(*)", *sums).first()
     if not n_customers:
         raise NoCustomers("there are no customers to fit on")
-    return [
-        FeatureFit(feature.name, *((mean, deviation) if low < high else (median, 1.0)), median)
-        for (feature, (low, median, high)), (mean, deviation) in zip(ranges.items(), measured)
-    ]
+    fits = []
+    for (feature, (_, median, _)), (total, squares) in zip(ranges.items(), measured):
+        mean, deviation = _mean_and_deviation(n_customers * _FIXED_POINT, int(total), int(squares))
+        fits.append(FeatureFit(feature.name, median + mean * units[feature], deviation * units[feature] or 1.0, median))
+    return fits
 
 
 def _fit_categories(customers: DataFrame) -> tuple[list[FeatureFit], DataFrame]:
-    """The codes' moments follow from the vocabulary's counts, in whole numbers, without a second scan."""
-    vocabulary = fit_vocabulary(customers)
+    """The codes' moments follow from the vocabulary's counts, without a second scan."""
+    vocabulary = checkpoint(fit_vocabulary(customers))
     inline = is_inline("category_value", "n_classes", "n_bytes")
     summary = vocabulary.groupBy("feature").agg(
         F.count("*"),
@@ -224,7 +229,15 @@ def _fit_categories(customers: DataFrame) -> tuple[list[FeatureFit], DataFrame]:
         F.expr(f"collect_list(IF({inline}, struct(category_value, code), NULL))"),
     )
     fits = []
-    for name, n_classes, n, total, squares, codes in summary.collect():
-        deviation = math.sqrt((n * int(squares) - int(total) ** 2) / n**2)
-        fits.append(FeatureFit(name, int(total) / n, deviation or 1.0, None, n_classes, dict(sorted(codes))))
+    for name, n_classes, n_customers, total, squares, codes in summary.collect():
+        mean, deviation = _mean_and_deviation(n_customers, int(total), int(squares))
+        fits.append(FeatureFit(name, mean, deviation or 1.0, None, n_classes, dict(sorted(codes))))
     return fits, vocabulary.select("feature", "category_value", "code")
+
+
+def _fixed_point_sum(value: str) -> str:
+    return f"sum(CAST(bigint({value} * {_FIXED_POINT}D) AS DECIMAL(28)))"
+
+
+def _mean_and_deviation(count: int, total: int, squares: int) -> tuple[float, float]:
+    return total / count, math.sqrt((count * squares - total**2) / count**2)

@@ -143,7 +143,8 @@ def sampled_importance(customers: DataFrame, explained: ExplainedModel, size: in
     while True:
         drawn = sample(customers, size / n_customers, "importance").repartition(sample_tasks(customers, size), "id")
         values = explained.explain(drawn).selectExpr("posexplode(transform(attributions, v -> abs(v))) AS (place, v)")
-        found = sorted(values.groupBy("place").agg(F.avg("v"), F.stddev_pop("v"), F.count("*")).collect())
+        order_free_mean = F.expr("double(avg(CAST(v AS DECIMAL(18, 12))))")
+        found = sorted(values.groupBy("place").agg(order_free_mean, F.stddev_pop("v"), F.count("*")).collect())
         precise = (
             _STANDARD_ERRORS * deviation / math.sqrt(n) <= _RELATIVE_ERROR * mean + _ABSOLUTE_ERROR
             for _, mean, deviation, n in found

@@ -85,10 +85,14 @@ class RiskModel:
 
 @dataclass(frozen=True, eq=False)
 class ExplainedModel:
-    """A model with the background its scores are explained against: prepared customers, one per row."""
+    """A model with the background its scores are explained against: prepared customers, one per row.
+
+    An attribution is positive where a feature shortens a customer's paths; ``towards_length`` reverses the sign.
+    """
 
     model: RiskModel
     background: np.ndarray
+    towards_length: bool = False
 
     @classmethod
     def against(cls, customers: DataFrame, model: RiskModel) -> ExplainedModel:
@@ -120,10 +124,11 @@ class ExplainedModel:
     @cached_property
     def _attributions(self) -> Callable[[str], Column]:
         explainer = _once_per_worker(_build_explainer, self.model.nodes, self.background)
+        towards_length = self.towards_length
 
         @F.arrow_udf("array<double>")
         def attributions(prepared: pa.Array) -> pa.Array:
-            values = explainer().attributions(as_matrix(prepared))
+            values = explainer().attributions(as_matrix(prepared)) * (-1 if towards_length else 1)
             return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], np.int32), values.ravel())
 
         return attributions

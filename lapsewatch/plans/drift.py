@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsewatch.errors import NoModel
+from lapsewatch.jobs import segments
 from lapsewatch.operators import comparisons, drift, registry, uploads
 from lapsewatch.operators.customers import PROCESSED
 from lapsewatch.operators.scoring import RiskModel
-from lapsewatch.plans.common import empty_installation, returns
+from lapsewatch.plans.common import installation_over, returns
 from lapsewatch.session import concurrently, spread
 from lapsewatch.sources.installation import open_tables
 from lapsewatch.sources.tables import Tables
@@ -45,11 +45,7 @@ def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns("week_a date, week_b date, n_a bigint, n_b bigint, ks_distance double")
 def approx_ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact score summary per week of arrivals, and estimate the drift between any two weeks from those."""
-    customers, model = open_tables(spark, data_dir).customers_and_model()
-    stored = empty_installation(spark).results("weekly_summaries")
-    summaries = drift.weekly_summaries(model.score(customers)).withColumn("model_version", F.lit(model.version))
-    stored.replace(summaries, model.version)
-    return drift.distances_between_weeks(stored.read())
+    return drift.distances_between_weeks(segments.summarise_weeks(installation_over(spark, data_dir), "weeks"))
 
 
 @returns(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.jobs import serving
-from lapsewatch.operators.requests import EXPLAIN, PREDICT, PREDICT_BATCH, Route, accepted_customers
+from lapsewatch.operators.requests import EXPLAIN, PREDICT, PREDICT_BATCH, Route
 from lapsewatch.plans.common import installation_over, returns
 
 _SIDE = {
@@ -22,9 +22,7 @@ _BOTH_SIDES = ", ".join(f"{name}_{side} {sql_type}" for side in "ab" for name, s
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every request whether it is accepted and, if not, why; store accepted customers and refused bodies."""
     site = installation_over(spark, data_dir)
-    judged = serving.check_requests(site, site.existing.read("api_requests"), "requests")
-    site.results("request_customers").append(accepted_customers(judged), "requests")
-    return judged
+    return serving.take_in_requests(site, site.existing.read("api_requests"), "requests")
 
 
 @returns(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +9,9 @@ from pyspark.sql import functions as F
 from lapsewatch.errors import NothingToDo
 from lapsewatch.functions import risk
 from lapsewatch.functions.explanations import feature_name
-from lapsewatch.jobs import daily, evaluation, training
+from lapsewatch.jobs import daily, evaluation, segments, training
 from lapsewatch.kernels.trees import LEAF
-from lapsewatch.operators import backtests, markets, registry
+from lapsewatch.operators import backtests, registry
 from lapsewatch.operators.customers import PENDING, PROCESSED, window_start
 from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.scoring import RiskModel
@@ -84,9 +82,9 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's work on a running installation: refit, calibrate tiers, evaluate, alert and roll back."""
     site = installation_over(spark, data_dir)
     report = daily.run_daily(site)
-    plan = _only_a_refit(report and report.plan)
+    _only_a_refit(report and report.plan)
     afterwards = {"active_version": _active_version(site), "pending_after": _count_pending(site)}
-    row = {**asdict(plan), **report.tiers.as_columns(), **report.run.asDict(), **afterwards}
+    row = {**report.tiers.as_columns(), **report.run.asDict(), **afterwards}
     return local_frame(spark, [row], _DAILY_REPORT)
 
 
@@ -126,10 +124,7 @@ def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns("id bigint, market_id bigint, anomaly_score double, anomaly_label int, base_score double")
 def market_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one forest per market, and judge each customer against its own market."""
-    customers, model = open_tables(spark, data_dir).customers_and_model()
-    fitted = markets.fit_market_forests(customers, model.preparation)
-    empty_installation(spark).results("market_forests").replace(fitted.models, model.version)
-    return fitted.scores
+    return segments.train_markets(installation_over(spark, data_dir), "markets")
 
 
 @returns(

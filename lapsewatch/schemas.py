@@ -92,5 +92,5 @@ RESULT_TABLES = {
         figures array<struct<section string, label string, n_customers bigint, figure double>>""",
     "weekly_summaries": "model_version string, week date, n_customers bigint, quantiles array<double>",
     "market_forests": f"""market_id bigint, population bigint, cutoff double, global_min double, global_max double,
-        forest {FOREST_TYPE}""",
+        prepared_by string, forest {FOREST_TYPE}""",
 }

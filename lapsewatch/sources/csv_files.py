@@ -24,10 +24,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(text.selectExpr(*_SOURCE_COLUMNS))
 
 
-def stream_text(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_text(spark: SparkSession, path: str) -> DataFrame:
     """The files that appear in a folder as a stream; ``number_lines`` turns each of its batches into lines."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else spark.readStream
-    return reader.text(path).selectExpr(*_SOURCE_COLUMNS)
+    return spark.readStream.text(path).selectExpr(*_SOURCE_COLUMNS)
 
 
 def number_lines(text: DataFrame) -> DataFrame:

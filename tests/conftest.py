@@ -7,6 +7,7 @@ from lapsewatch.session import build_session
 from lapsewatch.sources.installation import Installation
 from lapsewatch.sources.tables import Tables
 from tests import awkward
+from tests.support import unmerged_partitions
 
 
 @pytest.fixture(scope="session")
@@ -51,8 +52,5 @@ def empty_site(spark, tmp_path):
 
 @pytest.fixture
 def many_slices(spark):
-    """Keep Spark from merging small partitions, so that groups straddle slices as they do in large tables."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with unmerged_partitions(spark):
+        yield

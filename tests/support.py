@@ -57,6 +57,22 @@ def rank_correlation(left, right) -> float:
     return np.corrcoef(pd.Series(np.asarray(left)).rank(), pd.Series(np.asarray(right)).rank())[0, 1]
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def unmerged_partitions(spark):
+    """Keep Spark from merging small partitions, so that groups straddle slices as they do in large tables."""
+    return configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def reopened(site: Installation) -> Installation:
     """The installation as a newly started application would find it."""
     return Installation(site.spark, site.path, site.existing)

@@ -128,6 +128,16 @@ def test_ks_and_auc_by_group(rows, skewed):
         assert auc[key] == pytest.approx(np.mean(np.sign(ones[:, None] - zeros) / 2 + 0.5))
 
 
+def test_ks_between_columns_finds_gaps_inside_histogram_cells(spark, skewed):
+    value = skewed.value.to_numpy()
+    columns = [value, value**2, 0.5 + value / 10**5, 0.5 + value**3 / 10**5, value.round(), value[::-1]]
+    pairs = [(0, 1), (2, 3), (0, 4), (1, 2)]
+    scores = spark.createDataFrame(pa.table(columns, list("abcdef")))
+    expected = [brute_force.ks_distance(columns[a], columns[b]) for a, b in pairs]
+    assert distances.ks_between_columns(scores, pairs) == (len(value), pytest.approx(expected))
+    assert distances.ks_between_columns(scores, [(0, 5)])[1] == [0]
+
+
 @pytest.mark.parametrize(
     ("mean", "deviation", "n_draws"),
     [(0.4, 0.3, 100_000), (0.9, 0.5, 7), (0.5, 0.1, 1), (-3, 0.1, 50), (0, 90, 999)]

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -88,6 +89,12 @@ def test_shap_values(spark, awkward_dir):
     assert_same_rows(rows_of(scores.shap_values(spark, awkward_dir)), expected)
 
 
+def test_the_sign_can_be_that_of_the_path_length(site):
+    explained = replace(serving.Serving(site).explained, towards_length=True)
+    found = dict(explained.explain(site.customers.read()).select("id", "attributions").collect())
+    assert np.allclose([found[row["id"]] for row in ASSESSED], [np.negative(row["values"]) for row in ASSESSED])
+
+
 def test_attributions_of_a_full_sized_forest_add_up(spark, small_dir):
     lengths = dict(scores.forest_score(spark, small_dir).select("id", "path_length").collect())
     typical = np.mean([lengths[row.id] for row in scores.background_sample(spark, small_dir).collect()])

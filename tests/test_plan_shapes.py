@@ -9,6 +9,7 @@ from lapsewatch.operators.scoring import ExplainedModel, score_with_each
 from lapsewatch.plans import monitoring, scores
 from lapsewatch.settings import Tiers
 from lapsewatch.sources.tables import Tables
+from tests.support import configured
 
 JIT_LIMIT = 8000  # the JVM interprets longer methods, at a quarter of the speed
 
@@ -24,12 +25,8 @@ def plan_of(spark, capsys):
         frame.explain(mode)
         return capsys.readouterr().out
 
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "2000"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield explain
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "2000"}):
+        yield explain
 
 
 def test_a_full_answer_takes_one_trip_to_python_and_no_shuffle(tables, plan_of):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.errors import MissingFeatures, NoCustomers
 from lapsewatch.features import FEATURE_NAMES
+from lapsewatch.jobs import segments
 from lapsewatch.kernels.trees import Forest
 from lapsewatch.ml import RiskForest
 from lapsewatch.operators import backtests, forests, joins, markets, preparation
@@ -80,8 +81,10 @@ def test_a_refit_sees_only_its_window_and_only_widens_the_bounds(tables):
 
 def test_a_fit_ignores_row_order_and_partitioning(tables):
     shuffled = tables.customers.repartition(5, "totalcharges")
-    first, second = (by_id(fit_model(rows, "v", SMALL).score(rows)) for rows in (tables.customers, shuffled))
-    assert first.anomaly_score.tolist() == second.anomaly_score.tolist()
+    first, second = (fit_model(rows, "v", SMALL) for rows in (tables.customers, shuffled))
+    assert first.preparation.fits == second.preparation.fits
+    assert brute_force.listed(first.nodes) == brute_force.listed(second.nodes)
+    assert_same_rows(rows_of(first.score(tables.customers)), rows_of(second.score(shuffled)), tolerance=0)
 
 
 @pytest.mark.parametrize("n_customers", [1, 2])
@@ -123,10 +126,9 @@ def test_vocabularies_too_long_for_the_plan_give_the_same_values(site, monkeypat
 def test_each_market_is_judged_by_its_own_saved_forest(site, monkeypatch):
     monkeypatch.setattr(forests, "_CHUNK_ROWS", 20)
     customers, prepare = site.customers.read(), site.serving_model().preparation
-    fitted = markets.fit_market_forests(customers, prepare)
-    site.results("market_forests").replace(fitted.models, "today")
-    saved = {row["market_id"]: row for row in rows_of(site.results("market_forests").read())}
-    found, matrix = by_id(fitted.scores), by_id(prepare.matrix(customers))
+    found, matrix = by_id(segments.train_markets(site, "today")), by_id(prepare.matrix(customers))
+    models = site.results("market_forests").read()
+    saved = {row["market_id"]: row for row in rows_of(models)}
     assert len(found) == customers.where("market_id IS NOT NULL").count()
     for market, own in found.groupby("market_id"):
         if len(own) == 1:
@@ -141,6 +143,8 @@ def test_each_market_is_judged_by_its_own_saved_forest(site, monkeypatch):
         assert own.base_score.to_numpy() == pytest.approx((scores - scores.min()) / np.ptp(scores))
     alone = by_id(markets.fit_market_forests(customers.where("market_id = 2"), prepare).scores)
     pd.testing.assert_frame_equal(alone, found[found.market_id == 2], check_exact=True)
+    later = markets.score_in_markets(customers.where("market_id IN (1, 2)"), prepare, models.where("market_id > 1"))
+    pd.testing.assert_frame_equal(by_id(later), alone, check_exact=True)
 
 
 @pytest.mark.parametrize("ids", ["id", "xxhash64(id) DIV 4"])
