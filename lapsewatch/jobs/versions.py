@@ -61,4 +61,4 @@ def roll_back(site: Installation, at: datetime, batch: str, only_from: str | Non
 
 def _put_in_service(site: Installation, entry: dict, batch: str) -> None:
     if not site.registry.has(batch):
-        site.registry.replace(registry.with_active_entry(site.registry.read(), entry), batch)
+        site.registry.replace(registry.with_active_entry(site.registry.read(), entry).hint("rebalance"), batch)

@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.explanations import feature_name
 from lapsewatch.functions.numbers import uniform
-from lapsewatch.kernels.trees import NODE_FIELDS, Forest, grow
+from lapsewatch.functions.risk import node_depth
+from lapsewatch.kernels.trees import LEAF, NODE_FIELDS, Forest, grow
 from lapsewatch.operators.preparation import Preparation
 from lapsewatch.operators.scoring import as_matrix
 from lapsewatch.schemas import FOREST_TYPE
@@ -53,12 +55,21 @@ def grow_forests(
 
 def grow_seeded(
     customers: DataFrame, population: int, preparation: Preparation, settings: ForestSettings, seeds: Sequence[int]
-) -> list[dict[str, np.ndarray]]:
-    """The nodes of one forest per seed, each over all ``population`` customers, from a single scan."""
+) -> DataFrame:
+    """One ``forest`` per ``seed``, each over all ``population`` customers, from a single scan."""
     seeded = customers.withColumn("population", F.lit(population)).withColumn("seed", F.explode(F.lit(list(seeds))))
-    grown = grow_forests(seeded, "seed", preparation, settings, len(seeds)).toArrow()
-    by_seed = dict(zip(grown["seed"].to_pylist(), grown["forest"]))
-    return [unpack(by_seed[seed]) for seed in seeds]
+    return grow_forests(seeded, "seed", preparation, settings, len(seeds))
+
+
+def list_nodes(forests: DataFrame) -> DataFrame:
+    """One row per node of each ``forest``, with its depth and its feature's name. Leaves have no threshold."""
+    nodes = forests.selectExpr("*", f"inline(arrays_zip({', '.join(f'forest.{name}' for name in NODE_FIELDS)}))")
+    return nodes.selectExpr(
+        "* EXCEPT (forest, feature, threshold)",
+        f"{node_depth('node')} AS depth",
+        f"{feature_name('feature')} AS feature",
+        f"IF(feature = {LEAF}, NULL, threshold) AS threshold",
+    )
 
 
 def chunk_count(n_rows: str, tasks: int) -> str:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.session import checkpoint
+
 BROADCAST_BYTES = 32 * 2**20
 
-_SALT = "_salt"
-_SALTS = 4096
+_HOT_KEYS = 2000
+_ROWS_PER_SALT = 20_000
+_MAX_SALTS = 32_768
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,13 +27,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, tables: Sequence[DataFrame], spread_by: Sequence[str] = ()) -> DataFrame:
-    """Left-join each table on its first column, which must be unique in it and be a column of ``rows`` too.
+    """Left-join each table on its first column, which must be unique in it and, with the same type, be in ``rows``.
 
-    A table too large to broadcast is joined on the key and a salt taken from ``spread_by``, so a key that holds a
-    third of the rows is shared among all tasks. Table rows are copied only for the salts that occur with their key.
-    Where no key can be hot, leave ``spread_by`` empty.
+    If a table is too large to broadcast, the rows of each hot key are shared among tasks by their ``spread_by``
+    columns. Where no key can be hot, leave those out.
     """
-    salted = joined = rows.withColumn(_SALT, F.pmod(F.xxhash64(F.lit(0), *spread_by), F.lit(_SALTS)))
+    joined = rows
     for table in tables:
         key = table.columns[0]
         if fits_broadcast(table):
@@ -38,6 +40,28 @@ def look_up(rows: DataFrame, tables: Sequence[DataFrame], spread_by: Sequence[st
         elif rows.isStreaming or not spread_by:
             joined = joined.join(table.hint("merge"), key, "left")
         else:
-            copies = salted.select(key, _SALT).distinct().join(table.hint("merge"), key)
-            joined = joined.join(copies.hint("merge"), [key, _SALT], "left")
-    return joined.drop(_SALT)
+            joined = _salted_join(joined, table, key, _hot_keys(rows, key), spread_by)
+    return joined
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The hashes of the most frequent keys, null included, with how many salts each needs.
+
+    There are at most ``_HOT_KEYS``; any other key has too small a share of the rows to hold the join up.
+    """
+    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count().where(f"count > {_ROWS_PER_SALT}")
+    hottest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS)
+    salts = f"least(ceil(count / {_ROWS_PER_SALT}), {_MAX_SALTS})"
+    return checkpoint(hottest.selectExpr("_key_hash", f"{salts} AS _salts"))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Each row takes one of its key's salts, and each table row is copied for all of them."""
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key_hash", F.xxhash64(key)).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    salts = F.expr("coalesce(_salts, 1)")
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted(rows, F.pmod(F.xxhash64(*spread_by), salts)).join(copies, [key, "_salt"], "left").drop("_salt")

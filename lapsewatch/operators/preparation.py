@@ -83,7 +83,8 @@ class Preparation:
     def apply(self, customers: DataFrame) -> DataFrame:
         """Add the array ``prepared`` with each customer's 19 prepared values."""
         rows, (values,) = prepared_values(customers, [self])
-        return rows.selectExpr(*(f"`{name}`" for name in customers.columns), f"array({', '.join(values)}) AS prepared")
+        helpers = [value for value, fit in zip(values, self.fits) if fit.is_long]
+        return rows.withColumn("prepared", F.expr(f"array({', '.join(values)})")).drop(*helpers)
 
     def matrix(self, customers: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The ``keep`` columns and one column of prepared values per feature."""

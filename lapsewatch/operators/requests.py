@@ -14,7 +14,7 @@ from lapsewatch.functions.validation import from_text, is_valid, names_where
 from lapsewatch.operators.joins import broadcast_if_small, look_up
 from lapsewatch.operators.scoring import ExplainedModel, with_drivers
 from lapsewatch.operators.tiers import with_tier
-from lapsewatch.session import checkpoint, task_count
+from lapsewatch.session import checkpoint, spread, task_count
 from lapsewatch.settings import Tiers
 from lapsewatch.wording import NO_EXPLANATION
 
@@ -83,8 +83,11 @@ def accepted_customers(judged: DataFrame) -> DataFrame:
 
 
 def answer_requests(judged: DataFrame, route: Route, explained: ExplainedModel, tiers: Tiers) -> DataFrame:
-    """Answer a checkpoint of judged requests. Customers are dealt out anew, so a long list is shared among tasks."""
-    customers = accepted_customers(judged).repartition(task_count(judged), "request_id", "item_no")
+    """Answer a checkpoint of judged requests. Lists are dealt out anew, so a long one is shared among tasks."""
+    if route == PREDICT_BATCH:
+        customers = accepted_customers(judged).repartition(task_count(judged), "request_id", "item_no")
+    else:
+        customers = spread(accepted_customers(judged), "request_id")
     return answer(customers, route, explained, tiers)
 
 

@@ -1,7 +1,7 @@
 """Applying a model: scores, Shapley attributions, adjusted scores and risk drivers.
 
-Nothing here shuffles, and all of it works on streams. Rows make one Arrow round trip to a Python worker, and Spark
-leaves out whichever of the two computations a query does not use.
+Scoring needs no shuffle and works on streams too. Rows make one Arrow round trip to a Python worker, and Spark leaves
+out whichever of the two computations a query does not use.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from lapsewatch.functions import explanations, risk
 from lapsewatch.functions.literals import double
 from lapsewatch.functions.numbers import clip
 from lapsewatch.kernels.shapley import Explainer
-from lapsewatch.kernels.trees import Forest, expected_depth
+from lapsewatch.kernels.trees import MAX_DEPTH, Forest, expected_depth
 from lapsewatch.operators.customers import PROCESSED
 from lapsewatch.operators.ordered import top_ranked
 from lapsewatch.operators.preparation import Preparation, prepared_values
@@ -42,8 +42,8 @@ class RiskModel:
     global_max: float = 1.0
 
     def __post_init__(self) -> None:
-        if len(self.nodes["node"]) > MAX_NODES:
-            raise ValueError(f"{self.version} has more than {MAX_NODES} nodes")
+        if len(self.nodes["node"]) > MAX_NODES or self.nodes["node"].max() >= 2 << MAX_DEPTH:
+            raise ValueError(f"{self.version} has more than {MAX_NODES} nodes or {MAX_DEPTH} levels")
 
     @cached_property
     def path_length(self) -> Callable[[Column | str], Column]:
@@ -97,8 +97,8 @@ class ExplainedModel:
     @classmethod
     def against(cls, customers: DataFrame, model: RiskModel) -> ExplainedModel:
         """Draw the background from a customer table's processed rows."""
-        drawn = draw_background(customers, model.preparation)
-        return cls(model, np.array([row["prepared"] for row in drawn]).reshape(-1, len(FEATURES)))
+        drawn = draw_background(customers, model.preparation).toArrow()
+        return cls(model, as_matrix(drawn.sort_by("sample_no")["prepared"]))
 
     @property
     def can_explain(self) -> bool:
@@ -136,19 +136,17 @@ class ExplainedModel:
 
 def draw_background(
     customers: DataFrame, preparation: Preparation, size: int = BACKGROUND_SIZE, seed: int = SEED
-) -> list[dict]:
+) -> DataFrame:
     """The ``size`` processed customers with the lowest seeded digest, as ``id``, ``sample_no`` and ``prepared``.
 
     The draw reads ids alone and is merged by the executors; features are then fetched for the chosen few.
     """
     processed = customers.where(PROCESSED)
     digests = processed.selectExpr(f"md5(concat('{seed}:background:', id)) AS digest", "id")
-    ids = [row.id for row in top_ranked(digests, ["digest", "id"], size, "sample_no", descending=False).collect()]
-    if not ids:
-        return []
-    chosen = processed.where(f"id IN ({', '.join(map(str, ids))})")
-    prepared = dict(preparation.apply(chosen).select("id", "prepared").collect())
-    return [{"id": key, "sample_no": number, "prepared": prepared[key]} for number, key in enumerate(ids, start=1)]
+    lowest = top_ranked(digests, ["digest", "id"], size, "sample_no", descending=False)
+    ids = ", ".join(f"{row.id}L" for row in lowest.collect()) or "NULL"
+    chosen = preparation.apply(processed.where(f"id IN ({ids})"))
+    return chosen.selectExpr("id", f"int(array_position(array({ids}), id)) AS sample_no", "prepared")
 
 
 def with_drivers(explained: DataFrame, count: int, fallback: str = "") -> DataFrame:

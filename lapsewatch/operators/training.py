@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from lapsewatch.errors import NoCustomers
 from lapsewatch.operators.customers import window_start
-from lapsewatch.operators.forests import grow_seeded
+from lapsewatch.operators.forests import grow_seeded, unpack
 from lapsewatch.operators.percentiles import exact_percentiles
-from lapsewatch.operators.preparation import fit_preparation
+from lapsewatch.operators.preparation import Preparation, fit_preparation
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.session import checkpoint, concurrently
 from lapsewatch.settings import FOREST, ForestSettings
@@ -19,7 +19,7 @@ from lapsewatch.settings import FOREST, ForestSettings
 def fit_model(customers: DataFrame, version: str, settings: ForestSettings = FOREST) -> RiskModel:
     """Fit preparation, forest, cutoff and bounds on all the customers given."""
     (model,) = grow_models(customers, 1, settings)
-    return _with_limits(replace(model, version=version), customers, settings)
+    return replace(_with_limits(model, customers, settings), version=version)
 
 
 def refit_model(customers: DataFrame, parent: RiskModel, version: str, settings: ForestSettings = FOREST) -> RiskModel:
@@ -31,18 +31,29 @@ def refit_model(customers: DataFrame, parent: RiskModel, version: str, settings:
     if not population:
         raise NoCustomers("there are no customers to refit on")
     window = customers.where(f"id >= {first_id}")
-    (nodes,) = grow_seeded(window, population, parent.preparation, settings, [settings.seed])
-    model = _with_limits(RiskModel(version, parent.preparation, nodes), window, settings)
+    forests = grow_seeded(window, population, parent.preparation, settings, [settings.seed])
+    model = _with_limits(_as_models(parent.preparation, forests)[0], window, settings)
     low, high = min(model.global_min, parent.global_min), max(model.global_max, parent.global_max)
-    return replace(model, global_min=low, global_max=high)
+    return replace(model, version=version, global_min=low, global_max=high)
 
 
-def grow_models(customers: DataFrame, count: int = 1, settings: ForestSettings = FOREST) -> list[RiskModel]:
-    """One preparation and, under it, forests of consecutive seeds; cutoffs and bounds are left at their defaults."""
-    seeds = range(settings.seed, settings.seed + count)
+def prepare_and_grow(
+    customers: DataFrame, count: int = 1, settings: ForestSettings = FOREST
+) -> tuple[Preparation, DataFrame]:
+    """Fit a preparation and, under it, a table of ``count`` forests with consecutive seeds."""
     preparation, population = concurrently(customers.sparkSession, lambda: fit_preparation(customers), customers.count)
-    forests = grow_seeded(customers, population, preparation, settings, seeds)
-    return [RiskModel(f"seed_{seed}", preparation, nodes) for seed, nodes in zip(seeds, forests)]
+    seeds = range(settings.seed, settings.seed + count)
+    return preparation, grow_seeded(customers, population, preparation, settings, seeds)
+
+
+def grow_models(customers: DataFrame, count: int = 1, settings: ForestSettings = FOREST) -> list[RiskModel]:
+    """The forests of ``prepare_and_grow`` ready to score; cutoffs and bounds are left at their defaults."""
+    return _as_models(*prepare_and_grow(customers, count, settings))
+
+
+def _as_models(preparation: Preparation, forests: DataFrame) -> list[RiskModel]:
+    grown = forests.toArrow().sort_by("seed")
+    return [RiskModel(f"seed_{seed}", preparation, unpack(nodes)) for seed, nodes in zip(*grown.columns)]
 
 
 def _with_limits(model: RiskModel, customers: DataFrame, settings: ForestSettings) -> RiskModel:

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import NothingToDo
-from lapsewatch.functions import risk
-from lapsewatch.functions.explanations import feature_name
 from lapsewatch.jobs import daily, evaluation, segments, training
-from lapsewatch.kernels.trees import LEAF
 from lapsewatch.operators import backtests, registry
 from lapsewatch.operators.customers import PENDING, PROCESSED, window_start
-from lapsewatch.operators.joins import broadcast_if_small
+from lapsewatch.operators.forests import list_nodes
 from lapsewatch.operators.scoring import RiskModel
-from lapsewatch.operators.training import grow_models
+from lapsewatch.operators.training import prepare_and_grow
 from lapsewatch.plans.common import empty_installation, installation_over, returns
 from lapsewatch.schemas import THRESHOLDS
 from lapsewatch.session import local_frame
@@ -33,13 +29,8 @@ _DAILY_REPORT = f"""model_version string, new_records bigint, trained_on_records
 @returns("tree int, node int, depth int, feature string, threshold double, n_rows int")
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow an isolation forest from the processed customers and list its nodes."""
-    (model,) = grow_models(open_tables(spark, data_dir).customers.where(PROCESSED))
-    return spark.createDataFrame(pa.table(model.nodes)).selectExpr(
-        "* EXCEPT (feature, threshold)",
-        f"{risk.node_depth('node')} AS depth",
-        f"{feature_name('feature')} AS feature",
-        f"IF(feature = {LEAF}, NULL, threshold) AS threshold",
-    )
+    _, forests = prepare_and_grow(open_tables(spark, data_dir).customers.where(PROCESSED))
+    return list_nodes(forests)
 
 
 @returns(
@@ -106,19 +97,7 @@ def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every package as tables, read those back, and list each node with what it needs from the preparation."""
     store = empty_installation(spark).models
     store.save_tables(open_tables(spark, data_dir).packages, "packages")
-    saved = store.read_batch("packages")
-    fits = "transform(features, fit -> struct(fit.name, fit.mean, fit.scale, fit.n_classes)) AS fits"
-    summary = broadcast_if_small(saved.summary.selectExpr("model_version", "global_min", "global_max", fits))
-    nodes = saved.nodes.join(summary, "model_version")
-    return nodes.selectExpr("*", "get(fits, feature) AS fit", f"{risk.node_depth('node')} AS depth").selectExpr(
-        "* EXCEPT (feature, threshold)",
-        "fit.name AS feature",
-        "IF(fit IS NULL, NULL, threshold) AS threshold",
-        "fit.mean AS feature_mean",
-        "fit.scale AS feature_scale",
-        "fit.n_classes",
-        f"IF(fit IS NULL, depth + {risk.expected_depth('n_rows')}, NULL) AS leaf_length",
-    )
+    return store.read_batch("packages").describe_nodes()
 
 
 @returns("id bigint, market_id bigint, anomaly_score double, anomaly_label int, base_score double")

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from lapsewatch import schemas
 from lapsewatch.errors import BrokenPackage, NoModel
 from lapsewatch.features import FEATURE_NAMES
+from lapsewatch.functions import risk
 from lapsewatch.functions.literals import text
 from lapsewatch.kernels.trees import NODE_FIELDS
+from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.preparation import FeatureFit, Preparation, is_inline
 from lapsewatch.operators.scoring import MAX_NODES, RiskModel
 from lapsewatch.session import collect_at_most, concurrently, local_frame, struct_of, with_columns
 from lapsewatch.sources.files import CommitLog, Folder
 
 MAX_MODELS = 32  # models held in memory at once
+MAX_PACKAGES = 10_000
 
 _COLUMNS = {"summary": schemas.MODEL_SUMMARY, "vocabulary": schemas.MODEL_VOCABULARY, "nodes": schemas.MODEL_NODES}
 
@@ -69,6 +72,21 @@ class ModelTables(NamedTuple):
     def without(self, versions: Collection[str]) -> ModelTables:
         return ModelTables(*(table.where(~F.col("model_version").isin(*versions)) for table in self))
 
+    def describe_nodes(self) -> DataFrame:
+        """Every node with its model's bounds and, for a split, its feature's fit or, for a leaf, its path length."""
+        fits = "transform(features, fit -> struct(fit.name, fit.mean, fit.scale, fit.n_classes)) AS fits"
+        summary = broadcast_if_small(self.summary.selectExpr("model_version", "global_min", "global_max", fits))
+        nodes = self.nodes.join(summary, "model_version")
+        return nodes.selectExpr("*", "get(fits, feature) AS fit", f"{risk.node_depth('node')} AS depth").selectExpr(
+            "* EXCEPT (feature, threshold, fits, fit)",
+            "fit.name AS feature",
+            "IF(fit IS NULL, NULL, threshold) AS threshold",
+            "fit.mean AS feature_mean",
+            "fit.scale AS feature_scale",
+            "fit.n_classes",
+            f"IF(fit IS NULL, depth + {risk.expected_depth('n_rows')}, NULL) AS leaf_length",
+        )
+
     def load(self, version: str) -> RiskModel:
         models = self.only([version]).load_all()
         if not models:
@@ -161,8 +179,11 @@ class ModelStore:
         if self.has(batch):
             return
         folder = self._folder.claim("package")
-        writers = {name: with_columns(table, _COLUMNS[name]).write for name, table in tables.items()}
-        concurrently(self._spark, *(partial(w.parquet, self._folder / f"{folder}/{n}") for n, w in writers.items()))
+
+        def write(name: str) -> None:
+            with_columns(tables[name], _COLUMNS[name]).write.parquet(self._folder / f"{folder}/{name}")
+
+        concurrently(self._spark, *(partial(write, name) for name in tables))
         self._log.add(batch=batch, folder=folder, versions=list(versions))
 
     def _folder_of_version(self, version: str) -> str | None:
@@ -184,7 +205,8 @@ class ModelStore:
 
 
 def _versions(tables: ModelTables) -> list[str]:
-    return [row["model_version"] for row in collect_at_most(tables.summary.select("model_version"), 10_000, "packages")]
+    names = collect_at_most(tables.summary.select("model_version"), MAX_PACKAGES, "packages in one table")
+    return [row["model_version"] for row in names]
 
 
 def _preparation_tables(spark: SparkSession, preparation: Preparation, version: str, **also) -> dict[str, DataFrame]:

@@ -79,13 +79,23 @@ def test_as_of_join_finds_history_many_slices_back(rows, skewed):
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
 def test_look_up_is_the_same_join_whether_or_not_it_broadcasts(spark, rows, skewed, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 25)
     tables = [spark.range(20).selectExpr("id key", "2 * id twice"), spark.range(1).selectExpr("id side", "5 five")]
     joined = joins.look_up(rows, tables, ["id"])
     found = rows_of(joined)
     assert len(found) == len(skewed)
     assert all(row["twice"] == (2 * row["key"] if row["key"] < 20 else None) for row in found)
     assert all(row["five"] == (None if row["side"] else 5) for row in found)
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == bool(limit)
+    assert ("SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()) == (not limit)
+
+
+@pytest.mark.parametrize("hot_key", ["key", "nullif(key, 7)"])
+def test_a_hot_key_is_shared_among_the_tasks_of_a_shuffled_look_up(spark, rows, skewed, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 25)
+    joined = joins.look_up(rows.withColumn("key", F.expr(hot_key)), [spark.range(20).toDF("key")], ["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(skewed) and max(sizes) < len(skewed) / 4
 
 
 def test_exact_percentiles_of_hard_distributions(spark):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsewatch.jobs import versions
+from lapsewatch.operators import joins, preparation
 from lapsewatch.operators.registry import current_state
 from lapsewatch.plans import customers_sql, streams, streams_sql
 from lapsewatch.plans import requests as request_plans
@@ -78,6 +79,14 @@ def test_daily_risk(site, awkward_dir, deliver):
     assert_matches_sql(customers.daily_risk(site).read(), awkward_dir, streams_sql.STREAM_DAILY_RISK)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_a_stream_is_scored_alike_under_long_vocabularies(spark, awkward_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(preparation, "INLINE_CLASSES", 8)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    assert any(fit.is_long for fit in Tables(spark, awkward_dir).serving_model().preparation.fits)
+    assert_matches_sql(streams.stream_daily_risk(spark, awkward_dir), awkward_dir, streams_sql.STREAM_DAILY_RISK)
+
+
 def test_answers(spark, site, awkward_dir, deliver):
     deliver(site, requests.answer, "api_requests")
     expected = request_plans.predict(spark, awkward_dir)
