@@ -1,4 +1,4 @@
-"""Turning a customer's attributions into ranked risk drivers and a sentence."""
+"""Turning a customer's attributions, an array with one value per feature, into ranked risk drivers and a sentence."""
 
 from __future__ import annotations
 
@@ -11,32 +11,32 @@ DRIVERS_TYPE = "array<struct<driver_rank int, feature string, shap_value double,
 _MIN_STRONGEST = 0.0001
 
 
+def each_feature(values: str) -> list[str]:
+    """The items of an array with one value per feature. Spark compiles such terms, whereas it interprets lambdas."""
+    return [f"get({values}, {position})" for position in range(len(FEATURE_NAMES))]
+
+
 def feature_name(position: str) -> str:
     """The name of the feature at a position counted from 0; null for any other number."""
     return f"get(array({texts(FEATURE_NAMES)}), {position})"
 
 
-def strongest_attribution(attributions: str) -> str:
-    return f"greatest(array_max({attributions}), -array_min({attributions}))"
-
-
-def leading_position(attributions: str) -> str:
-    """The position from 0 of the largest absolute attribution, the earlier feature winning a tie."""
-    sizes = f"transform({attributions}, value -> abs(value))"
-    return f"(array_position({sizes}, {strongest_attribution(attributions)}) - 1)"
+def leading_features(attributions: str, count: int) -> str:
+    """The ``count`` features of largest absolute attribution, ties in feature order, with ``place`` and ``value``."""
+    weights = ", ".join(f"-abs({value})" for value in each_feature(attributions))
+    ranking = f"sort_array(arrays_zip(array({weights}), sequence(0, {len(FEATURE_NAMES) - 1}), {attributions}))"
+    return f"CAST(slice({ranking}, 1, {count}) AS array<struct<weight double, place int, value double>>)"
 
 
-def ranked_drivers(attributions: str, count: int) -> str:
-    """The ``count`` features of largest absolute attribution, ties in feature order, as ``DRIVERS_TYPE``."""
-    ranking = f"sort_array(transform({attributions}, (value, place) -> struct(-abs(value) AS weight, place)))"
-    value = f"{attributions}[item.place]"
-    strongest = f"greatest({strongest_attribution(attributions)}, {_MIN_STRONGEST}D)"
-    return f"""transform(slice({ranking}, 1, {count}), (item, above) -> struct(
+def ranked_drivers(leading: str) -> str:
+    """A column of ``leading_features`` as shown to people, of ``DRIVERS_TYPE``."""
+    strongest = f"greatest(abs({leading}[0].value), {_MIN_STRONGEST}D)"
+    return f"""transform({leading}, (item, above) -> struct(
         above + 1 AS driver_rank,
         {feature_name("item.place")} AS feature,
-        rint({value} * 1e6) / 1e6 + 0D AS shap_value,
-        IF({value} > 0, '{INCREASES_RISK}', '{DECREASES_RISK}') AS direction,
-        int(100 * (abs({value}) / {strongest}) + 0.5D) AS strength_pct))"""
+        rint(item.value * 1e6) / 1e6 + 0D AS shap_value,
+        IF(item.value > 0, '{INCREASES_RISK}', '{DECREASES_RISK}') AS direction,
+        int(100 * (abs(item.value) / {strongest}) + 0.5D) AS strength_pct))"""
 
 
 def driver_summary(drivers: str, fallback: str = "") -> str:

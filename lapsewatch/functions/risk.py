@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lapsewatch.functions.explanations import each_feature
 from lapsewatch.functions.literals import double, first_match, text
 from lapsewatch.functions.numbers import clip
 from lapsewatch.kernels.trees import EULER_GAMMA
@@ -39,8 +40,8 @@ def risk_score(score: str) -> str:
 
 def risk_share(attributions: str) -> str:
     """The part of all attribution that raises risk; 0.5 where there is none."""
-    raising = f"aggregate({attributions}, 0D, (total, value) -> total + greatest(value, 0D))"
-    overall = f"aggregate({attributions}, 0D, (total, value) -> total + abs(value))"
+    raising = " + ".join(f"greatest({value}, 0D)" for value in each_feature(attributions))
+    overall = " + ".join(f"abs({value})" for value in each_feature(attributions))
     return f"coalesce(try_divide({raising}, {overall}), 0.5D)"
 
 

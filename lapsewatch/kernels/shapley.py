@@ -51,7 +51,8 @@ class Explainer:
             some = slice(first, first + _PATHS_AT_ONCE)
             patterns[some] = self._patterns(len(rows), *answers, *np.transpose(self._paths[some]))
         subtotal, found = np.empty((2, len(rows), _WIDTH))
-        for features, ((path, table), *others) in self._lookups.items():
+        for features in sorted(self._lookups):
+            (path, table), *others = self._lookups[features]
             table.take(patterns[path], axis=0, out=subtotal, mode="wrap")
             for path, table in others:
                 subtotal += table.take(patterns[path], axis=0, out=found, mode="wrap")

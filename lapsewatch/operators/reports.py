@@ -122,8 +122,9 @@ def impossible_kinds(scored: DataFrame) -> DataFrame:
 
 def importance_by_tier(explained: DataFrame) -> DataFrame:
     """Per tier and feature: the mean signed and absolute attribution, and for how many customers it leads."""
+    leader = f"{explanations.leading_features('attributions', 1)}[0].place"
     return (
-        explained.selectExpr("risk_tier", "attributions", f"{explanations.leading_position('attributions')} AS leader")
+        explained.selectExpr("risk_tier", "attributions", f"{leader} AS leader")
         .selectExpr("risk_tier", "leader", "posexplode_outer(attributions) AS (place, value)")
         .groupBy("risk_tier", "place")
         .agg(

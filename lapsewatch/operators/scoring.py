@@ -151,8 +151,11 @@ def draw_background(
 
 def with_drivers(explained: DataFrame, count: int, fallback: str = "") -> DataFrame:
     """Add the ``count`` leading ``drivers`` and their one-line ``summary`` to rows with attributions."""
-    ranked = explained.selectExpr("*", f"{explanations.ranked_drivers('attributions', count)} AS drivers")
-    return ranked.selectExpr("*", f"{explanations.driver_summary('drivers', fallback)} AS summary")
+    return (
+        explained.withColumn("drivers", F.expr(explanations.leading_features("attributions", count)))
+        .withColumn("drivers", F.expr(explanations.ranked_drivers("drivers")))
+        .withColumn("summary", F.expr(explanations.driver_summary("drivers", fallback)))
+    )
 
 
 def score_with_each(customers: DataFrame, models: Sequence[RiskModel], keep: Sequence[str] = ()) -> DataFrame:

@@ -22,6 +22,11 @@ def apply(spark):
     return evaluate
 
 
+def first(*attributions: float) -> list[float]:
+    """Attributions for the first features, and zeros for the others."""
+    return [*attributions, *[0.0] * (19 - len(attributions))]
+
+
 def test_any_text_survives_as_a_literal(apply):
     texts = [text for text in awkward.ODD_TEXTS if text is not None] + ["${spark.master}", "\n\0"]
     assert apply(f"array({literals.texts(texts)})", [0]) == [texts]
@@ -46,7 +51,7 @@ def test_base_score(apply):
 
 
 def test_adjustment(apply):
-    attributions = [[0.1, -0.05], [-0.2, -0.1], [0.0, 0.0], None, [0.1, -0.1], [0.1, -0.1000001]]
+    attributions = [first(0.1, -0.05), first(-0.2, -0.1), first(), None, first(0.1, -0.1), first(0.1, -0.1000001)]
     factors = apply(risk.adjustment_factor(risk.risk_share("x")), attributions)
     assert factors == pytest.approx([1.05, 0.2, 1, 1, 1, 0.8])
 
@@ -57,16 +62,16 @@ def test_a_score_on_a_threshold_reaches_the_tier(apply):
 
 
 def test_drivers_rank_by_size_with_ties_in_feature_order(apply):
-    ranked = explanations.ranked_drivers("x", 3)
-    tied, faint = apply(ranked, [[0.0, 0.2, -0.2, 0.0], [0.0000125, -0.0000004, 0.0, 0.0]])
+    ranked = explanations.ranked_drivers(explanations.leading_features("x", 3))
+    tied, faint = apply(ranked, [first(0.0, 0.2, -0.2), first(0.0000125, -0.0000004)])
     assert [tuple(driver.values()) for driver in tied] == [
         (1, "SeniorCitizen", 0.2, "increases_risk", 100),
         (2, "Partner", -0.2, "decreases_risk", 100),
         (3, "gender", 0.0, "decreases_risk", 0),
     ]
     assert [driver["strength_pct"] for driver in faint] == [13, 0, 0]
-    summaries = apply(explanations.driver_summary(ranked, "none"), [[0.1, -0.2], None])
-    assert summaries == ["Risk driven by: SeniorCitizen (↓), gender (↑)", "none"]
+    summaries = apply(explanations.driver_summary(ranked, "none"), [first(0.1, -0.2), None])
+    assert summaries == ["Risk driven by: SeniorCitizen (↓), gender (↑), Partner (↓)", "none"]
 
 
 def test_health_limits_are_strict(apply):
