@@ -116,9 +116,9 @@ def compare_pairs(site: Installation, pairs: DataFrame, batch: str) -> DataFrame
 
 def project_timelines(site: Installation, received: DataFrame, batch: str) -> DataFrame:
     """Project each valid request once, and quarantine the others with their reasons."""
-    judged = projections.judge_timelines(received.distinct())
+    judged = checkpoint(projections.judge_timelines(received.distinct()))
     site.results("refused_timelines").append(judged.where("bad_fields != ''"), batch)
-    return projections.project_timelines(judged.where("bad_fields = ''"))
+    return projections.project_timelines(spread(judged.where("bad_fields = ''"), "timeline_id"))
 
 
 def publish_dashboard(site: Installation, batch: str) -> DataFrame:
