@@ -7,17 +7,19 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
 from inspect import signature
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lapsewatch.errors import BrokenPackage, MissingFeatures, MissingInput, NothingToDo
 from lapsewatch.jobs import daily, evaluation, loading, preparing, serving, sync, training, versions
 from lapsewatch.operators.cohorts import CohortSizes
 from lapsewatch.operators.requests import ROUTES
 from lapsewatch.plans import catalog
+from lapsewatch.schemas import RESULT_TABLES
 from lapsewatch.session import build_session
 from lapsewatch.settings import SEED, HealthLimits, utc_now
 from lapsewatch.sources.csv_files import read_lines
@@ -59,17 +61,19 @@ def cohorts(site: Installation, args: Arguments) -> None:
 
 def train(site: Installation, args: Arguments) -> object:
     """Refit on the newest customers, or train from scratch if no model serves."""
-    return training.train(site, args.full, now=args.now) or "nothing to train on"
+    plan = training.train(site, args.full, now=args.now)
+    return asdict(plan) if plan else "nothing to train on"
 
 
 def evaluate(site: Installation, args: Arguments) -> object:
     """Judge the serving model, log the run, alert and roll back."""
-    return evaluation.evaluate(site, args.batch, _limits(args), args.now)
+    return _figures(evaluation.evaluate(site, args.batch, _limits(args), args.now))
 
 
 def run_now(site: Installation, args: Arguments) -> object:
     """Run the daily job: train, calibrate, evaluate, alert and roll back."""
-    return daily.run_daily(site, limits=_limits(args), now=args.now) or "nothing is pending"
+    report = daily.run_daily(site, limits=_limits(args), now=args.now)
+    return {**_figures(report.run), **report.tiers.as_columns()} if report else "nothing is pending"
 
 
 def snapshot(site: Installation, args: Arguments) -> None:
@@ -116,12 +120,16 @@ def sync_database(site: Installation, args: Arguments) -> object:
     return {"pulled": sync.pull_customers(site, database), "pushed": sync.push_state(site, database)}
 
 
-def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def show(site: Installation, args: Arguments) -> DataFrame:
+    """Read stored answers, quarantined rows or other results."""
+    return site.results(args.table).read()
+
+
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on input tables or on an installation, changing neither."""
     run = catalog.queries()[args.name]
     given = {name: getattr(args, name) for name in ("now", "days", "count", "versions") if getattr(args, name)}
-    result = run(spark, args.folder, **{name: given[name] for name in given.keys() & signature(run).parameters})
-    return result.write.parquet(args.output) if args.output else result
+    return run(spark, args.folder, **{name: given[name] for name in given.keys() & signature(run).parameters})
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -186,7 +194,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--days", type=int, help="how far a monitoring report looks back")
     options.add_argument("--count", type=int, help="the length of a ranking")
     options.add_argument("--versions", nargs="+", help="the saved models to compare")
-    options.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
+
+    showing = job(show)
+    showing.add_argument("table", choices=RESULT_TABLES, metavar="table", help="one of: %(choices)s")
+    for reading in (options, showing):
+        reading.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
     return parser
 
 
@@ -199,11 +211,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (MissingInput, MissingFeatures, BrokenPackage, NothingToDo) as error:
         print(f"lapsewatch: {error}", file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame):
+    _present(result, getattr(args, "output", None))
+    return 0
+
+
+def _present(result: object, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    elif isinstance(result, DataFrame):
         result.show(truncate=80)
+    elif isinstance(result, dict):
+        print(json.dumps(result, indent=2, default=str))
     elif result is not None:
         print(result)
-    return 0
+
+
+def _figures(run: Row) -> dict:
+    return {name: value for name, value in run.asDict().items() if name != "score_quantiles"}
 
 
 def _limits(args: Arguments) -> HealthLimits:

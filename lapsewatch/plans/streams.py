@@ -41,12 +41,12 @@ def stream_training_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.results("training_window").read()
 
 
-@returns(schemas.DAILY_RISK)
+@returns(schemas.RESULT_TABLES["daily_risk"])
 def stream_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts, anomaly counts and risk levels per day and market as customers arrive, however late."""
     site = installation_over(spark, data_dir)
     customers.keep_daily_risk(site, site.existing.stream("raw_customers")).awaitTermination()
-    return customers.daily_risk(site).read()
+    return site.results("daily_risk").read()
 
 
 @returns(
@@ -67,12 +67,12 @@ def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.results("request_scores").read()
 
 
-@returns(schemas.REQUEST_QUALITY)
+@returns(schemas.RESULT_TABLES["request_quality"])
 def stream_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each caller's accepted, invalid and malformed requests per day as they arrive."""
     site = empty_installation(spark)
     requests.watch_quality(site, open_tables(spark, data_dir).stream("api_requests")).awaitTermination()
-    return requests.request_quality(site).read()
+    return site.results("request_quality").read()
 
 
 @returns(VERSION_STATE)

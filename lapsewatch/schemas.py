@@ -65,10 +65,6 @@ CHARTED_RUN = """run_id bigint, recency int, logged_at timestamp_ntz, mean_anoma
 RUN_LOG = f"""{MODEL_METRICS}, global_min double, global_max double, new_records bigint, trained_on_records bigint,
     arrived_through timestamp_ntz, score_quantiles array<double>"""
 ALERT_LOG = f"{RUN_ALERTS}, run_id bigint"
-DAILY_RISK = """arrival_date date, market_id bigint, n_customers bigint, n_anomalies bigint, mean_score double,
-    max_score double"""
-REQUEST_QUALITY = """request_date date, caller_id bigint, n_accepted bigint, n_invalid bigint, n_malformed bigint,
-    n_customers bigint"""
 
 RESULT_TABLES = {
     "file_audits": "file_id bigint, is_loadable boolean, missing_columns string, extra_columns string, n_lines bigint",
@@ -86,6 +82,10 @@ RESULT_TABLES = {
     "request_customers": f"{REQUEST_ENVELOPE}, item_no int, {TYPED_FEATURES}",
     "answers": f"""{REQUEST_ENVELOPE}, item_no int, batch_size int, model_version string, risk_score double,
         risk_tier string, anomaly_label int, is_anomaly boolean, summary string, drivers {DRIVERS_TYPE}""",
+    "request_quality": """request_date date, caller_id bigint, n_accepted bigint, n_invalid bigint, n_malformed bigint,
+        n_customers bigint""",
+    "daily_risk": """arrival_date date, market_id bigint, n_customers bigint, n_anomalies bigint, mean_score double,
+        max_score double""",
     "unmatched_pairs": f"{COMPARE_PAIRS}, unknown_sides string",
     "refused_timelines": f"{TIMELINE_REQUESTS}, bad_fields string",
     "dashboards": f"""model_version string, {THRESHOLDS}, latest_status string, last_runs array<struct<{CHARTED_RUN}>>,

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch import schemas
-from lapsewatch.operators import registry
+from lapsewatch.operators import registry, tallies
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.session import struct_of
 from lapsewatch.sources.files import CommitLog, Folder
@@ -19,6 +19,7 @@ from lapsewatch.sources.stored import MAX_PARTS, CustomerTable, StoredTable
 from lapsewatch.sources.tables import Tables
 
 _ORIGIN = "origin.txt"
+_MERGES = {"daily_risk": tallies.merge_daily_risk, "request_quality": tallies.merge_request_quality}
 _KEPT_AS = {"raw_customers": "customers", "model_registry": "registry", "model_metrics": "runs", "run_alerts": "alerts"}
 
 
@@ -94,7 +95,8 @@ class Installation:
     def results(self, name: str) -> StoredTable:
         """One of the answer, report and quarantine tables of ``schemas.RESULT_TABLES``."""
         if name not in self._results:
-            self._results.setdefault(name, StoredTable(self.spark, self / name, schemas.RESULT_TABLES[name]))
+            kind = partial(MergedTable, merge=_MERGES[name]) if name in _MERGES else StoredTable
+            self._results.setdefault(name, kind(self.spark, self / name, schemas.RESULT_TABLES[name]))
         return self._results[name]
 
     def compact(self, max_parts: int = MAX_PARTS) -> list[str]:

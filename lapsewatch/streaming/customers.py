@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch import schemas
 from lapsewatch.jobs import daily, loading
 from lapsewatch.jobs.alerts import alerting_on_failure
+from lapsewatch.operators import tallies
 from lapsewatch.operators.customers import conform, window_start
 from lapsewatch.operators.ordered import top_ranked
 from lapsewatch.session import checkpoint, collect_at_most, with_columns
@@ -16,7 +16,6 @@ from lapsewatch.settings import FOREST, LIMITS, MAX_DAYS, ForestSettings, Health
 from lapsewatch.sources import csv_files
 from lapsewatch.sources.files import Folder
 from lapsewatch.sources.installation import Installation
-from lapsewatch.sources.stored import MergedTable
 from lapsewatch.streaming.runner import start
 
 
@@ -85,27 +84,11 @@ def keep_training_window(
 
 def keep_daily_risk(site: Installation, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Score arrivals with the serving model and keep ``daily_risk`` current; the state is a row per day and market."""
-    scored = site.serving_model().score(arrivals.where("market_id IS NOT NULL"))
-    figures = scored.groupBy(F.expr("date(created_at) AS arrival_date"), "market_id").agg(
-        F.expr("count(*) AS n_customers"),
-        F.expr("count_if(anomaly_label = -1) AS n_anomalies"),
-        F.expr("avg(base_score) AS mean_score"),
-        F.expr("max(base_score) AS max_score"),
-    )
-    table = daily_risk(site)
+    figures = tallies.daily_risk(site.serving_model().score(arrivals.where("market_id IS NOT NULL")))
+    table = site.results("daily_risk")
 
     def store(changed: DataFrame, batch: str) -> None:
         # The checkpoint runs the batch even when its rows are stored already, which is what commits Spark's state.
         table.append(checkpoint(changed), batch)
 
     return start(site, "daily_risk", figures, store, every, "update")
-
-
-def daily_risk(site: Installation) -> MergedTable:
-    """Figures per day and market. Counts only grow, so a key's stored row with the most customers is current."""
-
-    def current(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("n_customers", "n_anomalies", "mean_score", "max_score")).alias("newest")
-        return rows.groupBy("arrival_date", "market_id").agg(newest).select("arrival_date", "market_id", "newest.*")
-
-    return MergedTable(site.spark, site / "daily_risk", schemas.DAILY_RISK, current)

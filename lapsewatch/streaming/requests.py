@@ -14,26 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch import schemas
 from lapsewatch.functions import risk
 from lapsewatch.functions.literals import text, texts, timestamp
 from lapsewatch.jobs.serving import Serving, check_requests
-from lapsewatch.operators import requests
+from lapsewatch.operators import requests, tallies
 from lapsewatch.operators.ordered import as_of_join
 from lapsewatch.session import checkpoint, concurrently
 from lapsewatch.sources.installation import Installation
-from lapsewatch.sources.stored import MergedTable
 from lapsewatch.streaming.runner import start
 
-_OUTCOMES = ("accepted", "invalid", "malformed")
-
 
 def answer(
     site: Installation, received: DataFrame, route: requests.Route = requests.PREDICT, every: str | None = None
 ) -> StreamingQuery:
     """Check and answer one route's requests into ``answers``, with whichever model is active when they are handled."""
     serving_of = lru_cache(maxsize=1)(lambda model: Serving(site, model))
-    site.serving_model()
+    serving_of(site.serving_model())  # without a model, fail now rather than at the first arrival
 
     def handle(arrived: DataFrame, batch: str) -> None:
         serving = serving_of(site.serving_model())
@@ -62,29 +58,16 @@ def score_as_received(site: Installation, received: DataFrame, every: str | None
 
 def watch_quality(site: Installation, received: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``request_quality`` current: per day and caller, how many requests were accepted, invalid or malformed."""
-    verdicts, quality = site.results("request_verdicts"), request_quality(site)
+    verdicts, quality = site.results("request_verdicts"), site.results("request_quality")
 
     def handle(arrived: DataFrame, batch: str) -> None:
         if not verdicts.has(batch):
             verdicts.append(requests.judge_requests(_unseen(site, arrived, ["request_verdicts"])), batch)
-        counts = (F.expr(f"count_if(outcome = '{outcome}') AS n_{outcome}") for outcome in _OUTCOMES)
-        customers = F.expr("sum(IF(outcome = 'accepted', n_customers, 0)) AS n_customers")
-        by_caller = verdicts.read_batch(batch).groupBy(F.expr("date(received_at) AS request_date"), "caller_id")
-        quality.append(by_caller.agg(*counts, customers), batch)
+        quality.append(tallies.request_quality(verdicts.read_batch(batch)), batch)
 
     return start(site, "request_quality", received.where("caller_id IS NOT NULL"), handle, every)
 
 
-def request_quality(site: Installation) -> MergedTable:
-    """Request counts per day and caller, stored as each arrival's additions."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in rows.columns if name.startswith("n_"))
-        return rows.groupBy("request_date", "caller_id").agg(*sums)
-
-    return MergedTable(site.spark, site / "request_quality", schemas.REQUEST_QUALITY, add_up)
-
-
 def _unseen(site: Installation, arrived: DataFrame, tables: Sequence[str]) -> DataFrame:
     """One copy of each request that is in none of the result ``tables``."""
     stored = [site.results(name).read() for name in tables if not site.results(name).is_new()]

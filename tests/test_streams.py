@@ -76,7 +76,7 @@ def test_training_window(empty_site, awkward_dir, deliver):
 
 def test_daily_risk(site, awkward_dir, deliver):
     deliver(site, customers.keep_daily_risk, "raw_customers")
-    assert_matches_sql(customers.daily_risk(site).read(), awkward_dir, streams_sql.STREAM_DAILY_RISK)
+    assert_matches_sql(site.results("daily_risk").read(), awkward_dir, streams_sql.STREAM_DAILY_RISK)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
@@ -120,7 +120,7 @@ def test_a_running_stream_notices_a_new_model(spark, empty_site, awkward_dir, tm
 
 def test_request_quality(empty_site, awkward_dir, deliver):
     deliver(empty_site, requests.watch_quality, "api_requests")
-    assert_matches_sql(requests.request_quality(empty_site).read(), awkward_dir, streams_sql.STREAM_REQUEST_QUALITY)
+    assert_matches_sql(empty_site.results("request_quality").read(), awkward_dir, streams_sql.STREAM_REQUEST_QUALITY)
 
 
 def test_registry_changes(site, awkward_dir, deliver):
