@@ -15,7 +15,7 @@ from lapsewatch.session import struct_of
 from lapsewatch.sources.files import CommitLog, Folder
 from lapsewatch.sources.models import ModelStore, ModelTables
 from lapsewatch.sources.snapshots import Snapshots
-from lapsewatch.sources.stored import MAX_PARTS, CustomerTable, StoredTable
+from lapsewatch.sources.stored import MAX_PARTS, CustomerTable, MergedTable, StoredTable
 from lapsewatch.sources.tables import Tables
 
 _ORIGIN = "origin.txt"
