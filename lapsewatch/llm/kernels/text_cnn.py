@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 
 from lapsewatch.llm.kernels.ragged import distinct
-from lapsewatch.llm.kernels.words import Words
+from lapsewatch.llm.kernels.words import Words, scramble
 
 _STRIP_WORDS = 2**14
 _BATCH_TEXTS = 16
+_BEGINNINGS = (4, 5, 6)
+_SKETCH = 8
 _PUNCTUATION = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 
 
@@ -35,7 +37,7 @@ class NetworkSettings:
 
 
 class TextNetwork:
-    """A word's embedding is the sum of four hashed rows: two for the word, and one each for its first four and six bytes.
+    """A word's embedding is a sum of hashed rows: two for the word, and one each for its first four to six bytes.
 
     Two rows keep a chance collision from passing for the word, and the beginnings carry over to unseen inflections.
     Words are lower-cased and end at any ASCII character that is no letter or digit.
@@ -49,14 +51,13 @@ class TextNetwork:
         self._taps = np.repeat(np.arange(self._reach), size) < widths[:, None]
         self.embeddings = np.zeros((2**settings.hash_bits, size), np.float32)
         self.filters = (self._random.normal(0, 0.1, self._taps.shape) * self._taps).astype(np.float32)
-        self.filter_biases = np.full(len(widths), 0.1, np.float32)
         self.output = np.full(len(widths), 1 / len(widths), np.float32)
         self.output_bias = np.zeros(1, np.float32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text. It does not depend on the other texts."""
         pooled = np.array([self._pool(rows)[0] for rows in self._rows(texts)], np.float64)
-        return self._probability(np.maximum(pooled + self.filter_biases, 0))
+        return self._probability(pooled)
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> TextNetwork:
         """Minimise the logistic loss: AdaGrad for filters and output, plain gradient steps for the embeddings."""
@@ -65,7 +66,7 @@ class TextNetwork:
         if not 0 < labels.sum() < len(labels):
             return self
         self._start_from_counts(texts, labels)
-        weights = [self.filters, self.filter_biases, self.output, self.output_bias]
+        weights = [self.filters, self.output, self.output_bias]
         squares = [np.full_like(weight, 1e-3) for weight in weights]
         epochs = max(self._settings.epochs, self._settings.min_steps * _BATCH_TEXTS // len(labels))
         order = np.concatenate([self._random.permutation(len(labels)) for _ in range(epochs)])
@@ -84,23 +85,32 @@ class TextNetwork:
         Max pooling passes gradients to one window per filter, so from a random start the few telling words of a long
         text would hardly ever be found, and the network would learn rare words by heart instead.
         """
-        counts = np.zeros((2, len(self.embeddings)), np.float32)
+        counts, sketches = np.zeros((2, len(self.embeddings)), np.float32), set()
         for first in range(0, len(labels), 256):
             for rows, label in zip(self._rows(texts[first : first + 256]), labels[first:]):
-                counts[label, distinct(rows.ravel())] += 1
+                # Near copies count once, or every rare word of a much-copied text would seem to tell its label.
+                sketch = set(np.sort(_trigrams(rows[0]))[:_SKETCH].tolist())
+                if 2 * len(sketch & sketches) <= len(sketch):
+                    counts[label, distinct(rows.ravel())] += 1
+                sketches |= sketch
         seen = np.flatnonzero(counts.sum(axis=0))
         (clean, marked), chance = counts[:, seen], (counts[1].sum() + 0.5) / (counts.sum() + 1)
-        precision = (marked + 3 * chance) / (marked + clean + 3)
+        precision = (marked + chance) / (marked + clean + 1)
         beyond_chance = (precision - chance) / (1 - chance)
-        self.embeddings[seen] = self._random.normal(0, 0.01, (len(seen), self.embeddings.shape[1]))
-        self.embeddings[seen, 0] = np.clip(3 * (beyond_chance - 0.4), 0, 1)
+        # Among n rows, some reach a log-likelihood ratio of nearly log n by luck alone.
+        evidence = marked * np.log(precision / chance) + clean * np.log((1 - precision) / (1 - chance))
+        certainty = np.clip(2 * evidence / np.log(len(seen) + 2) - 1, 0, 1)
+        # The other channels start at random, and the rarer a row, the nearer to zero.
+        spread = 0.1 * (marked + clean) / (marked + clean + 200)
+        self.embeddings[seen] = self._random.normal(0, spread[:, None], (len(seen), self.embeddings.shape[1]))
+        self.embeddings[seen, 0] = certainty * np.clip(3 * (beyond_chance - 0.5), 0, 1)
         self.filters[:, 0] += np.resize([1, 0], len(self.filters))
 
     def _rows(self, texts: pa.Array) -> list[np.ndarray]:
-        """For each text, the four embedding rows of each of its words."""
+        """For each text, the embedding rows of each of its words."""
         words = Words(texts, lower=True, separates=_PUNCTUATION.take)
         whole = words.hashes()
-        hashes = np.stack([whole, whole >> 32, words.hashes(2, first_bytes=4), words.hashes(3, first_bytes=6)])
+        hashes = np.stack([whole, whole >> 32, *(words.hashes(size, first_bytes=size) for size in _BEGINNINGS)])
         rows = (hashes & np.uint64(len(self.embeddings) - 1)).view(np.int64)
         return [rows[:, first:end] for first, end in pairwise(words.offsets)]
 
@@ -112,7 +122,7 @@ class TextNetwork:
         return np.hstack([embedded[shift : shift + count] for shift in range(self._reach)])
 
     def _pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest response and where it is. An empty window after the last word sets a floor of zero."""
+        """Each filter's highest response and where it is. An empty window after the last word rectifies it."""
         n_words, each = rows.shape[1], np.arange(len(self.filters))
         peaks, places = np.zeros(len(each), np.float32), np.full(len(each), n_words)
         for first in range(0, n_words, _STRIP_WORDS):
@@ -122,15 +132,14 @@ class TextNetwork:
             places, peaks = np.where(highest > peaks, first + best, places), np.maximum(peaks, highest)
         return peaks, places
 
-    def _probability(self, hidden: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip((hidden * self.output).sum(axis=-1) + self.output_bias[0], -30, 30)))
+    def _probability(self, peaks: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip((peaks * self.output).sum(axis=-1) + self.output_bias[0], -30, 30)))
 
     def _learn(self, rows: np.ndarray, label: int) -> list[np.ndarray]:
         """Step the embeddings under the peaks, and return the gradients of the other weights."""
         peaks, places = self._pool(rows)
-        hidden = np.maximum(peaks + self.filter_biases, 0)
-        error = np.float32(self._probability(hidden) - label)
-        at_peaks = error * self.output * (hidden > 0)
+        error = np.float32(self._probability(peaks) - label)
+        at_peaks = error * self.output
         words = places[:, None] + np.arange(self._reach)
         inside = words < rows.shape[1]
         touched = rows[:, words[inside]]
@@ -139,4 +148,8 @@ class TextNetwork:
         at_words = (at_peaks[:, None] * self.filters).reshape(windows.shape)[inside]
         for hashed in touched:
             np.subtract.at(self.embeddings, hashed, self._settings.embedding_rate * at_words)
-        return [at_peaks[:, None] * windows.reshape(len(words), -1) * self._taps, at_peaks, error * hidden, error]
+        return [at_peaks[:, None] * windows.reshape(len(words), -1) * self._taps, error * peaks, error]
+
+
+def _trigrams(words: np.ndarray) -> np.ndarray:
+    return scramble(((words[:-2] << 42) ^ (words[1:-1] << 21) ^ words[2:]).view(np.uint64))
