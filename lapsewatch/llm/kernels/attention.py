@@ -26,10 +26,10 @@ _SCORING_WINDOWS = 512
 class ModelSettings:
     """Windows of ``window`` tokens advance by ``stride``; the overlap is context only, so each token is scored once."""
 
-    width: int = 12
+    width: int = 8
     window: int = 16
     stride: int = 12
-    learning_rate: float = 0.5
+    learning_rate: float = 0.125
     seed: int = 0
 
     def __post_init__(self):
