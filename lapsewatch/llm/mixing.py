@@ -12,13 +12,14 @@ Everything follows from ids, sizes and the seed: reruns agree, however the input
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from string import whitespace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.literals import double
+from lapsewatch.functions.literals import double, text
 from lapsewatch.llm.corpus import WORD, one_per_id
 from lapsewatch.operators.joins import look_up
 from lapsewatch.operators.ordered import numbered
@@ -27,6 +28,8 @@ from lapsewatch.session import checkpoint
 _SHUFFLE_ROUNDS = 24
 _SLOTS_PER_TASK = 2**20
 _WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
+_RUN = "slice(words, int(part.first_word) + 1, int(part.n_words))"
+_EXCERPT = f"if(part.n_words = size(words), text, btrim(array_join({_RUN}, ''), {text(whitespace)}))"
 
 # SQL for a source's weight, which may use the columns ``source`` and ``source_no`` (its place in code point order).
 Weights = str
@@ -104,10 +107,10 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """The training rows: ``shard``, ``slot``, ``source`` and ``words``. Only a source's last block may be short."""
-        words = self._docs.select("doc_id", "source", "text")
-        cut = _cut(words, self.spans(), ["shard", "slot", "offset"], WORD, lambda run: run)
+        spans = self.spans().withColumn("place", F.struct("shard", "slot", "offset"))
+        cut = _cut(self._docs.select("doc_id", "source", "text"), spans, WORD, _RUN)
         return (
-            cut.select("part.shard", "part.slot", "doc.source", F.struct("part.offset", "part.content").alias("run"))
+            cut.select("place.shard", "place.slot", "source", F.struct("place.offset", "content").alias("run"))
             .groupBy("shard", "slot", "source")
             .agg(F.expr("flatten(sort_array(collect_list(run)).content) AS words"))
         )
@@ -125,24 +128,19 @@ class Mix:
             .groupBy("doc_id", "epoch", "skipped")
             .agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"))
         )
-        trimmed = "btrim(array_join({}, ''), concat(' ', char(9), char(10), char(11), char(12), char(13)))"
-        excerpt = f"if(part.n_words = size(words), doc.text, {trimmed})".format
-        cut = _cut(self._docs, runs, [], _WORD_AND_SPACE, excerpt)
-        return cut.select(F.col("doc").withField("text", F.col("part.content")).alias("doc")).select("doc.*")
-
-
-def _cut(docs: DataFrame, runs: DataFrame, carry: list[str], word: str, render: Callable[[str], str]) -> DataFrame:
-    """A row per run, with the structs ``doc`` and ``part``. Each text is moved and split once, however many its runs."""
-    parts = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words", *carry)).alias("parts"))
-    content = render("slice(words, int(part.first_word) + 1, int(part.n_words))")
-    fields = ", ".join([*(f"part.{name} AS {name}" for name in carry), f"{content} AS content"])
-    return (
-        docs.select("doc_id", F.struct("*").alias("doc"))
-        .join(parts.hint("merge"), "doc_id")
-        # Behind a generator the split is made once; as a plain column it would be copied into the loop over runs.
-        .select("doc", "parts", F.explode(F.array(F.regexp_extract_all("doc.text", F.lit(word), 0))).alias("words"))
-        .selectExpr("doc", f"explode(transform(parts, part -> struct({fields}))) AS part")
-    )
+        # The documents' other columns go by number meanwhile, so that their names cannot clash.
+        names = self._docs.columns
+        aliases = [name if name in ("doc_id", "text") else f"column_{number}" for number, name in enumerate(names)]
+        cut = _cut(self._docs.toDF(*aliases), runs.withColumnRenamed("epoch", "place"), _WORD_AND_SPACE, _EXCERPT)
+        return cut.withColumn("text", F.col("content")).select(*aliases).toDF(*names)
+
+
+def _cut(docs: DataFrame, runs: DataFrame, word: str, content: str) -> DataFrame:
+    """A row per run, with its ``place`` and ``content``. Each text is moved and split once, however many its runs."""
+    parts = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words", "place")).alias("parts"))
+    each_part = f"words -> transform(parts, part -> struct(part.place AS place, {content} AS content))"
+    cuts = f"flatten(transform(array(regexp_extract_all(text, {text(word)}, 0)), {each_part}))"
+    return docs.join(parts.hint("merge"), "doc_id").selectExpr(*docs.columns, f"inline_outer({cuts})")
 
 
 def _plan_sources(sizes: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
