@@ -1,29 +1,31 @@
 """Finding the fingerprints that occur more than once in a corpus, at a few shuffled bytes for each.
 
 A corpus has about as many fingerprints as words, which is too many to give each a row. So they travel to their
-shards packed into binary columns. Repeats within a chunk of documents are settled on the spot, and only one witness
-of each travels on; a shard does the same as its rows stream in. However common a fingerprint is, no task holds all
-its occurrences.
+*shards* packed into parcels, and what is found there travels on in parcels to the *home* of each document. Repeats
+within a chunk of documents are settled on the spot, and only one witness of each goes to its shard; a shard does the
+same as its parcels stream in. However common a fingerprint is, no task holds all its occurrences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lapsewatch.llm.kernels.ragged import from_strings, offsets_of, to_lists, to_strings
 from lapsewatch.llm.kernels.varints import decode, encode
-from lapsewatch.llm.kernels.words import chunks
+from lapsewatch.llm.kernels.words import chunks, scramble
 
 MARKS_PER_SHARD = 2**20
 
-_FINDINGS = "doc_id long, n_marks long, places array<int>"
-_PACKED = ("keys", "owners", "spots")
+_SHARDS_PER_HOME = 3
+_PARCEL = "to int, kind byte, count long, keys binary, owners binary, places binary"
+# What a parcel holds: marks to be settled, places found repeated, or each document's number of marks.
+_MARKS, _FINDINGS, _CENSUS = range(3)
 _REPORTED = -1
 
 
@@ -45,102 +47,119 @@ def short_marks(rows: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> Mar
     return Marks(rows, places, hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32))
 
 
-def repeated_marks(texts: DataFrame, marks_of: Callable[[pa.RecordBatch], Marks], expected: int, spare_first: bool) -> DataFrame:
-    """Rows of ``doc_id``, ``n_marks`` and ``places``, at least one per document.
+def repeated_marks(
+    texts: DataFrame, marks_of: Callable[[pa.RecordBatch], Marks], expected: int, spare_first: bool
+) -> DataFrame:
+    """Per document: ``doc_id``, ``n_marks``, and the ``places`` of those marks that also occur elsewhere.
 
-    Taken together, a document's rows give its number of marks and the places of those that also occur elsewhere,
-    each once. With ``spare_first``, the occurrence with the smallest id and place is not listed. ``expected`` is
-    roughly the number of all marks. Each partition of ``texts`` must be sorted by id, so that a task which is run
-    again cuts the same chunks.
+    With ``spare_first``, the occurrence with the smallest id and place is not listed. ``expected`` is roughly the
+    number of all marks. Each partition of ``texts`` must be sorted by id, so that a task which is run again cuts the
+    same chunks.
     """
-    shards = max(texts.sparkSession.sparkContext.defaultParallelism, expected // MARKS_PER_SHARD + 1)
-    parcels = f"shard int, {_FINDINGS}, key_bytes int, {', '.join(f'{name} binary' for name in _PACKED)}"
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, expected // MARKS_PER_SHARD + 1)
+    search = Search(marks_of, shards, max(cores, shards // _SHARDS_PER_HOME), spare_first)
     return (
-        texts.mapInArrow(partial(_send, marks_of=marks_of, shards=shards, spare_first=spare_first), parcels)
-        .repartitionById(shards, "shard")
-        .mapInArrow(partial(_receive, spare_first=spare_first), _FINDINGS)
+        texts.mapInArrow(search.send, _PARCEL)
+        .repartitionById(search.shards, "to")
+        .mapInArrow(search.settle_shard, _PARCEL)
+        .repartitionById(search.homes, "to")
+        .mapInArrow(search.gather, "doc_id long, n_marks long, places array<int>")
     )
 
 
-def _settle(
-    keys: np.ndarray, owners: np.ndarray, places: np.ndarray, spare_first: bool
-) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """The findings among some marks, which of the marks stay as witnesses, and the places that those have from now."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    crowded = np.zeros(len(keys), bool)
-    crowded[1:] = ordered[1:] == ordered[:-1]
-    crowded[:-1] |= crowded[1:]
-    crowd = order[crowded]
-    if spare_first:
-        crowd = crowd[np.lexsort((places[crowd], owners[crowd], keys[crowd]))]
-    later = crowd[1:][keys[crowd[1:]] == keys[crowd[:-1]]]
-    found = later if spare_first else crowd[places[crowd] != _REPORTED]
-    found = found[np.argsort(owners[found])]
-    ids, counts = np.unique(owners[found], return_counts=True)
-    findings = _findings(ids, np.zeros_like(ids), places[found], counts)
-    witnesses, places = np.ones(len(keys), bool), places.copy()
-    witnesses[later], places[found] = False, _REPORTED
-    return findings, witnesses, places[witnesses]
-
-
-def _findings(ids: np.ndarray, n_marks: np.ndarray, places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    listed = to_lists(places.astype(np.int32), offsets_of(counts))
-    return pa.record_batch({"doc_id": ids, "n_marks": n_marks, "places": listed})
-
-
-def _send(
-    batches: Iterator[pa.RecordBatch], marks_of: Callable[[pa.RecordBatch], Marks], shards: int, spare_first: bool
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        ids, marks = chunk["doc_id"].to_numpy(), marks_of(chunk)
-        owners = ids[marks.rows]
-        whole_keys = marks.keys ^ (marks.routes.astype(np.uint64) << 32)
-        findings, witnesses, places = _settle(whole_keys, owners, marks.places, spare_first)
-        census = _findings(ids, np.bincount(marks.rows, minlength=len(ids)), places[:0], np.zeros_like(ids))
-        # Findings need no shard, but a task has only one output; they pass through the one that their id picks.
-        settled = pa.Table.from_batches([census, findings])
-        settled = settled.add_column(0, "shard", pa.array(settled["doc_id"].to_numpy() % 2_147_483_647 % shards, "int32"))
-        packed = _pack(marks.routes[witnesses] % np.uint32(shards), marks.keys[witnesses], owners[witnesses], places)
-        yield from pa.concat_tables([settled, packed], promote_options="default").to_batches()
-
-
-def _pack(shards: np.ndarray, keys: np.ndarray, owners: np.ndarray, places: np.ndarray) -> pa.Table:
-    """One row per shard. Owners are sent as differences, and places shifted so that ``_REPORTED`` takes one byte."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, owners = shards[order].astype(np.int32), owners[order]
-    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+class Search(NamedTuple):
+    """What the tasks of the three stages do."""
+
+    marks_of: Callable[[pa.RecordBatch], Marks]
+    shards: int
+    homes: int
+    spare_first: bool
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task has only one output, so parcels for a home first pass through the shard of the same number."""
+        for chunk in chunks(batches):
+            ids, marks = chunk["doc_id"].to_numpy(), self.marks_of(chunk)
+            owners, whole_keys = ids[marks.rows], marks.keys ^ (marks.routes.astype(np.uint64) << 32)
+            findings, witnesses, places = self._settle(whole_keys, owners, marks.places)
+            yield self._homeward(_CENSUS, ids, np.bincount(marks.rows, minlength=len(ids)))
+            yield findings
+            shards = marks.routes[witnesses] % np.uint32(self.shards)
+            yield _pack(_MARKS, shards, owners[witnesses], places, marks.keys[witnesses])
+
+    def settle_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held, room = [], 0, 2 * MARKS_PER_SHARD
+        for batch in batches:
+            yield batch.filter(pc.not_equal(batch["kind"], _MARKS))
+            if len(parcels := batch.filter(pc.equal(batch["kind"], _MARKS))):
+                (owners, places), (data, _) = _unpack(parcels), from_strings(parcels["keys"])
+                held.append((data.view(f"u{len(data) // len(owners)}"), owners, places))
+                n_held += len(owners)
+            if n_held > room:
+                keys, owners, places = map(np.concatenate, zip(*held))
+                findings, witnesses, places = self._settle(keys, owners, places)
+                held, n_held = [(keys[witnesses], owners[witnesses], places)], len(places)
+                room = max(room, 2 * n_held)
+                yield findings
+        if held:
+            yield self._settle(*map(np.concatenate, zip(*held)))[0]
+
+    def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            parcels = pa.Table.from_batches(arrived)
+            ids, n_marks = _unpack(parcels.filter(pc.equal(parcels["kind"], _CENSUS)))
+            owners, places = _unpack(parcels.filter(pc.equal(parcels["kind"], _FINDINGS)))
+            by_id, by_owner = np.argsort(ids), np.argsort(owners, kind="stable")
+            offsets = np.append(np.searchsorted(owners[by_owner], ids[by_id]), len(owners))
+            listed = to_lists(places[by_owner].astype(np.int32), offsets)
+            yield pa.record_batch({"doc_id": ids[by_id], "n_marks": n_marks[by_id], "places": listed})
+
+    def _settle(
+        self, keys: np.ndarray, owners: np.ndarray, places: np.ndarray
+    ) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        """The findings among some marks, which of them stay as witnesses, and the places that those have from now."""
+        order = np.argsort(keys)
+        ordered = keys[order]
+        crowded = np.zeros(len(keys), bool)
+        crowded[1:] = ordered[1:] == ordered[:-1]
+        crowded[:-1] |= crowded[1:]
+        crowd = order[crowded]
+        if self.spare_first:
+            crowd = crowd[np.lexsort((places[crowd], owners[crowd], keys[crowd]))]
+        later = crowd[1:][keys[crowd[1:]] == keys[crowd[:-1]]]
+        found = later if self.spare_first else crowd[places[crowd] != _REPORTED]
+        found = found[np.argsort(owners[found])]
+        findings = self._homeward(_FINDINGS, owners[found], places[found])
+        witnesses, places = np.ones(len(keys), bool), places.copy()
+        witnesses[later], places[found] = False, _REPORTED
+        return findings, witnesses, places[witnesses]
+
+    def _homeward(self, kind: int, owners: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        return _pack(kind, scramble(owners.view(np.uint64)) % np.uint64(self.homes), owners, places)
+
+
+def _pack(
+    kind: int, to: np.ndarray, owners: np.ndarray, places: np.ndarray, keys: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """One parcel per destination. Owners are sent as differences, and places shifted so that none is negative."""
+    order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
+    to, owners = to[order].astype(np.int32), owners[order]
+    firsts = np.flatnonzero(np.diff(to, prepend=-1))
     bounds = np.append(firsts, len(order))
     steps = np.diff(owners, prepend=0)
     steps[firsts] = owners[firsts]
-    blobs = [to_strings(keys[order].view(np.uint8), bounds * keys.itemsize)]
-    for data, offsets in (encode(steps), encode(places[order] - _REPORTED)):
-        blobs.append(to_strings(data, offsets[bounds]))
-    columns = {"shard": shards[firsts], "key_bytes": np.full(len(firsts), keys.itemsize, np.int32)}
-    return pa.table(columns | {name: blob.cast(pa.binary()) for name, blob in zip(_PACKED, blobs)})
-
-
-def _unpack(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    width = parcels["key_bytes"][0].as_py()
-    data, offsets = from_strings(parcels["keys"])
-    bounds = offsets // width
+    blobs = {"keys": pa.nulls(len(firsts))}
+    if keys is not None:
+        blobs["keys"] = to_strings(keys[order].view(np.uint8), bounds * keys.itemsize)
+    for name, (data, offsets) in (("owners", encode(steps)), ("places", encode(places[order] - _REPORTED))):
+        blobs[name] = to_strings(data, offsets[bounds])
+    columns = {"to": to[firsts], "kind": np.full(len(firsts), kind, np.int8), "count": np.diff(bounds)}
+    return pa.record_batch(columns | {name: blob.cast(pa.binary()) for name, blob in blobs.items()})
+
+
+def _unpack(parcels: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and places in some parcels."""
+    counts = parcels["count"].to_numpy()
     walked = offsets_of(decode(from_strings(parcels["owners"])[0]))
-    owners = walked[1:] - np.repeat(walked[bounds[:-1]], np.diff(bounds))
-    return data.view(f"u{width}"), owners, decode(from_strings(parcels["spots"])[0]) + _REPORTED
-
-
-def _receive(batches: Iterator[pa.RecordBatch], spare_first: bool) -> Iterator[pa.RecordBatch]:
-    held, n_held, room = [], 0, 2 * MARKS_PER_SHARD
-    for batch in batches:
-        yield batch.filter(batch["doc_id"].is_valid()).select(["doc_id", "n_marks", "places"])
-        parcels = batch.filter(batch["doc_id"].is_null())
-        if parcels.num_rows:
-            held.append(_unpack(parcels))
-            n_held += len(held[-1][0])
-        if n_held > room:
-            keys, owners, places = map(np.concatenate, zip(*held))
-            findings, witnesses, places = _settle(keys, owners, places, spare_first)
-            held, n_held, room = [(keys[witnesses], owners[witnesses], places)], len(places), max(room, 2 * len(places))
-            yield findings
-    if held:
-        yield _settle(*map(np.concatenate, zip(*held)), spare_first)[0]
+    owners = walked[1:] - np.repeat(walked[offsets_of(counts)[:-1]], counts)
+    return owners, decode(from_strings(parcels["places"])[0]) + _REPORTED
