@@ -7,7 +7,8 @@
 3. Candidate pairs are never listed, since a group of near copies would have the square of its size. Instead, each
    document is verified against its *leader*, the most typical one among its candidates. Those that pass are the
    leader's *followers*, and need no comparison with each other; those that fail are its *strays*.
-4. All other candidates, between two such families or among strays, are verified in tiles of bounded size.
+4. All other candidates, between two such families or among strays, are handled in tiles of bounded size: first by
+   small sketches, which rule out most of them, and then by their whole sets (see ``kernels.overlaps``).
 
 So every link that could join two components is tested. Shingles are compared by 64-bit hashes.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.components import connected_components, with_components
 from lapsewatch.llm.corpus import Scratch, one_per_id, only, texts_of, without
+from lapsewatch.llm.kernels import overlaps
 from lapsewatch.llm.kernels.prefixes import signatures
 from lapsewatch.llm.kernels.ragged import distinct, from_lists, offsets_of, ranges, row_numbers, sums, to_lists
 from lapsewatch.llm.kernels.words import Words, chunks, window_hashes
@@ -35,6 +37,7 @@ from lapsewatch.operators.joins import broadcast_if_small, look_up
 from lapsewatch.session import checkpoint
 
 _BYTES_PER_WORD = 6
+_SKETCHES_PER_SET = 8
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,8 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
         signed = scratch.store(_sign(sets, settings), "signatures")
         families = checkpoint(_families(sets, signed, settings))
         links = families.where("family.follows").select("doc_id", "family.leader")
-        components = connected_components(links.union(_remaining_links(sets, signed, families, settings)))
+        members = checkpoint(_open_candidates(signed, families.join(hopeful.hint("merge"), "doc_id"), settings))
+        components = connected_components(links.union(_remaining_links(sets, signed, members, settings)))
     return with_components(census, "original", components, "doc_id").select("doc_id", "n_shingles", "component_id")
 
 
@@ -125,16 +129,17 @@ def _census(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _sign(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document's ``signatures``, and a ``priority`` that is highest for the most typical of similar documents."""
+    """Each document's ``signatures`` and ``sketch``, and a ``priority`` that is highest for the most typical."""
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     frequent = checkpoint(postings.groupBy("shingle").count().where(f"count > {settings.class_limits[0]}"))
+    columns = "doc_id long, typical double, signatures array<long>, sketch array<long>"
     return (
         look_up(postings, [frequent], ["doc_id"])
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("shingle", F.coalesce("count", F.lit(1)).alias("count"))).alias("counted"))
         .select("doc_id", F.col("counted.shingle").alias("shingles"), F.col("counted.count").alias("counts"))
-        .mapInArrow(partial(_signatures, settings=settings), "doc_id long, typical double, signatures array<long>")
-        .selectExpr("doc_id", "shiftleft(bigint(256 * typical), 32) + hash(doc_id) AS priority", "signatures")
+        .mapInArrow(partial(_signatures, settings=settings), columns)
+        .selectExpr("doc_id", "shiftleft(bigint(256 * typical), 32) + hash(doc_id) AS priority", "signatures", "sketch")
     )
 
 
@@ -149,13 +154,14 @@ def _signatures(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> It
             {
                 "doc_id": chunk["doc_id"],
                 "typical": sums(np.log(counts), offsets) / np.sqrt(np.diff(offsets)),
-                "signatures": to_lists(np.concatenate(found), offsets_of([len(each) for each in found])),
+                "signatures": pa.array(found, pa.list_(pa.int64())),
+                "sketch": overlaps.sketches(shingles, offsets),
             }
         )
 
 
 def _families(sets: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each document that has a candidate: its ``size``, and as ``family`` its leader and whether it follows it."""
+    """For each document that has a candidate, its ``family``: its leader, and whether it follows that."""
     postings = signed.select("doc_id", "priority", F.explode("signatures").alias("signature"))
     buckets = postings.groupBy("signature").agg(
         F.max_by("doc_id", "priority").alias("leader"), F.max("priority").alias("priority"), F.count("*").alias("docs")
@@ -167,24 +173,30 @@ def _families(sets: DataFrame, signed: DataFrame, settings: JoinSettings) -> Dat
     paired = look_up(sets.join(broadcast_if_small(others), "doc_id"), [leaders], ["doc_id"])
     shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
     follows = settings.similar(shared, F.col("size"), F.col("leader_size"))
-    own_leaders = only(sets.select("doc_id", "size"), led.where("doc_id = leader"))
-    return paired.select("doc_id", "size", F.struct("leader", follows.alias("follows")).alias("family")).unionByName(
-        own_leaders.selectExpr("*", "struct(doc_id AS leader, true AS follows) AS family")
-    )
+    own_leaders = led.where("doc_id = leader").selectExpr("doc_id", "struct(leader, true AS follows) AS family")
+    return paired.select("doc_id", F.struct("leader", follows.alias("follows")).alias("family")).union(own_leaders)
+
 
+def _open_candidates(signed: DataFrame, families: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Members for ``tiled``: each document, once for every family in which it has a candidate still to be verified.
 
-def _remaining_links(sets: DataFrame, signed: DataFrame, families: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Verify the candidates that are not both followers of one leader."""
-    postings = signed.join(broadcast_if_small(families), "doc_id").select(
-        "doc_id", "size", "family", F.explode("signatures").alias("signature")
+    A document shares at most ``n_shared`` shingles with any other, which limits how large a partner of it can be.
+    """
+    largest_partner = f"{100 + settings.percent} * n_shared DIV {settings.percent} - n_shingles"
+    described = families.selectExpr("doc_id", "family", "n_shingles AS size", f"{largest_partner} AS largest_partner")
+    postings = signed.join(broadcast_if_small(checkpoint(described)), "doc_id").select(
+        *described.columns, F.explode("signatures").alias("signature")
     )
     unsettled = "count(*) > 1 AND (min(family.leader) < max(family.leader) OR NOT every(family.follows))"
     contested = postings.groupBy("signature").agg(F.expr(f"{unsettled} AS contested")).where("contested")
     postings = checkpoint(only(postings, checkpoint(contested.select("signature")), "signature"))
-    rivals = checkpoint(postings.groupBy("signature", F.col("family").alias("rival")).count())
-    members = (
-        postings.join(broadcast_if_small(rivals), "signature")
-        .where("family != rival OR (NOT family.follows AND count > 1)")
+    rivals = postings.groupBy("signature", F.col("family").alias("rival")).agg(
+        F.count("*").alias("docs"), F.min("size").alias("smallest"), F.max("largest_partner").alias("accepts")
+    )
+    return (
+        postings.join(broadcast_if_small(checkpoint(rivals)), "signature")
+        .where("(family != rival OR (NOT family.follows AND docs > 1)) AND smallest <= largest_partner")
+        .where("size <= accepts")
         .selectExpr(
             "doc_id",
             "struct(least(family, rival) AS one, greatest(family, rival) AS other) AS group",
@@ -194,52 +206,25 @@ def _remaining_links(sets: DataFrame, signed: DataFrame, families: DataFrame, se
         )
         .distinct()
     )
-    places = checkpoint(tiled(checkpoint(members), "doc_id", settings.slice_shingles))
-    wanted = checkpoint(places.select("doc_id").distinct())
-    contents = only(sets, wanted).join(only(signed.drop("priority"), wanted).hint("merge"), "doc_id")
+
+
+def _remaining_links(sets: DataFrame, signed: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    columns = members.columns
+
+    def screen(tile: pa.Table) -> pa.Table:
+        sizes, sides = tile["weight"].to_numpy(), tile["side"].fill_null(overlaps.NO_SIDE).to_numpy()
+        return tile.select(columns).filter(overlaps.promising(tile["sketch"], sizes, sides, settings.similar))
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, settings)
-
-    return contents.join(places.hint("merge"), "doc_id").groupBy(*TILE).applyInArrow(verify, "one long, other long")
-
-
-def _links_in_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    """Enough links to connect what is connected within the tile. Documents already connected are not compared."""
-    ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy()
-    shingles, candidates = _Overlaps(tile["shingles"]), _Overlaps(tile["signatures"])
-    sides = tile["side"].fill_null(0).to_numpy()
-    labels = np.where(tile["follows"].to_numpy(), -1 - sides, np.arange(len(ids)))
-    links = []
-    for doc in range(len(ids) - 1):
-        later = np.arange(doc + 1, len(ids))
-        at_most = np.minimum(shingles.lengths[later], shingles.lengths[doc])
-        partners, step = later[settings.similar(at_most, sizes[doc], sizes[later])], 4
-        while len(partners := partners[labels[partners] != labels[doc]]):
-            tried, partners, step = partners[:step], partners[step:], 4 * step
-            tried = tried[candidates.shared(doc, tried) > 0]
-            for other in tried[settings.similar(shingles.shared(doc, tried), sizes[doc], sizes[tried])]:
-                if labels[other] != labels[doc]:
-                    labels[labels == labels[other]] = labels[doc]
-                    links.append((doc, other))
-    one, other = ids[np.array(links, np.int64).reshape(-1, 2).T]
-    return pa.table({"one": one, "other": other})
-
-
-class _Overlaps:
-    """A column of sets, reduced to the members that several of them hold, for counting what two sets share."""
-
-    def __init__(self, sets: pa.ChunkedArray):
-        values, offsets = from_lists(sets)
-        _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
-        common = counts[codes] > 1
-        self._codes, self._offsets = codes[common], offsets_of(common)[offsets]
-        self._held = np.zeros(len(counts), bool)
-        self.lengths = np.diff(self._offsets)
-
-    def shared(self, row: int, others: np.ndarray) -> np.ndarray:
-        own = self._codes[self._offsets[row] : self._offsets[row + 1]]
-        self._held[own] = True
-        hits = self._held[self._codes[ranges(self._offsets[others], self.lengths[others])]]
-        self._held[own] = False
-        return sums(hits, offsets_of(self.lengths[others]))
+        followers = -1 - tile["side"].fill_null(0).to_numpy()
+        connected = np.where(tile["follows"].to_numpy(), followers, np.arange(len(tile)))
+        sizes = tile["weight"].to_numpy()
+        links = overlaps.spanning_links(tile["shingles"], tile["signatures"], sizes, connected, settings.similar)
+        return pa.table(list(tile["doc_id"].to_numpy()[links.T]), ["one", "other"])
+
+    places = tiled(members, "doc_id", settings.slice_shingles * _SKETCHES_PER_SET)
+    sketched = places.join(signed.select("doc_id", "sketch").hint("merge"), "doc_id")
+    promising = checkpoint(sketched.groupBy(*TILE).applyInArrow(screen, sketched.select(columns).schema).distinct())
+    contents = only(sets, promising).join(only(signed.select("doc_id", "signatures"), promising).hint("merge"), "doc_id")
+    places = tiled(promising, "doc_id", settings.slice_shingles)
+    return places.join(contents.hint("merge"), "doc_id").groupBy(*TILE).applyInArrow(verify, "one long, other long")
