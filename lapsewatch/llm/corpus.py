@@ -35,7 +35,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def only(rows: DataFrame, chosen: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows whose key is among the chosen. They stay where they are if the keys measure small enough to broadcast."""
+    """The rows whose key is among the chosen. They are not moved if the keys measure small enough to broadcast."""
     return _filtered_by(rows, chosen, key, "left_semi")
 
 

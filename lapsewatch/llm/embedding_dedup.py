@@ -93,7 +93,7 @@ def _compare(distinct: DataFrame, settings: HashingSettings) -> DataFrame:
     coded = checkpoint(distinct.select("original", "embedding").mapInArrow(hashing, "original long, codes array<long>"))
     whole = distinct.drop("digest").join(coded.hint("merge"), "original")
     members = whole.selectExpr("original", "label", "size(embedding) AS length", "posexplode(codes) AS (nth, code)")
-    members = members.selectExpr("original", "struct(label, length, nth, code) AS group", "1 AS weight", "int(NULL) side")
+    members = members.selectExpr("original", "struct(label, length, nth, code) AS group", "1 weight", "int(NULL) side")
     places = tiled(checkpoint(members), "original", settings.slice_size)
 
     def verify(tile: pa.Table) -> pa.Table:

@@ -34,7 +34,7 @@ _CROWDED_KEYS = 100_000
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """A key whose texts exceed ``lane_bytes`` is crowded: its copies are folded in lanes before they reach the owner."""
+    """A key whose texts exceed ``lane_bytes`` is crowded: its copies are folded in lanes before the owner gets them."""
 
     bucket_bytes: int = 32 * 2**20
     lane_bytes: int = 2**20

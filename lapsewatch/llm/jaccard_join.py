@@ -1,4 +1,4 @@
-"""Near-duplicate documents: an exact self-join on the Jaccard similarity of word shingles, by token-combination prefixes.
+"""Near duplicates: an exact self-join on the Jaccard similarity of word shingles, by token-combination prefixes.
 
 1. Identical texts are folded, and documents with too many shingles that occur nowhere else are set aside: their whole
    prefix would match nothing. In most corpora that leaves a small minority.
@@ -71,7 +71,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     """
     texts = texts_of(docs)
     census = checkpoint(_census(texts, settings))
-    hopeful = census.where(f"doc_id = original AND n_shingles > 0 AND 100 * n_shared >= {settings.percent} * n_shingles")
+    hopeful = census.where(f"doc_id = original AND n_shared > 0 AND 100 * n_shared >= {settings.percent} * n_shingles")
     with Scratch(docs.sparkSession) as scratch:
         shingling = partial(_sets, width=settings.shingle_words)
         sets = only(texts, hopeful).mapInArrow(shingling, "doc_id long, size long, shingles array<long>")
@@ -123,8 +123,8 @@ def _census(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         findings.selectExpr("doc_id", "n_marks", "size(places) AS n_shared")
         .unionByName(originals.where("original IS NOT NULL").select("doc_id", "original"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.sum("n_marks").alias("n_shingles"), F.sum("n_shared").alias("n_shared"), F.min("original").alias("first"))
-        .selectExpr("doc_id", "n_shingles", "n_shared", "if(n_shingles > 0, coalesce(first, doc_id), doc_id) AS original")
+        .agg(*map(F.expr, ("sum(n_marks) AS n_shingles", "sum(n_shared) AS n_shared", "min(original) AS original")))
+        .withColumn("original", F.expr("if(n_shingles > 0, coalesce(original, doc_id), doc_id)"))
     )
 
 
@@ -167,7 +167,8 @@ def _families(sets: DataFrame, signed: DataFrame, settings: JoinSettings) -> Dat
         F.max_by("doc_id", "priority").alias("leader"), F.max("priority").alias("priority"), F.count("*").alias("docs")
     )
     offers = look_up(postings.drop("priority"), [checkpoint(buckets.where("docs > 1").drop("docs"))], ["doc_id"])
-    led = checkpoint(offers.where("leader IS NOT NULL").groupBy("doc_id").agg(F.expr("max_by(leader, priority) leader")))
+    best = F.max_by("leader", "priority").alias("leader")
+    led = checkpoint(offers.where("leader IS NOT NULL").groupBy("doc_id").agg(best))
     others = led.where("doc_id != leader")
     leaders = only(sets.toDF("leader", "leader_size", "leader_shingles"), others.select("leader").distinct(), "leader")
     paired = look_up(sets.join(broadcast_if_small(others), "doc_id"), [leaders], ["doc_id"])
@@ -225,6 +226,7 @@ def _remaining_links(sets: DataFrame, signed: DataFrame, members: DataFrame, set
     places = tiled(members, "doc_id", settings.slice_shingles * _SKETCHES_PER_SET)
     sketched = places.join(signed.select("doc_id", "sketch").hint("merge"), "doc_id")
     promising = checkpoint(sketched.groupBy(*TILE).applyInArrow(screen, sketched.select(columns).schema).distinct())
-    contents = only(sets, promising).join(only(signed.select("doc_id", "signatures"), promising).hint("merge"), "doc_id")
+    their_signatures = only(signed.select("doc_id", "signatures"), promising)
+    contents = only(sets, promising).join(their_signatures.hint("merge"), "doc_id")
     places = tiled(promising, "doc_id", settings.slice_shingles)
     return places.join(contents.hint("merge"), "doc_id").groupBy(*TILE).applyInArrow(verify, "one long, other long")

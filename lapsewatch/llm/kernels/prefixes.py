@@ -46,7 +46,7 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, percent: int, class_limit
 
 
 def _combinations(tokens: np.ndarray, classes: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
-    """The sums of all k-token combinations within groups of class k. Tokens come by group, ``ranks`` counting in each."""
+    """The sums of all k-token combinations in groups of class k. Tokens come by group, ``ranks`` counting in each."""
     found, earliest, totals = [], np.arange(len(tokens)), tokens
     while len(earliest):
         complete = classes[earliest] == len(found) + 1

@@ -79,7 +79,7 @@ class Neighbours:
             if len(symbols) == 1:
                 self.reachable[piece] = number
         splits = ((piece[:at], piece[at:]) for piece in pieces for at in range(1, len(piece)))
-        merges = [(pieces[a] * self._size + pieces[b], rank_of[a + b]) for a, b in splits if a in pieces and b in pieces]
+        merges = [(pieces[a] * self._size + pieces[b], rank_of[a + b]) for a, b in splits if pieces.keys() >= {a, b}]
         self._merge_pairs, self._merge_ranks = map(np.array, zip(*sorted(merges), (self._size**2, np.inf)))
         self._memo = np.full(_MEMO_SLOTS, -1)
 
@@ -104,7 +104,8 @@ class Neighbours:
             joined = (across < on_left) & (across <= on_right)
             apart[asking[joined]] = False
             go_on = ~joined & (np.minimum(on_left, on_right) < np.inf)
-            left_step, right_step = (left_step + (on_left <= on_right))[go_on], (right_step + (on_left > on_right))[go_on]
+            left_first = on_left <= on_right
+            left_step, right_step = (left_step + left_first)[go_on], (right_step + ~left_first)[go_on]
             asking, left, right = asking[go_on], left[go_on], right[go_on]
         return apart
 
@@ -137,7 +138,8 @@ class Transducer:
         for start, end, _ in arcs[:4]:
             unspelled[start[character_ends[start] == end]] = False
         lone = np.flatnonzero(unspelled)
-        return np.hstack([np.stack([lone, character_ends[lone], np.full(len(lone), self._fallback)], dtype=np.int32), *arcs])
+        fallbacks = np.stack([lone, character_ends[lone], np.full(len(lone), self._fallback)], dtype=np.int32)
+        return np.hstack([fallbacks, *arcs])
 
     def _shortest_paths(self, arcs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The ends and pieces of the arcs on the shortest paths, in order.
@@ -149,7 +151,8 @@ class Transducer:
         spanning = np.bincount(arcs[0] + 1, minlength=size + 1) - np.bincount(arcs[1], minlength=size + 1)
         meets, origin = np.cumsum(spanning) == 0, size + 1
         depths = arcs[1] - np.maximum.accumulate(np.where(meets, np.arange(size + 1), 0))[arcs[0]]
-        starts, ends, pieces = arcs[:, np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")]
+        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        starts, ends, pieces = arcs[:, by_depth]
         starts = np.where(meets[starts], origin, starts)
         distance, last = np.full(size + 2, np.inf), np.full(size + 2, self._fallback, np.int32)
         distance[origin], came_from = 0, np.full(size + 2, origin)

@@ -103,13 +103,15 @@ def _warm_up(encoded: DataFrame, n_tokens: int, model: AttentionModel, settings:
     The sample is of stretches of 1,024 bytes rather than of documents, so its size is bounded however long those are.
     """
     stretches = encoded.selectExpr(
-        "doc_id", "posexplode(transform(sequence(1, octet_length(ids), 1024), at -> substring(ids, at, 1024))) AS (nth, ids)"
+        "doc_id",
+        "posexplode(transform(sequence(1, octet_length(ids), 1024), at -> substring(ids, at, 1024))) AS (nth, ids)",
     )
     drawn = stretches.where(F.expr("pmod(xxhash64(doc_id, nth), 1e12D) / 1e12D") < settings.warm_up_tokens / n_tokens)
     sample = drawn.toArrow().sort_by([("doc_id", "ascending"), ("nth", "ascending")])
     windows, bounds = model.windows(*_ids(sample["ids"], model))
     if bounds[-1]:
-        order = np.random.default_rng(settings.model.seed).integers(0, bounds[-1], settings.warm_up_steps * _WARM_UP_WINDOWS)
+        random = np.random.default_rng(settings.model.seed)
+        order = random.integers(0, bounds[-1], settings.warm_up_steps * _WARM_UP_WINDOWS)
         for batch in windows.batches(order, _WARM_UP_WINDOWS):
             model.step(batch)
             model.rescale_counts(_WARM_UP_MEMORY)
@@ -135,7 +137,9 @@ def _encode(batches: Iterator[pa.RecordBatch], cache: Callable[[], WordCache], e
         ids = np.insert(ids.astype(np.min_scalar_type(end_id + 1)), offsets[1:], end_id)
         offsets += np.arange(len(offsets))
         packed = to_strings(ids.view(np.uint8), offsets * ids.itemsize).cast(pa.binary())
-        yield chunk.drop_columns("text").append_column("n_subwords", pa.array(np.diff(offsets))).append_column("ids", packed)
+        yield pa.record_batch(
+            {"doc_id": chunk["doc_id"], "held_out": chunk["held_out"], "n_subwords": np.diff(offsets), "ids": packed}
+        )
 
 
 def _ids(packed: pa.Array, model: AttentionModel) -> tuple[np.ndarray, np.ndarray]:

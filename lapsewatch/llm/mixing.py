@@ -81,7 +81,7 @@ class Mix:
         self.slots = _fill_slots(self.sources, settings)
 
     def spans(self) -> DataFrame:
-        """What each slot holds: ``n_words`` words of ``doc_id`` from its ``first_word`` on, at ``offset`` in the block."""
+        """What each slot holds: ``n_words`` of ``doc_id`` from its ``first_word`` on, at ``offset`` in the block."""
         length = self._settings.block_words
         pieces = (
             self._packed.where("size > 0")
@@ -223,5 +223,5 @@ def _fill_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
         .repartition(tasks, "shard")
         .selectExpr("*", "explode(sequence(first_draw, first_draw + draws - 1)) AS draw")
         .selectExpr("*", "int(draw DIV n_blocks) AS epoch", "draw % n_blocks AS nth")
-        .selectExpr("shard", f"row_number() OVER ({interleaved}) - 1 AS slot", "source_no", "epoch", f"{block} AS block")
+        .selectExpr("shard", f"row_number() OVER ({interleaved}) - 1 AS slot", "source_no", "epoch", f"{block} block")
     )

@@ -73,7 +73,7 @@ class PieceCodec:
 
 
 def compile_model(model_file: Path) -> PieceCodec:
-    """Compile a BPE or unigram model. It must have byte fallback, and no piece may reach from one word into the next."""
+    """Compile a BPE or unigram model. It must have byte fallback, and no piece may span two words."""
     model = ModelProto.FromString(Path(model_file).read_bytes())
     _require_supported(model)
     normaliser = Normaliser(model.normalizer_spec)
@@ -98,7 +98,7 @@ def compile_model(model_file: Path) -> PieceCodec:
 
 
 def encode(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """Replace each row's ``text`` by ``n_pieces``, ``ids`` and ``round_trip``, which says if the ids decode to the text.
+    """Replace each row's ``text`` by ``n_pieces``, ``ids`` and ``round_trip``: whether the ids decode to the text.
 
     That is false only where the model's normaliser changes the text, as all do with U+2581. A null text counts as
     empty and has no ids. Every row is encoded, whatever its id and however often it is repeated. Other columns are

@@ -242,7 +242,8 @@ def _write_files(
         name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}-{uuid.uuid4().hex}.dac"
         with files.open_output_stream(f"{path}/{name}") as sink:
             TokenFile.write(sink, doc_ids, offsets_of(lengths), DirectCodes.encode(ids, settings.chunk_bits))
-        yield pa.record_batch({"file": [name], "first_doc_id": doc_ids[:1], "n_docs": [len(doc_ids)], "n_tokens": [len(ids)]})
+        entry = {"file": name, "first_doc_id": int(doc_ids[0]), "n_docs": len(doc_ids), "n_tokens": len(ids)}
+        yield pa.RecordBatch.from_pylist([entry])
 
 
 def _filefuls(batches: Iterator[pa.RecordBatch], cache: WordCache, settings: FileSettings) -> Iterator[list[tuple]]:

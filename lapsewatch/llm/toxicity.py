@@ -25,7 +25,7 @@ _STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The fit uses at most ``max_examples`` documents of at most ``max_example_bytes`` in all, drawn by a hash of the id.
+    """The fit uses at most ``max_examples`` documents of ``max_example_bytes`` in all, drawn by a hash of the id.
 
     A ``calibration_share`` of the labelled documents is always kept out of it. A language gets its own threshold if it
     has ``min_examples`` toxic and as many clean documents there, and ``default_threshold`` otherwise.
@@ -60,7 +60,7 @@ def assess(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = Toxi
     thresholds = checkpoint(calibrate(scored.join(unseen.hint("merge"), "doc_id"), settings))
     return (
         look_up(scored.withColumn("language", F.struct("lang")), [thresholds], ["doc_id"])
-        .select("doc_id", "lang", "score", F.coalesce("threshold", F.lit(settings.default_threshold)).alias("threshold"))
+        .selectExpr("doc_id", "lang", "score", f"coalesce(threshold, {settings.default_threshold}D) AS threshold")
         .selectExpr("*", "score >= threshold AS rejected")
     )
 
@@ -106,7 +106,8 @@ def calibrate(scored: DataFrame, settings: ToxicitySettings) -> DataFrame:
 def _sample(docs: DataFrame, known: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The first labelled documents in hash order that fit within both bounds."""
     drawn = known.selectExpr("*", f"pmod(xxhash64(doc_id, {settings.network.seed}), 1000000007) / 1000000007 AS draw")
-    chosen = drawn.where(F.col("draw") >= settings.calibration_share).orderBy("draw", "doc_id").limit(settings.max_examples)
+    eligible = drawn.where(F.col("draw") >= settings.calibration_share)
+    chosen = eligible.orderBy("draw", "doc_id").limit(settings.max_examples)
     fetched = checkpoint(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic", "draw"))
     room, cut = settings.max_example_bytes, 1.0
     fitting = fetched.where(F.octet_length("text") <= room)

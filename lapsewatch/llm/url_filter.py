@@ -132,7 +132,8 @@ def _parsed(rows: DataFrame, carry: str) -> DataFrame:
 
 def _with_features(parsed: DataFrame, part_shares: DataFrame, blocked_share: float) -> DataFrame:
     tables = [
-        part_shares.where(f"part = '{name}'").selectExpr(f"value AS {name}", f"share AS {name}_share") for name in _PARTS
+        part_shares.where(f"part = '{name}'").selectExpr(f"value AS {name}", f"share AS {name}_share")
+        for name in _PARTS
     ]
     joined = look_up(parsed.withColumns({name: F.expr(part) for name, part in _PARTS.items()}), tables, parsed.columns)
     shares = {name: f"int(32 * coalesce({name}_share, {double(blocked_share)}))" for name in _PARTS}
