@@ -1,8 +1,9 @@
-"""Several saved models on the same customers. Each report reads the customers once, whatever the number of models."""
+"""Several saved models on the same customers. A report reads the customers once for each group of models."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,22 @@ from pyspark.sql import functions as F
 from lapsewatch.errors import NoCustomers
 from lapsewatch.functions import risk
 from lapsewatch.functions.literals import double, text, texts
-from lapsewatch.operators.distances import auc_by_group, ks_between_columns
+from lapsewatch.operators.distances import auc_by_group, ks_between_sides
 from lapsewatch.operators.percentiles import exact_percentiles
 from lapsewatch.operators.scoring import RiskModel, score_with_each
 from lapsewatch.operators.tiers import calibrate
 from lapsewatch.session import checkpoint, local_frame
 from lapsewatch.settings import FOREST, LIMITS, TIER_ACTIONS, ForestSettings, HealthLimits
 
+# The base scores expected of stable, at-risk and impossible test customers.
+_IN_EXPECTED_BAND = """CASE cohort WHEN 'stable' THEN score < 0.25 WHEN 'at_risk' THEN score BETWEEN 0.25 AND 0.75
+    ELSE score > 0.75 END"""
+
+
+def group_by_group(groups: Iterable[list[RiskModel]], report: Callable[[list[RiskModel]], DataFrame]) -> DataFrame:
+    """A report on any number of models. Each group's rows are finished, and its forests let go, before the next."""
+    return reduce(DataFrame.unionByName, (checkpoint(report(models)) for models in groups))
+
 
 def check_bounds(customers: DataFrame, models: Sequence[RiskModel], settings: ForestSettings = FOREST) -> DataFrame:
     """Per model: today's score extremes and cutoff, how many customers its bounds clip, and bounds that clip none."""
@@ -44,16 +54,29 @@ def check_bounds(customers: DataFrame, models: Sequence[RiskModel], settings: Fo
     )
 
 
-def distances_between(customers: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
-    """The exact KS distance between the base scores of every two models."""
-    models = sorted(models, key=lambda model: model.version)
-    pairs = list(combinations(range(len(models)), 2))
-    n_customers, distances = ks_between_columns(_stored_base_scores(customers, models), pairs)
-    rows = [
-        {"version_a": models[a].version, "version_b": models[b].version, "n_customers": n_customers, "ks_distance": ks}
-        for (a, b), ks in zip(pairs, distances)
-        if n_customers
-    ]
+def distances_between(customers: DataFrame, groups: Iterable[list[RiskModel]]) -> DataFrame:
+    """The exact KS distance between the base scores of every two models, which must come in order of their names.
+
+    Each group is scored once. Its scores are then compared among themselves, and with those of each earlier group.
+    """
+    rows, earlier = [], []
+
+    def compare(names: list[str], values: DataFrame, pairs: list[tuple[int, int]]) -> None:
+        sizes, distances = ks_between_sides(values, pairs)
+        for (a, b), distance in zip(pairs, distances):
+            if sizes[a]:
+                pair = {"version_a": names[a], "version_b": names[b]}
+                rows.append(pair | {"n_customers": sizes[a], "ks_distance": distance})
+
+    for models in groups:
+        names = [model.version for model in models]
+        values = _stored_base_scores(customers, models).selectExpr("posexplode(array(*)) AS (side, value)")
+        if len(names) > 1:
+            compare(names, values, list(combinations(range(len(names)), 2)))
+        for others, their_values in earlier:
+            both = their_values.union(values.selectExpr(f"side + {len(others)}", "value"))
+            compare(others + names, both, list(product(range(len(others)), range(len(others), len(others + names)))))
+        earlier.append((names, values))
     columns = "version_a string, version_b string, n_customers bigint, ks_distance double"
     return local_frame(customers.sparkSession, rows, columns)
 
@@ -62,14 +85,17 @@ def compare_with(
     customers: DataFrame, models: Sequence[RiskModel], serving: RiskModel, limits: HealthLimits = LIMITS
 ) -> DataFrame:
     """Per model: the figures of an evaluation run, and whom it flags or clears compared with ``serving``."""
-    flagged_now = serving.is_anomaly(f"score_{models.index(serving)}")
+    names = [model.version for model in models]
+    place = [*names, serving.version].index(serving.version)
+    scored = models if place < len(models) else [*models, serving]
+    flagged_now = serving.is_anomaly(f"score_{place}")
     cases = ", ".join(
         f"{number}, {base_score}, {model.is_anomaly(f'score_{number}')}"
         for number, (model, base_score) in enumerate(zip(models, _base_scores(models)))
     )
     usual_rates = f"{double(limits.min_anomaly_rate)} AND {double(limits.max_anomaly_rate)}"
     return (
-        score_with_each(customers, models)
+        score_with_each(customers, scored)
         .selectExpr(f"{flagged_now} AS flagged_now", f"stack({len(models)}, {cases}) AS (number, score, flagged)")
         .groupBy("number")
         .agg(
@@ -82,18 +108,18 @@ def compare_with(
         )
         .selectExpr(
             _model_version(models),
-            f"number = {models.index(serving)} AS is_serving",
+            f"number = {place} AS is_serving",
             f"anomaly_rate_pct BETWEEN {usual_rates} AS rate_ok",
             "* EXCEPT (number)",
         )
     )
 
 
-def tier_migration(customers: DataFrame, models: Sequence[RiskModel], serving: RiskModel) -> DataFrame:
+def tier_migration(customers: DataFrame, others: Sequence[RiskModel], serving: RiskModel) -> DataFrame:
     """For each other model and every two tiers, how many customers it would move from the one to the other."""
+    models = [*others, serving]
     scores = _stored_base_scores(customers, models)
     tier = dict(zip(models, map(risk.tier, scores.columns, calibrate(scores, scores.columns))))
-    others = [model for model in models if model is not serving]
     moves = ", ".join(f"{text(model.version)}, {tier[model]}" for model in others)
     moved = scores.selectExpr(
         f"{tier[serving]} AS from_tier", f"stack({len(others)}, {moves}) AS (model_version, to_tier)", "1 AS n"
@@ -126,6 +152,25 @@ def backtest(customers: DataFrame, has_left: str, models: Sequence[RiskModel]) -
     return found.selectExpr(_model_version(models), "* EXCEPT (number)")
 
 
+def check_cohorts(customers: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
+    """Per model and test ``cohort``: the mean base score, and the shares that are flagged and scored as expected."""
+    cases = ", ".join(
+        f"{text(model.version)}, {base_score}, {model.is_anomaly(f'score_{number}')}"
+        for number, (model, base_score) in enumerate(zip(models, _base_scores(models)))
+    )
+    return (
+        score_with_each(customers, models, ["cohort"])
+        .selectExpr("cohort", f"stack({len(models)}, {cases}) AS (model_version, score, flagged)")
+        .groupBy("model_version", "cohort")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("avg(score) AS mean_score"),
+            F.expr("count_if(flagged) / count(*) AS anomaly_share"),
+            F.expr(f"count_if({_IN_EXPECTED_BAND}) / count(*) AS in_band_share"),
+        )
+    )
+
+
 def _base_scores(models: Sequence[RiskModel]) -> list[str]:
     return [model.base_score(f"score_{number}") for number, model in enumerate(models)]
 

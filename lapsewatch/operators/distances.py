@@ -8,21 +8,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate, batched, groupby
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.literals import double
 from lapsewatch.functions.numbers import clip
 from lapsewatch.operators.ordered import running_totals
 
-# Histogram cells per standard deviation, and the deviations beyond which a normal tail is treated as one cell.
+# Histogram cells per standard deviation in a first pass, and the deviations beyond which a tail is treated as one cell.
 _MIN_CELLS, _MAX_CELLS = 1024, 65_536
 _TAIL = 7
 
-_GRID = 4096  # a power of two, so that a score's cell and the cell's edge are exact
+# Cells of 0-1 scores are binary fractions, so a score's cell is exact. A pass brings at most 2**16 cells per side.
+_FIRST_BITS, _PASS_BITS, _MAX_BITS = 10, 16, 62
+_MAX_DOUBTFUL = 4096
+
+
+class _Cells(NamedTuple):
+    """Some cells of width ``2 ** -bits``. The other fields have a row per side and a column per cell."""
+
+    bits: int
+    numbers: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
 def ks_by_group(counts: DataFrame, keys: Sequence[str], value: str, left: str, right: str, *also: Column) -> DataFrame:
@@ -31,26 +46,61 @@ def ks_by_group(counts: DataFrame, keys: Sequence[str], value: str, left: str, r
     return totals.groupBy(*keys).agg(F.expr(_ks_statistic(left, right)).alias("ks_distance"), *also)
 
 
-def ks_between_columns(scores: DataFrame, pairs: Sequence[tuple[int, int]]) -> tuple[int, list[float]]:
-    """The row count of a checkpoint of 0-1 scores, and the exact KS distance of each pair of its columns, by position.
+def ks_between_sides(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> tuple[list[int], list[float]]:
+    """The size of each ``side``, and the exact KS distance between the 0-1 ``value``s of each pair; 0 if one is empty.
 
-    A histogram gives the gaps at its cells' edges, and shows in which few cells a wider one could hide. Only scores in
-    those cells are told apart and ordered; all others count as their cell's edge, and so collapse before the shuffle.
+    A histogram gives the gaps at its cells' edges, and shows in which cells a wider one could hide. Further passes
+    split only those, so ``values`` should be a checkpoint. Only where two sides are so alike that thousands of cells
+    stay in doubt are their values put in order instead.
     """
-    sides = [f"side_{number}" for number in range(len(scores.columns))]
-    values = scores.selectExpr("posexplode(array(*)) AS (side, value)").selectExpr("*", f"int(value * {_GRID}) AS cell")
-    side, cell, count = (column.to_numpy() for column in values.groupBy("side", "cell").count().toArrow())
-    histogram = np.zeros((len(sides), _GRID + 1), np.int64)
-    histogram[side, cell] = count
-    after = histogram.cumsum(axis=1)
-    before = after - histogram
-    doubtful = np.zeros(_GRID + 1, bool)
-    for a, b in pairs:
-        doubtful |= np.maximum(after[a] - before[b], after[b] - before[a]) >= np.abs(after[a] - after[b]).max()
-    resolved = f"IF(cell IN ({', '.join(map(str, np.flatnonzero(doubtful)))}), value, cell / {_GRID}) AS score"
-    counts = values.groupBy(F.expr(resolved)).agg(*(F.expr(f"count_if(side = {n}) {s}") for n, s in enumerate(sides)))
-    distances = (_ks_statistic(sides[a], sides[b]) for a, b in pairs)
-    return int(after[0, -1]), list(running_totals(counts, [], ["score"], sides).selectExpr(*distances).first())
+    n_sides = max(map(max, pairs)) + 1
+    cells = _histogram(values.where(f"side < {n_sides}"), n_sides, _FIRST_BITS)
+    sizes, widest, open_pairs = cells.after.max(axis=1, initial=0), dict.fromkeys(pairs, 0.0), list(pairs)
+    while True:
+        doubts = {}
+        for a, b in open_pairs:
+            (before_a, before_b), (after_a, after_b) = (n[[a, b]] * sizes[[b, a], None] for n in cells[2:4])
+            widest[a, b] = np.abs(after_a - after_b).max(initial=widest[a, b])
+            mixed = cells.low[[a, b]].min(axis=0) < cells.high[[a, b]].max(axis=0)
+            doubts[a, b] = mixed & (np.maximum(after_a - before_b, after_b - before_a) > widest[a, b])
+        open_pairs, doubtful = [pair for pair in doubts if doubts[pair].any()], np.any(list(doubts.values()), axis=0)
+        if not open_pairs or doubtful.sum() > _MAX_DOUBTFUL or cells.bits == _MAX_BITS:
+            break
+        bits = min(cells.bits + _PASS_BITS - int(doubtful.sum()).bit_length(), _MAX_BITS)
+        involved = values.where(F.col("side").isin({side for pair in open_pairs for side in pair}))
+        cells = _split(involved, _Cells(cells.bits, *(field[..., doubtful] for field in cells[1:])), bits)
+    distances = {(a, b): float(gap / max(sizes[a] * sizes[b], 1)) for (a, b), gap in widest.items()}
+    if open_pairs:
+        distances |= zip(open_pairs, _ks_in_order(values, open_pairs))
+    return sizes.astype(int).tolist(), [distances[pair] for pair in pairs]
+
+
+def _histogram(values: DataFrame, n_sides: int, bits: int) -> _Cells:
+    """The occupied cells of width ``2 ** -bits``."""
+    cell = F.expr(f"floor(value * {2**bits}D)")
+    cells = values.groupBy("side", cell).agg(F.count("*"), F.min("value"), F.max("value"))
+    sides, numbers, *figures = (column.to_numpy() for column in cells.toArrow().columns)
+    numbers, places = np.unique(numbers, return_inverse=True)
+    count, low, high = (np.full((n_sides, len(numbers)), empty) for empty in (0.0, np.inf, -np.inf))
+    count[sides, places], low[sides, places], high[sides, places] = figures
+    return _Cells(bits, numbers, count.cumsum(axis=1) - count, count.cumsum(axis=1), low, high)
+
+
+def _split(values: DataFrame, parents: _Cells, bits: int) -> _Cells:
+    """A finer histogram of the values within the ``parents``, whose counts go on from those before each parent."""
+    inside = values.where(f"floor(value * {2**parents.bits}D) IN ({', '.join(f'{n}L' for n in parents.numbers)})")
+    cells = _histogram(inside, len(parents.before), bits)
+    parent = np.searchsorted(parents.numbers, cells.numbers >> (bits - parents.bits))
+    skipped = parents.before[:, parent] - cells.before[:, np.searchsorted(parent, parent)]
+    return cells._replace(before=cells.before + skipped, after=cells.after + skipped)
+
+
+def _ks_in_order(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> Row:
+    sides = {side: f"side_{side}" for pair in pairs for side in pair}
+    by_value = values.where(F.col("side").isin(*sides)).groupBy("value")
+    counts = by_value.agg(*(F.expr(f"count_if(side = {side}) AS {name}") for side, name in sides.items()))
+    totals = running_totals(counts, [], ["value"], list(sides.values()))
+    return totals.selectExpr(*(_ks_statistic(sides[a], sides[b]) for a, b in pairs)).first()
 
 
 def auc_by_group(
@@ -67,13 +117,15 @@ def ks_to_clipped_normal(rows: DataFrame, score: str, mean: float, deviation: fl
 
     The draws are the distribution's evenly spaced quantiles, so they are repeatable and can be counted without being
     made. The gap is read at both ends of histogram cells that each hold under ``0.4 / sqrt(n_draws)`` of the draws,
-    which is less than the luck of random draws would move the result.
+    which is less than the luck of random draws would move the result. If that takes very many cells, a first pass
+    has fewer, and only those in which the widest gap could lie are split further.
     """
-    if deviation > 0:
-        cells = min(max(math.isqrt(n_draws) + 1, _MIN_CELLS), _MAX_CELLS)
-        cell = f"floor({clip(f'({score} - {double(mean)}) / {double(deviation)}', -_TAIL, _TAIL)} * {cells})"
-    else:
-        cell = f"signum({score} - {double(mean)})"
+    cells = min(max(math.isqrt(n_draws) + 1, _MIN_CELLS), _MAX_CELLS)
+    parts, offset = math.isqrt(n_draws) // cells + 1, f"({score} - {double(mean)})"
+    position = clip(f"{offset} / {double(deviation)}", -_TAIL, _TAIL) if deviation > 0 else f"signum{offset}"
+    # Scores of exactly 0 and 1 meet the clipped draws there, so they get cells of their own.
+    cell = f"struct(floor(part / {parts}) AS number, int({score} = 1) - int({score} = 0) AS edge) AS cell"
+    placed = rows.selectExpr(score, f"floor({position} * {cells * parts}) AS part").selectExpr("*", cell)
 
     def share_of_draws(limit: float, inclusive: bool) -> float:
         if limit == float(inclusive):
@@ -82,14 +134,32 @@ def ks_to_clipped_normal(rows: DataFrame, score: str, mean: float, deviation: fl
             return float(mean < limit or (inclusive and mean == limit))
         return round(NormalDist(mean, deviation).cdf(limit) * n_draws) / n_draws
 
-    grid = rows.groupBy(F.expr(cell), F.expr(f"{score} = 0"), F.expr(f"{score} = 1"))
-    histogram = grid.agg(F.min(score).alias("low"), F.max(score).alias("high"), F.count("*").alias("n"))
-    histogram = sorted(histogram.select("low", "high", "n").collect())
-    total, seen, distance = sum(n for _, _, n in histogram), 0, 0.0
-    for low, high, n in histogram:
-        distance = max(distance, share_of_draws(low, False) - seen / total)
-        seen += n
-        distance = max(distance, seen / total - share_of_draws(high, True))
+    def histogram(scores: DataFrame, *keys: str) -> list[Row]:
+        figures = F.min(score).alias("low"), F.max(score).alias("high"), F.count("*").alias("n")
+        return sorted(scores.groupBy(*keys).agg(*figures).collect())
+
+    def widest_gap(spans: Sequence[Row], seen: int) -> float:
+        return max(
+            max(
+                share_of_draws(span.low, False) - before / total,
+                (before + span.n) / total - share_of_draws(span.high, True),
+            )
+            for span, before in zip(spans, accumulate((span.n for span in spans), initial=seen))
+        )
+
+    coarse = histogram(placed, "cell")
+    *seen, total = accumulate((span.n for span in coarse), initial=0)
+    distance = widest_gap(coarse, 0) if total else 0.0
+    # With its ends exchanged, a cell gives the widest gap that could lie within it.
+    doubtful = {
+        span.cell: before
+        for span, before in zip(coarse, seen)
+        if parts > 1 and widest_gap([Row(low=span.high, high=span.low, n=span.n)], before) > distance
+    }
+    for some in batched(doubtful, max(1, 2 * _TAIL * _MAX_CELLS // parts)):
+        inside = placed.where(f"cell.edge = 0 AND cell.number IN ({', '.join(str(cell.number) for cell in some)})")
+        for cell, spans in groupby(histogram(inside, "cell", "part"), key=lambda span: span.cell):
+            distance = max(distance, widest_gap(list(spans), doubtful[cell]))
     return distance
 
 

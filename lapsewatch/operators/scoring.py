@@ -25,9 +25,7 @@ from lapsewatch.kernels.trees import MAX_DEPTH, Forest, expected_depth
 from lapsewatch.operators.customers import PROCESSED
 from lapsewatch.operators.ordered import top_ranked
 from lapsewatch.operators.preparation import Preparation, prepared_values
-from lapsewatch.settings import BACKGROUND_SIZE, SEED
-
-MAX_NODES = 512_000  # bounds the broadcast of a forest at about 12 MB; 100 trees have at most 51,100 nodes
+from lapsewatch.settings import BACKGROUND_SIZE, MAX_NODES, SEED
 
 
 @dataclass(frozen=True, eq=False)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.errors import NoModel
 from lapsewatch.jobs import segments
-from lapsewatch.operators import comparisons, drift, registry, uploads
+from lapsewatch.operators import cohorts, comparisons, drift, uploads
+from lapsewatch.operators.comparisons import group_by_group
 from lapsewatch.operators.customers import PROCESSED
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.plans.common import installation_over, returns
-from lapsewatch.session import concurrently, spread
+from lapsewatch.session import checkpoint, concurrently, spread
 from lapsewatch.sources.installation import open_tables
 from lapsewatch.sources.tables import Tables
 
@@ -54,14 +55,15 @@ def approx_ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def score_bounds(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """Whether each saved model's bounds and cutoff still suit today's customers."""
-    return comparisons.check_bounds(*_customers_and_models(open_tables(spark, data_dir), versions))
+    customers, groups = _customers_and_models(open_tables(spark, data_dir), versions)
+    return group_by_group(groups, lambda models: comparisons.check_bounds(customers, models))
 
 
 @returns("version_a string, version_b string, n_customers bigint, ks_distance double")
 def ks_distance(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """How far apart the score distributions of any two saved models lie on the processed customers."""
-    customers, models = _customers_and_models(open_tables(spark, data_dir), versions, at_least=2)
-    return comparisons.distances_between(customers.where(PROCESSED), models)
+    customers, groups = _customers_and_models(open_tables(spark, data_dir), versions, at_least=2)
+    return comparisons.distances_between(customers.where(PROCESSED), groups)
 
 
 @returns(
@@ -71,16 +73,18 @@ def ks_distance(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()
 def model_comparison(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """Every saved model evaluated on the processed customers, to help choose which to activate."""
     tables = open_tables(spark, data_dir)
-    customers, models = _customers_and_models(tables, versions)
-    return comparisons.compare_with(customers.where(PROCESSED), models, _serving_among(models, tables))
+    (customers, groups), serving = _customers_and_models(tables, versions), tables.serving_model()
+    return group_by_group(groups, lambda models: comparisons.compare_with(customers.where(PROCESSED), models, serving))
 
 
 @returns("model_version string, from_tier string, to_tier string, n_customers bigint")
 def tier_migration(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
     """How many processed customers would change tier if another saved model were activated."""
     tables = open_tables(spark, data_dir)
-    customers, models = _customers_and_models(tables, versions, at_least=2)
-    return comparisons.tier_migration(customers.where(PROCESSED), models, _serving_among(models, tables))
+    serving = tables.serving_model()
+    customers, groups = _customers_and_models(tables, versions, besides=serving.version)
+    processed = customers.where(PROCESSED)
+    return group_by_group(groups, lambda others: comparisons.tier_migration(processed, others, serving))
 
 
 @returns(
@@ -90,9 +94,21 @@ def churn_backtest(spark: SparkSession, data_dir: str, versions: Sequence[str] =
     """Each saved model's scores against the outcomes recorded in the uploaded files, which no model ever saw."""
     tables = open_tables(spark, data_dir)
     lines = spread(tables.read("upload_lines"), "file_id", "line_no")
-    parsed, models = concurrently(spark, lambda: uploads.parse_lines(lines), lambda: _models(tables, versions))
+    parsed, groups = concurrently(spark, lambda: uploads.parse_lines(lines), lambda: _models(tables, versions))
     known = parsed.accepted.where("outcome IN ('Yes', 'No')").selectExpr("*", "outcome = 'Yes' AS gone")
-    return comparisons.backtest(known, "gone", models)
+    return group_by_group(groups, lambda models: comparisons.backtest(known, "gone", models))
+
+
+@returns(
+    "model_version string, cohort string, n_rows bigint, mean_score double, anomaly_share double, in_band_share double"
+)
+def score_test_cohorts(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
+    """How each saved model scores the stable, at-risk and impossible test cohorts, against what is expected of them."""
+    tables = open_tables(spark, data_dir)
+    sizes = cohorts.CohortSizes.in_proportion_to(tables.customers.count())
+    impossible = cohorts.anomalies(spark, sizes.anomaly).withColumnRenamed("kind", "cohort")
+    customers = checkpoint(cohorts.ordinary_cohorts(spark, sizes).unionByName(impossible))
+    return group_by_group(_models(tables, versions), lambda models: comparisons.check_cohorts(customers, models))
 
 
 def _scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,25 +116,18 @@ def _scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(customers)
 
 
-def _models(tables: Tables, versions: Sequence[str], at_least: int = 1) -> list[RiskModel]:
-    models = (tables.packages.only(versions) if versions else tables.packages).load_all()
-    if len(models) < at_least:
-        raise NoModel(f"it takes {at_least} saved models, and there are {len(models)}")
-    return models
+def _models(
+    tables: Tables, versions: Sequence[str], at_least: int = 1, besides: str | None = None
+) -> Iterator[list[RiskModel]]:
+    packages = tables.packages.only(versions) if versions else tables.packages
+    names = [name for name in packages.versions() if name != besides]
+    if len(names) < at_least:
+        raise NoModel(f"it takes {at_least} saved models to compare, and there are {len(names)}")
+    return packages.in_groups(names)
 
 
-def _customers_and_models(
-    tables: Tables, versions: Sequence[str], at_least: int = 1
-) -> tuple[DataFrame, list[RiskModel]]:
-    customers, models = concurrently(
-        tables.spark, lambda: tables.customers, lambda: _models(tables, versions, at_least)
+def _customers_and_models(tables: Tables, versions: Sequence[str], **wanted) -> tuple[DataFrame, Iterator]:
+    customers, groups = concurrently(
+        tables.spark, lambda: tables.customers, lambda: _models(tables, versions, **wanted)
     )
-    return spread(customers, "id"), models
-
-
-def _serving_among(models: list[RiskModel], tables: Tables) -> RiskModel:
-    version = registry.active_version(tables.read("model_registry"))
-    for model in models:
-        if model.version == version:
-            return model
-    raise NoModel(f"version {version} is not among the saved models")
+    return spread(customers, "id"), groups

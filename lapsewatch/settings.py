@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from typing import Any
 
+from lapsewatch.kernels.trees import MAX_DEPTH
+
 # Tiers from the riskiest down, each with the action that it calls for.
 TIER_ACTIONS = {"Critical": "intervene", "High": "reach out", "Medium": "monitor", "Low": "none"}
 
@@ -16,7 +18,8 @@ TIER_PERCENTILES = {"Medium": 70, "High": 90, "Critical": 98}
 BACKGROUND_SIZE = 200
 REPORT_DAYS = 30
 SEED = 42
-MAX_DAYS = 40_000  # bounds the per-day summaries that reports collect and broadcast, at over a century
+MAX_DAYS = date.max.toordinal()  # all the dates there are, which bounds the per-day summaries that reports collect
+MAX_NODES = 512_000  # bounds the broadcast of a forest at about 12 MB; 100 trees have at most 51,100 nodes
 
 _TIER_COLUMNS = ("medium_threshold", "high_threshold", "critical_threshold", "n_calibrated")
 
@@ -31,6 +34,13 @@ class ForestSettings:
     window_size: int = 8000
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.sample_size <= 2**MAX_DEPTH:
+            raise ValueError(f"a tree is grown from 1 to {2**MAX_DEPTH} rows, not {self.sample_size}")
+        most = MAX_NODES // (2 * self.sample_size - 1)
+        if not 1 <= self.n_trees <= most:
+            raise ValueError(f"a forest has 1 to {most} trees of that size, not {self.n_trees}")
+
 
 @dataclass(frozen=True)
 class HealthLimits:
@@ -38,7 +48,7 @@ class HealthLimits:
 
     Drift is measured against a normal distribution with the last run's mean and deviation, so scores that are skewed
     show some drift although nothing has changed. With ``drift_from_quantiles`` it is measured against the last run's
-    own score quantiles instead, wherever that run has stored them.
+    own score quantiles instead, and is 0 if that run has none.
     """
 
     ks_warning: float = 0.15

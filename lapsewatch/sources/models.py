@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,12 +21,11 @@ from lapsewatch.functions.literals import text
 from lapsewatch.kernels.trees import NODE_FIELDS
 from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.preparation import FeatureFit, Preparation, is_inline
-from lapsewatch.operators.scoring import MAX_NODES, RiskModel
-from lapsewatch.session import collect_at_most, concurrently, local_frame, struct_of, with_columns
+from lapsewatch.operators.scoring import RiskModel
+from lapsewatch.session import concurrently, local_frame, struct_of, with_columns
 from lapsewatch.sources.files import CommitLog, Folder
 
-MAX_MODELS = 32  # models held in memory at once
-MAX_PACKAGES = 10_000
+MODELS_AT_ONCE = 8  # forests held in memory together; reports work through any number of models in such groups
 
 _COLUMNS = {"summary": schemas.MODEL_SUMMARY, "vocabulary": schemas.MODEL_VOCABULARY, "nodes": schemas.MODEL_NODES}
 
@@ -87,21 +87,24 @@ class ModelTables(NamedTuple):
             f"IF(fit IS NULL, depth + {risk.expected_depth('n_rows')}, NULL) AS leaf_length",
         )
 
+    def versions(self) -> list[str]:
+        return sorted(self.summary.select("model_version").toArrow()[0].to_pylist())
+
     def load(self, version: str) -> RiskModel:
         models = self.only([version]).load_all()
         if not models:
             raise NoModel(f"version {version} has no saved package")
         return models[0]
 
+    def in_groups(self, versions: Sequence[str]) -> Iterator[list[RiskModel]]:
+        """The named models, a few at a time. A group is loaded only when it is asked for."""
+        return (self.only(group).load_all() for group in batched(versions, MODELS_AT_ONCE))
+
     def load_all(self) -> list[RiskModel]:
         """The models in order of their names. Raises ``BrokenPackage`` if the tables disagree about one."""
-        summaries, nodes = concurrently(
-            self.summary.sparkSession,
-            lambda: collect_at_most(self.summary, MAX_MODELS, "models at once; name the versions to use"),
-            self.nodes.limit(MAX_MODELS * MAX_NODES).toArrow,
-        )
+        summaries, nodes = concurrently(self.summary.sparkSession, self.summary.toArrow, self.nodes.toArrow)
         models = []
-        for summary in sorted(summaries, key=lambda row: row["model_version"]):
+        for summary in sorted(summaries.to_pylist(), key=lambda row: row["model_version"]):
             version = summary["model_version"]
             own = nodes.filter(pc.equal(nodes["model_version"], version))
             if len(own) != summary["n_nodes"]:
@@ -132,31 +135,46 @@ class ModelStore:
 
     def save_tables(self, tables: ModelTables, batch: str) -> None:
         """Save several models in one commit, straight from table to table."""
-        self._write(tables._asdict(), _versions(tables), batch)
+        self._write(tables._asdict(), tables.versions(), batch)
 
     def save_preparation(self, preparation: Preparation, batch: str) -> None:
         """Keep a fitted preparation that has no forest yet."""
         self._write(_preparation_tables(self._spark, preparation, batch), [], batch)
 
     def load_preparation(self, batch: str) -> Preparation:
-        summary, vocabulary = (self._read(self._folder_of_batch(batch), name) for name in ("summary", "vocabulary"))
+        summary, vocabulary = (self._read(name, self._folder_of_batch(batch)) for name in ("summary", "vocabulary"))
         return _preparation(summary.first().asDict(recursive=True), vocabulary)
 
     def versions(self) -> list[str]:
         """Every version that has a package."""
-        saved = {version for commit in self._log.records() for version in commit["versions"]}
-        return sorted(saved.union(_versions(self._existing()) if self._existing else ()))
+        return sorted(row.model_version for row in self.packaged().distinct().collect())
+
+    def packaged(self) -> DataFrame:
+        """``versions`` as a table, in which a name may be repeated."""
+        saved = [{"model_version": version} for commit in self._log.records() for version in commit["versions"]]
+        names = local_frame(self._spark, saved, "model_version string")
+        return names.union(self._existing().summary.select("model_version")) if self._existing else names
+
+    def package_of(self, version: str) -> str | None:
+        """The name of the folder in which a version was last saved here, which no other package has."""
+        return next((c["folder"] for c in reversed(self._log.records()) if version in c["versions"]), None)
 
     def path_of(self, version: str) -> str | None:
-        folder = self._folder_of_version(version)
+        folder = self.package_of(version)
         return folder and self._folder / folder
 
     def read(self) -> ModelTables:
         """All packages; of a version that was saved more than once, the last."""
-        parts, shadowed = [[local_frame(self._spark, [], columns) for columns in _COLUMNS.values()]], []
+        parts, whole = [[local_frame(self._spark, [], columns) for columns in _COLUMNS.values()]], []
+        shadowed = set()
         for commit in reversed([commit for commit in self._log.records() if commit["versions"]]):
-            parts.append(self._tables(commit["folder"]).without(set(shadowed) & set(commit["versions"])))
-            shadowed += commit["versions"]
+            if saved_again := shadowed.intersection(commit["versions"]):
+                parts.append(self._tables(commit["folder"]).without(saved_again))
+            else:
+                whole.append(commit["folder"])
+            shadowed.update(commit["versions"])
+        if whole:
+            parts.append(self._tables(*whole))
         if self._existing:
             parts.append(self._existing().without(shadowed))
         return ModelTables(*(reduce(DataFrame.unionByName, tables) for tables in zip(*parts)))
@@ -166,11 +184,11 @@ class ModelStore:
 
     def load(self, version: str) -> RiskModel:
         """A version as one unit. Raises ``NoModel`` if it is absent and ``BrokenPackage`` if part of it is."""
-        key = version, self._folder_of_version(version)
+        key = version, self.package_of(version)
         if key not in self._loaded:
             if key[1] is None and self._existing is None:
                 raise NoModel(f"version {version} has no saved package")
-            if len(self._loaded) == MAX_MODELS:
+            if len(self._loaded) >= MODELS_AT_ONCE:
                 self._loaded.clear()
             self._loaded[key] = (self._tables(key[1]) if key[1] else self._existing()).load(version)
         return self._loaded[key]
@@ -186,27 +204,21 @@ class ModelStore:
         concurrently(self._spark, *(partial(write, name) for name in tables))
         self._log.add(batch=batch, folder=folder, versions=list(versions))
 
-    def _folder_of_version(self, version: str) -> str | None:
-        return next((c["folder"] for c in reversed(self._log.records()) if version in c["versions"]), None)
-
     def _folder_of_batch(self, batch: str) -> str:
         for commit in self._log.records():
             if commit["batch"] == batch:
                 return commit["folder"]
         raise NoModel(f"nothing was saved as {batch}")
 
-    def _tables(self, folder: str) -> ModelTables:
-        return ModelTables(*(self._read(folder, name) for name in ModelTables._fields))
-
-    def _read(self, folder: str, name: str) -> DataFrame:
-        if not self._folder.exists(f"{folder}/{name}"):
-            raise BrokenPackage(f"{self._folder / folder} lacks its {name} table")
-        return self._spark.read.schema(struct_of(_COLUMNS[name])).parquet(self._folder / f"{folder}/{name}")
-
+    def _tables(self, *folders: str) -> ModelTables:
+        return ModelTables(*(self._read(name, *folders) for name in ModelTables._fields))
 
-def _versions(tables: ModelTables) -> list[str]:
-    names = collect_at_most(tables.summary.select("model_version"), MAX_PACKAGES, "packages in one table")
-    return [row["model_version"] for row in names]
+    def _read(self, name: str, *folders: str) -> DataFrame:
+        for folder in folders:
+            if not self._folder.exists(f"{folder}/{name}"):
+                raise BrokenPackage(f"{self._folder / folder} lacks its {name} table")
+        paths = (self._folder / f"{folder}/{name}" for folder in folders)
+        return self._spark.read.schema(struct_of(_COLUMNS[name])).parquet(*paths)
 
 
 def _preparation_tables(spark: SparkSession, preparation: Preparation, version: str, **also) -> dict[str, DataFrame]:
