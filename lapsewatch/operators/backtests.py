@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import heapq
-import math
+from bisect import bisect_right
+from collections import defaultdict
+from datetime import date
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,6 @@ from lapsewatch.errors import NoCustomers
 from lapsewatch.functions.literals import double
 from lapsewatch.kernels.trees import Forest
 from lapsewatch.operators.forests import chunk_count, grow_from, pack, pool_draw, score_by_own_forest
-from lapsewatch.operators.ordered import running_totals
 from lapsewatch.operators.percentiles import exact_percentiles
 from lapsewatch.operators.preparation import Preparation
 from lapsewatch.operators.scoring import as_matrix, score_with_each
@@ -26,7 +27,10 @@ from lapsewatch.settings import FOREST, MAX_DAYS, ForestSettings
 
 _MIN_WINDOW = 2
 _DAYS_PER_TASK = 8  # neighbouring days share most of their windows, so their candidates are shuffled once
-_MARK_EVERY = 100
+_CELL_BITS = 6
+
+# Some of a day's ids: the lowest, the highest, and how many there are.
+_Cell = tuple[int, int, int]
 
 
 def walk_forward(customers: DataFrame, preparation: Preparation, settings: ForestSettings = FOREST) -> DataFrame:
@@ -39,14 +43,17 @@ def walk_forward(customers: DataFrame, preparation: Preparation, settings: Fores
     days = _outline_days(dated, settings.window_size)
     if not any(day["has_window"] for day in days):
         raise NoCustomers("no day has earlier customers to train on")
-    calendar = local_frame(
-        customers.sparkSession, days, "arrival_date date, day_no int, n_rows long, own_floor long, has_window boolean"
-    )
+    floors = [day["window_floor"] for day in days[::_DAYS_PER_TASK]]
+    for day in days:
+        day["first_span"] = (day["day_no"] + 1) // _DAYS_PER_TASK
+        day["span_floors"] = floors[day["first_span"] : bisect_right(floors, day["high"])]
+    columns = """arrival_date date, day_no int, n_rows long, own_floor long, has_window boolean, first_span int,
+        span_floors array<long>"""
+    calendar = local_frame(customers.sparkSession, days, columns)
     calendar = F.broadcast(calendar.withColumn("n_chunks", F.expr(chunk_count("n_rows", tasks))))
     dated = dated.join(calendar, "arrival_date")
 
-    floors = [day["window_floor"] for day in days[::_DAYS_PER_TASK]]
-    fitted = _fit_windows(dated, floors, len(days), preparation, settings)
+    fitted = _fit_windows(dated, len(floors), len(days), preparation, settings)
     fitted = checkpoint(fitted.join(calendar, "day_no"))
     scores = score_by_own_forest(preparation.apply(dated.where("has_window")), fitted, "day_no", tasks)
     described = ("arrival_date", "trained_on_records", "first_id", "last_id", "cutoff")
@@ -78,35 +85,54 @@ def _outline_days(dated: DataFrame, window_size: int) -> list[dict]:
     """The days in order, with the ids below which a row cannot matter.
 
     ``own_floor`` is the lowest id of the day that could ever be in a window, and ``window_floor`` a lower limit on the
-    ids of the day's own window. The latter comes from marks: every hundredth id of a day, from the top, vouches for a
-    hundred rows at or above it.
+    ids of the day's own window. Both come from histograms of the ids, so no id is shuffled.
     """
-    ranked = running_totals(dated.selectExpr("arrival_date", "id", "1 AS n"), ["arrival_date"], ["id"], ["n"])
-    highest = ranked.withColumn("from_top", F.expr("n_total - n_upto + 1")).where(f"from_top <= {window_size}")
-    by_day = highest.groupBy("arrival_date").agg(
-        F.expr("max(n_total) AS n_rows"),
-        F.expr("min(id) AS own_floor"),
-        F.expr(f"collect_list(IF(from_top % {_MARK_EVERY} = 0, id, NULL)) AS marks"),
-    )
+    by_day = dated.groupBy("arrival_date").agg(*map(F.expr, ("min(id) low", "max(id) high", "count(*) n_rows")))
     days = sorted(collect_at_most(by_day, MAX_DAYS, "days with arrivals"), key=lambda day: day["arrival_date"])
-    needed, marks, n_earlier = math.ceil(window_size / _MARK_EVERY), [], 0
+    tops = {day["arrival_date"]: [(day["low"], day["high"], day["n_rows"])] for day in days}
+    coarse = list(tops)
+    while coarse:
+        for day, cells in _split_cells(dated, {day: tops[day].pop() for day in coarse}).items():
+            tops[day] = _highest(tops[day] + cells, window_size)
+        coarse = [day for day, (*_, (low, high, count)) in tops.items() if low < high and count > window_size / 4]
+    earlier, n_earlier = [], 0
     for day_no, day in enumerate(days):
-        floor = marks[-1] if len(marks) == needed else np.iinfo(np.int64).min
-        day.update(day_no=day_no, window_floor=floor, has_window=n_earlier >= _MIN_WINDOW)
-        marks, n_earlier = heapq.nlargest(needed, marks + day["marks"]), n_earlier + day["n_rows"]
+        own, floor = tops[day["arrival_date"]], earlier[-1][0] if n_earlier >= window_size else np.iinfo(np.int64).min
+        day.update(day_no=day_no, own_floor=own[-1][0], window_floor=floor, has_window=n_earlier >= _MIN_WINDOW)
+        earlier, n_earlier = _highest(earlier + own, window_size), n_earlier + day["n_rows"]
     return days
 
 
+def _split_cells(dated: DataFrame, cells: dict[date, _Cell]) -> dict[date, list[_Cell]]:
+    """Cut one cell of each of some days into a few dozen, all in one pass."""
+    ranges = [
+        {"arrival_date": day, "low": low, "high": high, "shift": max(0, (high - low).bit_length() - _CELL_BITS)}
+        for day, (low, high, _) in cells.items()
+    ]
+    ranges = local_frame(dated.sparkSession, ranges, "arrival_date date, low long, high long, shift int")
+    inside = dated.join(F.broadcast(ranges), "arrival_date").where("id BETWEEN low AND high")
+    histogram = inside.groupBy("arrival_date", F.expr("id >> shift")).agg(F.min("id"), F.max("id"), F.count("*"))
+    parts = defaultdict(list)
+    for day, _, *cell in zip(*histogram.toArrow().to_pydict().values()):
+        parts[day].append(tuple(cell))
+    return parts
+
+
+def _highest(cells: list[_Cell], count: int) -> list[_Cell]:
+    """The fewest cells, from the top, that vouch for ``count`` ids at or above the lowest of them."""
+    ordered = sorted(cells, reverse=True)
+    return [cell for cell, above in zip(ordered, accumulate((n for *_, n in ordered), initial=0)) if above < count]
+
+
 def _fit_windows(
-    dated: DataFrame, floors: list[int], n_days: int, preparation: Preparation, settings: ForestSettings
+    dated: DataFrame, n_spans: int, n_days: int, preparation: Preparation, settings: ForestSettings
 ) -> DataFrame:
-    """Send each row to the spans of later days whose ``floors`` it reaches; there, cut and fit each day's window."""
-    all_floors = f"array({', '.join(f'{floor}L' for floor in floors)})"
+    """Send each row to the spans of later days whose floors it reaches; there, cut and fit each day's window."""
     candidates = (
         preparation.apply(dated.where("id >= own_floor"))
-        .selectExpr("day_no", "id", "prepared", f"posexplode({all_floors}) AS (span, floor)")
-        .where(f"id >= floor AND span >= (day_no + 1) DIV {_DAYS_PER_TASK}")
-        .selectExpr("span", "day_no", "id", f"{pool_draw(settings.seed)} AS draw", "prepared")
+        .selectExpr("day_no", "id", "prepared", "first_span", "posexplode(span_floors) AS (further, floor)")
+        .where("id >= floor")
+        .selectExpr("first_span + further AS span", "day_no", "id", f"{pool_draw(settings.seed)} AS draw", "prepared")
     )
 
     def fit(span: pa.Table) -> pa.Table:
@@ -120,7 +146,7 @@ def _fit_windows(
         return pa.concat_tables(fits) if fits else pa.table({})
 
     columns = f"day_no int, trained_on_records long, first_id long, last_id long, cutoff double, forest {FOREST_TYPE}"
-    return candidates.repartitionById(len(floors), "span").groupBy("span").applyInArrow(fit, columns)
+    return candidates.repartitionById(n_spans, "span").groupBy("span").applyInArrow(fit, columns)
 
 
 def _fit_window(day_no: int, window: pa.Table, settings: ForestSettings) -> pa.Table:

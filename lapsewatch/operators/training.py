@@ -30,7 +30,7 @@ def refit_model(customers: DataFrame, parent: RiskModel, version: str, settings:
     first_id, population = window_start(customers, settings.window_size)
     if not population:
         raise NoCustomers("there are no customers to refit on")
-    window = customers.where(f"id >= {first_id}")
+    window = checkpoint(customers.where(f"id >= {first_id}").hint("rebalance"))
     forests = grow_seeded(window, population, parent.preparation, settings, [settings.seed])
     model = _with_limits(_as_models(parent.preparation, forests)[0], window, settings)
     low, high = min(model.global_min, parent.global_min), max(model.global_max, parent.global_max)

@@ -149,7 +149,7 @@ def test_each_market_is_judged_by_its_own_saved_forest(site, monkeypatch):
 
 @pytest.mark.parametrize("ids", ["id", "xxhash64(id) DIV 4"])
 def test_walk_forward_fits_each_day_on_its_own_window(tables, monkeypatch, ids):
-    monkeypatch.setattr(backtests, "_MARK_EVERY", 7)
+    monkeypatch.setattr(backtests, "_CELL_BITS", 2)
     crowded = "IF(contract = 'One year', TIMESTAMP_NTZ '2024-09-09', created_at)"
     customers = tables.customers.withColumns({"id": F.expr(ids), "created_at": F.expr(crowded)})
     serving = tables.serving_model()
