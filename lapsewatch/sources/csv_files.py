@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.errors import MissingInput
-from lapsewatch.operators.ordered import running_totals
+from lapsewatch.operators.joins import look_up
+from lapsewatch.session import checkpoint
 
 _SOURCE_COLUMNS = ("value AS line_text", "_metadata.file_path", "_metadata.file_block_start")
 
@@ -30,8 +32,18 @@ def stream_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from 0, though a large file is read by many tasks. ``file_id`` is a hash of its path."""
-    placed = text.selectExpr("*", "monotonically_increasing_id() AS read_order", "1 AS lines")
-    return running_totals(placed, ["file_path"], ["file_block_start", "read_order"], ["lines"]).selectExpr(
-        "shiftrightunsigned(xxhash64(file_path), 1) AS file_id", "lines_upto - 1 AS line_no", "line_text", "file_path"
+    """Number each file's lines from 0, though a large file is read by many tasks. ``file_id`` is a hash of its path.
+
+    The text stays where it was read. Only a count for each block of a file is shuffled, to find where its lines begin.
+    """
+    block = "struct(file_path, file_block_start) AS block"
+    placed = checkpoint(text.selectExpr("line_text", block, "monotonically_increasing_id() AS read_order"))
+    blocks = placed.groupBy("block").agg(F.count("*").alias("n_lines"), F.min("read_order").alias("first_read"))
+    before = "sum(n_lines) OVER (PARTITION BY block.file_path ORDER BY block.file_block_start) - n_lines"
+    shifts = checkpoint(blocks.selectExpr("block", f"{before} - first_read AS shift"))
+    return look_up(placed, [shifts]).selectExpr(
+        "shiftrightunsigned(xxhash64(block.file_path), 1) AS file_id",
+        "read_order + shift AS line_no",
+        "line_text",
+        "block.file_path",
     )
