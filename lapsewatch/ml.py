@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasSeed
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame
 
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.operators.training import fit_model
 from lapsewatch.settings import FOREST, ForestSettings
+from lapsewatch.sources.models import ModelStore
 
 
-class RiskForestModel(Model):
-    """Adds the columns of ``RiskModel.score``. Keep it by saving ``model`` in a ``ModelStore``."""
+class RiskForestModel(Model, MLReadable, MLWritable):
+    """Adds the columns of ``RiskModel.score``. It saves and loads alone or within a ``PipelineModel``."""
 
     def __init__(self, model: RiskModel):
         super().__init__()
@@ -23,6 +33,31 @@ class RiskForestModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.model.score(dataset)
 
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
+
+
+class _Writer(MLWriter):
+    def __init__(self, stage: RiskForestModel):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        model = self._stage.model
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, {"modelVersion": model.version})
+        ModelStore(self.sparkSession, f"{path}/data").save(model, "model")
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> RiskForestModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = ModelStore(self.sparkSession, f"{path}/data").load(metadata["modelVersion"])
+        return RiskForestModel(model)._resetUid(metadata["uid"])
+
 
 class RiskForest(Estimator[RiskForestModel], HasSeed, DefaultParamsReadable, DefaultParamsWritable):
     """Fits preparation, isolation forest, cutoff and score bounds on a DataFrame that has the customer features."""
