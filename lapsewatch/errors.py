@@ -13,6 +13,10 @@ class BrokenPackage(ValueError):
     """A saved model's tables do not add up to a whole model."""
 
 
+class IdCollision(ValueError):
+    """The installation and a database use the same id for different rows."""
+
+
 class NothingToDo(LookupError):
     """A job lacks something it cannot work without; reports answer this with no rows."""
 

@@ -38,6 +38,6 @@ def json_object(document: str, members: Iterable[str]) -> str:
     return f"get(get(filter(array({sealed}), {whole}), 0), 0)"
 
 
-def pad_list_lookalikes(document: str) -> str:
-    """Start JSON strings that begin with a bracket with a space, so their text cannot pass for that of a list."""
-    return rf"""regexp_replace({document}, r'"(?=\[|\\u005[bB])', '" ')"""
+def pad_lookalikes(document: str) -> str:
+    """Start JSON strings that begin with a bracket or brace with a space, so they cannot pass for lists or objects."""
+    return rf"""regexp_replace({document}, r'"(?=[\[{{]|\\u00[57][bB])', '" ')"""

@@ -8,10 +8,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from lapsewatch.jobs import evaluation, loading, serving, training
+from lapsewatch.jobs import evaluation, loading, training
 from lapsewatch.jobs.alerts import alerting_on_failure
+from lapsewatch.jobs.serving import Serving
 from lapsewatch.operators.scoring import RiskModel
-from lapsewatch.operators.tiers import calibrate
 from lapsewatch.session import concurrently
 from lapsewatch.settings import FOREST, LIMITS, ForestSettings, HealthLimits, Tiers, utc_now
 from lapsewatch.sources.installation import Installation
@@ -31,7 +31,7 @@ def run_daily(
     """Train on what is pending, calibrate tiers, evaluate, alert and roll back. None if there was nothing to do."""
     now = now or utc_now()
     with alerting_on_failure(site):
-        plan = training.begin(site, "daily", False, settings)
+        plan = training.begin(site, "daily", settings, only_if_pending=True)
         if plan is None:
             log.info("no customers are pending; the daily job has nothing to do")
             return None
@@ -60,7 +60,7 @@ def _calibrate_and_log(
     }
     tiers, _ = concurrently(
         site.spark,
-        lambda: serving.kept_tiers(site, model, "base_score", lambda: calibrate(scores, ["base_score"])[0]),
+        lambda: Serving(site, model).tiers("base_score", scores),
         lambda: evaluation.log_run(site, model, scores, plan.batch, limits, now, facts),
     )
     return tiers

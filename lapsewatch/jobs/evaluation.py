@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from statistics import fmean
@@ -12,15 +13,18 @@ from pyspark.sql import DataFrame, Row
 from lapsewatch import schemas
 from lapsewatch.errors import NoCustomers
 from lapsewatch.functions import health, summaries
+from lapsewatch.functions.numbers import clip, finite
 from lapsewatch.jobs import alerts, versions
 from lapsewatch.operators import run_history
 from lapsewatch.operators.customers import PROCESSED
-from lapsewatch.operators.distances import ks_to_clipped_normal
+from lapsewatch.operators.distances import ks_between_sides, ks_to_clipped_normal
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.session import checkpoint, concurrently, local_frame
 from lapsewatch.settings import LIMITS, HealthLimits, utc_now
 from lapsewatch.sources.installation import Installation
 
+log = logging.getLogger(__name__)
+
 
 def evaluate(site: Installation, batch: str, limits: HealthLimits = LIMITS, now: datetime | None = None) -> Row:
     """Evaluate the serving model, log the run, raise its alert and roll back if it is DEGRADED. Returns the run."""
@@ -65,7 +69,7 @@ def log_run(
         "model_version": model.version,
         "global_min": model.global_min,
         "global_max": model.global_max,
-        "ks_distance": _drift(scores, figures, earlier[0], limits) if earlier else 0.0,
+        "ks_distance": _drift(site, scores, earlier[0], limits) if earlier else 0.0,
         "trend_score": fmean(run.worth for run in earlier) if earlier else 1.0,
         **figures.asDict(),
         **(training or {}),
@@ -84,12 +88,28 @@ def act_on_run(site: Installation, batch: str, limits: HealthLimits) -> Row:
     return run
 
 
-def _drift(scores: DataFrame, figures: Row, last: Row, limits: HealthLimits) -> float:
+def quantiles_of(site: Installation, run_id: int) -> DataFrame:
+    """A checkpoint of the score quantiles kept with a run, one ``value`` per row and without the missing ones."""
+    listed = site.run_quantiles().where(f"run_id = {run_id}").selectExpr("explode(score_quantiles) AS value")
+    return checkpoint(listed.where(f"{finite('value')} IS NOT NULL"))
+
+
+def distance_from_quantiles(scores: DataFrame, quantiles: DataFrame) -> tuple[int, float]:
+    """How many quantiles there are, and the exact KS distance between them and all the base scores; 0 without any."""
+    # No score lies outside 0-1, so it makes no difference how far outside a stray quantile does.
+    baseline = quantiles.selectExpr("1 AS side", f"{clip('value', -0.5, 1.5)} AS value")
+    sides = scores.selectExpr("0 AS side", "base_score AS value").union(baseline)
+    (_, n_quantiles), (distance,) = ks_between_sides(sides, [(0, 1)])
+    return n_quantiles, distance
+
+
+def _drift(site: Installation, scores: DataFrame, last: Row, limits: HealthLimits) -> float:
     """The KS distance from the last run, whose scores themselves are not kept; 0 if too little is known of it."""
-    if limits.drift_from_quantiles and last.score_quantiles:
-        both = [{"now": figures.score_quantiles, "before": last.score_quantiles}]
-        both = local_frame(scores.sparkSession, both, "now array<double>, before array<double>")
-        return both.selectExpr(summaries.ks_between("now", "before")).first()[0]
+    if limits.drift_from_quantiles:
+        n_quantiles, distance = distance_from_quantiles(scores, quantiles_of(site, last.run_id))
+        if not n_quantiles:
+            log.warning("run %s has no score quantiles, so no drift can be measured", last.run_id)
+        return distance
     mean, deviation, size = last.mean_anomaly_score, last.std_anomaly_score, last.total_records_scored
     if None in (mean, deviation, size) or deviation < 0 or size < 1:
         return 0.0

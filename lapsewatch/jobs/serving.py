@@ -1,53 +1,78 @@
-"""Answering requests with the serving model, and publishing the dashboard."""
+"""Answering requests with the serving model, each once, and reporting on the customer base."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial, reduce
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lapsewatch.errors import MissingInput, NoCustomers, NoModel
 from lapsewatch.features import FEATURES
 from lapsewatch.functions.literals import text
 from lapsewatch.functions.validation import names_where
-from lapsewatch.operators import projections, reports, requests, run_history, tiers
+from lapsewatch.operators import projections, registry, reports, requests, run_history, tiers
 from lapsewatch.operators.customers import PROCESSED
 from lapsewatch.operators.requests import Route
 from lapsewatch.operators.scoring import ExplainedModel, RiskModel
 from lapsewatch.session import checkpoint, concurrently, local_frame, spread
 from lapsewatch.settings import Tiers
 from lapsewatch.sources.installation import Installation
-from lapsewatch.sources.stored import StoredTable
+from lapsewatch.sources.stored import StoredTable, request_dates
+from lapsewatch.sources.tables import Tables
+
+log = logging.getLogger(__name__)
 
 
 class Serving:
     """A model ready to answer: by default the active one, with its background and tier thresholds.
 
-    Both are worked out on first use and stored with the model, so later jobs only read them. They are worked out
-    afresh once the customer table has changed.
+    Both are worked out on first use and stored with the model, so later jobs only read them. They hold until the
+    package or the processed customers change; customers that merely arrive make no difference.
     """
 
     def __init__(self, site: Installation, model: RiskModel | None = None):
         self.site = site
         self.model = model or site.serving_model()
+        self._state = site.customers.processed_state()
+        self._name = f"{self.model.version}/{site.models.package_of(self.model.version)}/{self._state}"
         self._tiers: dict[str, Tiers] = {}
 
     @cached_property
     def explained(self) -> ExplainedModel:
         def draw() -> dict:
-            background = ExplainedModel.against(self.site.customers.read(), self.model).background
+            background = ExplainedModel.against(self._processed, self.model).background
             return {"model_version": self.model.version, "background": background.tolist()}
 
-        kept = _kept(self.site.results("backgrounds"), _calibration_name(self.site, self.model), draw)
+        kept = _kept(self.site.results("backgrounds"), self._name, draw)
         return ExplainedModel(self.model, np.array(kept["background"]).reshape(-1, len(FEATURES)))
 
-    def tiers(self, score: str) -> Tiers:
-        """The thresholds for ``base_score`` or for ``adjusted_score``."""
+    def tiers(self, score: str, scored: DataFrame | None = None) -> Tiers:
+        """The thresholds for ``base_score`` or ``adjusted_score``. Pass the processed customers' scores if at hand."""
+
+        def calibrate() -> dict:
+            thresholds = self._calibrate(score) if scored is None else tiers.calibrate(scored, [score])[0]
+            described = {"model_version": self.model.version, "score": score, "processed_state": self._state}
+            return described | thresholds.as_columns()
+
         if score not in self._tiers:
-            self._tiers[score] = kept_tiers(self.site, self.model, score, lambda: self._calibrate(score))
+            kept = _kept(self.site.results("tiers"), f"{self._name}/{score}", calibrate)
+            self._tiers[score] = Tiers.from_columns(kept)
         return self._tiers[score]
 
+    def adjusted_scores(self) -> DataFrame:
+        """The processed customers' adjusted scores. Calibration and all reports share this one pass of explaining."""
+        table = self.site.results("adjusted_scores")
+        if table.noted("calibration") != self._name:
+            explained = self.explained.explain(spread(self._processed, "id"))
+            table.replace(explained, f"scores/{uuid.uuid4().hex}", calibration=self._name)
+        return table.read()
+
     def get_ready(self, route: Route) -> None:
         """Work out all that a route needs. Only thresholds for adjusted scores have to wait for the background."""
         if route.score == "base_score":
@@ -61,42 +86,85 @@ class Serving:
             self.explained.require_background()
         return requests.answer_requests(judged, route, self.explained, self.tiers(route.score))
 
+    @cached_property
+    def _processed(self) -> DataFrame:
+        return self.site.customers.read().where(PROCESSED)
+
     def _calibrate(self, score: str) -> Tiers:
-        customers = self.site.customers.read()
         if score == "adjusted_score":
-            return tiers.adjusted_tiers(customers, self.explained)
-        return tiers.base_tiers(customers, self.model)
+            return tiers.calibrate(self.adjusted_scores(), [score])[0]
+        return tiers.base_tiers(self._processed, self.model)
+
 
+def load_model(site: Installation) -> dict[str, Any]:
+    """Make the active model ready to answer; returns its registry entry with its adjusted-score thresholds."""
+    thresholds = Serving(site).tiers("adjusted_score")
+    return registry.active_entry(site.registry.read()).asDict() | thresholds.as_columns()
 
-def kept_tiers(site: Installation, model: RiskModel, score: str, calibrate: Callable[[], Tiers]) -> Tiers:
-    """The thresholds stored with a model for the present customers; ``calibrate`` supplies them if there are none."""
-    batch = f"{_calibration_name(site, model)}/{score}"
-    described = {"model_version": model.version, "score": score}
-    return Tiers.from_columns(_kept(site.results("tiers"), batch, lambda: {**described, **calibrate().as_columns()}))
 
+def model_info(site: Installation) -> dict[str, Any]:
+    """The active entry, ``n_processed``, and the thresholds of the version's last calibration if it has had one.
 
-def check_requests(site: Installation, received: DataFrame, batch: str) -> DataFrame:
-    """Judge each request once and quarantine the refused ones with their reasons; returns a checkpoint of all."""
-    judged = checkpoint(requests.judge_requests(received.distinct()))
+    This only reads: no customer is scored and nothing is stored.
+    """
+    active = registry.active_entry(site.registry.read())
+    if active is None:
+        raise NoModel("no model version is active")
+    own = F.col("model_version") == active.model_version
+    calibrations = site.results("tiers").read().where(own).where("score = 'adjusted_score'")
+    kept, n_processed, is_absent = concurrently(
+        site.spark,
+        calibrations.orderBy(F.desc("processed_state")).first,
+        site.customers.read().where(PROCESSED).count,
+        site.models.packaged().where(own).isEmpty,
+    )
+    if is_absent:
+        log.warning("version %s has no saved package", active.model_version)
+    info = {name: active[name] for name in ("model_version", "training_date", "trained_on_records", "notes")}
+    info |= {"has_package": not is_absent, "n_processed": n_processed}
+    return info | (Tiers.from_columns(kept).as_columns() if kept else {})
+
+
+def unseen(site: Installation, arrived: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """One copy of each request whose id, its first column, is in none of the result ``tables``.
+
+    Copies of a request carry the same time, so only the results of the arrival's own dates are read.
+    """
+    key, stored = arrived.columns[0], [table for table in map(site.results, tables) if not table.is_new()]
+    if not stored:
+        return arrived.distinct()
+    dates = request_dates(arrived)
+    seen = reduce(DataFrame.union, (table.read_dates(dates).select(key) for table in stored)).distinct()
+    # Spark would move an anti-join below the distinct, sending all copies of a request to one task.
+    joined = arrived.distinct().join(seen.withColumn("is_seen", F.lit(True)), key, "left")
+    return joined.where("is_seen IS NULL").drop("is_seen")
+
+
+def check_requests(site: Installation, received: DataFrame, results: str, batch: str) -> DataFrame:
+    """Judge the requests that are neither quarantined nor in the table ``results``, and quarantine the refused ones.
+
+    Returns a checkpoint of all that were judged.
+    """
+    judged = checkpoint(requests.judge_requests(unseen(site, received, [results, "refused_requests"])))
     site.results("refused_requests").append(requests.refused_requests(judged), batch)
     return judged
 
 
 def take_in_requests(site: Installation, received: DataFrame, batch: str) -> DataFrame:
     """Like ``check_requests``, and keep the accepted requests' customers as typed rows in ``request_customers``."""
-    judged = check_requests(site, received, batch)
+    judged = check_requests(site, received, "request_customers", batch)
     site.results("request_customers").append(requests.accepted_customers(judged), batch)
     return judged
 
 
 def answer_requests(site: Installation, received: DataFrame, route: Route, batch: str) -> DataFrame:
-    """Check and answer the requests of one route; returns the stored answers, each with its ranked drivers."""
+    """Check and answer one route's requests that no earlier run has; returns the new answers with their drivers."""
     answers, batch = site.results("answers"), f"{batch}/{route.name}"
     if not answers.has(batch):
         serving = Serving(site)
         judged, _ = concurrently(
             site.spark,
-            lambda: check_requests(site, received.where(f"route = {text(route.name)}"), batch),
+            lambda: check_requests(site, received.where(f"route = {text(route.name)}"), "answers", batch),
             lambda: serving.get_ready(route),
         )
         answers.append(serving.answer(judged, route), batch)
@@ -104,35 +172,82 @@ def answer_requests(site: Installation, received: DataFrame, route: Route, batch
 
 
 def compare_pairs(site: Installation, pairs: DataFrame, batch: str) -> DataFrame:
-    """Each pair once, with both customers described in ``a`` and ``b``. Pairs that name a stranger are set aside."""
-    serving = Serving(site)
-    thresholds = serving.tiers("adjusted_score")
-    described = requests.describe_compared(pairs.distinct(), site.customers.read(), serving.explained, thresholds)
-    unknown = names_where({"id_a": "a IS NULL", "id_b": "b IS NULL"})
-    described = checkpoint(described.selectExpr("*", f"{unknown} AS unknown_sides"))
-    site.results("unmatched_pairs").append(described.where("unknown_sides != ''"), batch)
-    return described.where("unknown_sides = ''")
+    """Store and return each new pair with its customers in ``a`` and ``b``. Pairs naming a stranger are set aside."""
+    compared = site.results("compared_pairs")
+    if not compared.has(batch):
+        serving, waiting = Serving(site), checkpoint(unseen(site, pairs, ["compared_pairs", "unmatched_pairs"]))
+        thresholds = serving.tiers("adjusted_score")
+        described = requests.describe_compared(waiting, site.customers.read(), serving.explained, thresholds)
+        unknown = names_where({"id_a": "a IS NULL", "id_b": "b IS NULL"})
+        described = checkpoint(described.selectExpr("*", f"{unknown} AS unknown_sides"))
+        site.results("unmatched_pairs").append(described.where("unknown_sides != ''"), batch)
+        compared.append(described.where("unknown_sides = ''"), batch)
+    return compared.read_batch(batch)
+
+
+def compare_supplied(site: Installation, received: DataFrame, batch: str) -> DataFrame:
+    """Like ``compare_pairs`` for requests that carry their two customers. One bad side quarantines the request."""
+    compared = site.results("comparisons")
+    if not compared.has(batch):
+        serving, waiting = Serving(site), unseen(site, received, ["comparisons", "refused_comparisons"])
+        judged, thresholds = concurrently(
+            site.spark, lambda: checkpoint(requests.judge_comparisons(waiting)), lambda: serving.tiers("adjusted_score")
+        )
+        site.results("refused_comparisons").append(requests.refused_requests(judged), batch)
+        compared.append(requests.describe_supplied(judged, serving.explained, thresholds), batch)
+    return compared.read_batch(batch)
 
 
-def project_timelines(site: Installation, received: DataFrame, batch: str) -> DataFrame:
-    """Project each valid request once, and quarantine the others with their reasons."""
-    judged = checkpoint(projections.judge_timelines(received.distinct()))
+def check_timelines(site: Installation, received: DataFrame, batch: str) -> DataFrame:
+    """The valid projection requests that have no projection yet. Invalid ones are quarantined with their reasons."""
+    judged = checkpoint(projections.judge_timelines(unseen(site, received, ["projections", "refused_timelines"])))
     site.results("refused_timelines").append(judged.where("bad_fields != ''"), batch)
-    return projections.project_timelines(spread(judged.where("bad_fields = ''"), "timeline_id"))
+    return spread(judged.where("bad_fields = ''"), "timeline_id")
+
+
+def project_timelines(site: Installation, received: DataFrame, batch: str) -> DataFrame:
+    """Store and return the projection of each new, valid request."""
+    projected = site.results("projections")
+    if not projected.has(batch):
+        projected.append(projections.project_timelines(check_timelines(site, received, batch), "received_at"), batch)
+    return projected.read_batch(batch)
+
+
+def serve_inbox(site: Installation, inbox: Tables, batch: str, condition: str = "true", supplied: bool = True) -> None:
+    """Answer the waiting requests that meet ``condition``, in whichever of the request tables the inbox has.
+
+    Comparisons of ``supplied`` customers may be left out. Explanations stay unanswered while there is no background.
+    """
+
+    def answer_all_routes(site: Installation, received: DataFrame, batch: str) -> None:
+        for route in requests.ROUTES.values():
+            try:
+                answer_requests(site, received, route, batch)
+            except NoCustomers as reason:
+                log.warning("%s requests keep waiting: %s", route.name, reason)
+
+    jobs = {"api_requests": answer_all_routes, "compare_pairs": compare_pairs, "timeline_requests": project_timelines}
+    jobs |= {"compare_requests": compare_supplied} if supplied else {}
+    waiting = [partial(jobs[name], site, inbox.read(name).where(condition), batch) for name in filter(inbox.has, jobs)]
+    if not waiting:
+        raise MissingInput(f"there are no request tables at {inbox.path}")
+    # The jobs run side by side, so what they share is stored first.
+    load_model(site)
+    concurrently(site.spark, *waiting)
 
 
 def publish_dashboard(site: Installation, batch: str) -> DataFrame:
     """Store the overview as one row, with the serving version, its thresholds, the newest runs and their status."""
 
     def build() -> dict:
-        serving, customers = Serving(site), site.customers.read()
-        scored = serving.explained.explain(spread(customers.where(PROCESSED), "id"))
-        (tiered, thresholds), n_customers, last_runs = concurrently(
+        serving = Serving(site)
+        thresholds, n_customers, last_runs = concurrently(
             site.spark,
-            lambda: tiers.tiered(scored, "adjusted_score", ["contract"]),
-            customers.count,
+            lambda: serving.tiers("adjusted_score"),
+            site.customers.read().count,
             lambda: run_history.last_runs(site.runs.read()).toArrow().to_pylist(),
         )
+        tiered = tiers.with_tier(serving.adjusted_scores(), "adjusted_score", thresholds)
         figures = reports.overview(tiered, "adjusted_score", n_customers, thresholds.n_calibrated)
         return {
             "model_version": serving.model.version,
@@ -146,8 +261,11 @@ def publish_dashboard(site: Installation, batch: str) -> DataFrame:
     return site.results("dashboards").read_batch(batch)
 
 
-def _calibration_name(site: Installation, model: RiskModel) -> str:
-    return f"{model.version}/{site.customers.position()}"
+def riskiest_customers(site: Installation, count: int = reports.TOP_CUSTOMERS) -> DataFrame:
+    """The processed customers with the highest kept adjusted scores, with their tier and details."""
+    serving = Serving(site)
+    tiered = tiers.with_tier(serving.adjusted_scores(), "adjusted_score", serving.tiers("adjusted_score"))
+    return reports.riskiest(tiered, site.customers.read(), "adjusted_score", count)
 
 
 def _kept(table: StoredTable, batch: str, make_row: Callable[[], dict]) -> dict:

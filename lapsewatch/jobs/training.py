@@ -1,10 +1,12 @@
-"""Training a new version: fit, save, register, and mark the customers it has consumed."""
+"""Training a new version: fit, save, snapshot its features, register, and mark the customers it has consumed."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from lapsewatch.errors import NoModel
 from lapsewatch.jobs import versions
@@ -42,29 +44,41 @@ def train(
 
     Returns what was done, or None if there was nothing to do.
     """
-    plan = begin(site, "training", full, settings)
+    plan = begin(site, "training", settings, full=full)
     if plan:
         carry_out(site, plan, settings, now or utc_now())
         site.journal.finish("training")
     return plan
 
 
-def begin(site: Installation, job: str, full: bool, settings: ForestSettings) -> TrainingPlan | None:
+def begin(
+    site: Installation, job: str, settings: ForestSettings, full: bool = False, only_if_pending: bool = False
+) -> TrainingPlan | None:
     """The plan that ``job`` left unfinished, or else a new one."""
-    recorded = site.journal.begin(job, lambda: (plan := _plan(site, full, settings)) and asdict(plan))
+    recorded = site.journal.begin(job, lambda: (plan := _plan(site, settings, full, only_if_pending)) and asdict(plan))
     return recorded and TrainingPlan(**recorded)
 
 
 def carry_out(site: Installation, plan: TrainingPlan, settings: ForestSettings, now: datetime) -> RiskModel:
     """Do the steps that are still open. The earlier model serves until the new one is saved and has loaded back."""
-    if not site.models.has(plan.batch):
-        customers = site.customers.read(plan.position)
-        if plan.parent:
-            fitted = refit_model(customers, site.models.load(plan.parent), plan.version, settings)
-        else:
-            fitted = fit_model(customers if plan.new_records else customers.where(PROCESSED), plan.version, settings)
-        site.models.save(fitted, plan.batch)
-    model = site.models.load(plan.version)
+    customers = site.customers.read(plan.position)
+    customers = customers if plan.new_records else customers.where(PROCESSED)
+
+    def saved(fit: Callable[[], RiskModel]) -> RiskModel:
+        if not site.models.has(plan.batch):
+            site.models.save(fit(), plan.batch)
+        return site.models.load(plan.version)
+
+    def snapshot(preparing: RiskModel) -> None:
+        site.snapshots.write(preparing.preparation.matrix(customers), now.date(), plan.version, plan.batch)
+
+    if plan.parent:
+        parent = site.models.load(plan.parent)
+        refit = partial(refit_model, customers, parent, plan.version, settings)
+        model, _ = concurrently(site.spark, lambda: saved(refit), lambda: snapshot(parent))
+    else:
+        model = saved(partial(fit_model, customers, plan.version, settings))
+        snapshot(model)
     notes = REFIT_NOTES.format(new_records=plan.new_records) if plan.parent else FULL_TRAINING_NOTES
     versions.register(site, plan.version, plan.trained_on_records, notes, now, plan.batch)
     if plan.new_records:
@@ -72,16 +86,18 @@ def carry_out(site: Installation, plan: TrainingPlan, settings: ForestSettings,
     return model
 
 
-def _plan(site: Installation, full: bool, settings: ForestSettings) -> TrainingPlan | None:
+def _plan(site: Installation, settings: ForestSettings, full: bool, only_if_pending: bool) -> TrainingPlan | None:
     position = site.customers.position()
     customers, entries = site.customers.read(position), site.registry.read()
-    n_customers, (n_pending, arrived_through), version, parent = concurrently(
+    figures = ("count(*)", f"count_if({PENDING})", f"string(max(IF({PENDING}, created_at, NULL)))")
+    (n_customers, n_pending, arrived_through), version, parent = concurrently(
         site.spark,
-        customers.count,
-        customers.where(PENDING).selectExpr("count(*)", "string(max(created_at))").first,
+        customers.selectExpr(*figures).first,
         lambda: registry.next_version(entries),
         lambda: None if full else _serving_version(site),
     )
+    if only_if_pending and not n_pending:
+        return None
     if parent:
         trained_on = min(n_customers, settings.window_size) if n_pending else 0
     elif n_pending < n_customers:

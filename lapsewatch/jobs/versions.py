@@ -1,4 +1,4 @@
-"""Changing which model serves. Each change replaces the registry in one commit, so only one version is ever active."""
+"""Changing which model serves. One commit adds the entries and names the active one, so there are never two."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.jobs.alerts import log_critical
 from lapsewatch.operators import registry
@@ -25,17 +24,18 @@ def register(site: Installation, version: str, records: int, notes: str, at: dat
 def activate(site: Installation, version: str, at: datetime, batch: str, notes: str = ACTIVATION_NOTES) -> None:
     """Put a version into service by hand. Raises ``NoModel`` rather than activate one that could not be loaded."""
     site.models.load(version)
-    known = registry.newest_entry(site.registry.read().where(F.col("model_version") == version))
+    known = registry.version_state(site.registry.read(), version)
     if known is None:
         register(site, version, 0, notes, at, batch)
     else:
-        _put_in_service(site, {**known.asDict(), "notes": notes, "training_date": at}, batch)
+        _put_in_service(site, {**known, "notes": notes, "training_date": at}, batch)
 
 
 def apply_changes(site: Installation, changes: DataFrame, batch: str) -> None:
-    """Apply a table of activate and update calls, each once and in order, leaving one entry per version."""
+    """Apply a table of activate and update calls, each once and in order, keeping all earlier entries."""
     if not site.registry.has(batch):
-        site.registry.replace(registry.apply_digest(site.registry.read(), registry.digest_changes(changes)), batch)
+        added, active = registry.entries_for_changes(site.registry.read(), changes)
+        site.registry.append(added, batch, active_entry=active)
 
 
 def roll_back(site: Installation, at: datetime, batch: str, only_from: str | None = None) -> None:
@@ -61,4 +61,5 @@ def roll_back(site: Installation, at: datetime, batch: str, only_from: str | Non
 
 def _put_in_service(site: Installation, entry: dict, batch: str) -> None:
     if not site.registry.has(batch):
-        site.registry.replace(registry.with_active_entry(site.registry.read(), entry).hint("rebalance"), batch)
+        added, entry_id = registry.new_entry(site.registry.read(), entry)
+        site.registry.append(added, batch, active_entry=entry_id)

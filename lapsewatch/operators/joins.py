@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.errors import IdCollision
 from lapsewatch.session import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
@@ -14,6 +15,7 @@ BROADCAST_BYTES = 32 * 2**20
 _HOT_KEYS = 2000
 _ROWS_PER_SALT = 20_000
 _MAX_SALTS = 32_768
+_STREAM_SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,13 +39,37 @@ def look_up(rows: DataFrame, tables: Sequence[DataFrame], spread_by: Sequence[st
         key = table.columns[0]
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, "left")
-        elif rows.isStreaming or not spread_by:
+        elif not spread_by:
             joined = joined.join(table.hint("merge"), key, "left")
+        elif rows.isStreaming:
+            # A stream's hot keys cannot be counted beforehand, so every key is shared among a few tasks.
+            copies = table.withColumn("_salt", F.expr(f"explode(sequence(0L, {_STREAM_SALTS - 1}))")).hint("merge")
+            salted = joined.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_STREAM_SALTS)))
+            joined = salted.join(copies, [key, "_salt"], "left").drop("_salt")
         else:
             joined = _salted_join(joined, table, key, _hot_keys(rows, key), spread_by)
     return joined
 
 
+def rows_to_add(rows: DataFrame, present: DataFrame, key: str, content: Sequence[str], what: str) -> DataFrame:
+    """A checkpoint of the rows whose unique ``key`` is not ``present``. Raises if one is there with other ``content``.
+
+    Databases may keep fewer digits than Spark does, so numbers need only agree to four places and times to a second.
+    """
+    types, agreements = dict(rows.dtypes), []
+    for name in content:
+        nearly = {
+            "double": f"abs({name} - _there.{name}) <= 1e-4 * greatest(1, abs({name}))",
+            "timestamp_ntz": f"timestampdiff(SECOND, {name}, CAST(_there.{name} AS TIMESTAMP_NTZ)) = 0",
+        }
+        agreements.append(f"({name} <=> _there.{name} OR {nearly.get(types[name], 'false')}) IS TRUE")
+    joined = rows.join(present.select(key, F.struct(*content).alias("_there")), key, "left")
+    unequal = checkpoint(joined.where(f"_there IS NULL OR NOT ({' AND '.join(agreements)})"))
+    if clash := unequal.where("_there IS NOT NULL").first():
+        raise IdCollision(f"{key} {clash[key]} of {what} is one row in the database and another in the installation")
+    return unequal.select(*rows.columns)
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The hashes of the most frequent keys, null included, with how many salts each needs.
 

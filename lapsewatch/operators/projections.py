@@ -29,16 +29,17 @@ def judge_timelines(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("*", f"{invalid_names(_REQUEST_FIELDS)} AS bad_fields")
 
 
-def project_timelines(requests: DataFrame) -> DataFrame:
+def project_timelines(requests: DataFrame, *keep: str) -> DataFrame:
     """For each valid request, scenario and month: the ``steady_score`` and the ``score`` with noise."""
     terms = ("contract", "tenure", "monthly_charges")
-    scenarios = _scenarios(requests, terms, "timeline_id", "churn_risk_score AS start")
+    scenarios = _scenarios(requests, terms, "timeline_id", *keep, "churn_risk_score AS start")
     return scenarios.selectExpr("*", f"posexplode({noisy_scores('start', 'step')}) AS (month, noisy)").selectExpr(
         "timeline_id",
         "scenario",
         "month + 1 AS month_no",
         f"{steady_score('start', 'step', 'month + 1')} AS steady_score",
         f"{_shown('noisy')} AS score",
+        *keep,
     )
 
 

@@ -1,6 +1,8 @@
-"""The model registry: a table of entries, several per version, ordered by ``training_date`` and ``entry_id``.
+"""The model registry: a table of entries, several per version, from which nothing is ever removed.
 
-Changes return a whole new table of entries in which at most one is flagged active.
+Entries are ordered by ``training_date`` and ``entry_id``. Those that an installation adds come after them whatever
+their dates, by the ``step`` at which they were added. An activate or update call is kept as an entry too, with its
+``change_type`` and ``change_id``. Calls that follow one another share a step, so a late one takes its place among them.
 """
 
 from __future__ import annotations
@@ -13,18 +15,23 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import NoModel
-from lapsewatch.operators.ordered import numbered
-from lapsewatch.schemas import MODEL_REGISTRY
-from lapsewatch.session import local_frame
+from lapsewatch.operators.joins import look_up
+from lapsewatch.operators.ordered import numbered, running_totals
+from lapsewatch.schemas import REGISTRY_LOG
+from lapsewatch.session import checkpoint, local_frame, with_columns
 from lapsewatch.wording import ROLLBACK_NOTES
 
 VERSION_PREFIX = "model_v"
 
-_ENTRY = "struct(training_date, entry_id, model_version, model_path, trained_on_records, notes)"
+_PLACE = "struct(coalesce(step, 0L) AS step, training_date, coalesce(change_id, entry_id) AS id) AS place"
+_VALUES = ("model_version", "model_path", "trained_on_records", "notes", "training_date")
+_ENTRY = f"struct(place, entry_id, {', '.join(_VALUES)})"
+# An update leaves the path alone, unless it is the first that is known of its version.
+_SETS_PATH = "change_type IS DISTINCT FROM 'update'"
 
 
 def newest_entry(entries: DataFrame) -> Row | None:
-    return entries.orderBy(F.desc("training_date"), F.desc("entry_id")).first()
+    return _placed(entries).orderBy(F.desc("place")).drop("place").first()
 
 
 def active_entry(entries: DataFrame) -> Row | None:
@@ -43,11 +50,43 @@ def active_version(entries: DataFrame) -> str:
 def current_state(entries: DataFrame) -> DataFrame:
     """One row per version with its newest entry's values, ``n_entries`` and a true or false ``is_active``."""
     active = active_entry(entries)
-    return (
-        entries.groupBy("model_version")
-        .agg(F.expr(f"max({_ENTRY}) AS newest"), F.count("*").alias("n_entries"))
-        .select("newest.*", "n_entries")
-        .withColumn("is_active", F.col("model_version").eqNullSafe(active and active.model_version))
+    state = _by_version(entries).select("entry_id", *_VALUES, "n_entries")
+    return state.withColumn("is_active", F.col("model_version").eqNullSafe(active and active.model_version))
+
+
+def version_state(entries: DataFrame, version: str) -> dict[str, Any] | None:
+    """A version's present values; None if it has no entry."""
+    state = _by_version(entries.where(F.col("model_version") == version)).select(*_VALUES).first()
+    return state and state.asDict()
+
+
+def history(entries: DataFrame) -> DataFrame:
+    """Every entry as a ``revision`` of its version, with where it came from and the period for which it held.
+
+    One version may have a large share of all entries, so no window is taken over a version.
+    """
+    active = active_entry(entries)
+    counted = _placed(entries).selectExpr("*", "1 AS revisions", f"int({_SETS_PATH}) AS paths")
+    revisions = checkpoint(
+        running_totals(counted, ["model_version"], ["place"], ["revisions", "paths"]).selectExpr(
+            "*", "struct(model_version, paths_upto) AS path_of", "struct(model_version, revisions_upto AS n) AS this"
+        )
+    )
+    paths = revisions.where(f"{_SETS_PATH} OR revisions_upto = 1").select("path_of", "model_path")
+    ends = revisions.selectExpr("struct(model_version, revisions_upto - 1 AS n) AS this", "training_date AS valid_to")
+    of_active_version = F.col("model_version").eqNullSafe(active and active.model_version)
+    is_active = of_active_version & F.expr("revisions_upto = revisions_total")
+    return look_up(revisions.drop("model_path"), [paths, ends], ["entry_id"]).select(
+        "model_version",
+        F.col("revisions_upto").alias("revision"),
+        F.expr("coalesce(change_type, 'entry') AS source"),
+        F.col("place.id").alias("source_id"),
+        "model_path",
+        "trained_on_records",
+        "notes",
+        F.col("training_date").alias("valid_from"),
+        "valid_to",
+        is_active.alias("is_active"),
     )
 
 
@@ -59,7 +98,7 @@ def summarise(entries: DataFrame) -> DataFrame:
     """One row of counts, the active version, and the name for the next; names without a number are skipped."""
     digits = rf"regexp_extract(replace(model_version, '{VERSION_PREFIX}', ''), r'\A[0-9]{{1,18}}\z', 0)"
     active = f"max(IF(is_active = 1, {_ENTRY}, NULL))"
-    return entries.selectExpr(
+    return _placed(entries).selectExpr(
         "count(*) AS n_entries",
         "count(DISTINCT model_version) AS n_versions",
         "max(training_date) AS latest_training_date",
@@ -73,13 +112,11 @@ def next_version(entries: DataFrame) -> str:
     return summarise(entries).select("next_version").first()[0]
 
 
-def with_active_entry(entries: DataFrame, entry: Mapping[str, Any]) -> DataFrame:
-    """Add ``entry`` as the only active one, and as its version's newest: any that are dated later give way."""
-    values = {**entry, "entry_id": _next_entry_id(entries), "is_active": 1}
-    later = F.col("training_date") > F.lit(entry["training_date"].isoformat()).cast("timestamp_ntz")
-    kept = entries.where(~(later & (F.col("model_version") == entry["model_version"])))
-    added = local_frame(entries.sparkSession, [values], MODEL_REGISTRY)
-    return kept.withColumn("is_active", F.lit(0)).unionByName(added)
+def new_entry(entries: DataFrame, values: Mapping[str, Any]) -> tuple[DataFrame, int]:
+    """An entry with the given values that comes after all ``entries``, and its id."""
+    entry_id, step, _ = _last_used(entries)
+    entry = {name: values[name] for name in _VALUES} | {"entry_id": entry_id + 1, "step": step + 1, "is_active": 1}
+    return local_frame(entries.sparkSession, [entry], REGISTRY_LOG), entry_id + 1
 
 
 def rollback_entry(entries: DataFrame, degraded_version: str, at: datetime) -> dict[str, Any] | None:
@@ -88,45 +125,58 @@ def rollback_entry(entries: DataFrame, degraded_version: str, at: datetime) -> d
     target = newest_entry(others.where("is_active = 0 OR contains(notes, 'GOOD')"))
     if target is None:
         return None
-    current = newest_entry(entries.where(F.col("model_version") == target.model_version))
-    return {**target.asDict(), "model_path": current.model_path, "notes": ROLLBACK_NOTES, "training_date": at}
-
-
-def digest_changes(changes: DataFrame) -> DataFrame:
-    """Reduce activate and update calls, from a table or a stream, to the three per version that decide its state.
-
-    Being minima and maxima in call order, these are the same however often and in whatever order calls arrive.
-    """
-    call = "struct(changed_at, change_id, model_path, trained_on_records, notes)"
-    return changes.groupBy("model_version").agg(
-        F.expr(f"min({call}) AS first_call"),
-        F.expr(f"max({call}) AS last_call"),
-        F.expr(f"max(IF(change_type = 'activate', {call}, NULL)) AS last_activation"),
-    )
+    rolled_back = {"trained_on_records": target.trained_on_records, "notes": ROLLBACK_NOTES, "training_date": at}
+    return version_state(entries, target.model_version) | rolled_back
 
 
-def apply_digest(entries: DataFrame, digest: DataFrame) -> DataFrame:
-    """One entry per version, as if each call had been applied once, in order.
+def entries_for_changes(entries: DataFrame, changes: DataFrame) -> tuple[DataFrame, int | None]:
+    """An entry for each call that has none yet, and the id of the entry that is active once they are added.
 
     An activation sets all values and makes its version the active one. An update leaves the path and the active
-    version alone, unless its version was unknown: then it acts like an activation.
+    version alone, unless its version was unknown: then it acts like an activation. The id is None if no call is new
+    or no version is active.
     """
-    merged = current_state(entries).join(digest, "model_version", "full")
-    merged = merged.selectExpr("*", "coalesce(last_activation, IF(entry_id IS NULL, first_call, NULL)) AS activation")
-    changed_first = [F.col("last_call.change_id").asc_nulls_last(), "model_version"]
-    merged = numbered(merged, changed_first, "fresh_id", start=_next_entry_id(entries))
-    last = merged.where("activation IS NOT NULL").orderBy(F.desc("activation")).select("model_version").first()
-    is_active = F.col("is_active") if last is None else F.col("model_version") == last.model_version
-    return merged.withColumn("is_active", is_active.cast("int")).selectExpr(
-        "IF(last_call IS NULL, entry_id, fresh_id) AS entry_id",
-        "model_version",
-        "coalesce(activation.model_path, model_path) AS model_path",
-        "coalesce(last_call.trained_on_records, trained_on_records) AS trained_on_records",
-        "is_active",
-        "IF(last_call IS NULL, notes, last_call.notes) AS notes",
-        "coalesce(last_call.changed_at, training_date) AS training_date",
+    entry_id, step, was_call = _last_used(entries)
+    step += not was_call
+    applied = _placed(entries).where("change_id IS NOT NULL").selectExpr("change_id", "true AS applied")
+    calls = changes.distinct().join(applied, "change_id", "left").where("applied IS NULL")
+    calls = numbered(calls, ["changed_at", "change_id"], "entry_id", start=entry_id + 1)
+    calls = calls.selectExpr("*", "changed_at AS training_date", f"{step} AS step", "0 AS is_active")
+    added = with_columns(calls, REGISTRY_LOG)
+    if added.isEmpty():
+        return added, None
+    versions = _by_version(with_columns(entries, REGISTRY_LOG, fill=True).union(added))
+    contenders = versions.selectExpr("entry_id", f"IF(activated.step = {step}, activated, NULL) AS called", "flagged")
+    contenders = contenders.where("coalesce(called, flagged) IS NOT NULL")
+    active = contenders.orderBy(F.desc("called"), F.desc("flagged")).first()
+    return added, active and active.entry_id
+
+
+def _placed(entries: DataFrame) -> DataFrame:
+    """The entries with all an installation's columns, and their ``place`` in the order."""
+    return with_columns(entries, REGISTRY_LOG, fill=True).selectExpr("*", _PLACE)
+
+
+def _by_version(entries: DataFrame) -> DataFrame:
+    """Each version's present values, and where it was last ``flagged`` active and ``activated`` by a call."""
+    return (
+        _placed(entries)
+        .groupBy("model_version")
+        .agg(
+            F.expr(f"max({_ENTRY}) AS newest"),
+            F.expr("min(struct(place, model_path, change_type)) AS first"),
+            F.expr(f"max(IF({_SETS_PATH}, struct(place, model_path, change_type), NULL)) AS path"),
+            F.expr("max(IF(change_type = 'activate', place, NULL)) AS activated"),
+            F.expr("max(IF(is_active = 1, place, NULL)) AS flagged"),
+            F.count("*").alias("n_entries"),
+        )
+        .select("newest.*", "n_entries", "first", "path", "activated", "flagged")
+        .withColumn("model_path", F.expr("coalesce(path, first).model_path"))
+        .withColumn("activated", F.expr("coalesce(activated, IF(first.change_type = 'update', first.place, NULL))"))
     )
 
 
-def _next_entry_id(entries: DataFrame) -> int:
-    return entries.selectExpr("coalesce(max(entry_id), 0) + 1").first()[0]
+def _last_used(entries: DataFrame) -> Row:
+    """The highest entry id and step so far, and whether that step consists of calls."""
+    was_call = "coalesce(max_by(change_id IS NOT NULL, place.step), false)"
+    return _placed(entries).selectExpr("coalesce(max(entry_id), 0)", "coalesce(max(step), 0)", was_call).first()

@@ -14,7 +14,7 @@ from lapsewatch.functions.literals import first_match, text, texts
 from lapsewatch.functions.validation import or_unknown
 from lapsewatch.operators.customers import sample
 from lapsewatch.operators.joins import broadcast_if_small
-from lapsewatch.operators.ordered import top_ranked
+from lapsewatch.operators.ordered import running_totals, top_ranked
 from lapsewatch.operators.percentiles import percentiles_by_group
 from lapsewatch.operators.scoring import ExplainedModel, with_drivers
 from lapsewatch.operators.tiers import sample_tasks
@@ -32,6 +32,8 @@ IMPOSSIBLE_KINDS = {
     "add_ons_without_internet": f"internetservice = 'No' AND 'Yes' IN ({', '.join(ADD_ON_COLUMNS)})",
 }
 
+_CALL_DETAILS = ("contract", "tenure", "monthlycharges", "internetservice", "paymentmethod")
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _BUCKETS = tuple(f"{low}-{low + 10}" for low in range(0, 100, 10))
 
 # A sampled importance must be within 5% + 0.002 at this many standard errors, or the sample is enlarged.
@@ -62,20 +64,29 @@ def overview(tiered: DataFrame, score: str, n_total: int, n_processed: int) -> D
     return sections.agg(F.expr("sum(n) AS n_customers"), F.expr(f"{figure} AS figure"))
 
 
-def riskiest(scored: DataFrame, score: str, count: int = TOP_CUSTOMERS) -> DataFrame:
-    """The ``count`` customers with the highest shown ``risk_score``, with ``risk_rank``; the higher id wins a tie."""
-    shown = scored.selectExpr("*", f"{risk.risk_score(score)} AS risk_score")
-    return top_ranked(shown, ["risk_score", "id"], count, "risk_rank")
+def riskiest(tiered: DataFrame, customers: DataFrame, score: str, count: int = TOP_CUSTOMERS) -> DataFrame:
+    """The ``count`` ids with the highest shown ``risk_score``, with ``risk_rank``; the higher id wins a tie.
+
+    The details that a retention call needs are fetched from ``customers`` for these few alone.
+    """
+    shown = tiered.selectExpr("id", "risk_tier", f"{risk.risk_score(score)} AS risk_score")
+    top = top_ranked(shown, ["risk_score", "id"], count, "risk_rank")
+    return customers.select("id", *_CALL_DETAILS).join(F.broadcast(top), "id").orderBy("risk_rank").limit(count)
 
 
 def riskiest_by_market(scored: DataFrame, score: str, count: int = TOP_CUSTOMERS) -> DataFrame:
-    """``riskiest`` within each market. Spark keeps ``count`` rows per market in every task before it shuffles."""
-    return (
-        scored.where("market_id IS NOT NULL")
-        .selectExpr("*", f"{risk.risk_score(score)} AS risk_score")
-        .selectExpr("*", "row_number() OVER (PARTITION BY market_id ORDER BY risk_score DESC, id DESC) AS risk_rank")
-        .where(f"risk_rank <= {count}")
-    )
+    """``riskiest`` within each market.
+
+    For a short list, Spark keeps ``count`` rows per market in every task before it shuffles. For a longer one it would
+    not, so ranks are then counted in slices, which shares a large market among tasks.
+    """
+    shown = scored.where("market_id IS NOT NULL").selectExpr("*", f"{risk.risk_score(score)} AS risk_score")
+    if count <= int(scored.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        placed, rank = shown, "row_number() OVER (PARTITION BY market_id ORDER BY risk_score DESC, id DESC)"
+    else:
+        placed = running_totals(shown.withColumn("n", F.lit(1)), ["market_id"], ["risk_score", "id"], ["n"])
+        rank = "n_total - n_upto + 1"
+    return placed.selectExpr(*shown.columns, f"{rank} AS risk_rank").where(f"risk_rank <= {count}")
 
 
 def with_summaries(chosen: DataFrame, customers: DataFrame, explained: ExplainedModel, n_drivers: int) -> DataFrame:

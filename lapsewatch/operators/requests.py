@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapsewatch.features import FEATURE_NAMES, FEATURES
+from lapsewatch.features import FEATURE_NAMES, FEATURES, Feature
 from lapsewatch.functions import explanations, risk
 from lapsewatch.functions.literals import text
-from lapsewatch.functions.parsing import json_object, json_objects, pad_list_lookalikes
+from lapsewatch.functions.parsing import json_object, json_objects, pad_lookalikes
 from lapsewatch.functions.validation import from_text, is_valid, names_where
 from lapsewatch.operators.joins import broadcast_if_small, look_up
 from lapsewatch.operators.scoring import ExplainedModel, with_drivers
@@ -51,12 +52,9 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     is_batch = f"route = {text(PREDICT_BATCH.name)}"
     single = f"array(struct({', '.join(f'document.{name}' for name in FEATURE_NAMES)}))"
     listed = f"IF(startswith(document.customers, '['), {json_objects('document.customers', FEATURE_NAMES)}, NULL)"
-    failing = {
-        feature.name: f"exists(customers, one -> NOT {is_valid(feature, from_text(feature, f'one.{feature.name}'))})"
-        for feature in FEATURES
-    }
+    failing = {feature.name: f"exists(customers, one -> {_fails(feature, 'one')})" for feature in FEATURES}
     return (
-        requests.selectExpr("*", f"IF({is_batch}, {pad_list_lookalikes('body')}, body) AS json")
+        requests.selectExpr("*", f"IF({is_batch}, {pad_lookalikes('body')}, body) AS json")
         .selectExpr("*", f"{json_object('json', [*FEATURE_NAMES, 'customers'])} AS document")
         .selectExpr("*", f"CASE WHEN {is_batch} THEN {listed} WHEN document IS NOT NULL THEN {single} END AS customers")
         .selectExpr("*", f"IF(forall(customers, one -> one IS NOT NULL), {names_where(failing)}, NULL) AS bad_features")
@@ -71,6 +69,34 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def judge_comparisons(requests: DataFrame) -> DataFrame:
+    """Give each request to compare two supplied customers its ``outcome``, ``bad_features_a`` and ``bad_features_b``.
+
+    As with ``judge_requests``, accepted ones keep their ``customers``, and the result should be checkpointed.
+    """
+    members = ("customer_a", "customer_b")
+    sides = f"array({', '.join(f'document.{member}' for member in members)})"
+    parsed = f"transform({sides}, side -> IF(startswith(side, '{{'), {json_object('side', FEATURE_NAMES)}, NULL))"
+    failing = {feature.name: _fails(feature, "one") for feature in FEATURES}
+    faults = f"IF(forall(customers, one -> one IS NOT NULL), transform(customers, one -> {names_where(failing)}), NULL)"
+    return (
+        requests.selectExpr("*", f"{pad_lookalikes('body')} AS json")
+        .selectExpr("*", f"{json_object('json', members)} AS document")
+        .selectExpr("*", f"{parsed} AS customers")
+        .selectExpr("*", f"{faults} AS faults")
+        .selectExpr("*", "IF(faults IS NULL, 'malformed', IF(faults = array('', ''), 'accepted', 'invalid')) outcome")
+        .selectExpr(
+            "comparison_id",
+            "received_at",
+            "outcome",
+            "faults[0] AS bad_features_a",
+            "faults[1] AS bad_features_b",
+            "IF(outcome = 'accepted', customers, NULL) AS customers",
+            "IF(outcome = 'accepted', NULL, body) AS body",
+        )
+    )
+
+
 def refused_requests(judged: DataFrame) -> DataFrame:
     return judged.where("outcome != 'accepted'").drop("customers")
 
@@ -78,8 +104,7 @@ def refused_requests(judged: DataFrame) -> DataFrame:
 def accepted_customers(judged: DataFrame) -> DataFrame:
     """One typed row per customer of the accepted requests, with its ``item_no`` from 1 and the ``batch_size``."""
     items = judged.selectExpr(*_ENVELOPE, "n_customers AS batch_size", "posexplode(customers) AS (place, one)")
-    typed = (f"{from_text(feature, f'one.{feature.name}')} AS {feature.column}" for feature in FEATURES)
-    return items.selectExpr(*_ENVELOPE, "place + 1 AS item_no", "batch_size", *typed)
+    return items.selectExpr(*_ENVELOPE, "place + 1 AS item_no", "batch_size", *_typed("one"))
 
 
 def answer_requests(judged: DataFrame, route: Route, explained: ExplainedModel, tiers: Tiers) -> DataFrame:
@@ -109,8 +134,31 @@ def describe_compared(pairs: DataFrame, customers: DataFrame, explained: Explain
     """
     named = checkpoint(pairs.selectExpr("explode(array(id_a, id_b)) AS id").distinct())
     wanted = customers.join(broadcast_if_small(named), "id", "left_semi").repartition(task_count(named), "id")
+    sides = checkpoint(answer(wanted, _COMPARISON, explained, tiers).selectExpr("id", _compared_side()))
+    described = look_up(pairs, [sides.toDF("id_a", "a"), sides.toDF("id_b", "b")], ["pair_id"])
+    return described.withColumn("model_version", F.lit(explained.model.version))
+
+
+def describe_supplied(judged: DataFrame, explained: ExplainedModel, tiers: Tiers) -> DataFrame:
+    """Answer a checkpoint of judged comparisons: a row for each accepted one, with the structs ``a`` and ``b``."""
+    keys = ("comparison_id", "received_at")
+    listed = judged.selectExpr(*keys, "posexplode(customers) AS (place, one)")
+    customers = listed.selectExpr(*keys, "place", *_typed("one"))
+    answered = answer(spread(customers, "comparison_id"), _COMPARISON, explained, tiers)
+    sides = answered.selectExpr(*keys, "model_version", "place", f"{_compared_side()} AS side")
+    return sides.groupBy(*keys, "model_version").agg(F.expr("min_by(side, place) a"), F.expr("max_by(side, place) b"))
+
+
+def _compared_side() -> str:
     summary = explanations.driver_summary(f"slice(drivers, 1, {_COMPARISON_SUMMARY})")
     names = "concat_ws(',', drivers.feature)"
-    side = f"struct(risk_score, risk_tier, is_anomaly, {names} AS drivers, {summary} AS summary)"
-    sides = checkpoint(answer(wanted, _COMPARISON, explained, tiers).selectExpr("id", side))
-    return look_up(pairs, [sides.toDF("id_a", "a"), sides.toDF("id_b", "b")], ["pair_id"])
+    return f"struct(risk_score, risk_tier, is_anomaly, {names} drivers, {summary} summary, drivers AS ranked_drivers)"
+
+
+def _fails(feature: Feature, members: str) -> str:
+    return f"NOT {is_valid(feature, from_text(feature, f'{members}.{feature.name}'))}"
+
+
+def _typed(members: str) -> list[str]:
+    """The feature columns, from a struct of their texts."""
+    return [f"{from_text(feature, f'{members}.{feature.name}')} AS {feature.column}" for feature in FEATURES]

@@ -12,7 +12,7 @@ from lapsewatch.functions import risk
 from lapsewatch.operators.customers import PROCESSED, sample
 from lapsewatch.operators.percentiles import exact_percentiles
 from lapsewatch.operators.scoring import ExplainedModel, RiskModel
-from lapsewatch.session import checkpoint, spread, task_count
+from lapsewatch.session import checkpoint, task_count
 from lapsewatch.settings import TIER_PERCENTILES, Tiers
 
 SKETCH_ACCURACY = 4000  # a sketched percentile is off by at most 1/4000 of the rows
@@ -46,11 +46,6 @@ def base_tiers(customers: DataFrame, model: RiskModel) -> Tiers:
     return tiered(model.score(customers.where(PROCESSED)), "base_score", []).tiers
 
 
-def adjusted_tiers(customers: DataFrame, explained: ExplainedModel) -> Tiers:
-    """Thresholds for adjusted scores; this explains every processed customer."""
-    return tiered(explained.explain(spread(customers.where(PROCESSED), "id")), "adjusted_score", []).tiers
-
-
 def sketched_base_tiers(customers: DataFrame, model: RiskModel) -> Tiers:
     """Estimate ``base_tiers`` in one pass that stores nothing."""
     shares = ", ".join(f"{percent / 100}D" for percent in TIER_PERCENTILES.values())
@@ -60,7 +55,7 @@ def sketched_base_tiers(customers: DataFrame, model: RiskModel) -> Tiers:
 
 
 def sampled_adjusted_tiers(customers: DataFrame, explained: ExplainedModel, size: int = CALIBRATION_SAMPLE) -> Tiers:
-    """Estimate ``adjusted_tiers`` by explaining about ``size`` customers; ``n_calibrated`` counts the population."""
+    """Adjusted-score thresholds from explaining about ``size`` customers; ``n_calibrated`` counts them all."""
     processed = customers.where(PROCESSED)
     count = processed.count()
     drawn = sample(processed, size / max(count, 1), "calibration").repartition(sample_tasks(customers, size), "id")

@@ -51,6 +51,17 @@ def rollback_model(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return registry.current_state(site.registry.read())
 
 
+@returns(
+    """model_version string, revision bigint, source string, source_id bigint, model_path string,
+    trained_on_records bigint, notes string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_active boolean"""
+)
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all waiting calls, and list every revision that each version has had with the period for which it held."""
+    site = installation_over(spark, data_dir)
+    versions.apply_changes(site, site.existing.read("registry_changes"), "calls")
+    return registry.history(site.registry.read())
+
+
 @returns(
     """model_version string, n_entries bigint, n_runs bigint, n_degraded bigint, mean_ks_distance double,
     last_status string, n_alerts bigint, n_critical bigint"""

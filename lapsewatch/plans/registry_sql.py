@@ -62,6 +62,23 @@ SELECT model_version, model_path, coalesce(records, trained_on_records) AS train
     IF(EXISTS (FROM target), records IS NOT NULL, is_active) AS is_active
 FROM state LEFT JOIN target USING (model_version)"""
 
+REGISTRY_HISTORY = f"""
+WITH events AS (
+    SELECT model_version, 'entry' AS source, entry_id AS source_id, model_path, trained_on_records, notes,
+        training_date AS valid_from
+    FROM model_registry
+    UNION SELECT model_version, change_type, change_id, model_path, trained_on_records, notes, changed_at
+    FROM registry_changes),
+revisions AS (
+    SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY source != 'entry', valid_from, source_id) revision
+    FROM events)
+SELECT model_version, revision, source, source_id,
+    (last_value(IF(source != 'update' OR revision = 1, [model_path], NULL) IGNORE NULLS) OVER own)[1] AS model_path,
+    trained_on_records, notes, valid_from, lead(valid_from) OVER own AS valid_to,
+    valid_to IS NULL
+        AND model_version IN (SELECT model_version FROM ({after_changes("true")}) WHERE is_active) AS is_active
+FROM revisions WINDOW own AS (PARTITION BY model_version ORDER BY revision)"""
+
 VERSION_SCORECARD = f"""
 WITH {RUNS},
 facts AS (

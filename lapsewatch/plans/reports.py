@@ -32,8 +32,7 @@ def top_risk_customers(spark: SparkSession, data_dir: str, count: int = reports.
     """The processed customers with the highest adjusted risk, with the details that a retention call needs."""
     customers, model = open_tables(spark, data_dir).customers_and_model()
     scored = ExplainedModel.against(customers, model).explain(spread(customers.where(PROCESSED), "id"))
-    details = ["id", "contract", "tenure", "monthlycharges", "internetservice", "paymentmethod"]
-    return reports.riskiest(tiered(scored, "adjusted_score", details).rows, "adjusted_score", count)
+    return reports.riskiest(tiered(scored, "adjusted_score", ["id"]).rows, customers, "adjusted_score", count)
 
 
 @returns("market_id bigint, risk_rank int, id bigint, risk_score double, risk_tier string, summary string")

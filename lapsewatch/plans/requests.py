@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewatch.functions.literals import first_match, text, timestamp
 from lapsewatch.jobs import serving
+from lapsewatch.operators import projections
 from lapsewatch.operators.requests import EXPLAIN, PREDICT, PREDICT_BATCH, Route
 from lapsewatch.plans.common import installation_over, returns
+from lapsewatch.schemas import COMPARED_SIDE, PROJECTION
+from lapsewatch.settings import TIER_ACTIONS
+from lapsewatch.sources.installation import Installation
 
-_SIDE = {
-    "risk_score": "double",
-    "risk_tier": "string",
-    "is_anomaly": "boolean",
-    "drivers": "string",
-    "summary": "string",
-}
+_SIDE = dict(map(str.split, COMPARED_SIDE.split(",")))
 _BOTH_SIDES = ", ".join(f"{name}_{side} {sql_type}" for side in "ab" for name, sql_type in _SIDE.items())
+_SIDE_BY_SIDE = [f"{side}.{name} AS {name}_{side}" for side in "ab" for name in _SIDE]
+_ROUTE_KINDS = {PREDICT: "predict", PREDICT_BATCH: "predict_batch", EXPLAIN: "explain_requests"}
 
 
 @returns("request_id bigint, route string, outcome string, n_customers int, bad_features string")
@@ -57,14 +62,71 @@ def compare_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the two customers of each pair side by side, with adjusted scores, tiers, anomaly flags and drivers."""
     site = installation_over(spark, data_dir)
     compared = serving.compare_pairs(site, site.existing.read("compare_pairs"), "pairs")
-    return compared.selectExpr("*", *(f"{side}.{name} AS {name}_{side}" for side in "ab" for name in _SIDE))
+    return compared.selectExpr("*", *_SIDE_BY_SIDE)
+
+
+@returns(
+    f"""comparison_id bigint, outcome string, bad_features_a string, bad_features_b string, model_version string,
+    {_BOTH_SIDES}"""
+)
+def compare_supplied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each request that carries two customers, and put them side by side if both are valid."""
+    site = installation_over(spark, data_dir)
+    compared = serving.compare_supplied(site, site.existing.read("compare_requests"), "comparisons")
+    verdict = ("'accepted' AS outcome", "'' AS bad_features_a", "'' AS bad_features_b")
+    accepted = compared.selectExpr("comparison_id", "model_version", *verdict, *_SIDE_BY_SIDE)
+    return accepted.unionByName(site.results("refused_comparisons").read(), allowMissingColumns=True)
 
 
-@returns("timeline_id bigint, scenario string, month_no int, steady_score double, score double")
+@returns(PROJECTION)
 def project_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each requested score over twelve months under the current, a one-year and a two-year contract."""
     site = installation_over(spark, data_dir)
-    return serving.project_timelines(site, site.existing.read("timeline_requests"), "timelines")
+    return projections.project_timelines(serving.check_timelines(site, site.existing.read("timeline_requests"), "all"))
+
+
+@returns("kind string, request_id bigint, n_refusals int, n_answers int, top_score double, top_tier string")
+def serve_inbox(spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 10, 1)) -> DataFrame:
+    """Serve the scoring, pair and projection requests received before some time, and then all of them again.
+
+    Per request: how many refusals and answer rows are stored, and the highest score and tier among those.
+    """
+    site = installation_over(spark, data_dir)
+    for batch, condition in (("early", f"received_at < {timestamp(first_run_at)}"), ("all", "true")):
+        serving.serve_inbox(site, site.existing, batch, condition, supplied=False)
+    top_tier = first_match((f"any(array_contains(tiers, {text(tier)}))", text(tier)) for tier in TIER_ACTIONS)
+    return (
+        _traces(site)
+        .groupBy("kind", "request_id")
+        .agg(
+            F.expr("count(refused) AS n_refusals"),
+            F.expr("count(scores) AS n_answers"),
+            F.expr("max(array_max(scores)) AS top_score"),
+            F.expr(f"{top_tier} AS top_tier"),
+        )
+    )
+
+
+def _traces(site: Installation) -> DataFrame:
+    """A row for each request received, for each refusal, and for each answer row with its ``scores`` and ``tiers``."""
+    by_route = first_match((f"route = {text(route.name)}", text(kind)) for route, kind in _ROUTE_KINDS.items())
+    single = ("array(risk_score) AS scores", "array(risk_tier) AS tiers")
+    both = ("array(a.risk_score, b.risk_score) AS scores", "array(a.risk_tier, b.risk_tier) AS tiers")
+    kinds = [
+        (by_route, "api_requests", "refused_requests", "answers", single),
+        ("'compare_customers'", "compare_pairs", "unmatched_pairs", "compared_pairs", both),
+        ("'project_risk'", "timeline_requests", "refused_timelines", "projections", ("array(steady_score) AS scores",)),
+    ]
+    parts = []
+    for kind, inbox, quarantine, answers, figures in kinds:
+        received = site.existing.read(inbox)
+        named = (f"{kind} AS kind", f"{received.columns[0]} AS request_id")
+        parts += [
+            received.selectExpr(*named),
+            site.results(quarantine).read().selectExpr(*named, "true AS refused"),
+            site.results(answers).read().selectExpr(*named, *figures),
+        ]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).where("kind IS NOT NULL")
 
 
 def _answers(spark: SparkSession, data_dir: str, route: Route) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import NothingToDo
+from lapsewatch.features import DOUBLE_FEATURES
 from lapsewatch.jobs import daily, evaluation, segments, training
-from lapsewatch.operators import backtests, registry
+from lapsewatch.operators import backtests, registry, run_history
 from lapsewatch.operators.customers import PENDING, PROCESSED, window_start
 from lapsewatch.operators.forests import list_nodes
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.operators.training import prepare_and_grow
-from lapsewatch.plans.common import empty_installation, installation_over, returns
+from lapsewatch.plans.common import AS_OF, empty_installation, installation_over, returns
 from lapsewatch.schemas import THRESHOLDS
-from lapsewatch.session import local_frame
+from lapsewatch.session import concurrently, local_frame
+from lapsewatch.settings import HealthLimits
 from lapsewatch.sources.installation import Installation, open_tables
 
 RUN_FIGURES = """mean_anomaly_score double, std_anomaly_score double, anomaly_rate_pct double, ks_distance double,
@@ -22,6 +26,8 @@ RUN_FIGURES = """mean_anomaly_score double, std_anomaly_score double, anomaly_ra
 
 _LIMITS = "cutoff double, global_min double, global_max double"
 _EVALUATION = f"model_version string, total_records_scored bigint, {RUN_FIGURES}, active_version string"
+_QUANTILE_DRIFT = f"""model_version string, baseline_run_id bigint, n_quantiles int, total_records_scored bigint,
+    {RUN_FIGURES}, active_version string, repeat_ks_distance double"""
 _DAILY_REPORT = f"""model_version string, new_records bigint, trained_on_records bigint, total_records_scored bigint,
     {THRESHOLDS}, {RUN_FIGURES}, active_version string, pending_after bigint"""
 
@@ -68,6 +74,27 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [{**run.asDict(), "active_version": _active_version(site)}], _EVALUATION)
 
 
+@returns(_QUANTILE_DRIFT)
+def quantile_drift(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Like ``evaluate_model``, but measure drift against the score quantiles that were kept with the last run.
+
+    ``repeat_ks_distance`` is the drift that the same scores show against the new run's own quantiles: nearly none.
+    """
+    site, limits = installation_over(spark, data_dir), HealthLimits(drift_from_quantiles=True)
+    model, last = concurrently(spark, site.serving_model, run_history.newest_runs(site.runs.read(), 1).first)
+    scores = evaluation.score_processed(site, model)
+    evaluation.log_run(site, model, scores, "evaluation", limits, now)
+    run = evaluation.act_on_run(site, "evaluation", limits)
+    n_quantiles, (_, repeated), active = concurrently(
+        spark,
+        lambda: evaluation.quantiles_of(site, last.run_id).count() if last else 0,
+        lambda: evaluation.distance_from_quantiles(scores, evaluation.quantiles_of(site, run.run_id)),
+        lambda: _active_version(site),
+    )
+    baseline = {"baseline_run_id": last and last.run_id, "n_quantiles": n_quantiles, "repeat_ks_distance": repeated}
+    return local_frame(spark, [{**run.asDict(), **baseline, "active_version": active}], _QUANTILE_DRIFT)
+
+
 @returns(_DAILY_REPORT)
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's work on a running installation: refit, calibrate tiers, evaluate, alert and roll back."""
@@ -79,6 +106,20 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [row], _DAILY_REPORT)
 
 
+@returns(f"snapshot_date date, id bigint, model_version string, {DOUBLE_FEATURES}")
+def training_snapshots(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The feature snapshots left by a daily job today, another tomorrow, and a full training on the day after.
+
+    The second job finds nothing pending, so it leaves neither a version nor a snapshot.
+    """
+    site = installation_over(spark, data_dir)
+    site.serving_model()
+    for days in (0, 1):
+        daily.run_daily(site, now=now + timedelta(days=days))
+    training.train(site, full=True, now=now + timedelta(days=2))
+    return site.snapshots.read().join(F.broadcast(site.snapshots.versions()), "snapshot_date")
+
+
 @returns(f"model_version string, total_records_scored bigint, pending_after bigint, {RUN_FIGURES}")
 def cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of a fresh installation after loading the uploads and two daily jobs, the second with no work."""

@@ -11,6 +11,7 @@ UPLOAD_LINES = "file_id bigint, line_no bigint, line_text string"
 REQUEST_ENVELOPE = "request_id bigint, received_at timestamp_ntz, caller_id bigint, route string"
 API_REQUESTS = f"{REQUEST_ENVELOPE}, body string"
 COMPARE_PAIRS = "pair_id bigint, id_a bigint, id_b bigint, received_at timestamp_ntz"
+COMPARE_REQUESTS = "comparison_id bigint, received_at timestamp_ntz, body string"
 TIMELINE_REQUESTS = """timeline_id bigint, churn_risk_score double, contract string, tenure int, monthly_charges double,
     received_at timestamp_ntz"""
 PROCESSED_MARKS = "customer_id bigint, run_id bigint, marked_at timestamp_ntz"
@@ -24,6 +25,7 @@ REGISTRY_CHANGES = """change_id bigint, change_type string, model_version string
 MODEL_METRICS = """run_id bigint, model_version string, mean_anomaly_score double, std_anomaly_score double,
     anomaly_rate_pct double, ks_distance double, trend_score double, total_records_scored bigint, status string,
     logged_at timestamp_ntz"""
+RUN_QUANTILES = "run_id bigint, score_quantiles array<double>"
 RUN_ALERTS = """id bigint, alert_type string, message string, model_version string, severity string,
     created_at timestamp_ntz"""
 
@@ -32,12 +34,14 @@ INPUT_TABLES = {
     "upload_lines": UPLOAD_LINES,
     "api_requests": API_REQUESTS,
     "compare_pairs": COMPARE_PAIRS,
+    "compare_requests": COMPARE_REQUESTS,
     "timeline_requests": TIMELINE_REQUESTS,
     "processed_marks": PROCESSED_MARKS,
     "model_packages": MODEL_PACKAGES,
     "model_registry": MODEL_REGISTRY,
     "registry_changes": REGISTRY_CHANGES,
     "model_metrics": MODEL_METRICS,
+    "run_quantiles": RUN_QUANTILES,
     "run_alerts": RUN_ALERTS,
 }
 
@@ -65,6 +69,14 @@ CHARTED_RUN = """run_id bigint, recency int, logged_at timestamp_ntz, mean_anoma
 RUN_LOG = f"""{MODEL_METRICS}, global_min double, global_max double, new_records bigint, trained_on_records bigint,
     arrived_through timestamp_ntz, score_quantiles array<double>"""
 ALERT_LOG = f"{RUN_ALERTS}, run_id bigint"
+ENTRY_ORIGIN = "step bigint, change_type string, change_id bigint"
+REGISTRY_LOG = f"{MODEL_REGISTRY}, {ENTRY_ORIGIN}"
+
+# What a comparison shows of each customer. Stored comparisons also have the drivers' values.
+COMPARED_SIDE = "risk_score double, risk_tier string, is_anomaly boolean, drivers string, summary string"
+_STORED_SIDE = f"struct<{COMPARED_SIDE}, ranked_drivers {DRIVERS_TYPE}>"
+_BOTH_SIDES = f"model_version string, a {_STORED_SIDE}, b {_STORED_SIDE}"
+PROJECTION = "timeline_id bigint, scenario string, month_no int, steady_score double, score double"
 
 RESULT_TABLES = {
     "file_audits": "file_id bigint, is_loadable boolean, missing_columns string, extra_columns string, n_lines bigint",
@@ -72,8 +84,8 @@ RESULT_TABLES = {
     "rejected_lines": "file_id bigint, line_no bigint, reason string, line_text string",
     "invalid_customers": f"id bigint, bad_features string, {TYPED_FEATURES}",
     "training_window": f"id bigint, recency int, {TYPED_FEATURES}",
-    "registry_origin": MODEL_REGISTRY,
-    "tiers": f"model_version string, score string, n_calibrated bigint, {THRESHOLDS}",
+    "tiers": f"model_version string, score string, processed_state bigint, n_calibrated bigint, {THRESHOLDS}",
+    "adjusted_scores": "id bigint, contract string, adjusted_score double",
     "backgrounds": "model_version string, background array<array<double>>",
     "request_verdicts": f"{REQUEST_ENVELOPE}, outcome string, n_customers int, bad_features string",
     "request_scores": """request_id bigint, received_at timestamp_ntz, item_no int, model_version string,
@@ -86,7 +98,11 @@ RESULT_TABLES = {
         n_customers bigint""",
     "daily_risk": """arrival_date date, market_id bigint, n_customers bigint, n_anomalies bigint, mean_score double,
         max_score double""",
+    "compared_pairs": f"{COMPARE_PAIRS}, {_BOTH_SIDES}",
     "unmatched_pairs": f"{COMPARE_PAIRS}, unknown_sides string",
+    "comparisons": f"comparison_id bigint, received_at timestamp_ntz, {_BOTH_SIDES}",
+    "refused_comparisons": f"{COMPARE_REQUESTS}, outcome string, bad_features_a string, bad_features_b string",
+    "projections": f"{PROJECTION}, received_at timestamp_ntz",
     "refused_timelines": f"{TIMELINE_REQUESTS}, bad_fields string",
     "dashboards": f"""model_version string, {THRESHOLDS}, latest_status string, last_runs array<struct<{CHARTED_RUN}>>,
         figures array<struct<section string, label string, n_customers bigint, figure double>>""",

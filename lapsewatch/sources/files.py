@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PACK_SIZES = (32**4, 32**3, 32**2, 32)
+
 
 class Folder:
     """A folder reached through Hadoop's file systems, so any path that Spark can write to will do."""
@@ -62,7 +64,10 @@ class Folder:
 
 
 class CommitLog:
-    """An append-only list of small JSON records, one numbered file each. It takes one writer at a time."""
+    """An append-only list of small JSON records, one numbered file each. It takes one writer at a time.
+
+    Each full run of 32, 1,024 and so on records is also written as one file, so a long log is opened in a few reads.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
@@ -72,15 +77,26 @@ class CommitLog:
     def records(self) -> list[dict[str, Any]]:
         """All records, oldest first, including any that another application has added meanwhile."""
         with self._lock:
-            while self._folder.exists(self._next_name()):
-                self._records.append(json.loads(self._folder.read_text(self._next_name())))
+            while self._folder.exists(_record_name(first := len(self._records))):
+                packs = (_pack_name(first, size) for size in _PACK_SIZES if first % size == 0)
+                if pack := next(filter(self._folder.exists, packs), None):
+                    self._records += json.loads(self._folder.read_text(pack))
+                else:
+                    self._records.append(json.loads(self._folder.read_text(_record_name(first))))
             return list(self._records)
 
     def add(self, **record: Any) -> None:
         with self._lock:
-            self.records()
-            self._folder.write_text(self._next_name(), json.dumps(record))
+            self._folder.write_text(_record_name(len(self.records())), json.dumps(record))
             self._records.append(record)
+            for size in _PACK_SIZES:
+                if (count := len(self._records)) % size == 0:
+                    self._folder.write_text(_pack_name(count - size, size), json.dumps(self._records[-size:]))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
+
 
-    def _next_name(self) -> str:
-        return f"{len(self._records):010d}.json"
+def _pack_name(first: int, size: int) -> str:
+    return f"{first:010d}-{first + size - 1:010d}.json"

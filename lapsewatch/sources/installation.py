@@ -15,12 +15,12 @@ from lapsewatch.session import struct_of
 from lapsewatch.sources.files import CommitLog, Folder
 from lapsewatch.sources.models import ModelStore, ModelTables
 from lapsewatch.sources.snapshots import Snapshots
-from lapsewatch.sources.stored import MAX_PARTS, CustomerTable, MergedTable, StoredTable
+from lapsewatch.sources.stored import MAX_PARTS, CustomerTable, DatedTable, MergedTable, RegistryTable, StoredTable
 from lapsewatch.sources.tables import Tables
 
 _ORIGIN = "origin.txt"
 _MERGES = {"daily_risk": tallies.merge_daily_risk, "request_quality": tallies.merge_request_quality}
-_KEPT_AS = {"raw_customers": "customers", "model_registry": "registry", "model_metrics": "runs", "run_alerts": "alerts"}
+_KEPT_AS = {"raw_customers": "customers", "model_metrics": "runs", "run_alerts": "alerts"}
 
 
 class Journal:
@@ -71,9 +71,9 @@ class Installation:
         return ModelStore(self.spark, self / "models", self._inherit(lambda tables: tables.packages))
 
     @cached_property
-    def registry(self) -> StoredTable:
+    def registry(self) -> RegistryTable:
         existing = self._inherit(lambda tables: tables.read("model_registry"))
-        return StoredTable(self.spark, self / "registry", schemas.MODEL_REGISTRY, existing)
+        return RegistryTable(self.spark, self / "registry", existing)
 
     @cached_property
     def runs(self) -> StoredTable:
@@ -95,10 +95,19 @@ class Installation:
     def results(self, name: str) -> StoredTable:
         """One of the answer, report and quarantine tables of ``schemas.RESULT_TABLES``."""
         if name not in self._results:
-            kind = partial(MergedTable, merge=_MERGES[name]) if name in _MERGES else StoredTable
-            self._results.setdefault(name, kind(self.spark, self / name, schemas.RESULT_TABLES[name]))
+            columns = schemas.RESULT_TABLES[name]
+            kind = DatedTable if "received_at" in struct_of(columns).names else StoredTable
+            kind = partial(MergedTable, merge=_MERGES[name]) if name in _MERGES else kind
+            self._results.setdefault(name, kind(self.spark, self / name, columns))
         return self._results[name]
 
+    def run_quantiles(self) -> DataFrame:
+        """The score quantiles of the runs logged here and, if there is such a table, of earlier ones."""
+        own = self.runs.read().where("score_quantiles IS NOT NULL").select("run_id", "score_quantiles")
+        if self.existing and self.existing.has("run_quantiles"):
+            return own.union(self.existing.read("run_quantiles").join(own, "run_id", "left_anti"))
+        return own
+
     def compact(self, max_parts: int = MAX_PARTS) -> list[str]:
         """Merge the writes of tables that have many, and return all folders that no table needs any longer.
 
@@ -124,7 +133,14 @@ class InstallationTables(Tables):
         super().__init__(site.spark, site.path)
         self._site = site
 
+    def has(self, name: str) -> bool:
+        return name in (*_KEPT_AS, "model_registry", "run_quantiles") or (self._site.existing or super()).has(name)
+
     def read(self, name: str) -> DataFrame:
+        if name == "model_registry":
+            return self._site.registry.read()
+        if name == "run_quantiles":
+            return self._site.run_quantiles()
         if name in _KEPT_AS:
             return getattr(self._site, _KEPT_AS[name]).read().selectExpr(*struct_of(schemas.INPUT_TABLES[name]).names)
         return self._site.existing.read(name) if self._site.existing else super().read(name)

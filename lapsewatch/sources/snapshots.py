@@ -27,14 +27,19 @@ class Snapshots:
         self._folder = Folder(spark, path)
         self._log = CommitLog(spark, self._folder / "_commits")
 
-    def write(self, matrix: DataFrame, run_date: date) -> None:
-        """Replace the date's snapshot and expire those ``keep_days`` or more before it. No rows, no change at all."""
-        if matrix.isEmpty():
+    def write(self, matrix: DataFrame, run_date: date, version: str | None = None, batch: str | None = None) -> None:
+        """Replace the date's snapshot and expire those ``keep_days`` or more before it. No rows, no change at all.
+
+        A training run names the ``version`` that it makes, and its ``batch``, under which it writes only once.
+        """
+        if (batch and any(commit.get("batch") == batch for commit in self._log.records())) or matrix.isEmpty():
             return
         folder = self._folder.claim(str(run_date))
         with_columns(matrix, FEATURE_MATRIX).write.save(self._folder / folder, self._format, header=True)
         expires = run_date - timedelta(days=self._keep_days)
-        self._log.add(date=str(run_date), folder=folder, format=self._format, expires=str(expires))
+        self._log.add(
+            date=str(run_date), folder=folder, format=self._format, expires=str(expires), version=version, batch=batch
+        )
         for retired in self._retired():
             self._folder.release(retired)
 
@@ -47,6 +52,14 @@ class Snapshots:
         ]
         return reduce(DataFrame.union, parts, local_frame(self._spark, [], f"snapshot_date date, {FEATURE_MATRIX}"))
 
+    def versions(self) -> DataFrame:
+        """For each current snapshot, the ``model_version`` whose training wrote it, if any did."""
+        rows = [
+            {"snapshot_date": date.fromisoformat(day), "model_version": commit.get("version")}
+            for day, commit in self._current().items()
+        ]
+        return local_frame(self._spark, rows, "snapshot_date date, model_version string")
+
     def retired_folders(self) -> list[str]:
         return [self._folder / name for name in self._retired() if self._folder.exists(name)]
 

@@ -6,7 +6,8 @@ a write that is repeated under the same batch name is skipped. Nothing is overwr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from functools import reduce
 from typing import Any
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import schemas
-from lapsewatch.operators.customers import apply_marks
+from lapsewatch.operators.customers import PROCESSED, apply_marks
 from lapsewatch.session import local_frame, struct_of, with_columns
 from lapsewatch.sources.files import CommitLog, Folder
 
@@ -24,6 +25,7 @@ Merge = Callable[[DataFrame], DataFrame]
 MAX_PARTS = 32
 
 _EXISTING: Commit = {"kind": "append", "batch": None, "folder": None}
+_COMPACTION = "compaction/"
 
 
 class StoredTable:
@@ -42,13 +44,16 @@ class StoredTable:
         """Whether the table has neither existing rows nor any write."""
         return not self._commits()
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows, unless this batch is stored already. Columns that the rows lack are null."""
-        self._write("append", rows, self.columns, batch)
+    def append(self, rows: DataFrame, batch: str, **notes: Any) -> None:
+        """Add rows, unless this batch is stored already. Columns that the rows lack are null.
 
-    def replace(self, rows: DataFrame, batch: str) -> None:
+        Any ``notes`` are committed together with the rows.
+        """
+        self._write("append", rows, self.columns, batch, **notes)
+
+    def replace(self, rows: DataFrame, batch: str, **notes: Any) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content, unless this batch has."""
-        self._write("replace", rows, self.columns, batch)
+        self._write("replace", rows, self.columns, batch, **notes)
 
     def read(self) -> DataFrame:
         return self._rows(_live(self._commits()))
@@ -57,6 +62,13 @@ class StoredTable:
         """Just the rows that one batch wrote."""
         return self._rows([commit for commit in self._log.records() if commit["batch"] == batch])
 
+    def noted(self, name: str) -> Any:
+        """The last note of that name since the table's content was last replaced; None if there is none."""
+        for commit in reversed(self._commits()):
+            if commit.get(name) is not None or _starts_afresh(commit):
+                return commit.get(name)
+        return None
+
     def next_id(self, column: str) -> int:
         return self._rows(_live(self._commits())).selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]
 
@@ -64,7 +76,7 @@ class StoredTable:
         """Rewrite the table as one write if it has grown to more than ``max_parts``, which slow its readers down."""
         commits = self._commits()
         if len(_live(commits)) > max_parts:
-            self.replace(self.read(), f"compaction/{len(commits)}")
+            self.replace(self.read(), f"{_COMPACTION}{len(commits)}")
 
     def retired_folders(self) -> list[str]:
         """Folders that a replacement has superseded; they can be removed once their last readers are done."""
@@ -75,11 +87,15 @@ class StoredTable:
     def _commits(self) -> list[Commit]:
         return [_EXISTING] * bool(self._existing) + self._log.records()
 
-    def _write(self, kind: str, rows: DataFrame, columns: str, batch: str) -> None:
+    def _write(self, kind: str, rows: DataFrame, columns: str, batch: str, **notes: Any) -> None:
         if not self.has(batch):
-            folder = self._folder.claim(kind)
-            with_columns(rows, columns, fill=True).write.parquet(self._folder / folder)
-            self._log.add(kind=kind, batch=batch, folder=folder)
+            commit = {"kind": kind, "batch": batch, "folder": self._folder.claim(kind)}
+            self._log.add(**commit, **notes, **self._save(with_columns(rows, columns, fill=True), commit))
+
+    def _save(self, rows: DataFrame, commit: Commit) -> dict[str, Any]:
+        """Write a commit's rows, and return what else it should say about them."""
+        rows.write.parquet(self._folder / commit["folder"])
+        return {}
 
     def _rows(self, commits: Sequence[Commit]) -> DataFrame:
         written = [commit for commit in commits if commit["kind"] in ("append", "replace") and commit["folder"]]
@@ -89,7 +105,46 @@ class StoredTable:
         return reduce(DataFrame.union, parts) if parts else local_frame(self.spark, [], self.columns)
 
     def _parquet(self, commits: Sequence[Commit], columns: str) -> DataFrame:
-        return self.spark.read.schema(struct_of(columns)).parquet(*(self._folder / c["folder"] for c in commits))
+        reader = self.spark.read.schema(struct_of(columns)).option("recursiveFileLookup", True)
+        return reader.parquet(*(self._folder / commit["folder"] for commit in commits))
+
+
+class DatedTable(StoredTable):
+    """Results of requests, which can be read by the dates of their ``received_at`` however long the table has grown.
+
+    Each commit lists its dates, and a compaction sorts the rows into a folder per date.
+    """
+
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        """The rows of some dates. Writes that hold none of them are not even listed."""
+        wanted, parts = set(map(str, dates)), []
+        for commit in _live(self._commits()):
+            held = wanted.intersection(commit.get("dates", wanted))
+            if commit.get("by_date"):
+                parts += [{**commit, "folder": f"{commit['folder']}/request_date={day}"} for day in held]
+            elif held:
+                parts.append(commit)
+        return self._rows(parts).where(F.to_date("received_at").isin(*dates))
+
+    def _save(self, rows: DataFrame, commit: Commit) -> dict[str, Any]:
+        by_date = commit["kind"] == "replace"
+        if by_date:
+            dated = rows.withColumn("request_date", F.to_date("received_at")).hint("rebalance", "request_date")
+            dated.write.partitionBy("request_date").parquet(self._folder / commit["folder"])
+        else:
+            super()._save(rows, commit)
+        return {"by_date": by_date, "dates": list(map(str, request_dates(self._rows([commit]))))}
+
+
+class RegistryTable(StoredTable):
+    """Every entry that the registry has ever had. Which one is active is noted with the write that decided it."""
+
+    def __init__(self, spark: SparkSession, path: str, existing: Callable[[], DataFrame] | None = None):
+        super().__init__(spark, path, schemas.REGISTRY_LOG, existing)
+
+    def read(self) -> DataFrame:
+        active, entries = self.noted("active_entry"), super().read()
+        return entries if active is None else entries.withColumn("is_active", F.expr(f"int(entry_id = {active})"))
 
 
 class MergedTable(StoredTable):
@@ -102,8 +157,8 @@ class MergedTable(StoredTable):
         super().__init__(spark, path, columns)
         self._merge, self._max_parts = merge, max_parts
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        super().append(rows, batch)
+    def append(self, rows: DataFrame, batch: str, **notes: Any) -> None:
+        super().append(rows, batch, **notes)
         self.compact(self._max_parts)
 
     def read(self) -> DataFrame:
@@ -120,6 +175,14 @@ class CustomerTable(StoredTable):
         """A number that grows with every change and names the table's present state."""
         return len(self._commits())
 
+    def processed_state(self) -> int:
+        """The position of the last change to the processed customers. Adding pending ones or compacting is none."""
+        changes = (
+            _starts_afresh(commit) if commit["kind"] == "replace" else not commit.get("all_pending")
+            for commit in self._commits()
+        )
+        return max((position for position, changed in enumerate(changes, start=1) if changed), default=0)
+
     def mark(self, ids: DataFrame, batch: str) -> None:
         """Flag the customers with the given ``id``s as processed; repeated and unknown ids do no harm."""
         self._write("marks", ids.select("id").distinct(), "id bigint", batch)
@@ -143,6 +206,18 @@ class CustomerTable(StoredTable):
             rows = done.withColumn("is_processed", F.lit(1)).unionByName(rows)
         return rows
 
+    def _save(self, rows: DataFrame, commit: Commit) -> dict[str, Any]:
+        super()._save(rows, commit)
+        return {"all_pending": commit["kind"] == "append" and self._rows([commit]).where(PROCESSED).isEmpty()}
+
+
+def request_dates(requests: DataFrame) -> list[date]:
+    return sorted(requests.selectExpr("collect_set(date(received_at))").first()[0])
+
+
+def _starts_afresh(commit: Commit) -> bool:
+    return commit["kind"] == "replace" and not commit["batch"].startswith(_COMPACTION)
+
 
 def _live(commits: list[Commit]) -> list[Commit]:
     """The commits from the last replacement on."""

@@ -25,6 +25,9 @@ class Tables:
         self._folder = Folder(spark, str(path))
         self.spark, self.path = spark, self._folder.path
 
+    def has(self, name: str) -> bool:
+        return self._folder.exists(f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(struct_of(INPUT_TABLES[name])).parquet(self._checked_path(name))
 

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.operators.registry import apply_digest, digest_changes
-from lapsewatch.session import checkpoint
+from lapsewatch.jobs.versions import apply_changes
 from lapsewatch.sources.installation import Installation
 from lapsewatch.streaming.runner import start
 
 
 def follow_changes(site: Installation, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the registry as if every call so far had been applied once and in order. Nothing else may write to it.
+    """Keep the registry as if every call so far had been applied once and in order.
 
-    A late call can change what an earlier arrival meant, so the registry is always derived from its state when the
-    stream first began. The stream's own state is three calls per version, however many there have been.
+    Each arrival appends only its new calls. The state is derived from all entries, so a late call can still change
+    what an earlier arrival meant.
     """
-    origin = site.results("registry_origin")
-    origin.append(site.registry.read(), "origin")
-
-    def merge(digest: DataFrame, batch: str) -> None:
-        site.registry.replace(apply_digest(origin.read(), checkpoint(digest)), batch)
-
-    return start(site, "registry_changes", digest_changes(changes), merge, every, "complete")
+    return start(site, "registry_calls", changes, partial(apply_changes, site), every)

@@ -1,26 +1,26 @@
 """Streams of scoring requests, each of which counts once however late and however often it is delivered.
 
 Without a watermark, ``dropDuplicates`` would keep every request id in executor state for ever. Instead, an arrival is
-checked against the results that are stored anyway. Copies of a request carry the same time, so only results from
-the arrival's own span of time are read.
+checked against the results that are stored anyway. Copies of a request carry the same time, so only results of
+the arrival's own dates are read, and its cost does not grow with the stream's age.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import lru_cache, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.functions import risk
-from lapsewatch.functions.literals import text, texts, timestamp
-from lapsewatch.jobs.serving import Serving, check_requests
+from lapsewatch.functions.literals import text
+from lapsewatch.jobs.serving import Serving, check_requests, unseen
 from lapsewatch.operators import requests, tallies
 from lapsewatch.operators.ordered import as_of_join
 from lapsewatch.session import checkpoint, concurrently
 from lapsewatch.sources.installation import Installation
+from lapsewatch.sources.models import MODELS_AT_ONCE
 from lapsewatch.streaming.runner import start
 
 
@@ -28,14 +28,14 @@ def answer(
     site: Installation, received: DataFrame, route: requests.Route = requests.PREDICT, every: str | None = None
 ) -> StreamingQuery:
     """Check and answer one route's requests into ``answers``, with whichever model is active when they are handled."""
-    serving_of = lru_cache(maxsize=1)(lambda model: Serving(site, model))
-    serving_of(site.serving_model())  # without a model, fail now rather than at the first arrival
+    serving_of = lru_cache(maxsize=1)(lambda model, processed_state: Serving(site, model))
+    site.serving_model()  # without a model, fail now rather than at the first arrival
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        serving = serving_of(site.serving_model())
+        serving = serving_of(site.serving_model(), site.customers.processed_state())
         judged, _ = concurrently(
             site.spark,
-            lambda: check_requests(site, _unseen(site, arrived, ["answers", "refused_requests"]), batch),
+            lambda: check_requests(site, arrived, "answers", batch),
             lambda: serving.get_ready(route),
         )
         site.results("answers").append(serving.answer(judged, route), batch)
@@ -50,7 +50,7 @@ def score_as_received(site: Installation, received: DataFrame, every: str | None
     """
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        judged = check_requests(site, _unseen(site, arrived, ["request_scores", "refused_requests"]), batch)
+        judged = check_requests(site, arrived, "request_scores", batch)
         site.results("request_scores").append(_score_in_force(site, requests.accepted_customers(judged)), batch)
 
     return start(site, "request_scores", received, handle, every)
@@ -62,34 +62,26 @@ def watch_quality(site: Installation, received: DataFrame, every: str | None = N
 
     def handle(arrived: DataFrame, batch: str) -> None:
         if not verdicts.has(batch):
-            verdicts.append(requests.judge_requests(_unseen(site, arrived, ["request_verdicts"])), batch)
+            verdicts.append(requests.judge_requests(unseen(site, arrived, ["request_verdicts"])), batch)
         quality.append(tallies.request_quality(verdicts.read_batch(batch)), batch)
 
     return start(site, "request_quality", received.where("caller_id IS NOT NULL"), handle, every)
 
 
-def _unseen(site: Installation, arrived: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """One copy of each request that is in none of the result ``tables``."""
-    stored = [site.results(name).read() for name in tables if not site.results(name).is_new()]
-    first, last = arrived.selectExpr("min(received_at)", "max(received_at)").first() if stored else (None, None)
-    if first is None:
-        return arrived.distinct()
-    in_span = f"received_at BETWEEN {timestamp(first)} AND {timestamp(last)}"
-    seen = reduce(DataFrame.union, (table.where(in_span).select("request_id") for table in stored)).distinct()
-    # Spark would move an anti-join below the distinct, sending all copies of a request to one task.
-    joined = arrived.distinct().join(seen.withColumn("is_seen", F.lit(True)), "request_id", "left")
-    return joined.where("is_seen IS NULL").drop("is_seen")
-
-
 def _score_in_force(site: Installation, customers: DataFrame) -> DataFrame:
     """Match each customer to the newest registry entry that has a package, then score each version's share."""
-    packaged = f"array_contains(array({texts(site.models.versions())}), model_version)"
-    entries = site.registry.read().where(packaged).select("training_date", "entry_id", "model_version")
+    entries = site.registry.read().join(site.models.packaged(), "model_version", "left_semi")
+    entries = entries.select("training_date", "entry_id", "model_version")
     matched = as_of_join(customers, "received_at", entries, ["training_date", "entry_id"], [])
     matched = checkpoint(matched.selectExpr("* EXCEPT (latest)", "latest.model_version"))
     keys = ("request_id", "received_at", "item_no", "model_version")
     scores = matched.where("model_version IS NULL").selectExpr(*keys, "NULL AS risk_score", "NULL AS anomaly_label")
-    for (version,) in matched.select("model_version").dropna().distinct().collect():
-        scored = site.models.load(version).score(matched.where(f"model_version = {text(version)}"))
-        scores = scores.union(scored.selectExpr(*keys, risk.risk_score("base_score"), "anomaly_label"))
+    in_force = [version for (version,) in matched.select("model_version").dropna().distinct().collect()]
+
+    def scored(version: str) -> DataFrame:
+        share = site.models.load(version).score(matched.where(f"model_version = {text(version)}"))
+        return share.selectExpr(*keys, risk.risk_score("base_score"), "anomaly_label")
+
+    for versions in batched(in_force, MODELS_AT_ONCE):
+        scores = scores.union(checkpoint(reduce(DataFrame.union, map(scored, versions))))
     return scores

@@ -24,6 +24,8 @@ ODD_TEXTS = [None, "", " Yes", "yes", "Unknown", "Sí", "Si\N{COMBINING ACUTE AC
 ODD_TEXTS += ["'); DROP ${a}\\"]
 ODD_NUMBERS = [None, "", " ", "NaN", "inf", "1d", "0x1F", "1,204.50", "１２", "1e3", ".5", "640.", " +7 ", "1e999", "5\n"]
 
+QUANTILES = [0.0, 0.0, None, 0.2, NAN, 0.35, 0.35, 0.9, INF, 1.0, 7.0]
+
 VALID = {
     **{feature.name: feature.domain[0] for feature in FEATURES if feature.is_category},
     **{"SeniorCitizen": 1, "tenure": 12, "MonthlyCharges": 95.75, "TotalCharges": 1149.0},
@@ -131,6 +133,24 @@ def request_bodies(draw: random.Random) -> list[tuple[str, str | None]]:
     return routed + [("predict-batch", body) for body in batches]
 
 
+def comparison_bodies() -> list[tuple[str | None, tuple[str, str] | None]]:
+    """Bodies with the bad features of their two sides; None for those that are malformed."""
+    one, other = json.dumps(VALID), json.dumps(valid_customer(random.Random(3)))
+
+    def both(a, b, more=""):
+        return f'{{"customer_b": {b}, "customer_a": {a}{more}}}'
+
+    accepted = [both(one, other), both(other, one), both(one, one, ', "note": {"customer_a": "{"}')]
+    accepted += [both("7", other, f', "customer_a": {one}'), both(one.replace("Male", "M\\u0061le"), f"\n {other}")]
+    invalid = [(both(one, json.dumps({**VALID, "gender": "{", "tenure": 12.5})), ("", "gender,tenure"))]
+    invalid += [(both("{}", one), (",".join(FEATURE_NAMES), ""))]
+    invalid += [(both(one[:-1] + ', "tenure": -1}', one), ("tenure", ""))]
+    malformed = [both(one, side) for side in ("null", "7", f"[{one}]", json.dumps(one), '"\\u007b}"', '""')]
+    good = accepted[0]
+    malformed += [None, "", one, f"[{good}]", good[:-1], good + "}", good.replace("_b", "_B")]
+    return [*((body, ("", "")) for body in accepted), *invalid, *((body, None) for body in malformed)]
+
+
 def runs(draw: random.Random, versions: list[str]) -> list[dict]:
     def figure(*usual):
         return draw.choice([None, NAN, INF]) if draw.random() < 0.1 else draw.choice(usual)
@@ -242,6 +262,13 @@ def tables() -> dict[str, list[dict]]:
             }
             for key in draw.sample(range(1000), 70)
         ],
+        "compare_requests": again(
+            [
+                {"comparison_id": key, "received_at": moment(draw), "body": body}
+                for key, (body, _) in enumerate(comparison_bodies())
+            ]
+        ),
+        "run_quantiles": [{"run_id": key, "score_quantiles": QUANTILES} for key in range(2**34, 2**34 + 1100)],
     }
 
 

@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import customers, distances, joins, ordered
+from lapsewatch.operators import customers, distances, joins, ordered, reports
 from lapsewatch.operators.percentiles import exact_percentiles, percentiles_by_group
 from lapsewatch.session import collect_at_most
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -138,14 +138,16 @@ def test_ks_and_auc_by_group(rows, skewed):
         assert auc[key] == pytest.approx(np.mean(np.sign(ones[:, None] - zeros) / 2 + 0.5))
 
 
-def test_ks_between_columns_finds_gaps_inside_histogram_cells(spark, skewed):
+@pytest.mark.parametrize("max_doubtful", [0, 4096])
+def test_ks_between_sides_finds_gaps_inside_histogram_cells(spark, skewed, monkeypatch, max_doubtful):
+    monkeypatch.setattr(distances, "_MAX_DOUBTFUL", max_doubtful)
     value = skewed.value.to_numpy()
     columns = [value, value**2, 0.5 + value / 10**5, 0.5 + value**3 / 10**5, value.round(), value[::-1]]
     pairs = [(0, 1), (2, 3), (0, 4), (1, 2)]
-    scores = spark.createDataFrame(pa.table(columns, list("abcdef")))
+    scores = spark.createDataFrame(pa.table(columns, list("abcdef"))).selectExpr("posexplode(array(*)) (side, value)")
     expected = [brute_force.ks_distance(columns[a], columns[b]) for a, b in pairs]
-    assert distances.ks_between_columns(scores, pairs) == (len(value), pytest.approx(expected))
-    assert distances.ks_between_columns(scores, [(0, 5)])[1] == [0]
+    assert distances.ks_between_sides(scores, pairs) == ([len(value)] * 5, pytest.approx(expected))
+    assert distances.ks_between_sides(scores, [(0, 5)])[1] == [0]
 
 
 @pytest.mark.parametrize(
@@ -161,6 +163,22 @@ def test_ks_to_clipped_normal_matches_the_draws_themselves(rows, skewed, mean, d
     assert found == pytest.approx(expected, abs=min(0.002, 0.4 / math.sqrt(n_draws)))
 
 
+def test_ks_to_very_many_draws_is_refined_beyond_the_first_histogram(rows, skewed, monkeypatch):
+    monkeypatch.setattr(distances, "_MAX_CELLS", 2)
+    shares = np.sort([NormalDist(0.5, 0.3).cdf(value) for value in skewed.value if value != 0.25])
+    steps = np.arange(len(shares) + 1) / len(shares)
+    expected = max((shares - steps[:-1]).max(), (steps[1:] - shares).max())
+    found = distances.ks_to_clipped_normal(rows.where("value != 0.25"), "value", 0.5, 0.3, 10**12)
+    assert found == pytest.approx(expected, abs=0.4e-6)
+
+
+def test_a_long_ranking_per_market_equals_a_short_one(spark, rows):
+    scored = rows.selectExpr("id", "key AS market_id", "value")
+    short = sorted(reports.riskiest_by_market(scored, "value", 40).collect())
+    with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
+        assert sorted(reports.riskiest_by_market(scored, "value", 40).collect()) == short
+
+
 def test_a_bounded_collect_fails_rather_than_cuts(rows):
     with pytest.raises(ValueError, match="more than 10 rows"):
         collect_at_most(rows, 10, "rows")

@@ -6,7 +6,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from lapsewatch.jobs import daily, sync, versions
+from lapsewatch.errors import IdCollision
+from lapsewatch.jobs import daily, loading, sync, versions
+from lapsewatch.operators.cohorts import CohortSizes
+from lapsewatch.operators.joins import rows_to_add
 from lapsewatch.schemas import INPUT_TABLES
 from lapsewatch.session import local_frame
 from lapsewatch.settings import ForestSettings
@@ -45,6 +48,38 @@ def test_customers_come_in_and_results_go_back_once(spark, empty_site, awkward_d
         assert_same_rows(rows_of(there), rows_of(stored.read().select(there.columns)))
 
 
+def test_a_local_append_between_pulls_neither_hides_nor_flags_the_databases_customers(spark, empty_site, awkward_dir):
+    there = Tables(spark, awkward_dir).read("raw_customers").selectExpr("* EXCEPT (is_processed)", "0 AS is_processed")
+    early, late = there.where("id < 8589935000"), there.where("id >= 8589935000")
+    assert sync.take_in(empty_site, early) == early.count()
+    loading.append_cohorts(empty_site, CohortSizes(), "made here")
+    empty_site.customers.mark_all(empty_site.customers.position(), "all")
+    empty_site.customers.compact(max_parts=1)
+    assert empty_site.customers.noted("pulled_through") == early.selectExpr("max(id)").first()[0]
+    assert sorted(sync.consumed_ids(empty_site, there).collect()) == sorted(early.select("id").collect())
+    with pytest.raises(IdCollision, match="customers"):
+        sync.take_in(empty_site, late)
+    beyond = late.where("id > 8589935200")
+    assert sync.take_in(empty_site, early.union(beyond)) == beyond.count()
+
+
+def test_an_id_is_skipped_only_if_it_stands_for_the_same_row(spark):
+    def runs(*rows):
+        listed = [dict(zip(("run_id", "model_version", "ks_distance", "logged_at"), row)) for row in rows]
+        return local_frame(spark, listed, INPUT_TABLES["model_metrics"])
+
+    noon = datetime(2025, 1, 1, 12)
+    here = runs((1, "model_v1", 0.123456789, noon.replace(microsecond=400)), (2, "model_v2", None, noon))
+
+    def missing(*there):
+        return [row.run_id for row in rows_to_add(here, runs(*there), "run_id", here.columns[1:], "runs").collect()]
+
+    assert missing((1, "model_v1", 0.12346, noon), (3, "theirs", 0.5, noon)) == [2]
+    for other in [(1, "theirs", 0.12346, noon), (2, "model_v2", 0.0, noon), (2, "model_v2", None, noon.replace(2024))]:
+        with pytest.raises(IdCollision, match=f"run_id {other[0]} of runs"):
+            missing(other)
+
+
 def test_rows_that_a_retried_task_staged_twice_are_inserted_once(spark, awkward_dir, url, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, iter([2])
 

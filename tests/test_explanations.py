@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 
 from lapsewatch.features import CONTRACTS, FEATURE_COLUMNS, FEATURE_NAMES
-from lapsewatch.jobs import serving
-from lapsewatch.operators.requests import PREDICT_BATCH
+from lapsewatch.jobs import loading, serving
+from lapsewatch.operators.cohorts import CohortSizes
+from lapsewatch.operators.requests import PREDICT, PREDICT_BATCH
 from lapsewatch.plans import reports, requests, scores, streams
+from lapsewatch.plans.registry_sql import ROLLBACK_MODEL
 from lapsewatch.plans.requests_sql import VALIDATE_REQUESTS
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, reopened, rows_of, run_sql
+from tests.support import assert_same_rows, reopened, rows_of, run_sql, run_with_stops
 
 TIER_NAMES = ("Low", "Medium", "High", "Critical")
 CUSTOMERS = awkward.tables()["raw_customers"]
@@ -163,13 +165,68 @@ def test_explain_requests(spark, awkward_dir):
     assert_same_rows(rows_of(requests.explain_requests(spark, awkward_dir)), expected)
 
 
-def test_compare_customers(spark, awkward_dir):
-    sides = {
-        row["id"]: risk(row, "adjusted_score")
-        | {"is_anomaly": row["anomaly_label"] == -1, "drivers": ",".join(name for name, _ in row["ranking"][:10])}
-        | {"summary": summary(row, 3)}
-        for row in ASSESSED
+def compared(row: dict) -> dict:
+    names = ",".join(name for name, _ in row["ranking"][:10])
+    described = {"is_anomaly": row["anomaly_label"] == -1, "drivers": names, "summary": summary(row, 3)}
+    return risk(row, "adjusted_score") | described
+
+
+def test_compare_supplied(spark, awkward_dir):
+    found, expected = requests.compare_supplied(spark, awkward_dir), []
+    for key, (body, faults) in enumerate(awkward.comparison_bodies()):
+        outcome = "malformed" if faults is None else "invalid" if any(faults) else "accepted"
+        expected.append(dict.fromkeys(found.columns) | dict(zip(found.columns, (key, outcome, *(faults or ())))))
+        for side in "ab" if outcome == "accepted" else "":
+            (row,) = assess([{name.lower(): value for name, value in json.loads(body)[f"customer_{side}"].items()}])
+            expected[-1] |= {f"{name}_{side}": value for name, value in compared(row).items()}
+            expected[-1]["model_version"] = awkward.SERVING
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_serve_inbox(spark, awkward_dir):
+    found = {(row.kind, row.request_id): row[2:] for row in requests.serve_inbox(spark, awkward_dir).collect()}
+
+    def best(rows, score):
+        top = risk(max(rows, key=lambda row: row[score]), score) if rows else {}
+        return pytest.approx(top.get("risk_score")), top.get("risk_tier")
+
+    kinds = {"predict": "predict", "predict-batch": "predict_batch", "explain": "explain_requests"}
+    answered = {route: requested(awkward_dir, route) for route in kinds}
+    verdicts = run_sql(awkward_dir, VALIDATE_REQUESTS)
+    for key, route, outcome, *_ in map(dict.values, verdicts):
+        own = [row for row in answered[route] if row["request_id"] == key]
+        top = best(own, "adjusted_score" if route == "predict" else "base_score")
+        assert found.pop((kinds[route], key)) == (int(outcome != "accepted"), len(own), *top)
+    stored = {row["id"]: row for row in ASSESSED}
+    for key, *ids in {tuple(pair.values())[:3] for pair in awkward.tables()["compare_pairs"]}:
+        known = stored.keys() >= set(ids)
+        top = best([stored[each] for each in ids if known], "adjusted_score")
+        assert found.pop(("compare_customers", key)) == (int(not known), int(known), *top)
+    peaks = dict(requests.project_risk(spark, awkward_dir).groupBy("timeline_id").max("steady_score").collect())
+    expected = {key: (0, 36, peaks[key], None) if key in peaks else (1, 0, None, None) for key in range(120)}
+    assert found == {("project_risk", key): outcome for key, outcome in expected.items()}
+
+
+def test_model_info(spark, awkward_dir):
+    stages = {row.stage: row for row in scores.model_info(spark, awkward_dir).collect()}
+    marked = {mark["customer_id"] for mark in awkward.tables()["processed_marks"]}
+    n_later = sum(row["is_processed"] or row["id"] in marked for row in CUSTOMERS)
+    assert {stage: (row.model_version, row.n_processed, row.n_calibrated) for stage, row in stages.items()} == {
+        "registered": (awkward.SERVING, len(PROCESSED), None),
+        "loaded": (awkward.SERVING, len(PROCESSED), len(PROCESSED)),
+        "marked": (awkward.SERVING, n_later, len(PROCESSED)),
+        "reloaded": (awkward.SERVING, n_later, n_later),
+        "rolled_back": next(
+            (row["model_version"], n_later, n_later if row["model_version"] in ("model_v1", "Z") else None)
+            for row in run_sql(awkward_dir, ROLLBACK_MODEL)
+            if row["is_active"]
+        ),
     }
+    assert stages["reloaded"][-3:] != stages["marked"][-3:] == pytest.approx(THRESHOLDS["adjusted_score"])
+
+
+def test_compare_customers(spark, awkward_dir):
+    sides = {row["id"]: compared(row) for row in ASSESSED}
     expected = {
         pair["pair_id"]: pick(pair, "pair_id", "id_a", "id_b")
         | {f"{name}_{side}": value for side in "ab" for name, value in sides[pair[f"id_{side}"]].items()}
@@ -228,6 +285,28 @@ def test_background_and_thresholds_are_kept_for_later_jobs(site, monkeypatch):
     assert np.array_equal(later.explained.background, first.explained.background)
 
 
+def test_only_a_change_of_the_processed_customers_calls_for_a_new_calibration(site):
+    def calibrations():
+        return sorted(row.n_calibrated for row in site.results("tiers").read().collect())
+
+    serving.publish_dashboard(site, "today")
+    loading.append_cohorts(site, CohortSizes(), "pending")
+    site.customers.compact(max_parts=1)
+    serving.answer_requests(reopened(site), site.existing.read("api_requests"), PREDICT, "today")
+    assert calibrations() == [len(PROCESSED)] and site.results("adjusted_scores").retired_folders() == []
+    site.customers.mark_all(site.customers.position(), "all")
+    serving.load_model(site)
+    assert calibrations() == [len(PROCESSED), len(CUSTOMERS) + 100]
+
+
+def test_an_inbox_that_is_answered_again_stores_nothing_twice(site, awkward_dir):
+    received = site.existing.read("api_requests")
+    assert run_with_stops(site, lambda again: serving.answer_requests(again, received, PREDICT, "monday"))
+    assert serving.answer_requests(site, received, PREDICT, "tuesday").isEmpty()
+    stored = [row.request_id for name in ("answers", "refused_requests") for row in site.results(name).read().collect()]
+    assert sorted(stored) == sorted({row.request_id for row in received.where("route = 'predict'").collect()})
+
+
 def test_answers_carry_their_drivers_and_what_is_refused_is_set_aside(site, awkward_dir):
     for _ in range(2):
         answers = serving.answer_requests(site, site.existing.read("api_requests"), PREDICT_BATCH, "today")

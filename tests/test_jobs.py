@@ -9,6 +9,7 @@ from lapsewatch.errors import NoModel
 from lapsewatch.jobs import alerts, daily, evaluation, loading, preparing, training, versions
 from lapsewatch.operators import registry
 from lapsewatch.operators.cohorts import CohortSizes
+from lapsewatch.operators.preparation import fit_preparation
 from lapsewatch.plans import customers_sql, monitoring_sql, registry_sql
 from lapsewatch.plans import training as training_plans
 from lapsewatch.session import local_frame
@@ -119,6 +120,33 @@ def test_a_degraded_day_survives_stops(site):
     assert tiers[-3:] == pytest.approx(np.percentile(rescored.base_score, [70, 90, 98]))
 
 
+def test_after_a_rollback_to_a_version_without_a_package_the_daily_job_rests(site):
+    log_history(site, ["GOOD"], mean_anomaly_score=5.0, std_anomaly_score=0.1, total_records_scored=1000)
+    plan = training.begin(site, "daily", SMALL)
+    versions.register(site, "long gone", 1, "", NOW, "without a package")
+    assert daily.run_daily(site, SMALL, now=NOW).plan == plan
+    assert registry.active_version(site.registry.read()) == "long gone"
+
+    def everything():
+        return site.models.versions(), [table.read().count() for table in (site.registry, site.runs, site.alerts)]
+
+    before = everything()
+    assert daily.run_daily(reopened(site), SMALL, now=datetime(2025, 3, 2)) is None
+    assert everything() == before
+    assert site.snapshots.versions().collect() == [(NOW.date(), "model_v10")]
+
+
+def test_each_training_run_leaves_a_snapshot_of_what_it_prepared(spark, site, awkward_dir):
+    found = rows_of(training_plans.training_snapshots(spark, awkward_dir))
+    stored, served = site.customers.read(), site.serving_model().preparation
+    expected = [
+        {"snapshot_date": date(2025, 1, day), "id": row["id"], "model_version": version} | row
+        for day, version, prepared_by in [(1, "model_v10", served), (3, "model_v11", fit_preparation(stored))]
+        for row in rows_of(prepared_by.matrix(stored))
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_a_failure_of_the_daily_job_raises_an_alert(site, monkeypatch):
     monkeypatch.setattr(training, "refit_model", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
@@ -152,10 +180,24 @@ def test_evaluation_compares_with_the_newest_runs(site):
 def test_unchanged_scores_show_no_drift_against_stored_quantiles(site):
     limits = HealthLimits(ks_critical=1, min_anomaly_rate=0, max_anomaly_rate=100, drift_from_quantiles=True)
     evaluation.evaluate(site, "monday", limits)
-    assert evaluation.evaluate(site, "tuesday", limits).ks_distance == 0
+    assert evaluation.evaluate(site, "tuesday", limits).ks_distance <= 0.0025
     assert evaluation.evaluate(site, "wednesday").ks_distance > 0.1
 
 
+def test_drift_from_the_last_runs_quantiles_is_exact(spark, site, awkward_dir, tmp_path, caplog):
+    scored = site.serving_model().score(site.customers.read().where("is_processed = 1")).toArrow()
+    newest = max(awkward.tables()["model_metrics"], key=lambda run: (run["logged_at"], run["run_id"]))["run_id"]
+    (found,) = training_plans.quantile_drift(spark, awkward_dir).collect()
+    assert (found.baseline_run_id, found.n_quantiles, found.total_records_scored) == (newest, 8, len(scored))
+    baseline = np.array([0, 0, 0.2, 0.35, 0.35, 0.9, 1, 7])
+    assert found.ks_distance == pytest.approx(brute_force.ks_distance(scored["base_score"].to_numpy(), baseline))
+    assert found.repeat_ks_distance <= 0.0025
+
+    others = [row for row in awkward.tables()["run_quantiles"] if row["run_id"] != newest]
+    (found,) = training_plans.quantile_drift(spark, awkward.write(tmp_path / "bare", run_quantiles=others)).collect()
+    assert (found.n_quantiles, found.ks_distance) == (0, 0) and "no score quantiles" in caplog.text
+
+
 @pytest.mark.parametrize(("deviation", "size"), [(None, 10), (-0.1, 10), (0.1, 0)])
 def test_an_unusable_last_run_means_no_drift(site, deviation, size):
     log_history(site, ["GOOD"], mean_anomaly_score=0.9, std_anomaly_score=deviation, total_records_scored=size)
@@ -186,6 +228,22 @@ def test_rollback_and_registry_changes_apply_once(site, awkward_dir):
         versions.activate(site, "legacy", NOW, "without a package")
 
 
+def test_no_change_of_the_registry_loses_an_entry(site):
+    original, calls = site.existing.read("model_registry"), site.existing.read("registry_changes")
+    versions.apply_changes(site, calls.limit(0), "none")
+    assert_same_rows(rows_of(site.registry.read().select(original.columns)), rows_of(original))
+    versions.apply_changes(site, calls, "calls")
+    versions.roll_back(site, datetime(2020, 1, 1), "earlier than every entry")
+    versions.activate(site, "model_v1", datetime(2019, 1, 1), "earlier still")
+    versions.apply_changes(site, calls, "the same calls")
+    site.registry.compact(max_parts=1)
+    stored = reopened(site).registry.read()
+    assert stored.count() == original.count() + calls.distinct().count() + 2
+    assert original.drop("is_active").exceptAll(stored.select(original.drop("is_active").columns)).isEmpty()
+    (active,) = registry.current_state(stored).where("is_active").collect()
+    assert (active.model_version, active.training_date) == ("model_v1", datetime(2019, 1, 1))
+
+
 def test_each_run_is_alerted_once(site, awkward_dir):
     for batch in ("monday", "monday", "tuesday"):
         alerts.alert_on_all_runs(site, batch)

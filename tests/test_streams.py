@@ -2,6 +2,7 @@
 
 import random
 from contextlib import suppress
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,6 +101,13 @@ def test_model_switch(site, awkward_dir, deliver):
     assert_matches_sql(site.results("request_scores").read(), awkward_dir, streams_sql.STREAM_MODEL_SWITCH)
 
 
+def test_late_requests_get_the_model_of_their_own_time_after_an_activation(site, awkward_dir):
+    calls = site.existing.read("registry_changes")
+    versions.apply_changes(site, calls.withColumn("changed_at", calls.changed_at + timedelta(days=365)), "next year")
+    requests.score_as_received(site, site.existing.stream("api_requests")).awaitTermination()
+    assert_matches_sql(site.results("request_scores").read(), awkward_dir, streams_sql.STREAM_MODEL_SWITCH)
+
+
 def test_a_running_stream_notices_a_new_model(spark, empty_site, awkward_dir, tmp_path):
     rows, inbox = pq.read_table(f"{awkward_dir}/api_requests.parquet"), tmp_path / "api_requests.parquet"
     inbox.mkdir()
