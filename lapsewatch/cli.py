@@ -14,9 +14,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from lapsewatch.errors import BrokenPackage, MissingFeatures, MissingInput, NothingToDo
+from lapsewatch.errors import BrokenPackage, IdCollision, MissingFeatures, MissingInput, NothingToDo
 from lapsewatch.jobs import daily, evaluation, loading, preparing, serving, sync, training, versions
 from lapsewatch.operators.cohorts import CohortSizes
+from lapsewatch.operators.reports import TOP_CUSTOMERS
 from lapsewatch.operators.requests import ROUTES
 from lapsewatch.plans import catalog
 from lapsewatch.schemas import RESULT_TABLES
@@ -102,6 +103,47 @@ def answer(site: Installation, args: Arguments) -> DataFrame:
     return serving.answer_requests(site, received, ROUTES[args.route], args.batch)
 
 
+def compare(site: Installation, args: Arguments) -> DataFrame:
+    """Put pairs of stored customers side by side."""
+    return serving.compare_pairs(site, Tables(site.spark, args.tables).read("compare_pairs"), args.batch)
+
+
+def compare_supplied(site: Installation, args: Arguments) -> DataFrame:
+    """Check and answer the requests that carry two customers."""
+    return serving.compare_supplied(site, Tables(site.spark, args.tables).read("compare_requests"), args.batch)
+
+
+def project(site: Installation, args: Arguments) -> DataFrame:
+    """Project the requested scores over twelve months."""
+    return serving.project_timelines(site, Tables(site.spark, args.tables).read("timeline_requests"), args.batch)
+
+
+def serve(site: Installation, args: Arguments) -> None:
+    """Answer all waiting requests, of every kind."""
+    serving.serve_inbox(site, Tables(site.spark, args.tables), args.batch)
+
+
+def dashboard(site: Installation, args: Arguments) -> object:
+    """Publish and print the overview of the customer base."""
+    return serving.publish_dashboard(site, args.batch).first().asDict(recursive=True)
+
+
+def top_risk(site: Installation, args: Arguments) -> DataFrame:
+    """List the riskiest processed customers, from the scores kept with the model."""
+    return serving.riskiest_customers(site, args.count)
+
+
+def model_info(site: Installation, args: Arguments) -> object:
+    """Print the active model and its kept thresholds, without scoring anyone."""
+    return serving.model_info(site)
+
+
+def reload(site: Installation, args: Arguments) -> object:
+    """Calibrate the active model on the present processed customers, unless it is already."""
+    serving.load_model(site)
+    return serving.model_info(site)
+
+
 def stream(site: Installation, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in an input table."""
     start, table = STREAMS[args.job]
@@ -176,6 +218,13 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("route", choices=ROUTES)
     options.add_argument("tables", help="the folder that holds api_requests.parquet")
 
+    for run in (compare, compare_supplied, project, serve):
+        job(run, batch=True).add_argument("tables", help="the folder that holds the request tables")
+    job(dashboard, batch=True)
+    job(top_risk).add_argument("--count", type=int, default=TOP_CUSTOMERS)
+    job(model_info)
+    job(reload)
+
     streaming, watching = job(stream), job(watch)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("tables", help="the folder that holds the job's input table")
@@ -208,7 +257,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (MissingInput, MissingFeatures, BrokenPackage, NothingToDo) as error:
+    except (MissingInput, MissingFeatures, BrokenPackage, IdCollision, NothingToDo) as error:
         print(f"lapsewatch: {error}", file=sys.stderr)
         return 1
     _present(result, getattr(args, "output", None))
