@@ -48,6 +48,17 @@ def test_estimated_thresholds(spark, small_dir, explained):
     assert_is_quantile(sampled.medium, exact.adjusted_score, 0.7, 4 * math.sqrt(0.21 / 500))
 
 
+def test_sampled_thresholds_keep_their_error_on_a_table_three_times_the_sample(spark, awkward_dir):
+    made_up = cohorts.all_cohorts(spark, cohorts.CohortSizes(30_000, 18_000, 12_000), first_id=1)
+    stored = made_up.selectExpr("*", "1 AS is_processed")
+    explainer = ExplainedModel.against(stored, Tables(spark, awkward_dir).serving_model())
+    exact = explainer.explain(stored).select("adjusted_score").toArrow()[0].to_numpy()
+    found = tiers.sampled_adjusted_tiers(stored, explainer)
+    assert found.n_calibrated == len(exact) == 3 * tiers.CALIBRATION_SAMPLE
+    for threshold, share in ((found.medium, 0.7), (found.high, 0.9), (found.critical, 0.98)):
+        assert_is_quantile(threshold, exact, share, 0.015 + 1 / len(exact))
+
+
 def test_a_sample_too_small_for_importances_is_enlarged(spark, small_dir, explained):
     stored, explainer, exact = explained
     expected = dict(zip((feature.name for feature in FEATURES), np.abs(np.stack(exact.attributions)).mean(axis=0)))
@@ -156,6 +167,28 @@ def test_anomalies_are_of_their_impossible_kind(spark, size, kinds):
     ]
 
 
+def test_anomalies_keep_their_ranges_and_even_shares(spark):
+    generated = cohorts.anomalies(spark, 8000).toArrow().to_pandas()
+    a, b, c, d = (generated[generated.kind == kind] for kind in "ABCD")
+    months_billed = (d.totalcharges / d.monthlycharges).round(6)
+    ranges = [(a.monthlycharges, 90, 120), (a.totalcharges, 400, 600), (c.monthlycharges, 90, 115)]
+    ranges += [(c.totalcharges, 500, 800), (d.monthlycharges, 20, 30), (d.tenure, 10, 39), (months_billed, 10, 39)]
+    for values, low, high in ranges:
+        assert values.between(low, high).all() and (values == values.round(2)).all()
+        expected = pytest.approx([low, (low + high) / 2, high], abs=(high - low) / 18)
+        assert values.quantile([0, 0.5, 1]).tolist() == expected
+    assert (months_billed % 1 == 0).all() and (months_billed == d.tenure).mean() < 0.1
+    evens = [kind.gender == "Male" for kind in (a, b, c, d)]
+    evens += [c.seniorcitizen, d.partner == "Yes", d.dependents == "Yes", d.contract == "One year"]
+    assert [share.mean() for share in evens] == pytest.approx([0.5] * 8, abs=2.5 / math.sqrt(2000))
+    fixed = ["tenure", "contract", "multiplelines", "techsupport", "streamingtv", "paymentmethod"]
+    assert [kind[fixed].drop_duplicates().to_numpy().tolist() for kind in (a, b, c)] == [
+        [[0, "Two year", "Yes", "Yes", "Yes", "Electronic check"]],
+        [[72, "Two year", "No phone service", "No internet service", "No internet service", "Mailed check"]],
+        [[1, "Month-to-month", "No", "No", "Yes", "Electronic check"]],
+    ]
+
+
 def test_held_out_anomalies_rank_as_high_as_under_independent_forests(spark, small_dir):
     """The share of pairs in the right order varies by about 0.03 with the seed, so five forests are averaged."""
     ordinary_only = cohorts.all_cohorts(spark, cohorts.CohortSizes(1500, 500, 0), first_id=1, seed=1)
