@@ -1,8 +1,10 @@
 """Near-duplicate vectors: random-hyperplane hashing in several tables, exact cosines, and connected components.
 
 Identical vectors are folded into one first. Each remaining vector gets a code in every table, from the sides of the
-table's hyperplanes on which it lies, and vectors with the same label and code are compared in tiles. A pair counts
-only in the first table in which it meets. Tasks hand on a count and at most one link per vector, never the pairs.
+table's hyperplanes on which it lies, and vectors with the same label and code meet in tiles. A pair counts only in the
+first table in which it meets, and only if its codes agree in enough bits overall. So it is the codes that are sent to
+every table; a vector itself follows only to the few tiles in which it has such a candidate. Tasks hand on a count and
+at most one link per vector, never the pairs.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.components import connected_components, smallest_reachable, with_components
 from lapsewatch.llm.corpus import one_per_id
-from lapsewatch.llm.kernels.ragged import from_lists, to_lists
+from lapsewatch.llm.kernels.ragged import from_lists, from_strings, to_strings
 from lapsewatch.llm.kernels.words import chunks
 from lapsewatch.llm.tiles import TILE, tiled
 from lapsewatch.operators.joins import look_up
@@ -30,6 +33,17 @@ _COMPARABLE = """
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))
     AND exists(embedding, x -> x != 0)
 """
+_MIN_BITS = 6
+_MIN_HYPERPLANES = 256
+
+
+class Shape(NamedTuple):
+    """Vectors get ``n_codes`` codes of ``bits`` bits, of which the first ``n_tables`` make buckets."""
+
+    n_tables: int
+    bits: int
+    n_codes: int
+    max_differing_bits: int
 
 
 @dataclass(frozen=True)
@@ -42,15 +56,19 @@ class HashingSettings:
 
     threshold: float = 0.93
     miss_rate: float = 1e-4
-    bucket_size: int = 512
+    bucket_size: int = 128
     slice_size: int = 1024
     seed: int = 0
 
-    def shape(self, n_vectors: int) -> tuple[int, int]:
-        """The number of tables, and of hyperplanes in each."""
-        bits = max(4, math.ceil(math.log2(max(1, n_vectors / self.bucket_size))))
-        meets = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return 1 if meets == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-meets)), bits
+    def shape(self, n_vectors: int) -> Shape:
+        """Half the miss rate is spent on pairs that meet in no table, and half on those whose codes differ too much."""
+        parted, allowed = math.acos(self.threshold) / math.pi, self.miss_rate / 2
+        bits = max(_MIN_BITS, math.ceil(math.log2(max(1, n_vectors / self.bucket_size))))
+        n_tables = math.ceil(math.log(allowed) / math.log1p(-((1 - parted) ** bits))) if parted else 1
+        n_codes, by_differing_bits = max(n_tables, -(-_MIN_HYPERPLANES // bits)), np.ones(1)
+        for _ in range(n_codes * bits):
+            by_differing_bits = np.convolve(by_differing_bits, [1 - parted, parted])
+        return Shape(n_tables, bits, n_codes, int(np.searchsorted(by_differing_bits.cumsum(), 1 - allowed)))
 
 
 def near_duplicate_vectors(vectors: DataFrame, settings: HashingSettings = HashingSettings()) -> DataFrame:
@@ -88,57 +106,83 @@ def near_duplicate_vectors(vectors: DataFrame, settings: HashingSettings = Hashi
 def _compare(distinct: DataFrame, settings: HashingSettings) -> DataFrame:
     """For each tile, its linked vectors with the number of their links and one vector that they reach."""
     largest = distinct.groupBy("label").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    hashing = partial(_codes, shape=settings.shape(largest), seed=settings.seed)
+    shape = settings.shape(largest)
+    hashing = partial(_codes, shape=shape, seed=settings.seed)
+    vectors = distinct.selectExpr("original", "struct(label, size(embedding) AS length) AS kind", "embedding")
     # Checkpointed, because the sign of a product that is nearly zero could differ if it were computed again.
-    coded = checkpoint(distinct.select("original", "embedding").mapInArrow(hashing, "original long, codes array<long>"))
-    whole = distinct.drop("digest").join(coded.hint("merge"), "original")
-    members = whole.selectExpr("original", "label", "size(embedding) AS length", "posexplode(codes) AS (nth, code)")
-    members = members.selectExpr("original", "struct(label, length, nth, code) AS group", "1 weight", "int(NULL) side")
-    places = tiled(checkpoint(members), "original", settings.slice_size)
+    coded = checkpoint(vectors.mapInArrow(hashing, vectors.drop("embedding").schema.add("codes", "binary")))
+    width = _code_type(shape).itemsize
+    members = coded.selectExpr("*", f"explode(sequence(0, {shape.n_tables - 1})) AS nth").selectExpr(
+        "original",
+        "codes",
+        f"struct(kind, nth, substring(codes, nth * {width} + 1, {width}) AS code) AS group",
+        "1 AS weight",
+        "int(NULL) AS side",
+    )
+    places = tiled(members, "original", settings.slice_size).select(*TILE, "slice", "original", "codes")
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return tile.take(np.union1d(*_candidates(tile, shape)))
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, settings.threshold)
+        return _links_in_tile(tile, shape, settings.threshold)
 
     return (
-        places.join(whole.drop("label").hint("merge"), "original")
-        .selectExpr(*TILE, "slice", "original", "copies", "embedding", "slice(codes, 1, group.nth) AS earlier_codes")
+        places.groupBy(*TILE)
+        .applyInArrow(screen, places.schema)
+        .join(distinct.select("original", "copies", "embedding").hint("merge"), "original")
         .groupBy(*TILE)
         .applyInArrow(verify, "original long, n_links long, linked_to long")
     )
 
 
+def _code_type(shape: Shape) -> np.dtype:
+    return np.min_scalar_type(2**shape.bits - 1)
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     scaled = matrix.astype(np.float64)
     scaled /= np.abs(scaled).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _codes(batches: Iterator[pa.RecordBatch], shape: tuple[int, int], seed: int) -> Iterator[pa.RecordBatch]:
-    n_tables, bits = shape
+def _codes(batches: Iterator[pa.RecordBatch], shape: Shape, seed: int) -> Iterator[pa.RecordBatch]:
+    """A vector's codes are packed into one binary value, padded to whole 64-bit words."""
     for chunk in chunks(batches, "embedding", 2**18):
         values, offsets = from_lists(chunk["embedding"])
         lengths = np.diff(offsets)
-        codes = np.empty((chunk.num_rows, n_tables), np.int64)
+        codes = np.zeros((chunk.num_rows, shape.n_codes + -shape.n_codes % 8), _code_type(shape))
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            planes = np.random.default_rng([seed, length]).standard_normal((length, n_tables * bits))
+            planes = np.random.default_rng([seed, length]).standard_normal((length, shape.n_codes * shape.bits))
             above = _unit_rows(values[offsets[rows, None] + np.arange(length)]) @ planes > 0
-            codes[rows] = above.reshape(len(rows), n_tables, bits) @ (1 << np.arange(bits))
-        yield pa.record_batch(
-            {"original": chunk["original"], "codes": to_lists(codes.ravel(), np.arange(0, codes.size + 1, n_tables))}
-        )
+            codes[rows, : shape.n_codes] = above.reshape(len(rows), -1, shape.bits) @ (1 << np.arange(shape.bits))
+        packed = to_strings(codes.ravel().view(np.uint8), np.arange(len(codes) + 1) * codes.strides[0])
+        yield chunk.drop_columns("embedding").append_column("codes", packed.cast(pa.binary()))
 
 
-def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    ids, copies, slices = (tile[name].to_numpy() for name in ("original", "copies", "slice"))
-    units = _unit_rows(from_lists(tile["embedding"])[0].reshape(len(ids), -1))
+def _candidates(tile: pa.Table, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows whose codes are close, and which meet in this tile for the first time."""
+    slices, packed = tile["slice"].to_numpy(), from_strings(tile["codes"])[0].reshape(len(tile), -1)
     rows, columns = (np.flatnonzero(slices == tile[name][0].as_py()) for name in ("tile_row", "tile_column"))
-    close = units[rows] @ units[columns].T >= threshold
+    differing = np.zeros((len(rows), len(columns)), np.int32)
+    for words in packed.view(np.uint64).T:
+        differing += np.bitwise_count(words[rows, None] ^ words[columns])
+    close = differing <= shape.max_differing_bits
     left, right = np.nonzero(np.triu(close, 1) if tile["tile_row"][0] == tile["tile_column"][0] else close)
     left, right = rows[left], columns[right]
-    for codes in from_lists(tile["earlier_codes"])[0].reshape(len(ids), -1).T:
+    for codes in packed.view(_code_type(shape)).T[: tile["group"][0]["nth"].as_py()]:
         unmet = codes[left] != codes[right]
         left, right = left[unmet], right[unmet]
+    return left, right
+
+
+def _links_in_tile(tile: pa.Table, shape: Shape, threshold: float) -> pa.Table:
+    ids, copies = tile["original"].to_numpy(), tile["copies"].to_numpy()
+    units = _unit_rows(from_lists(tile["embedding"])[0].reshape(len(ids), -1))
+    left, right = _candidates(tile, shape)
+    linked = (units @ units.T)[left, right] >= threshold
+    left, right = left[linked], right[linked]
     n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     reached = ids[smallest_reachable(len(ids), left, right)]
     return pa.table({"original": ids, "n_links": n_links.astype(np.int64), "linked_to": reached}).filter(n_links > 0)
