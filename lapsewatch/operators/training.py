@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from lapsewatch.errors import NoCustomers
@@ -23,7 +24,7 @@ def fit_model(customers: DataFrame, version: str, settings: ForestSettings = FOR
 
 
 def refit_model(customers: DataFrame, parent: RiskModel, version: str, settings: ForestSettings = FOREST) -> RiskModel:
-    """Grow a new forest on the window of highest ids.
+    """Grow a new forest on the window of highest ids, whose size is fixed and whose scores can thus be collected.
 
     The parent's preparation is kept and its bounds only ever widen, so that scores stay comparable over time.
     """
@@ -32,9 +33,11 @@ def refit_model(customers: DataFrame, parent: RiskModel, version: str, settings:
         raise NoCustomers("there are no customers to refit on")
     window = checkpoint(customers.where(f"id >= {first_id}").hint("rebalance"))
     forests = grow_seeded(window, population, parent.preparation, settings, [settings.seed])
-    model = _with_limits(_as_models(parent.preparation, forests)[0], window, settings)
-    low, high = min(model.global_min, parent.global_min), max(model.global_max, parent.global_max)
-    return replace(model, version=version, global_min=low, global_max=high)
+    (model,) = _as_models(parent.preparation, forests)
+    scores = model.score(window).select("anomaly_score").toArrow()[0].to_numpy()
+    low, high = float(scores.min(initial=parent.global_min)), float(scores.max(initial=parent.global_max))
+    cutoff = float(np.percentile(scores, settings.cutoff_percentile))
+    return replace(model, version=version, cutoff=cutoff, global_min=low, global_max=high)
 
 
 def prepare_and_grow(

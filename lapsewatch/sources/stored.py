@@ -70,7 +70,8 @@ class StoredTable:
         return None
 
     def next_id(self, column: str) -> int:
-        return self._rows(_live(self._commits())).selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]
+        highest = self._rows(_live(self._commits())).select(column).orderBy(F.desc(column)).first()
+        return highest[0] + 1 if highest else 1
 
     def compact(self, max_parts: int = MAX_PARTS) -> None:
         """Rewrite the table as one write if it has grown to more than ``max_parts``, which slow its readers down."""
