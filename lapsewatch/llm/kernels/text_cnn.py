@@ -54,6 +54,9 @@ class TextNetwork:
         self.output = np.full(len(widths), 1 / len(widths), np.float32)
         self.output_bias = np.zeros(1, np.float32)
 
+    def weights(self) -> list[np.ndarray]:
+        return [self.embeddings, self.filters, self.output, self.output_bias]
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text. It does not depend on the other texts."""
         pooled = np.array([self._pool(rows)[0] for rows in self._rows(texts)], np.float64)
@@ -66,7 +69,7 @@ class TextNetwork:
         if not 0 < labels.sum() < len(labels):
             return self
         self._start_from_counts(texts, labels)
-        weights = [self.filters, self.output, self.output_bias]
+        _, *weights = self.weights()
         squares = [np.full_like(weight, 1e-3) for weight in weights]
         epochs = max(self._settings.epochs, self._settings.min_steps * _BATCH_TEXTS // len(labels))
         order = np.concatenate([self._random.permutation(len(labels)) for _ in range(epochs)])
@@ -102,7 +105,8 @@ class TextNetwork:
         certainty = np.clip(2 * evidence / np.log(len(seen) + 2) - 1, 0, 1)
         # The other channels start at random, and the rarer a row, the nearer to zero.
         spread = 0.1 * (marked + clean) / (marked + clean + 200)
-        self.embeddings[seen] = self._random.normal(0, spread[:, None], (len(seen), self.embeddings.shape[1]))
+        for channel in self.embeddings.T[1:]:
+            channel[seen] = self._random.normal(0, spread)
         self.embeddings[seen, 0] = certainty * np.clip(3 * (beyond_chance - 0.5), 0, 1)
         self.filters[:, 0] += np.resize([1, 0], len(self.filters))
 

@@ -18,13 +18,15 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_SIZE) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``size`` bytes or list items in ``column``, which bounds a task's working memory."""
+    """Runs of whole rows with about ``size`` bytes or list items in ``column``, which bounds a task's memory."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
         before = offsets_of(measure(batch[column]).fill_null(0).to_numpy() + 16)[:-1]
         cuts = np.flatnonzero(np.diff(before // size, prepend=-1))
         for first, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and Arrow's allocator would keep what it has freed while they lie idle.
+    pa.default_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,8 +41,8 @@ class PieceCodec:
     def __init__(
         self, normaliser: Normaliser, transducer: Transducer, openings: list[bytes], surfaces: list[bytes], unknown: int
     ):
-        self._normaliser, self._transducer, self._unknown = normaliser, transducer, unknown
-        self._cache = WordCache(self._encode_words)
+        self._normaliser, self._unknown = normaliser, unknown
+        self._cache = WordCache(partial(_encode_words, transducer))
         self._outputs = pa.array(surfaces + openings, pa.large_binary())
         self._speaks = np.array([surface != b"" for surface in surfaces])
 
@@ -67,9 +69,10 @@ class PieceCodec:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
             return pa.array([_STRAY_BYTE.sub("\ufffd", text) for text in escaped], pa.string())
 
-    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
-        parts = chunks([pa.record_batch({"word": words})], "word", _LATTICE_BYTES)
-        return pa.concat_arrays([self._transducer.encode(part["word"]) for part in parts])
+
+def _encode_words(transducer: Transducer, words: pa.LargeBinaryArray) -> pa.ListArray:
+    firsts = np.flatnonzero(np.diff(from_strings(words)[1][:-1] // _LATTICE_BYTES, prepend=-1))
+    return pa.concat_arrays([transducer.encode(words[first:end]) for first, end in pairwise([*firsts, len(words)])])
 
 
 def compile_model(model_file: Path) -> PieceCodec:

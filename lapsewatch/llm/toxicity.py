@@ -1,7 +1,7 @@
 """Scoring documents for toxicity with a small convolutional network, and rejecting them by thresholds per language.
 
-The network is fitted on a bounded sample of the labelled documents and sees nothing but their text. It then scores
-every whole text without a shuffle. Thresholds are calibrated on all labelled documents outside that sample.
+The network is fitted by one task on a bounded sample of the labelled documents, and sees nothing but their text. It
+then scores every whole text without a shuffle. Thresholds are calibrated on all labelled documents outside that sample.
 """
 
 from __future__ import annotations
@@ -9,18 +9,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import one_per_id, per_worker, without
-from lapsewatch.llm.kernels.ragged import whole
 from lapsewatch.llm.kernels.text_cnn import NetworkSettings, TextNetwork
 from lapsewatch.llm.kernels.words import chunks
 from lapsewatch.operators.joins import look_up
 from lapsewatch.session import checkpoint, spread
 
 _STEPS = 100
+_WEIGHTS_PER_ROW = 2**16
 
 
 @dataclass(frozen=True)
@@ -53,9 +54,7 @@ def assess(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = Toxi
     known = usable.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     known = checkpoint(known.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi"))
     sample = _sample(docs, known, settings)
-    examples = sample.toArrow().sort_by("doc_id")
-    network = TextNetwork(settings.network).fit(whole(examples["text"]), examples["toxic"].to_numpy())
-    scored = checkpoint(score(docs, network))
+    scored = checkpoint(score(docs, fit(sample, settings.network)))
     unseen = known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
     thresholds = checkpoint(calibrate(scored.join(unseen.hint("merge"), "doc_id"), settings))
     return (
@@ -70,6 +69,28 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings =
     return without(one_per_id(docs), assess(docs, labels, settings).where("rejected"))
 
 
+def fit(examples: DataFrame, settings: NetworkSettings) -> TextNetwork:
+    """Fit on a bounded table of ``doc_id``, ``text`` and ``toxic``. Only the weights come back from the task."""
+
+    def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = TextNetwork(settings)
+        if arrived := list(batches):
+            arrived = pa.concat_batches(arrived)
+            network.fit(arrived["text"], arrived["toxic"].to_numpy())
+        del arrived
+        pa.default_memory_pool().release_unused()
+        for array, weights in enumerate(network.weights()):
+            for first in range(0, weights.size, _WEIGHTS_PER_ROW):
+                part = weights.ravel()[first : first + _WEIGHTS_PER_ROW]
+                yield pa.record_batch({"array": [array], "first": [first], "weights": [part.tobytes()]})
+
+    gathered = examples.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id")
+    fitted = TextNetwork(settings)
+    for array, first, part in gathered.mapInArrow(fitting, "array long, first long, weights binary").collect():
+        fitted.weights()[array].reshape(-1)[first : first + _WEIGHTS_PER_ROW] = np.frombuffer(part, np.float32)
+    return fitted
+
+
 def score(docs: DataFrame, network: TextNetwork) -> DataFrame:
     """``doc_id``, ``lang`` and the ``score`` of each row's whole text."""
     shipped = per_worker(docs.sparkSession, lambda: network)
