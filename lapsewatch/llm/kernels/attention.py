@@ -5,6 +5,9 @@ distance. Its own embedding plus what it gathers gives a softmax over a few late
 distribution over the whole vocabulary. That mixture is exactly normalised, yet costs one table row per token where a
 softmax over the vocabulary would cost thousands. Attention and embeddings learn by AdaGrad, and the states'
 distributions from expected counts. Logits are in bits.
+
+The last axis of every array runs over the windows of a batch. The other axes are short, and this keeps NumPy's inner
+loops long.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from lapsewatch.llm.kernels.ragged import offsets_of, ranges, sums
 
 _PSEUDO_COUNT = np.float32(0.002)
 _MAX_BITS = np.float32(40)
-_SCORING_WINDOWS = 512
+_SCORING_WINDOWS = 2048
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,10 @@ class ModelSettings:
 
 
 class Windows(NamedTuple):
-    """``tokens`` has a row per window: its inputs and one more. ``scored`` is 0 for the padding after a text's end."""
+    """``tokens`` has a row per window: its inputs and one more. Targets beyond ``n_scored`` are padding."""
 
     tokens: np.ndarray
-    scored: np.ndarray
+    n_scored: np.ndarray
 
     def batches(self, order: np.ndarray, size: int) -> Iterator[Windows]:
         for first in range(0, len(order), size):
@@ -49,14 +52,16 @@ class Windows(NamedTuple):
 
 
 class _Pass(NamedTuple):
+    """Arrays by position, feature and window. ``attention`` has one for each scored position, over those it can see."""
+
+    tokens: np.ndarray
+    scored: np.ndarray
     inputs: np.ndarray
-    current: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
+    attention: list[np.ndarray]
     gathered: np.ndarray
     states: np.ndarray
     joint: np.ndarray
-    likelihood: np.ndarray
 
 
 class AttentionModel:
@@ -72,7 +77,6 @@ class AttentionModel:
         self.weights[vocabulary:] *= 0.2
         self.counts = random.exponential(0.05, (vocabulary, width)).astype(np.float32)
         self.squares = np.ones(len(self.weights), np.float32)
-        self._distances = np.arange(window - settings.stride, window)[:, None] - np.arange(window)
         self.rescale_counts(1)
 
     def rescale_counts(self, factor: float) -> None:
@@ -87,94 +91,103 @@ class AttentionModel:
         padded = np.full(firsts[-1] + window + 1, self._end_id, np.int32)
         padded[ranges(firsts[:-1] + lead, lengths)] = ids
         skipped = stride * ranges(np.zeros_like(n_windows), n_windows)
-        tokens = np.lib.stride_tricks.sliding_window_view(padded, window + 1)[np.repeat(firsts[:-1], n_windows) + skipped]
-        scored = np.arange(stride) < (np.repeat(lengths, n_windows) - skipped)[:, None]
-        return Windows(tokens, scored.astype(np.float32)), offsets_of(n_windows)
+        starts = np.repeat(firsts[:-1], n_windows) + skipped
+        tokens = np.lib.stride_tricks.sliding_window_view(padded, window + 1)[starts]
+        return Windows(tokens, np.repeat(lengths, n_windows) - skipped), offsets_of(n_windows)
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text, the sum over all its tokens."""
         windows, bounds = self.windows(ids, offsets)
-        parts = [
-            np.einsum("ws,ws->w", np.log2(self._forward(batch).likelihood).reshape(batch.scored.shape), batch.scored)
-            for batch in windows.batches(np.arange(bounds[-1]), _SCORING_WINDOWS)
-        ]
+        passes = map(self._forward, windows.batches(np.arange(bounds[-1]), _SCORING_WINDOWS))
+        parts = [(np.log2(seen.joint.sum(axis=1)) * seen.scored).sum(axis=0) for seen in passes]
         return sums(np.concatenate([np.zeros(0), *parts]), bounds) * np.log10(2)
 
     def step(self, batch: Windows) -> None:
         """Learn from some windows."""
-        posterior, at_inputs, at_maps = self.gradients(batch)
-        tokens, expected = self._by_token(batch.tokens[:, -self._settings.stride :].ravel(), posterior)
-        self.counts[tokens] += expected
+        (targets, expected), (inputs, at_embeddings), at_maps = self.gradients(batch)
+        self.counts[targets] = self.counts.take(targets, axis=0) + expected
         self._totals += expected.sum(axis=0)
-        tokens, at_embeddings = self._by_token(batch.tokens[:, :-1].ravel(), at_inputs)
-        self._descend(tokens, at_embeddings, self._settings.learning_rate)
+        self._descend(inputs, at_embeddings, self._settings.learning_rate)
         self._descend(np.arange(self.vocabulary, len(self.weights)), at_maps, self._settings.learning_rate / 8)
 
-    def gradients(self, batch: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each target's posterior over states, and the gradients of the loss in bits at the inputs and at the maps."""
-        seen, (to_query, to_value, _), width = self._forward(batch), self._maps(), self._settings.width
-        scored = batch.scored.reshape(-1, 1)
-        posterior = seen.joint * (scored / seen.likelihood[:, None])
-        at_logits = seen.states * scored - posterior
-        at_gathered = (at_logits @ to_value.T).reshape(seen.queries.shape)
-        at_scores = at_gathered @ seen.inputs.transpose(0, 2, 1)
-        at_scores -= _row_sums(at_scores * seen.attention)
-        at_scores *= seen.attention
-        at_scores *= np.float32(np.log(2))
-        at_queries = (at_scores @ seen.inputs).reshape(-1, width)
-        at_inputs = seen.attention.transpose(0, 2, 1) @ at_gathered
-        at_inputs += at_scores.transpose(0, 2, 1) @ seen.queries
-        at_inputs[:, -self._settings.stride :] += (at_logits + at_queries @ to_query.T).reshape(seen.queries.shape)
-        n_biases = self.weights[self.vocabulary + 2 * width :].size
-        at_biases = np.bincount(self._distances.clip(0).ravel(), at_scores.sum(axis=0).ravel(), n_biases)
-        at_maps = [seen.current.T @ at_queries, seen.gathered.T @ at_logits, at_biases.reshape(-1, width)]
-        return posterior, at_inputs.reshape(-1, width), np.concatenate(at_maps, dtype=np.float32)
+    def gradients(self, batch: Windows) -> tuple[tuple, tuple, np.ndarray]:
+        """The target tokens with their expected counts, the input tokens with their gradients, and that of the maps."""
+        seen, (to_query, to_value, biases), stride = self._forward(batch), self._maps(), self._settings.stride
+        posterior = seen.joint * (seen.scored / seen.joint.sum(axis=1))[:, None]
+        at_logits = seen.states * seen.scored[:, None] - posterior
+        at_gathered, at_queries = to_value @ at_logits, np.empty_like(at_logits)
+        at_inputs, at_biases = np.zeros_like(seen.inputs), np.zeros_like(biases)
+        # An input acts as a key and as a value; these are its weights in the two roles for each position that sees it.
+        roles = np.empty((len(seen.inputs), stride, 2, len(batch.tokens)), np.float32)
+        for place, attention in enumerate(seen.attention):
+            visible = seen.inputs[: len(attention)]
+            at_scores = np.einsum("kfw,fw->kw", visible, at_gathered[place])
+            at_scores -= np.einsum("kw,kw->w", at_scores, attention)
+            at_scores *= attention
+            at_scores *= np.float32(np.log(2))
+            np.einsum("kfw,kw->fw", visible, at_scores, out=at_queries[place])
+            at_biases[: len(attention)] += np.einsum("kw->k", at_scores)[::-1]
+            roles[: len(attention), place, 0], roles[: len(attention), place, 1] = at_scores, attention
+        senders = np.stack([seen.queries, at_gathered], axis=1)
+        for place, at_input in enumerate(at_inputs):
+            later = slice(max(0, place - len(at_inputs) + stride), None)
+            np.einsum("prw,prfw->fw", roles[place, later], senders[later], out=at_input)
+        at_inputs[-stride:] += at_logits + to_query @ at_queries
+        at_maps = [
+            (seen.inputs[-stride:] @ at_queries.transpose(0, 2, 1)).sum(axis=0),
+            (seen.gathered @ at_logits.transpose(0, 2, 1)).sum(axis=0),
+            at_biases.reshape(-1, self._settings.width),
+        ]
+        expected = self._by_token(seen.tokens[-stride:], posterior)
+        return expected, self._by_token(seen.tokens[:-1], at_inputs), np.concatenate(at_maps)
 
     def _maps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         maps, width = self.weights[self.vocabulary :], self._settings.width
         return maps[:width], maps[width : 2 * width], maps[2 * width :].ravel()
 
     def _forward(self, batch: Windows) -> _Pass:
-        (to_query, to_value, biases), width, stride = self._maps(), self._settings.width, self._settings.stride
-        inputs = self.weights.take(batch.tokens[:, :-1], axis=0)
-        current = inputs[:, -stride:].reshape(-1, width)
-        queries = (current @ to_query).reshape(-1, stride, width)
-        scores = queries @ inputs.transpose(0, 2, 1)
-        np.clip(scores, -_MAX_BITS, _MAX_BITS, out=scores)
-        scores += np.where(self._distances >= 0, biases[self._distances], 0)
-        attention = _softmax(scores, mask=(self._distances >= 0).astype(np.float32))
-        gathered = (attention @ inputs).reshape(-1, width)
-        logits = gathered @ to_value
-        logits += current
-        states = _softmax(np.clip(logits, -_MAX_BITS, _MAX_BITS, out=logits))
-        joint = self.counts.take(batch.tokens[:, -stride:], axis=0).reshape(len(inputs), -1)
+        (to_query, to_value, biases), stride = self._maps(), self._settings.stride
+        tokens = np.ascontiguousarray(batch.tokens.T, np.int64)
+        inputs = _rows_of(self.weights, tokens[:-1])
+        queries, attention = to_query.T @ inputs[-stride:], []
+        gathered = np.empty_like(queries)
+        for place in range(stride):
+            # The causal mask: the inputs after a position are left out of its softmax.
+            visible = inputs[: len(inputs) - stride + place + 1]
+            scores = np.einsum("kfw,fw->kw", visible, queries[place])
+            scores += biases[: len(visible), None][::-1]
+            attention.append(_softmax(scores))
+            np.einsum("kfw,kw->fw", visible, scores, out=gathered[place])
+        logits = to_value.T @ gathered
+        logits += inputs[-stride:]
+        states, joint = _softmax(logits), _rows_of(self.counts, tokens[-stride:])
         joint += _PSEUDO_COUNT
-        joint *= np.tile(1 / self._totals, stride)
-        joint = joint.reshape(-1, width)
+        joint *= 1 / self._totals[:, None]
         joint *= states
-        return _Pass(inputs, current, queries, attention, gathered, states, joint, _row_sums(joint).ravel())
-
-    def _by_token(self, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct tokens, and for each the sum of its rows."""
-        order = np.argsort(tokens.astype(np.min_scalar_type(self.vocabulary)), kind="stable")
-        ordered = tokens[order]
-        firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        return ordered[firsts], np.add.reduceat(rows.take(order, axis=0), firsts)
+        scored = (np.arange(stride)[:, None] < batch.n_scored).astype(np.float32)
+        return _Pass(tokens, scored, inputs, queries, attention, gathered, states, joint)
+
+    def _by_token(self, tokens: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct tokens, and for each a row with the sums of its values."""
+        present, places = np.zeros(self.vocabulary, bool), np.empty(self.vocabulary, np.int64)
+        present[tokens] = True
+        distinct = np.flatnonzero(present)
+        places[distinct] = np.arange(len(distinct))
+        places = places[tokens.ravel()]
+        by_feature = np.ascontiguousarray(values.transpose(1, 0, 2), np.float64)
+        return distinct, np.array([np.bincount(places, feature.ravel()) for feature in by_feature], np.float32).T
 
     def _descend(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        self.squares[rows] += _row_sums(gradient**2).ravel() / gradient.shape[1]
-        self.weights[rows] -= gradient * (rate / np.sqrt(self.squares[rows]))[:, None]
+        self.squares[rows] += (gradient**2).mean(axis=1)
+        self.weights[rows] = self.weights.take(rows, axis=0) - gradient * (rate / np.sqrt(self.squares[rows]))[:, None]
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, which is kept. For short rows a product with ones is far faster than ``sum``."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+def _rows_of(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(table.take(tokens, axis=0).transpose(0, 2, 1))
 
 
-def _softmax(bits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """In place, over the last axis."""
-    np.exp2(bits, out=bits)
-    if mask is not None:
-        bits *= mask
-    bits *= 1 / _row_sums(bits)
+def _softmax(bits: np.ndarray) -> np.ndarray:
+    """In place, over the last axis but one."""
+    np.exp2(bits.clip(-_MAX_BITS, _MAX_BITS, out=bits), out=bits)
+    bits *= 1 / bits.sum(axis=-2, keepdims=True)
     return bits

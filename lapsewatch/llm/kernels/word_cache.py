@@ -8,37 +8,70 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lapsewatch.llm.kernels.ragged import from_lists
+from lapsewatch.llm.kernels.ragged import from_lists, from_strings
+from lapsewatch.llm.kernels.words import span_hashes
 
 CACHE_BYTES = 24 * 2**20
 
 
+class WordTable:
+    """Distinct words, numbered in the order in which they were added. It is a hash table that is probed in bulk."""
+
+    def __init__(self, words: pa.LargeBinaryArray):
+        self.words, self._hashes, self._slots = words[:0], np.zeros(0, np.uint32), np.full(1, -1, np.int32)
+        self.add(words)
+
+    def find(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        """Each word's number, or -1. Hashes only point the way; a match is decided by the bytes."""
+        hashes, numbers, asking, step = _hashes(words), np.full(len(words), -1), np.arange(len(words)), 0
+        while len(asking):
+            held = self._slots[(hashes[asking] + step) & (len(self._slots) - 1)]
+            asking, held, step = asking[held >= 0], held[held >= 0], step + 1
+            alike = np.flatnonzero(self._hashes[held] == hashes[asking])
+            equal = pc.equal(self.words.take(held[alike]), words.take(asking[alike]))
+            matches = alike[equal.to_numpy(zero_copy_only=False)]
+            numbers[asking[matches]], asking = held[matches], np.delete(asking, matches)
+        return numbers
+
+    def add(self, words: pa.LargeBinaryArray) -> None:
+        unplaced, step = len(self.words) + np.arange(len(words)), 0
+        self.words, self._hashes = pa.concat_arrays([self.words, words]), np.append(self._hashes, _hashes(words))
+        if 3 * len(self.words) > len(self._slots):
+            self._slots = np.full(2 ** (3 * len(self.words)).bit_length(), -1, np.int32)
+            unplaced = np.arange(len(self.words))
+        while len(unplaced):
+            slots = (self._hashes[unplaced] + step) & (len(self._slots) - 1)
+            free = self._slots[slots] < 0
+            self._slots[slots[free]] = unplaced[free]
+            unplaced, step = unplaced[self._slots[slots] != unplaced], step + 1
+
+
 class WordCache:
-    """Remembers the ids that ``encode`` gives to words. When full, it forgets those that have not come up again."""
+    """Remembers the ids that ``encode`` gives to words. When full, it keeps some of those that have come up again."""
 
     def __init__(self, encode: Callable[[pa.LargeBinaryArray], pa.ListArray], capacity: int = CACHE_BYTES):
         self._encode, self._capacity = encode, capacity
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._known, self._ids = WordTable(pa.array([], pa.large_binary())), pa.array([], pa.list_(pa.int32()))
         self._reused = np.zeros(0, bool)
 
     def ids(self, words: pa.LargeBinaryArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that were cut into ``words`` at ``offsets``, and the offsets of the texts among the ids."""
-        if self._words.nbytes > self._capacity:
-            self._words, self._ids = self._words.filter(self._reused), self._ids.filter(self._reused)
-            self._reused = np.zeros(len(self._words), bool)
+        if self._known.words.nbytes > self._capacity:
+            kept = np.flatnonzero(self._reused)[: len(self._reused) // 2]
+            self._known, self._ids = WordTable(self._known.words.take(kept)), self._ids.take(kept)
+            self._reused = np.zeros(len(kept), bool)
         coded = words.dictionary_encode()
-        wanted_as = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        self._reused[known] = True
-        entries = np.full(len(coded.dictionary), -1)
-        entries[wanted_as[known]] = known
+        entries = self._known.find(coded.dictionary)
+        self._reused[entries[entries >= 0]] = True
         if len(new := np.flatnonzero(entries < 0)):
-            entries[new] = len(self._words) + np.arange(len(new))
-            fresh = coded.dictionary.take(new)
-            self._words, self._ids, self._reused = (
-                pa.concat_arrays([self._words, fresh]),
-                pa.concat_arrays([self._ids, self._encode(fresh)]),
-                np.append(self._reused, np.zeros(len(new), bool)),
-            )
-        ids, word_offsets = from_lists(self._ids.take(entries[coded.indices.to_numpy()]))
+            entries[new], fresh = len(self._ids) + np.arange(len(new)), coded.dictionary.take(new)
+            self._ids = pa.concat_arrays([self._ids, self._encode(fresh)])
+            self._reused = np.append(self._reused, np.zeros(len(new), bool))
+            self._known.add(fresh)
+        ids, word_offsets = from_lists(self._ids.take(entries).take(coded.indices))
         return ids, word_offsets[offsets]
+
+
+def _hashes(words: pa.LargeBinaryArray) -> np.ndarray:
+    data, offsets = from_strings(words)
+    return span_hashes(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)).astype(np.uint32)

@@ -45,7 +45,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, lower: bool = False, separates: Callable[[np.ndarray], np.ndarray] = is_space):
         data, bounds = from_strings(pc.ascii_lower(texts) if lower else texts)
-        # A space before each text keeps texts apart; those at the end let any word be read eight bytes at a time.
+        # A space before each text keeps texts apart, and those at the end are for ``span_hashes``.
         self._data = np.insert(data, np.append(bounds[:-1], [len(data)] * 8), 0x20)
         self._solid = ~separates(self._data)
         edges = np.flatnonzero(self._solid[1:] != self._solid[:-1]) + 1
@@ -63,22 +63,26 @@ class Words:
 
     def hashes(self, seed: int = 1, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of every word, or of its first bytes. Different seeds give independent hashes."""
-        eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
         lengths = self._lengths if first_bytes is None else np.minimum(self._lengths, first_bytes)
-        salt = scramble(np.array([seed], np.uint64))
-
-        def hashed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            content = eights[starts] & _LOW_BYTES[np.minimum(remaining, 8)]
-            return scramble(scramble(content ^ salt) + remaining.view(np.uint64) * _ODD)
-
-        result = hashed(self._starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        if len(long):
-            more = (lengths[long] - 1) // 8
-            skipped = 8 * ranges(np.ones_like(more), more)
-            parts = hashed(np.repeat(self._starts[long], more) + skipped, np.repeat(lengths[long], more) - skipped)
-            result[long] += np.add.reduceat(parts, offsets_of(more)[:-1])
-        return result
+        return span_hashes(self._data, self._starts, lengths, seed)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = 1) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. Spans are read eight bytes at a time, so eight more must follow the last."""
+    eights, salt = np.ndarray(len(data) - 7, "<u8", data, strides=1), scramble(np.array([seed], np.uint64))
+
+    def hashed(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        content = eights[at] & _LOW_BYTES[np.minimum(remaining, 8)]
+        return scramble(scramble(content ^ salt) + remaining.view(np.uint64) * _ODD)
+
+    result = hashed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    if len(long):
+        more = (lengths[long] - 1) // 8
+        skipped = 8 * ranges(np.ones_like(more), more)
+        parts = hashed(np.repeat(starts[long], more) + skipped, np.repeat(lengths[long], more) - skipped)
+        result[long] += np.add.reduceat(parts, offsets_of(more)[:-1])
+    return result
 
 
 def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

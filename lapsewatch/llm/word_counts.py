@@ -8,12 +8,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import Scratch, per_worker
 from lapsewatch.llm.kernels.ragged import row_numbers, sums, whole
+from lapsewatch.llm.kernels.word_cache import WordTable
 from lapsewatch.llm.kernels.words import CHUNK_SIZE, Words, chunks
 
 # At most so many words of at most so many bytes are broadcast, which is 16 MB at the very most.
@@ -22,7 +22,7 @@ _COMMON_WORD_BYTES = 48
 
 
 def unigram_scores(texts: DataFrame, scratch: Scratch, common_words: int = COMMON_WORDS) -> DataFrame:
-    """For each row of ``doc_id``, ``text`` and ``held_out``: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
+    """Per row of ``doc_id``, ``text`` and ``held_out``: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
 
     Tokens are the lower-cased words and then one end. The score sums log10((c + 1) / (N + V + 1)) over them, where
     the rows that are not held out have N tokens of V kinds and c of this one. Tasks look up the commonest words
@@ -33,11 +33,13 @@ def unigram_scores(texts: DataFrame, scratch: Scratch, common_words: int = COMMO
     counts = scratch.store(counted.groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
     n_words, n_kinds = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     n_ends = training.count()
-    short = counts.where(f"octet_length(word) <= {_COMMON_WORD_BYTES}")
-    common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    listed = _commonest(counts.where(f"octet_length(word) <= {_COMMON_WORD_BYTES}"), common_words).toArrow()
+    common = per_worker(
+        texts.sparkSession,
+        lambda: (WordTable(whole(listed["word"]).cast(pa.large_binary())), listed["count"].to_numpy()),
+    )
     parts = texts.select("doc_id", "text").mapInArrow(
-        partial(_look_up_common, common=per_worker(texts.sparkSession, lambda: common)),
-        "doc_id long, word binary, n_words long, n_known long, logs double",
+        partial(_look_up_common, common=common), "doc_id long, word binary, n_words long, n_known long, logs double"
     )
     # Words begin with a space, so a document's own row matches none, and its id spreads such rows evenly.
     keyed = parts.withColumn("word", F.expr("coalesce(word, binary(string(doc_id)))"))
@@ -56,22 +58,29 @@ def unigram_scores(texts: DataFrame, scratch: Scratch, common_words: int = COMMO
     )
 
 
+def _commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """The words above the lowest count that leaves at most ``limit``. N tokens have under sqrt(2N) different counts."""
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit + 1)
+    values, n_words = (column.to_numpy() for column in histogram.toArrow().columns)
+    return counts.where(F.col("count") > int(values[n_words.cumsum() > limit].max(initial=0)))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, size=4 * CHUNK_SIZE):
         words, counts = Words(chunk["text"], lower=True).spaced().value_counts().flatten()
         yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
 
-def _look_up_common(batches: Iterator[pa.RecordBatch], common: Callable[[], pa.Table]) -> Iterator[pa.RecordBatch]:
+def _look_up_common(batches: Iterator[pa.RecordBatch], common: Callable[[], tuple]) -> Iterator[pa.RecordBatch]:
     """A row per document with the sums over its common words, and a row for each other word in it."""
-    listed, listed_counts = whole(common()["word"]).cast(pa.large_binary()), common()["count"].to_numpy()
+    listed, listed_counts = common()
     for chunk in chunks(batches):
         words = Words(chunk["text"], lower=True)
         spaced = words.spaced()
         coded = spaced.dictionary_encode()
-        wanted_as = pc.index_in(listed, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        counts = np.zeros(len(coded.dictionary), np.int64)
-        counts[wanted_as[wanted_as >= 0]] = listed_counts[wanted_as >= 0]
+        entries = listed.find(coded.dictionary)
+        counts = np.zeros(len(entries), np.int64)
+        counts[entries >= 0] = listed_counts[entries[entries >= 0]]
         codes = coded.indices.to_numpy()
         others = np.flatnonzero((counts == 0)[codes])
         owners = row_numbers(words.offsets)[others]
