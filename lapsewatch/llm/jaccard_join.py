@@ -10,7 +10,8 @@
 4. All other candidates, between two such families or among strays, are handled in tiles of bounded size: first by
    small sketches, which rule out most of them, and then by their whole sets (see ``kernels.overlaps``).
 
-So every link that could join two components is tested. Shingles are compared by 64-bit hashes.
+So every link that could join two components is tested. Shingles are compared by 64-bit hashes. Joins on a
+signature or a leader are plain sort-merge joins of stored tables, whose hot keys Spark splits among tasks.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from lapsewatch.session import checkpoint
 
 _BYTES_PER_WORD = 6
 _SKETCHES_PER_SET = 8
+_STEPS_PER_DOUBLING = 6
 
 
 @dataclass(frozen=True)
@@ -133,29 +135,31 @@ def _sign(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     frequent = checkpoint(postings.groupBy("shingle").count().where(f"count > {settings.class_limits[0]}"))
     columns = "doc_id long, typical double, signatures array<long>, sketch array<long>"
+    # The count takes the place of the hash's last byte, on a logarithmic scale, so that a token stays a single number.
+    token = f"(shingle & -256) | least(int({_STEPS_PER_DOUBLING} * log2(coalesce(count, 1))), 255)"
     return (
         look_up(postings, [frequent], ["doc_id"])
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("shingle", F.coalesce("count", F.lit(1)).alias("count"))).alias("counted"))
-        .select("doc_id", F.col("counted.shingle").alias("shingles"), F.col("counted.count").alias("counts"))
+        .agg(F.expr(f"collect_list({token}) AS tokens"))
         .mapInArrow(partial(_signatures, settings=settings), columns)
-        .selectExpr("doc_id", "shiftleft(bigint(256 * typical), 32) + hash(doc_id) AS priority", "signatures", "sketch")
+        .selectExpr("doc_id", "shiftleft(bigint(64 * typical), 32) + hash(doc_id) AS priority", "signatures", "sketch")
     )
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "shingles", 2**18):
-        (shingles, offsets), (counts, _) = from_lists(chunk["shingles"]), from_lists(chunk["counts"])
+    for chunk in chunks(batches, "tokens", 2**18):
+        tokens, offsets = from_lists(chunk["tokens"])
+        hashes, counts = tokens >> 8, 2 ** (((tokens & 255) + 0.5) / _STEPS_PER_DOUBLING)
         found = [
-            signatures(shingles[first:end], counts[first:end], settings.percent, settings.class_limits)
+            signatures(hashes[first:end], counts[first:end], settings.percent, settings.class_limits)
             for first, end in pairwise(offsets)
         ]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "typical": sums(np.log(counts), offsets) / np.sqrt(np.diff(offsets)),
+                "typical": sums(tokens & 255, offsets) / np.sqrt(np.diff(offsets)),
                 "signatures": pa.array(found, pa.list_(pa.int64())),
-                "sketch": overlaps.sketches(shingles, offsets),
+                "sketch": overlaps.sketches(hashes, offsets),
             }
         )
 
@@ -166,12 +170,12 @@ def _families(sets: DataFrame, signed: DataFrame, settings: JoinSettings) -> Dat
     buckets = postings.groupBy("signature").agg(
         F.max_by("doc_id", "priority").alias("leader"), F.max("priority").alias("priority"), F.count("*").alias("docs")
     )
-    offers = look_up(postings.drop("priority"), [checkpoint(buckets.where("docs > 1").drop("docs"))], ["doc_id"])
-    best = F.max_by("leader", "priority").alias("leader")
-    led = checkpoint(offers.where("leader IS NOT NULL").groupBy("doc_id").agg(best))
+    buckets = checkpoint(buckets.where("docs > 1").drop("docs"))
+    offers = postings.drop("priority").join(buckets.hint("merge"), "signature")
+    led = checkpoint(offers.groupBy("doc_id").agg(F.max_by("leader", "priority").alias("leader")))
     others = led.where("doc_id != leader")
     leaders = only(sets.toDF("leader", "leader_size", "leader_shingles"), others.select("leader").distinct(), "leader")
-    paired = look_up(sets.join(broadcast_if_small(others), "doc_id"), [leaders], ["doc_id"])
+    paired = sets.join(broadcast_if_small(others), "doc_id").join(leaders.hint("merge"), "leader")
     shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
     follows = settings.similar(shared, F.col("size"), F.col("leader_size"))
     own_leaders = led.where("doc_id = leader").selectExpr("doc_id", "struct(leader, true AS follows) AS family")
@@ -195,7 +199,7 @@ def _open_candidates(signed: DataFrame, families: DataFrame, settings: JoinSetti
         F.count("*").alias("docs"), F.min("size").alias("smallest"), F.max("largest_partner").alias("accepts")
     )
     return (
-        postings.join(broadcast_if_small(checkpoint(rivals)), "signature")
+        postings.join(checkpoint(rivals).hint("merge"), "signature")
         .where("(family != rival OR (NOT family.follows AND docs > 1)) AND smallest <= largest_partner")
         .where("size <= accepts")
         .selectExpr(

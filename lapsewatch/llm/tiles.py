@@ -10,6 +10,8 @@ from lapsewatch.session import checkpoint
 
 TILE = ("group", "tile_row", "tile_column")
 
+_SLICE_MEMBERS = 2000
+
 
 def tiled(members: DataFrame, key: str, capacity: int) -> DataFrame:
     """Repeat each member for every tile that it takes part in. Groups of one have no tiles.
@@ -17,14 +19,15 @@ def tiled(members: DataFrame, key: str, capacity: int) -> DataFrame:
     ``members`` has the id column ``key``, ``group``, ``weight`` and ``side``. Where a group's sides are 0 and 1, every
     member of one side meets every member of the other in exactly one tile. Where they are null, any two members meet,
     and count as meeting only in the tile whose row and column are their own two slices. The result adds ``slice`` and
-    the columns ``TILE``; a slice weighs about ``capacity`` at most.
+    the columns ``TILE``; a slice weighs about ``capacity`` at most, and has at most about 2,000 members however light.
     """
+    share = f"greatest(weight / {capacity}, {1 / _SLICE_MEMBERS}D)"
     shapes = checkpoint(
         members.groupBy("group")
         .agg(
             F.count("*").alias("members"),
-            F.expr(f"int(ceil(sum(if(side = 1, 0, weight)) / {capacity})) AS n_rows"),
-            F.expr(f"int(ceil(sum(if(side = 0, 0, weight)) / {capacity})) AS n_columns"),
+            F.expr(f"int(ceil(sum(if(side = 1, 0, {share})))) AS n_rows"),
+            F.expr(f"int(ceil(sum(if(side = 0, 0, {share})))) AS n_columns"),
         )
         .where("members > 1 AND n_rows > 0 AND n_columns > 0")
         .drop("members")
