@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import text_bytes, texts_of
 from lapsewatch.llm.kernels.ragged import from_lists, from_strings, offsets_of, row_numbers, to_lists, to_strings
@@ -66,8 +65,7 @@ def remove_repeats(docs: DataFrame, cover: Cover = Cover()) -> DataFrame:
     texts = texts.repartition(tasks, "doc_id")
 
     def with_places(findings: DataFrame) -> DataFrame:
-        listed = findings.where("size(places) > 0").select("doc_id", "places").repartition(tasks, "doc_id")
-        places = listed.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+        places = findings.where("size(places) > 0").select("doc_id", "places").repartition(tasks, "doc_id")
         return texts.join(places.hint("merge"), "doc_id", "left").sortWithinPartitions("doc_id")
 
     n_words = n_bytes // _BYTES_PER_WORD
