@@ -16,7 +16,7 @@ signature or a leader are plain sort-merge joins of stored tables, whose hot key
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -35,12 +35,15 @@ from lapsewatch.llm.kernels.words import Words, chunks, window_hashes
 from lapsewatch.llm.repeats import Marks, repeated_marks, short_marks
 from lapsewatch.llm.tiles import TILE, tiled
 from lapsewatch.operators.joins import broadcast_if_small, look_up
-from lapsewatch.session import checkpoint
+from lapsewatch.session import checkpoint, task_count
 
 _BYTES_PER_WORD = 6
 _SKETCHES_PER_SET = 8
 _STEPS_PER_DOUBLING = 6
 
+# Checkpoints an intermediate table. All are smaller than the texts, so they are read back by no more tasks than those.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -72,17 +75,22 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     with the greatest of their texts, and other columns are ignored. An empty table gives no rows.
     """
     texts = texts_of(docs)
-    census = checkpoint(_census(texts, settings))
+    tasks = task_count(texts)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return checkpoint(rows).coalesce(tasks)
+
+    census = keep(_census(texts, keep, settings))
     hopeful = census.where(f"doc_id = original AND n_shared > 0 AND 100 * n_shared >= {settings.percent} * n_shingles")
     with Scratch(docs.sparkSession) as scratch:
         shingling = partial(_sets, width=settings.shingle_words)
         sets = only(texts, hopeful).mapInArrow(shingling, "doc_id long, size long, shingles array<long>")
         sets = scratch.store(sets, "sets")
-        signed = scratch.store(_sign(sets, settings), "signatures")
-        families = checkpoint(_families(sets, signed, settings))
+        signed = scratch.store(_sign(sets, keep, settings), "signatures")
+        families = keep(_families(sets, signed, keep, settings).join(hopeful.hint("merge"), "doc_id"))
         links = families.where("family.follows").select("doc_id", "family.leader")
-        members = checkpoint(_open_candidates(signed, families.join(hopeful.hint("merge"), "doc_id"), settings))
-        components = connected_components(links.union(_remaining_links(sets, signed, members, settings)))
+        members = keep(_open_candidates(signed, families, keep, settings))
+        components = connected_components(links.union(_remaining_links(sets, signed, members, keep, settings)))
     return with_components(census, "original", components, "doc_id").select("doc_id", "n_shingles", "component_id")
 
 
@@ -113,11 +121,11 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.record_batch({"doc_id": chunk["doc_id"], "size": np.diff(offsets), "shingles": shingles})
 
 
-def _census(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+def _census(texts: DataFrame, keep: Keep, settings: JoinSettings) -> DataFrame:
     """Per document: ``n_shingles``, at most how many of them others have, and the first id with the same text."""
-    digests = checkpoint(texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes"))
+    digests = keep(texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes"))
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    originals = look_up(digests, [checkpoint(copied.where("copies > 1").drop("copies"))], ["doc_id"])
+    originals = look_up(digests, [keep(copied.where("copies > 1").drop("copies"))], ["doc_id"])
     n_words = digests.selectExpr("coalesce(sum(bytes), 0)").first()[0] // _BYTES_PER_WORD
     marking = partial(_shingle_marks, width=settings.shingle_words)
     findings = repeated_marks(texts.sortWithinPartitions("doc_id"), marking, n_words, spare_first=False)
@@ -130,10 +138,10 @@ def _census(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _sign(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _sign(sets: DataFrame, keep: Keep, settings: JoinSettings) -> DataFrame:
     """Each document's ``signatures`` and ``sketch``, and a ``priority`` that is highest for the most typical."""
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    frequent = checkpoint(postings.groupBy("shingle").count().where(f"count > {settings.class_limits[0]}"))
+    frequent = keep(postings.groupBy("shingle").count().where(f"count > {settings.class_limits[0]}"))
     columns = "doc_id long, typical double, signatures array<long>, sketch array<long>"
     # The count takes the place of the hash's last byte, on a logarithmic scale, so that a token stays a single number.
     token = f"(shingle & -256) | least(int({_STEPS_PER_DOUBLING} * log2(coalesce(count, 1))), 255)"
@@ -164,15 +172,15 @@ def _signatures(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> It
         )
 
 
-def _families(sets: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
+def _families(sets: DataFrame, signed: DataFrame, keep: Keep, settings: JoinSettings) -> DataFrame:
     """For each document that has a candidate, its ``family``: its leader, and whether it follows that."""
     postings = signed.select("doc_id", "priority", F.explode("signatures").alias("signature"))
     buckets = postings.groupBy("signature").agg(
         F.max_by("doc_id", "priority").alias("leader"), F.max("priority").alias("priority"), F.count("*").alias("docs")
     )
-    buckets = checkpoint(buckets.where("docs > 1").drop("docs"))
+    buckets = keep(buckets.where("docs > 1").drop("docs"))
     offers = postings.drop("priority").join(buckets.hint("merge"), "signature")
-    led = checkpoint(offers.groupBy("doc_id").agg(F.max_by("leader", "priority").alias("leader")))
+    led = keep(offers.groupBy("doc_id").agg(F.max_by("leader", "priority").alias("leader")))
     others = led.where("doc_id != leader")
     leaders = only(sets.toDF("leader", "leader_size", "leader_shingles"), others.select("leader").distinct(), "leader")
     paired = sets.join(broadcast_if_small(others), "doc_id").join(leaders.hint("merge"), "leader")
@@ -182,24 +190,24 @@ def _families(sets: DataFrame, signed: DataFrame, settings: JoinSettings) -> Dat
     return paired.select("doc_id", F.struct("leader", follows.alias("follows")).alias("family")).union(own_leaders)
 
 
-def _open_candidates(signed: DataFrame, families: DataFrame, settings: JoinSettings) -> DataFrame:
+def _open_candidates(signed: DataFrame, families: DataFrame, keep: Keep, settings: JoinSettings) -> DataFrame:
     """Members for ``tiled``: each document, once for every family in which it has a candidate still to be verified.
 
     A document shares at most ``n_shared`` shingles with any other, which limits how large a partner of it can be.
     """
     largest_partner = f"{100 + settings.percent} * n_shared DIV {settings.percent} - n_shingles"
     described = families.selectExpr("doc_id", "family", "n_shingles AS size", f"{largest_partner} AS largest_partner")
-    postings = signed.join(broadcast_if_small(checkpoint(described)), "doc_id").select(
+    postings = signed.join(broadcast_if_small(described), "doc_id").select(
         *described.columns, F.explode("signatures").alias("signature")
     )
     unsettled = "count(*) > 1 AND (min(family.leader) < max(family.leader) OR NOT every(family.follows))"
     contested = postings.groupBy("signature").agg(F.expr(f"{unsettled} AS contested")).where("contested")
-    postings = checkpoint(only(postings, checkpoint(contested.select("signature")), "signature"))
+    postings = keep(only(postings, keep(contested.select("signature")), "signature"))
     rivals = postings.groupBy("signature", F.col("family").alias("rival")).agg(
         F.count("*").alias("docs"), F.min("size").alias("smallest"), F.max("largest_partner").alias("accepts")
     )
     return (
-        postings.join(checkpoint(rivals).hint("merge"), "signature")
+        postings.join(keep(rivals).hint("merge"), "signature")
         .where("(family != rival OR (NOT family.follows AND docs > 1)) AND smallest <= largest_partner")
         .where("size <= accepts")
         .selectExpr(
@@ -213,7 +221,9 @@ def _open_candidates(signed: DataFrame, families: DataFrame, settings: JoinSetti
     )
 
 
-def _remaining_links(sets: DataFrame, signed: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+def _remaining_links(
+    sets: DataFrame, signed: DataFrame, members: DataFrame, keep: Keep, settings: JoinSettings
+) -> DataFrame:
     columns = members.columns
 
     def screen(tile: pa.Table) -> pa.Table:
@@ -229,7 +239,7 @@ def _remaining_links(sets: DataFrame, signed: DataFrame, members: DataFrame, set
 
     places = tiled(members, "doc_id", settings.slice_shingles * _SKETCHES_PER_SET)
     sketched = places.join(signed.select("doc_id", "sketch").hint("merge"), "doc_id")
-    promising = checkpoint(sketched.groupBy(*TILE).applyInArrow(screen, sketched.select(columns).schema).distinct())
+    promising = keep(sketched.groupBy(*TILE).applyInArrow(screen, sketched.select(columns).schema).distinct())
     their_signatures = only(signed.select("doc_id", "signatures"), promising)
     contents = only(sets, promising).join(their_signatures.hint("merge"), "doc_id")
     places = tiled(promising, "doc_id", settings.slice_shingles)
