@@ -60,8 +60,8 @@ def remove_repeats(docs: DataFrame, cover: Cover = Cover()) -> DataFrame:
     """
     texts = texts_of(docs)
     n_bytes = text_bytes(texts)
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK + 1)
-    # All three passes read this one exchange, so the texts are shuffled once.
+    # All three passes read one exchange of the texts. With fewer partitions than usual, joins would make their own.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // _BYTES_PER_TASK + 1)
     texts = texts.repartition(tasks, "doc_id")
 
     def with_places(findings: DataFrame) -> DataFrame:

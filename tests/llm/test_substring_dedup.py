@@ -84,3 +84,10 @@ def test_words_are_found_and_hashed_by_all_their_bytes(listed):
     flat = [f" {word}".encode() for found in expected for word in found]
     assert (words.counts.tolist(), words.spaced().to_pylist()) == (list(map(len, expected)), flat)
     assert len(set(zip(flat, words.hashes()))) == len(set(flat)) == len(set(words.hashes()))
+
+
+def test_the_texts_are_shuffled_once_for_all_three_passes(spark, small_dir, capsys):
+    cleaned = remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    cleaned.collect()
+    cleaned.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan") == 1
