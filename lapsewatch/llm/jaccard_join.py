@@ -8,7 +8,8 @@
    document is verified against its *leader*, the most typical one among its candidates. Those that pass are the
    leader's *followers*, and need no comparison with each other; those that fail are its *strays*.
 4. All other candidates, between two such families or among strays, are handled in tiles of bounded size: first by
-   small sketches, which rule out most of them, and then by their whole sets (see ``kernels.overlaps``).
+   small sketches, which rule out most of them, and then by their whole sets (see ``kernels.overlaps``). A set
+   travels only to the tiles in which its sketch found a possible partner.
 
 So every link that could join two components is tested. Shingles are compared by 64-bit hashes. Joins on a
 signature or a leader are plain sort-merge joins of stored tables, whose hot keys Spark splits among tasks.
@@ -23,7 +24,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.components import connected_components, with_components
@@ -38,8 +39,8 @@ from lapsewatch.operators.joins import broadcast_if_small, look_up
 from lapsewatch.session import checkpoint, task_count
 
 _BYTES_PER_WORD = 6
-_SKETCHES_PER_SET = 8
 _STEPS_PER_DOUBLING = 6
+_SET = "doc_id long, n_shared long, size long, shingles array<long>"
 
 # Checkpoints an intermediate table. All are smaller than the texts, so they are read back by no more tasks than those.
 Keep = Callable[[DataFrame], DataFrame]
@@ -82,15 +83,14 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     census = keep(_census(texts, keep, settings))
     hopeful = census.where(f"doc_id = original AND n_shared > 0 AND 100 * n_shared >= {settings.percent} * n_shingles")
+    hopeful = texts.join(broadcast_if_small(hopeful.select("doc_id", "n_shared")), "doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        shingling = partial(_sets, width=settings.shingle_words)
-        sets = only(texts, hopeful).mapInArrow(shingling, "doc_id long, size long, shingles array<long>")
-        sets = scratch.store(sets, "sets")
+        sets = scratch.store(hopeful.mapInArrow(partial(_sets, width=settings.shingle_words), _SET), "sets")
         signed = scratch.store(_sign(sets, keep, settings), "signatures")
-        families = keep(_families(sets, signed, keep, settings).join(hopeful.hint("merge"), "doc_id"))
+        families = keep(_families(sets, signed, keep, settings))
         links = families.where("family.follows").select("doc_id", "family.leader")
-        members = keep(_open_candidates(signed, families, keep, settings))
-        components = connected_components(links.union(_remaining_links(sets, signed, members, keep, settings)))
+        promising = keep(_screen(keep(_open_candidates(signed, families, keep, settings)), settings))
+        components = connected_components(links.union(_remaining_links(sets, signed, promising, settings)))
     return with_components(census, "original", components, "doc_id").select("doc_id", "n_shingles", "component_id")
 
 
@@ -118,7 +118,8 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
     for chunk in chunks(batches):
         hashes, offsets = _shingles(chunk["text"], width)
         shingles = to_lists(hashes.view(np.int64), offsets)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "size": np.diff(offsets), "shingles": shingles})
+        known = {name: chunk[name] for name in ("doc_id", "n_shared")}
+        yield pa.record_batch(known | {"size": np.diff(offsets), "shingles": shingles})
 
 
 def _census(texts: DataFrame, keep: Keep, settings: JoinSettings) -> DataFrame:
@@ -126,15 +127,15 @@ def _census(texts: DataFrame, keep: Keep, settings: JoinSettings) -> DataFrame:
     digests = keep(texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes"))
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     originals = look_up(digests, [keep(copied.where("copies > 1").drop("copies"))], ["doc_id"])
+    copies = keep(originals.where("doc_id != original").select("doc_id", "original"))
     n_words = digests.selectExpr("coalesce(sum(bytes), 0)").first()[0] // _BYTES_PER_WORD
     marking = partial(_shingle_marks, width=settings.shingle_words)
     findings = repeated_marks(texts.sortWithinPartitions("doc_id"), marking, n_words, spare_first=False)
-    return (
-        findings.selectExpr("doc_id", "n_marks", "size(places) AS n_shared")
-        .unionByName(originals.where("original IS NOT NULL").select("doc_id", "original"), allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(*map(F.expr, ("sum(n_marks) AS n_shingles", "sum(n_shared) AS n_shared", "min(original) AS original")))
-        .withColumn("original", F.expr("if(n_shingles > 0, coalesce(original, doc_id), doc_id)"))
+    return look_up(findings, [copies]).selectExpr(
+        "doc_id",
+        "n_marks AS n_shingles",
+        "bigint(size(places)) AS n_shared",
+        "if(n_marks > 0, coalesce(original, doc_id), doc_id) AS original",
     )
 
 
@@ -173,7 +174,11 @@ def _signatures(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> It
 
 
 def _families(sets: DataFrame, signed: DataFrame, keep: Keep, settings: JoinSettings) -> DataFrame:
-    """For each document that has a candidate, its ``family``: its leader, and whether it follows that."""
+    """For each document that has a candidate, its ``family``: its leader, and whether it follows that.
+
+    The leaders' sets come straight from their table. Were they first narrowed by another shuffled join, Spark would
+    run both joins in one stage and could no longer split a leader's followers among tasks.
+    """
     postings = signed.select("doc_id", "priority", F.explode("signatures").alias("signature"))
     buckets = postings.groupBy("signature").agg(
         F.max_by("doc_id", "priority").alias("leader"), F.max("priority").alias("priority"), F.count("*").alias("docs")
@@ -181,22 +186,22 @@ def _families(sets: DataFrame, signed: DataFrame, keep: Keep, settings: JoinSett
     buckets = keep(buckets.where("docs > 1").drop("docs"))
     offers = postings.drop("priority").join(buckets.hint("merge"), "signature")
     led = keep(offers.groupBy("doc_id").agg(F.max_by("leader", "priority").alias("leader")))
-    others = led.where("doc_id != leader")
-    leaders = only(sets.toDF("leader", "leader_size", "leader_shingles"), others.select("leader").distinct(), "leader")
-    paired = sets.join(broadcast_if_small(others), "doc_id").join(leaders.hint("merge"), "leader")
+    members = sets.join(broadcast_if_small(led), "doc_id")
+    members = members.withColumn("shingles", F.expr("if(doc_id = leader, NULL, shingles)"))
+    leaders = sets.selectExpr("doc_id AS leader", "size AS leader_size", "shingles AS leader_shingles")
     shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
-    follows = settings.similar(shared, F.col("size"), F.col("leader_size"))
-    own_leaders = led.where("doc_id = leader").selectExpr("doc_id", "struct(leader, true AS follows) AS family")
-    return paired.select("doc_id", F.struct("leader", follows.alias("follows")).alias("family")).union(own_leaders)
+    follows = F.expr("doc_id = leader") | settings.similar(shared, F.col("size"), F.col("leader_size"))
+    family = F.struct("leader", follows.alias("follows")).alias("family")
+    return members.join(leaders.hint("merge"), "leader").select("doc_id", "size", "n_shared", family)
 
 
 def _open_candidates(signed: DataFrame, families: DataFrame, keep: Keep, settings: JoinSettings) -> DataFrame:
-    """Members for ``tiled``: each document, once for every family in which it has a candidate still to be verified.
+    """The documents with a candidate still to be verified, and as ``rivals`` the families of those candidates.
 
     A document shares at most ``n_shared`` shingles with any other, which limits how large a partner of it can be.
     """
-    largest_partner = f"{100 + settings.percent} * n_shared DIV {settings.percent} - n_shingles"
-    described = families.selectExpr("doc_id", "family", "n_shingles AS size", f"{largest_partner} AS largest_partner")
+    largest_partner = f"{100 + settings.percent} * n_shared DIV {settings.percent} - size"
+    described = families.selectExpr("doc_id", "family", "size", f"{largest_partner} AS largest_partner")
     postings = signed.join(broadcast_if_small(described), "doc_id").select(
         *described.columns, F.explode("signatures").alias("signature")
     )
@@ -210,37 +215,49 @@ def _open_candidates(signed: DataFrame, families: DataFrame, keep: Keep, setting
         postings.join(keep(rivals).hint("merge"), "signature")
         .where("(family != rival OR (NOT family.follows AND docs > 1)) AND smallest <= largest_partner")
         .where("size <= accepts")
-        .selectExpr(
-            "doc_id",
-            "struct(least(family, rival) AS one, greatest(family, rival) AS other) AS group",
-            "size AS weight",
-            "CASE WHEN family < rival THEN 0 WHEN family > rival THEN 1 END AS side",
-            "family.follows",
-        )
-        .distinct()
+        .groupBy("doc_id")
+        .agg(*map(F.expr, ("first(family) AS family", "first(size) AS size", "collect_set(rival) AS rivals")))
+        .join(signed.select("doc_id", "sketch").hint("merge"), "doc_id")
     )
 
 
-def _remaining_links(
-    sets: DataFrame, signed: DataFrame, members: DataFrame, keep: Keep, settings: JoinSettings
-) -> DataFrame:
-    columns = members.columns
+def _screen(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Tile each meeting of two families, and list a document for the tiles in which its sketch allows a link."""
+    members = candidates.select("*", F.explode("rivals").alias("rival")).selectExpr(
+        "doc_id",
+        "struct(least(family, rival) AS one, greatest(family, rival) AS other) AS group",
+        "size AS weight",
+        "CASE WHEN family < rival THEN 0 WHEN family > rival THEN 1 END AS side",
+        "family.follows",
+        "sketch",
+    )
+    # Strays of one leader have no sides, but those of one slice need to meet only in that slice's own tile.
+    side = "coalesce(side, if(tile_row = tile_column, NULL, int(slice = tile_column)))"
+    places = tiled(members, "doc_id", settings.slice_shingles).withColumn("side", F.expr(side))
+    listed = places.select("doc_id", *TILE, "side", "follows").schema
 
     def screen(tile: pa.Table) -> pa.Table:
         sizes, sides = tile["weight"].to_numpy(), tile["side"].fill_null(overlaps.NO_SIDE).to_numpy()
-        return tile.select(columns).filter(overlaps.promising(tile["sketch"], sizes, sides, settings.similar))
+        return tile.select(listed.names).filter(overlaps.promising(tile["sketch"], sizes, sides, settings.similar))
+
+    return places.groupBy(*TILE).applyInArrow(screen, listed)
+
 
-    def verify(tile: pa.Table) -> pa.Table:
+def _remaining_links(sets: DataFrame, signed: DataFrame, promising: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Compare whole sets within each tile, and return enough links to connect all that are similar."""
+
+    def verify(tile: pa.Table, their_signatures: pa.Table) -> pa.Table:
+        tile, keys = tile.sort_by("doc_id"), their_signatures.sort_by("doc_id")["signatures"]
         followers = -1 - tile["side"].fill_null(0).to_numpy()
         connected = np.where(tile["follows"].to_numpy(), followers, np.arange(len(tile)))
-        sizes = tile["weight"].to_numpy()
-        links = overlaps.spanning_links(tile["shingles"], tile["signatures"], sizes, connected, settings.similar)
+        links = overlaps.spanning_links(tile["shingles"], keys, tile["size"].to_numpy(), connected, settings.similar)
         return pa.table(list(tile["doc_id"].to_numpy()[links.T]), ["one", "other"])
 
-    places = tiled(members, "doc_id", settings.slice_shingles * _SKETCHES_PER_SET)
-    sketched = places.join(signed.select("doc_id", "sketch").hint("merge"), "doc_id")
-    promising = keep(sketched.groupBy(*TILE).applyInArrow(screen, sketched.select(columns).schema).distinct())
-    their_signatures = only(signed.select("doc_id", "signatures"), promising)
-    contents = only(sets, promising).join(their_signatures.hint("merge"), "doc_id")
-    places = tiled(promising, "doc_id", settings.slice_shingles)
-    return places.join(contents.hint("merge"), "doc_id").groupBy(*TILE).applyInArrow(verify, "one long, other long")
+    places = broadcast_if_small(promising)
+
+    def by_tile(contents: DataFrame, *columns: str) -> GroupedData:
+        # Aliases keep Spark from taking the two sides' columns for one another.
+        return contents.join(places, "doc_id").select(*TILE, *columns).toDF(*TILE, *columns).groupBy(*TILE)
+
+    tiles = by_tile(sets, "doc_id", "side", "follows", "size", "shingles")
+    return tiles.cogroup(by_tile(signed, "doc_id", "signatures")).applyInArrow(verify, "one long, other long")

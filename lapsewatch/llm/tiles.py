@@ -31,7 +31,7 @@ def tiled(members: DataFrame, key: str, capacity: int) -> DataFrame:
         )
         .where("members > 1 AND n_rows > 0 AND n_columns > 0")
         .drop("members")
-    )
+    ).coalesce(members.sparkSession.sparkContext.defaultParallelism)
     return (
         look_up(members, [shapes], [key])
         .where("n_rows IS NOT NULL")
