@@ -9,12 +9,12 @@ Files under the index's path:
 
 ``directory``  slot, bucket, and that bucket's local depth
 ``entries``    the documents that reached an owner, by bucket and key; the one that stays also has the text
-``followers``  further copies of very common texts, each with the entry that stood in for it
+``followers``  further copies of very common or earlier indexed texts, each with the entry that stood in for it
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,13 @@ class Directory:
     depth: int
     buckets: set[tuple[int, int]]
 
+    @classmethod
+    def of_slots(cls, slots: DataFrame) -> Directory:
+        """The directory that was stored as these rows."""
+        spans = slots.groupBy("bucket", "local_depth").agg(F.min("slot")).drop("bucket").collect()
+        depth = max(local_depth for local_depth, _ in spans)
+        return cls(depth, {(local_depth, first >> (depth - local_depth)) for local_depth, first in spans})
+
     def split(self, local_depth: int, prefix: int) -> list[tuple[int, int]]:
         if local_depth == self.depth:
             self.depth += 1
@@ -73,7 +80,7 @@ class Directory:
 
 
 class HashIndex:
-    """An index that ``build`` has written, in this application or an earlier one."""
+    """An index that ``build`` or ``extended`` has written, in this application or an earlier one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.directory, self.entries, self._followers = (
@@ -83,8 +90,30 @@ class HashIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str, settings: IndexSettings = IndexSettings()) -> HashIndex:
         """Index every document under a new ``path``. Each text crosses the network once."""
-        spark = docs.sparkSession
-        keyed = _keyed(docs, settings.key_bits)
+        depth = min(MAX_DEPTH, settings.key_bits, (docs.sparkSession.sparkContext.defaultParallelism - 1).bit_length())
+        bucket_per_core = Directory(depth, {(depth, prefix) for prefix in range(2**depth)})
+        return cls._write(_keyed(docs, settings.key_bits), bucket_per_core, path, settings)
+
+    def extended(self, docs: DataFrame, path: str, settings: IndexSettings = IndexSettings()) -> HashIndex:
+        """Write this index and some further documents under a new ``path``, splitting the buckets that they overfill.
+
+        The earlier documents are not needed, but each of their distinct texts is moved and written once more. This
+        index stays as it is and decides the ``key_bits``. A document whose id it holds already is ignored.
+        """
+        settings = replace(settings, key_bits=self.directory.first().key_bits)
+        fresh = without(_keyed(docs, settings.key_bits), self.groups())
+        return self._write(fresh, Directory.of_slots(self.directory), path, settings, earlier=self)
+
+    @classmethod
+    def _write(
+        cls,
+        keyed: DataFrame,
+        directory: Directory,
+        path: str,
+        settings: IndexSettings,
+        earlier: HashIndex | None = None,
+    ) -> HashIndex:
+        spark = keyed.sparkSession
         weight = F.octet_length("content") + _ROW_BYTES
         census = checkpoint(keyed.groupBy("key").agg(F.sum(weight).alias("bytes"), F.count("*").alias("rows")))
         crowded = checkpoint(
@@ -96,17 +125,22 @@ class HashIndex:
         loads = census.join(F.broadcast(crowded), "key", "left").selectExpr(
             "key", "bigint(bytes / rows * coalesce(lanes, rows)) AS bytes"
         )
-        directory = _grow_directory(loads, settings)
+        if earlier:
+            loads = loads.union(_stand_ins(earlier.entries).select("key", weight))
+            loads = checkpoint(loads.groupBy("key").agg(F.sum("bytes").alias("bytes")))
+        _split_overfull(directory, loads, settings)
         slots = store(directory.slots(spark).withColumn("key_bits", F.lit(settings.key_bits)), f"{path}/directory")
 
         marked = keyed.join(F.broadcast(crowded), "key", "left").withColumn("copies", F.lit(1).cast("long"))
         in_lanes = marked.where("lanes IS NOT NULL").withColumn("lane", F.expr("pmod(xxhash64(doc_id), lanes)"))
         folded = checkpoint(_compare_bytes(in_lanes, "lane"))
-        store(folded.where("doc_id != keep_id").selectExpr("doc_id", "keep_id AS entry_id"), f"{path}/followers")
+        arrivals = marked.where("lanes IS NULL").drop("lanes").unionByName(_stand_ins(folded))
+        followers = _followers(folded)
+        if earlier:
+            arrivals = arrivals.unionByName(_stand_ins(earlier.entries))
+            followers = followers.union(_followers(earlier.groups()))
+        store(followers, f"{path}/followers")
 
-        arrivals = marked.where("lanes IS NULL").drop("lanes").unionByName(
-            folded.where("doc_id = keep_id").selectExpr("key", "doc_id", "content", "group_size AS copies")
-        )
         owned = _with_bucket(arrivals, slots, directory.depth, settings.key_bits)
         store(_compare_bytes(owned.repartitionById(len(directory.buckets), "bucket"), "bucket"), f"{path}/entries")
         return cls(spark, path)
@@ -154,6 +188,15 @@ def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
     return contents.withColumn("key", F.shiftrightunsigned(F.xxhash64("content"), 64 - key_bits))
 
 
+def _stand_ins(settled: DataFrame) -> DataFrame:
+    """The documents that stay, each for all the copies of its text."""
+    return settled.where("doc_id = keep_id").selectExpr("key", "doc_id", "content", "group_size AS copies")
+
+
+def _followers(settled: DataFrame) -> DataFrame:
+    return settled.where("doc_id != keep_id").selectExpr("doc_id", "keep_id AS entry_id")
+
+
 def _prefix(depth: int, key_bits: int) -> Column:
     return F.shiftright("key", key_bits - depth).cast("int")
 
@@ -163,27 +206,22 @@ def _with_bucket(keyed: DataFrame, slots: DataFrame, depth: int, key_bits: int)
     return placed.join(F.broadcast(slots.select("slot", "bucket")), "slot").drop("slot")
 
 
-def _grow_directory(loads: DataFrame, settings: IndexSettings) -> Directory:
-    """Start with a bucket for each core and split until none is overfull or can be split any further.
+def _split_overfull(directory: Directory, loads: DataFrame, settings: IndexSettings) -> None:
+    """Split buckets, the shallowest first, until none is overfull or can be split any further.
 
     Bucket sizes come from sums by key prefix, a few bits deeper each time, so the driver holds at most one row for
     each slot of a directory of ``MAX_DEPTH``.
     """
     deepest = min(MAX_DEPTH, settings.key_bits)
-    depth = min(deepest, (loads.sparkSession.sparkContext.defaultParallelism - 1).bit_length())
-    directory = Directory(depth, {(depth, prefix) for prefix in range(2**depth)})
-    unchecked, sizes = list(directory.buckets), {}
-    while unchecked and depth < deepest:
+    depth, sizes = min(directory.buckets)[0], {}
+    while depth <= directory.depth and depth < deepest:
         if depth not in sizes:
             sizes = _sizes_by_prefix(loads, depth, min(deepest, depth + _BITS_PER_CENSUS), settings.key_bits)
-        overfull = []
-        for bucket in unchecked:
-            n_bytes, n_keys = sizes[depth].get(bucket[1], (0, 0))
+        for prefix in [prefix for local_depth, prefix in directory.buckets if local_depth == depth]:
+            n_bytes, n_keys = sizes[depth].get(prefix, (0, 0))
             if n_bytes > settings.bucket_bytes and n_keys > 1:
-                overfull.append(bucket)
-        unchecked = [half for bucket in overfull for half in directory.split(*bucket)]
+                directory.split(depth, prefix)
         depth += 1
-    return directory
 
 
 def _sizes_by_prefix(loads: DataFrame, shallow: int, deep: int, key_bits: int) -> dict[int, dict[int, tuple[int, int]]]:

@@ -52,6 +52,24 @@ def test_a_crowded_index_gives_the_same_groups_and_answers_probes(spark, tmp_pat
     assert by_id(index.find(probes), "keep_id") == {1: keeper[DISTINCT[0]], 2: None, 3: keeper[""]}
 
 
+def test_an_extended_index_splits_its_buckets_and_groups_old_and_new_documents(spark, tmp_path):
+    settings, ids = IndexSettings(bucket_bytes=6000, lane_bytes=2500), list(TEXTS)
+    early = {doc_id: TEXTS[doc_id] for doc_id in ids[::3]}
+    late = {doc_id: TEXTS[doc_id] for doc_id in ids if doc_id not in early} | {ids[3]: "under an id that is taken"}
+    first = HashIndex.build(documents(spark, early), str(tmp_path / "first"), settings)
+    second = first.extended(documents(spark, late), str(tmp_path / "second"), settings)
+    assert by_id(second.groups(), *OUTCOME) == expected()
+    assert set(by_id(first.groups(), "keep_id")) == set(early)
+
+    before, after = Directory.of_slots(first.directory), Directory.of_slots(second.directory)
+    assert after.depth > before.depth and second.directory.count() == 2**after.depth
+    for depth, prefix in after.buckets:
+        assert any((depth - splits, prefix >> splits) in before.buckets for splits in range(depth + 1))
+
+    unchanged = second.extended(documents(spark, {}), str(tmp_path / "third"), settings)
+    assert by_id(unchanged.groups(), *OUTCOME) == expected() and Directory.of_slots(unchanged.directory) == after
+
+
 def test_the_directory_doubles_only_when_a_bucket_has_a_single_slot():
     directory = Directory(1, {(1, 0), (1, 1)})
     directory.split(1, 0)
