@@ -6,6 +6,7 @@ then scores every whole text without a shuffle. Thresholds are calibrated on all
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.corpus import one_per_id, per_worker, without
+from lapsewatch.llm.corpus import one_per_id, without
 from lapsewatch.llm.kernels.text_cnn import NetworkSettings, TextNetwork
 from lapsewatch.llm.kernels.words import chunks
 from lapsewatch.operators.joins import look_up
@@ -82,22 +83,23 @@ def fit(examples: DataFrame, settings: NetworkSettings) -> TextNetwork:
         for array, weights in enumerate(network.weights()):
             for first in range(0, weights.size, _WEIGHTS_PER_ROW):
                 part = weights.ravel()[first : first + _WEIGHTS_PER_ROW]
-                yield pa.record_batch({"array": [array], "first": [first], "weights": [part.tobytes()]})
+                yield pa.record_batch({"array": [array], "first": [first], "weights": [zlib.compress(part, 1)]})
 
     gathered = examples.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id")
     fitted = TextNetwork(settings)
     for array, first, part in gathered.mapInArrow(fitting, "array long, first long, weights binary").collect():
-        fitted.weights()[array].reshape(-1)[first : first + _WEIGHTS_PER_ROW] = np.frombuffer(part, np.float32)
+        weights = np.frombuffer(zlib.decompress(part), np.float32)
+        fitted.weights()[array].reshape(-1)[first : first + _WEIGHTS_PER_ROW] = weights
     return fitted
 
 
 def score(docs: DataFrame, network: TextNetwork) -> DataFrame:
     """``doc_id``, ``lang`` and the ``score`` of each row's whole text."""
-    shipped = per_worker(docs.sparkSession, lambda: network)
+    shipped = docs.sparkSession.sparkContext.broadcast(network)
 
     def scoring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield chunk.drop_columns("text").append_column("score", pa.array(shipped().scores(chunk["text"])))
+            yield chunk.drop_columns("text").append_column("score", pa.array(shipped.value.scores(chunk["text"])))
 
     return spread(docs.select("doc_id", "lang", "text")).mapInArrow(scoring, "doc_id long, lang string, score double")
 
