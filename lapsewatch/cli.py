@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lapsewatch.errors import BrokenPackage, IdCollision, MissingFeatures, MissingInput, NothingToDo
-from lapsewatch.jobs import daily, evaluation, loading, preparing, serving, sync, training, versions
+from lapsewatch.jobs import daily, evaluation, exchange, loading, preparing, serving, sync, training, versions
 from lapsewatch.operators.cohorts import CohortSizes
 from lapsewatch.operators.reports import TOP_CUSTOMERS
 from lapsewatch.operators.requests import ROUTES
@@ -23,6 +23,7 @@ from lapsewatch.plans import catalog
 from lapsewatch.schemas import RESULT_TABLES
 from lapsewatch.session import build_session
 from lapsewatch.settings import SEED, HealthLimits, utc_now
+from lapsewatch.sources.application import CustomerSource, DatabaseSource, StoredSource
 from lapsewatch.sources.csv_files import read_lines
 from lapsewatch.sources.database import Database
 from lapsewatch.sources.installation import Installation
@@ -156,9 +157,20 @@ def watch(site: Installation, args: Arguments) -> None:
     customers.ingest_csv_folder(site, args.folder, args.every).awaitTermination()
 
 
+def pull(site: Installation, args: Arguments) -> object:
+    """Take over the customers that the application has added, re-queued, edited or removed."""
+    return exchange.pull(site, _source(site.spark, args), args.flags_only)._asdict()
+
+
+def push(site: Installation, args: Arguments) -> object:
+    """Add the customers that were loaded here to the application's table, and flag the consumed ones in it."""
+    source = _source(site.spark, args)
+    return {"added": exchange.push(site, source), "flagged": exchange.report_processed(site, source)}
+
+
 def sync_database(site: Installation, args: Arguments) -> object:
-    """Pull new customers from a database, and write flags, registry, runs and alerts back."""
-    database = Database(site.spark, args.url, json.loads(Path(args.properties).read_text()) if args.properties else {})
+    """Pull customers from a database, and write loaded customers, flags, registry, runs and alerts back."""
+    database = _database(site.spark, args)
     return {"pulled": sync.pull_customers(site, database), "pushed": sync.push_state(site, database)}
 
 
@@ -233,9 +245,13 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (streaming, watching):
         options.add_argument("--every", metavar="INTERVAL", help='keep looking, e.g. "1 minute"; else catch up and end')
 
-    options = job(sync_database)
-    options.add_argument("url", help="the JDBC URL")
-    options.add_argument("--properties", metavar="FILE", help="a JSON file of JDBC options, such as user and password")
+    pulling, pushing, syncing = job(pull), job(push), job(sync_database)
+    syncing.add_argument("url", help="the JDBC URL")
+    for options in (pulling, pushing):
+        options.add_argument("url", metavar="source", help="a JDBC URL, or the folder of a stored customer table")
+    for options in (pulling, pushing, syncing):
+        options.add_argument("--properties", metavar="FILE", help="a JSON file of JDBC options, such as the user")
+    pulling.add_argument("--flags-only", action="store_true", help="look for changes in ids and flags alone")
 
     options = command(query)
     options.add_argument("name", choices=catalog.queries(), metavar="name", help="one of: %(choices)s")
@@ -283,5 +299,18 @@ def _limits(args: Arguments) -> HealthLimits:
     return HealthLimits(drift_from_quantiles=args.drift_from_quantiles)
 
 
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    return Database(spark, args.url, json.loads(Path(args.properties).read_text()) if args.properties else {})
+
+
+def _source(spark: SparkSession, args: Arguments) -> CustomerSource:
+    if args.url.startswith("jdbc:"):
+        return DatabaseSource(_database(spark, args))
+    # A mistyped folder would otherwise pass for a table from which every customer has been removed.
+    if (stored := StoredSource(spark, args.url)).is_new():
+        raise MissingInput(f"there is no customer table at {args.url}")
+    return stored
+
+
 def _installation(spark: SparkSession, args: Arguments) -> Installation:
     return Installation(spark, args.home, Tables(spark, args.existing) if args.existing else None)

@@ -74,4 +74,5 @@ def _load(
 
 
 def _as_pending(rows: DataFrame, now: datetime | None) -> DataFrame:
-    return rows.selectExpr("*", "0 AS is_processed", f"{timestamp(now or utc_now())} AS created_at")
+    created_at = f"{timestamp(now or utc_now())} AS created_at"
+    return rows.selectExpr("*", "0 AS is_processed", created_at, f"{customers.LOADED} AS origin")

@@ -14,6 +14,9 @@ from lapsewatch.settings import SEED
 PROCESSED = "is_processed = 1"
 PENDING = "is_processed = 0"
 
+# The values of a stored customer's ``origin``.
+LOADED, PULLED = "'loaded'", "'pulled'"
+
 _SKETCH_BITS = 14  # distinct counts are off by about 0.8%
 _SKETCH_ACCURACY = 4000
 _MERGED_IDS = 1_000_000
@@ -56,6 +59,13 @@ def apply_marks(customers: DataFrame, marks: DataFrame) -> DataFrame:
     return customers.where(PROCESSED).unionByName(marked)
 
 
+def apply_flags(customers: DataFrame, flags: DataFrame) -> DataFrame:
+    """Give each customer that ``flags`` names the ``is_processed`` of its highest ``step`` there."""
+    last = flags.groupBy("id").agg(F.max_by("is_processed", "step").alias("last_flag"))
+    flagged = customers.join(last, "id", "left").withColumn("is_processed", F.coalesce("last_flag", "is_processed"))
+    return flagged.drop("last_flag")
+
+
 def window_start(customers: DataFrame, size: int) -> tuple[int | None, int]:
     """The lowest of the ``size`` highest ids, and how many there are. Filtering on it lets a scan skip older rows.
 

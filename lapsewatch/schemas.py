@@ -59,8 +59,11 @@ FOREST_TYPE = """struct<tree array<smallint>, node array<smallint>, feature arra
 
 # An installation's own tables.
 
+# A customer's ``origin`` is 'loaded' or 'pulled', and null if it was taken over or streamed in with an id of its own.
 CUSTOMERS = f"""id bigint, file_id bigint, line_no bigint, {TYPED_FEATURES}, is_processed int,
-    created_at timestamp_ntz, market_id bigint"""
+    created_at timestamp_ntz, market_id bigint, origin string"""
+SOURCE_LEDGER = """source_id bigint, id bigint, step int, change string, flag int, digest bigint, set_flag int,
+    flag_delta bigint, digest_delta bigint, pull_no int, is_late boolean"""
 FEATURE_MATRIX = f"id bigint, {DOUBLE_FEATURES}"
 THRESHOLDS = "medium_threshold double, high_threshold double, critical_threshold double"
 CHARTED_RUN = """run_id bigint, recency int, logged_at timestamp_ntz, mean_anomaly_score double,

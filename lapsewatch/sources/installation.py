@@ -12,10 +12,11 @@ from lapsewatch import schemas
 from lapsewatch.operators import registry, tallies
 from lapsewatch.operators.scoring import RiskModel
 from lapsewatch.session import struct_of
+from lapsewatch.sources.customer_table import CustomerTable
 from lapsewatch.sources.files import CommitLog, Folder
 from lapsewatch.sources.models import ModelStore, ModelTables
 from lapsewatch.sources.snapshots import Snapshots
-from lapsewatch.sources.stored import MAX_PARTS, CustomerTable, DatedTable, MergedTable, RegistryTable, StoredTable
+from lapsewatch.sources.stored import MAX_PARTS, DatedTable, MergedTable, RegistryTable, StoredTable
 from lapsewatch.sources.tables import Tables
 
 _ORIGIN = "origin.txt"
@@ -31,11 +32,14 @@ class Journal:
 
     def begin(self, job: str, decide: Callable[[], dict[str, Any] | None]) -> dict[str, Any] | None:
         """The job's unfinished plan or, if it has none, the one that ``decide`` makes; None if there is no work."""
-        plan = next((record["plan"] for record in reversed(self._log.records()) if record["job"] == job), None)
+        plan = self.unfinished(job)
         if plan is None and (plan := decide()) is not None:
             self._log.add(job=job, plan=plan)
         return plan
 
+    def unfinished(self, job: str) -> dict[str, Any] | None:
+        return next((record["plan"] for record in reversed(self._log.records()) if record["job"] == job), None)
+
     def finish(self, job: str) -> None:
         self._log.add(job=job, plan=None)
 
@@ -58,6 +62,7 @@ class Installation:
         self.spark, self.path = spark, folder.path
         self.existing = existing or (open_tables(spark, origin) if origin else None)
         self._results: dict[str, StoredTable] = {}
+        self._ledgers: dict[str, StoredTable] = {}
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -66,6 +71,14 @@ class Installation:
     def customers(self) -> CustomerTable:
         return CustomerTable(self.spark, self / "customers", self._inherit(lambda tables: tables.customers))
 
+    @property
+    def source_ledger(self) -> StoredTable:
+        """What has been exchanged with the application's customer table. Seeding anew reuses ids, and so empties it."""
+        path = self / f"source_ledger/{self.customers.generation()}"
+        if path not in self._ledgers:
+            self._ledgers[path] = StoredTable(self.spark, path, schemas.SOURCE_LEDGER)
+        return self._ledgers[path]
+
     @cached_property
     def models(self) -> ModelStore:
         return ModelStore(self.spark, self / "models", self._inherit(lambda tables: tables.packages))
@@ -113,7 +126,8 @@ class Installation:
 
         Run it while no other job does, and none is waiting to be retried.
         """
-        tables = [self.customers, self.registry, self.runs, self.alerts, *map(self.results, schemas.RESULT_TABLES)]
+        tables = [self.customers, self.source_ledger, self.registry, self.runs, self.alerts]
+        tables += map(self.results, schemas.RESULT_TABLES)
         for table in tables:
             table.compact(max_parts)
         return [folder for store in (*tables, self.snapshots) for folder in store.retired_folders()]

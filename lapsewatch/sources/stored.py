@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import schemas
-from lapsewatch.operators.customers import PROCESSED, apply_marks
 from lapsewatch.session import local_frame, struct_of, with_columns
 from lapsewatch.sources.files import CommitLog, Folder
 
@@ -56,7 +55,7 @@ class StoredTable:
         self._write("replace", rows, self.columns, batch, **notes)
 
     def read(self) -> DataFrame:
-        return self._rows(_live(self._commits()))
+        return self._rows(live_commits(self._commits()))
 
     def read_batch(self, batch: str) -> DataFrame:
         """Just the rows that one batch wrote."""
@@ -65,24 +64,24 @@ class StoredTable:
     def noted(self, name: str) -> Any:
         """The last note of that name since the table's content was last replaced; None if there is none."""
         for commit in reversed(self._commits()):
-            if commit.get(name) is not None or _starts_afresh(commit):
+            if commit.get(name) is not None or starts_afresh(commit):
                 return commit.get(name)
         return None
 
     def next_id(self, column: str) -> int:
-        highest = self._rows(_live(self._commits())).select(column).orderBy(F.desc(column)).first()
+        highest = self._rows(live_commits(self._commits())).select(column).orderBy(F.desc(column)).first()
         return highest[0] + 1 if highest else 1
 
     def compact(self, max_parts: int = MAX_PARTS) -> None:
         """Rewrite the table as one write if it has grown to more than ``max_parts``, which slow its readers down."""
         commits = self._commits()
-        if len(_live(commits)) > max_parts:
+        if len(live_commits(commits)) > max_parts:
             self.replace(self.read(), f"{_COMPACTION}{len(commits)}")
 
     def retired_folders(self) -> list[str]:
         """Folders that a replacement has superseded; they can be removed once their last readers are done."""
         commits = self._commits()
-        superseded = commits[: len(commits) - len(_live(commits))]
+        superseded = commits[: len(commits) - len(live_commits(commits))]
         return [self._folder / commit["folder"] for commit in superseded if commit.get("folder")]
 
     def _commits(self) -> list[Commit]:
@@ -119,7 +118,7 @@ class DatedTable(StoredTable):
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of some dates. Writes that hold none of them are not even listed."""
         wanted, parts = set(map(str, dates)), []
-        for commit in _live(self._commits()):
+        for commit in live_commits(self._commits()):
             held = wanted.intersection(commit.get("dates", wanted))
             if commit.get("by_date"):
                 parts += [{**commit, "folder": f"{commit['folder']}/request_date={day}"} for day in held]
@@ -166,60 +165,14 @@ class MergedTable(StoredTable):
         return self._merge(super().read())
 
 
-class CustomerTable(StoredTable):
-    """The customers and their work queue. Marking customers as processed never rewrites their rows."""
-
-    def __init__(self, spark: SparkSession, path: str, existing: Callable[[], DataFrame] | None = None):
-        super().__init__(spark, path, schemas.CUSTOMERS, existing)
-
-    def position(self) -> int:
-        """A number that grows with every change and names the table's present state."""
-        return len(self._commits())
-
-    def processed_state(self) -> int:
-        """The position of the last change to the processed customers. Adding pending ones or compacting is none."""
-        changes = (
-            _starts_afresh(commit) if commit["kind"] == "replace" else not commit.get("all_pending")
-            for commit in self._commits()
-        )
-        return max((position for position, changed in enumerate(changes, start=1) if changed), default=0)
-
-    def mark(self, ids: DataFrame, batch: str) -> None:
-        """Flag the customers with the given ``id``s as processed; repeated and unknown ids do no harm."""
-        self._write("marks", ids.select("id").distinct(), "id bigint", batch)
-
-    def mark_all(self, position: int, batch: str) -> None:
-        """Flag everyone who was in the table at ``position``. This takes one commit and no Spark job."""
-        if not self.has(batch):
-            self._log.add(kind="consumed", batch=batch, position=position)
-
-    def read(self, position: int | None = None) -> DataFrame:
-        """The customers, now or as they were at ``position``; ``arrived_pending`` is their flag before any marking."""
-        commits = self._commits()[:position]
-        live = _live(commits)
-        consumed = max((commit["position"] for commit in live if commit["kind"] == "consumed"), default=0)
-        boundary = max(0, consumed - (len(commits) - len(live)))
-        rows = self._rows(live[boundary:]).selectExpr("*", "is_processed = 0 AS arrived_pending")
-        if marks := [commit for commit in live[boundary:] if commit["kind"] == "marks"]:
-            rows = apply_marks(rows, self._parquet(marks, "id bigint").distinct())
-        if boundary:
-            done = self._rows(live[:boundary]).selectExpr("*", "is_processed = 0 AS arrived_pending")
-            rows = done.withColumn("is_processed", F.lit(1)).unionByName(rows)
-        return rows
-
-    def _save(self, rows: DataFrame, commit: Commit) -> dict[str, Any]:
-        super()._save(rows, commit)
-        return {"all_pending": commit["kind"] == "append" and self._rows([commit]).where(PROCESSED).isEmpty()}
-
-
 def request_dates(requests: DataFrame) -> list[date]:
     return sorted(requests.selectExpr("collect_set(date(received_at))").first()[0])
 
 
-def _starts_afresh(commit: Commit) -> bool:
+def starts_afresh(commit: Commit) -> bool:
     return commit["kind"] == "replace" and not commit["batch"].startswith(_COMPACTION)
 
 
-def _live(commits: list[Commit]) -> list[Commit]:
+def live_commits(commits: list[Commit]) -> list[Commit]:
     """The commits from the last replacement on."""
     return commits[max((number for number, c in enumerate(commits) if c["kind"] == "replace"), default=0) :]

@@ -5,17 +5,20 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from lapsewatch.errors import IdCollision
-from lapsewatch.jobs import daily, loading, sync, versions
+from lapsewatch.jobs import daily, exchange, loading, sync, versions
+from lapsewatch.jobs.exchange import Pulled
 from lapsewatch.operators.cohorts import CohortSizes
 from lapsewatch.operators.joins import rows_to_add
 from lapsewatch.schemas import INPUT_TABLES
 from lapsewatch.session import local_frame
 from lapsewatch.settings import ForestSettings
+from lapsewatch.sources.application import DatabaseSource
 from lapsewatch.sources.database import Database
 from lapsewatch.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import Stopped, assert_same_rows, rows_of, stopping_after
 
 
 @pytest.fixture
@@ -48,19 +51,31 @@ def test_customers_come_in_and_results_go_back_once(spark, empty_site, awkward_d
         assert_same_rows(rows_of(there), rows_of(stored.read().select(there.columns)))
 
 
-def test_a_local_append_between_pulls_neither_hides_nor_flags_the_databases_customers(spark, empty_site, awkward_dir):
-    there = Tables(spark, awkward_dir).read("raw_customers").selectExpr("* EXCEPT (is_processed)", "0 AS is_processed")
-    early, late = there.where("id < 8589935000"), there.where("id >= 8589935000")
-    assert sync.take_in(empty_site, early) == early.count()
-    loading.append_cohorts(empty_site, CohortSizes(), "made here")
+def test_late_requeued_and_loaded_customers_meet_over_jdbc(spark, empty_site, awkward_dir, url):
+    there = Tables(spark, awkward_dir).customers.drop("market_id").withColumn("is_processed", F.lit(0))
+    there = there.withColumn("monthlycharges", F.col("monthlycharges").cast("float"))
+    low, late, high, higher = (2**33 + 7 * number for number in (1, 2, 3, 4))
+    database = Database(spark, url, max_connections=2)
+    source = DatabaseSource(database)
+    there.where(there.id.isin(low, high)).toDF(*map(str.upper, there.columns)).write.jdbc(url, "raw_customers")
+    assert exchange.pull(empty_site, source) == Pulled(new=2)
+    loading.append_cohorts(empty_site, CohortSizes(8, 1, 1), "made here")
     empty_site.customers.mark_all(empty_site.customers.position(), "all")
     empty_site.customers.compact(max_parts=1)
-    assert empty_site.customers.noted("pulled_through") == early.selectExpr("max(id)").first()[0]
-    assert sorted(sync.consumed_ids(empty_site, there).collect()) == sorted(early.select("id").collect())
-    with pytest.raises(IdCollision, match="customers"):
-        sync.take_in(empty_site, late)
-    beyond = late.where("id > 8589935200")
-    assert sync.take_in(empty_site, early.union(beyond)) == beyond.count()
+    there.where(there.id.isin(late, higher)).write.jdbc(url, "raw_customers", "append")
+
+    # The stop falls between the database's commit and the installation's.
+    with pytest.raises(Stopped), stopping_after(1):
+        exchange.push(empty_site, source)
+    assert database.count("raw_customers") == 14
+    assert exchange.push(empty_site, DatabaseSource(database)) == 10
+    assert exchange.report_processed(empty_site, source) == 12
+    database.execute(f"UPDATE raw_customers SET is_processed = 0 WHERE id IN ({low}, {higher + 1})")
+    assert exchange.pull(empty_site, source) == Pulled(new=2, late=1, renumbered=1, requeued=2)
+    assert exchange.pull(empty_site, source) == Pulled()
+    assert database.count("raw_customers") == empty_site.customers.read().count() == 14
+    pending = empty_site.customers.read().where("is_processed = 0")
+    assert sorted(row.id for row in pending.collect()) == [low, late, high + 1, high + 11]
 
 
 def test_an_id_is_skipped_only_if_it_stands_for_the_same_row(spark):
