@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lapsewatch.errors import NoCustomers
 from lapsewatch.functions import risk
 from lapsewatch.functions.literals import double, text, texts
-from lapsewatch.operators.distances import auc_by_group, ks_between_sides
+from lapsewatch.operators.distance_matrix import ks_between_all
+from lapsewatch.operators.distances import auc_by_group
 from lapsewatch.operators.percentiles import exact_percentiles
 from lapsewatch.operators.scoring import RiskModel, score_with_each
 from lapsewatch.operators.tiers import calibrate
@@ -57,28 +58,16 @@ def check_bounds(customers: DataFrame, models: Sequence[RiskModel], settings: Fo
 def distances_between(customers: DataFrame, groups: Iterable[list[RiskModel]]) -> DataFrame:
     """The exact KS distance between the base scores of every two models, which must come in order of their names.
 
-    Each group is scored once. Its scores are then compared among themselves, and with those of each earlier group.
+    Each group of models is scored once. All pairs are then worked out together, in a few passes over those scores.
     """
-    rows, earlier = [], []
-
-    def compare(names: list[str], values: DataFrame, pairs: list[tuple[int, int]]) -> None:
-        sizes, distances = ks_between_sides(values, pairs)
-        for (a, b), distance in zip(pairs, distances):
-            if sizes[a]:
-                pair = {"version_a": names[a], "version_b": names[b]}
-                rows.append(pair | {"n_customers": sizes[a], "ks_distance": distance})
-
+    names, scores = [], []
     for models in groups:
-        names = [model.version for model in models]
-        values = _stored_base_scores(customers, models).selectExpr("posexplode(array(*)) AS (side, value)")
-        if len(names) > 1:
-            compare(names, values, list(combinations(range(len(names)), 2)))
-        for others, their_values in earlier:
-            both = their_values.union(values.selectExpr(f"side + {len(others)}", "value"))
-            compare(others + names, both, list(product(range(len(others)), range(len(others), len(others + names)))))
-        earlier.append((names, values))
-    columns = "version_a string, version_b string, n_customers bigint, ks_distance double"
-    return local_frame(customers.sparkSession, rows, columns)
+        stored = _stored_base_scores(customers, models).selectExpr("posexplode(array(*)) AS (place, value)")
+        scores.append(stored.selectExpr(f"place + {len(names)} AS side", "value"))
+        names += [model.version for model in models]
+    return ks_between_all(reduce(DataFrame.union, scores), len(names)).selectExpr(
+        *(f"array({texts(names)})[{side}] AS version_{side}" for side in "ab"), "size_a AS n_customers", "ks_distance"
+    )
 
 
 def compare_with(
