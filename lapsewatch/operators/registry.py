@@ -47,6 +47,14 @@ def active_version(entries: DataFrame) -> str:
     return active.model_version
 
 
+def switches(entries: DataFrame) -> DataFrame:
+    """The entries that put their version in force: all but the updates of a version that was known already."""
+    columns, placed = ("training_date", "entry_id", "model_version"), _placed(entries)
+    firsts = placed.groupBy("model_version").agg(F.expr(f"min(struct(place, change_type, {', '.join(columns)})) first"))
+    inserted = firsts.select("first.*").where("change_type = 'update'")
+    return placed.where(_SETS_PATH).select(*columns).union(inserted.select(*columns))
+
+
 def current_state(entries: DataFrame) -> DataFrame:
     """One row per version with its newest entry's values, ``n_entries`` and a true or false ``is_active``."""
     active = active_entry(entries)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewatch.functions import risk
 from lapsewatch.functions.literals import text
 from lapsewatch.jobs.serving import Serving, check_requests, unseen
-from lapsewatch.operators import requests, tallies
+from lapsewatch.operators import registry, requests, tallies
 from lapsewatch.operators.ordered import as_of_join
 from lapsewatch.session import checkpoint, concurrently
 from lapsewatch.sources.installation import Installation
@@ -46,7 +46,8 @@ def answer(
 def score_as_received(site: Installation, received: DataFrame, every: str | None = None) -> StreamingQuery:
     """Score every accepted customer into ``request_scores`` with the model that was in force when it was received.
 
-    The registry is read anew for each arrival, so newly registered models are noticed without a restart.
+    The registry is read anew for each arrival, so newly registered models are noticed without a restart. A call that
+    merely updates a known version does not put it in force.
     """
 
     def handle(arrived: DataFrame, batch: str) -> None:
@@ -69,9 +70,8 @@ def watch_quality(site: Installation, received: DataFrame, every: str | None = N
 
 
 def _score_in_force(site: Installation, customers: DataFrame) -> DataFrame:
-    """Match each customer to the newest registry entry that has a package, then score each version's share."""
-    entries = site.registry.read().join(site.models.packaged(), "model_version", "left_semi")
-    entries = entries.select("training_date", "entry_id", "model_version")
+    """Match each customer to the last switch to a version that has a package, then score each version's share."""
+    entries = registry.switches(site.registry.read()).join(site.models.packaged(), "model_version", "left_semi")
     matched = as_of_join(customers, "received_at", entries, ["training_date", "entry_id"], [])
     matched = checkpoint(matched.selectExpr("* EXCEPT (latest)", "latest.model_version"))
     keys = ("request_id", "received_at", "item_no", "model_version")

@@ -1,18 +1,21 @@
 """Streams end up like their batch counterparts, however rows are grouped into arrivals and wherever they stop."""
 
+import json
 import random
 from contextlib import suppress
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapsewatch import schemas
 from lapsewatch.jobs import versions
 from lapsewatch.operators import joins, preparation
 from lapsewatch.operators.registry import current_state
 from lapsewatch.plans import customers_sql, streams, streams_sql
 from lapsewatch.plans import requests as request_plans
+from lapsewatch.session import local_frame
 from lapsewatch.settings import ForestSettings
 from lapsewatch.sources.tables import Tables
 from lapsewatch.streaming import customers, registry, requests
@@ -108,6 +111,26 @@ def test_late_requests_get_the_model_of_their_own_time_after_an_activation(site,
     assert_matches_sql(site.results("request_scores").read(), awkward_dir, streams_sql.STREAM_MODEL_SWITCH)
 
 
+def test_only_activations_and_updates_of_unknown_versions_switch_the_model(spark, empty_site, awkward_dir, tmp_path):
+    def day(number):
+        return datetime(2025, 1, number)
+
+    calls = [("activate", "Z"), ("activate", "model_v1"), ("update", "Z"), ("update", awkward.SERVING)]
+    calls += [("activate", "Z"), ("update", awkward.SERVING)]
+    changes = [
+        {"change_id": number, "change_type": kind, "model_version": version, "changed_at": day(2 * number)}
+        for number, (kind, version) in enumerate(calls, start=1)
+    ]
+    request = {"route": "predict", "body": json.dumps(awkward.VALID)}
+    sent = [request | {"request_id": number, "received_at": day(2 * number + 1)} for number in range(7)]
+    empty_site.models.save_tables(Tables(spark, awkward_dir).packages, "all")
+    versions.apply_changes(empty_site, local_frame(spark, changes, schemas.REGISTRY_CHANGES), "calls")
+    local_frame(spark, sent, schemas.API_REQUESTS).write.parquet(f"{tmp_path}/api_requests.parquet")
+    requests.score_as_received(empty_site, Tables(spark, str(tmp_path)).stream("api_requests")).awaitTermination()
+    in_force = [row.model_version for row in empty_site.results("request_scores").read().sort("request_id").collect()]
+    assert in_force == [None, "Z", "model_v1", "model_v1", awkward.SERVING, "Z", "Z"]
+
+
 def test_a_running_stream_notices_a_new_model(spark, empty_site, awkward_dir, tmp_path):
     rows, inbox = pq.read_table(f"{awkward_dir}/api_requests.parquet"), tmp_path / "api_requests.parquet"
     inbox.mkdir()
