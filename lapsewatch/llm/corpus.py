@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,14 +63,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks to call, which builds an object once in each Python worker and then hands it out again."""
-    shipped = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+    return partial(_built, spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)}))
 
-    def get() -> T:
-        if "built" not in shipped.value:
-            shipped.value["built"] = cloudpickle.loads(shipped.value["build"])()
-        return shipped.value["built"]
 
-    return get
+@contextmanager
+def shipped[T](spark: SparkSession, build: Callable[[], T]) -> Iterator[Callable[[], T]]:
+    """``per_worker`` for work that ends within the block; the memory is then given back everywhere."""
+    get = per_worker(spark, build)
+    try:
+        yield get
+    finally:
+        get.args[0].destroy()
+
+
+def _built(broadcast: Broadcast) -> Any:
+    if "built" not in broadcast.value:
+        broadcast.value["built"] = cloudpickle.loads(broadcast.value["build"])()
+    return broadcast.value["built"]
 
 
 class Scratch:

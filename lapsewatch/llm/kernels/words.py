@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lapsewatch.llm.kernels.ragged import from_strings, offsets_of, ranges, to_strings
+from lapsewatch.llm.kernels.ragged import from_strings, offsets_of, ranges, row_numbers, to_strings
 
 CHUNK_SIZE = 2**21
 
@@ -53,6 +53,11 @@ class Words:
         self.offsets = np.searchsorted(self._starts, bounds + np.arange(len(bounds)))
         self.counts = np.diff(self.offsets)
 
+    def extents(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where every word starts and ends among the bytes of all the texts."""
+        starts = self._starts - row_numbers(self.offsets) - 1
+        return starts, starts + self._lengths
+
     def spaced(self) -> pa.LargeBinaryArray:
         """Every word, with one space before it."""
         wanted = self._solid.copy()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import sentence_pieces, toxicity, url_filter
 from lapsewatch.llm.corpus import Scratch, tokenizer_file
+from lapsewatch.llm.decontamination import CorpusIndex
 from lapsewatch.llm.embedding_dedup import near_duplicate_vectors
 from lapsewatch.llm.exact_dedup import duplicate_groups
 from lapsewatch.llm.jaccard_join import near_duplicates
@@ -95,6 +96,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word phrases of the benchmark, and a digest of the items concerned."""
+    with Scratch(spark) as scratch:
+        index = CorpusIndex.write(read_table(spark, data_dir, "documents"), scratch.path)
+        found = index.contamination(read_table(spark, data_dir, "benchmark"))
+        items = ("bigint(size(item_ids)) AS n_items", "sha2(array_join(item_ids, ','), 256) AS items_sha256")
+        return checkpoint(found.selectExpr("doc_id", "n_words", "n_hit", *items, "n_hit > 0 AS contaminated"))
+
+
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

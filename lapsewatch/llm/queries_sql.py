@@ -55,3 +55,20 @@ covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+_PLAIN_WORDS = _LOWER_WORDS.replace(WORD, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+BENCHMARK_CONTAMINATION = f"""
+WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+phrases AS (
+    SELECT item_id::VARCHAR AS item, least(len(words), 10) AS width,
+        unnest([array_to_string(words[n : n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark) WHERE len(words) > 0),
+runs AS (
+    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
+        unnest([array_to_string(words[n : n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS phrase
+    FROM texts JOIN (SELECT DISTINCT width FROM phrases) ON len(words) >= width),
+hits AS (SELECT doc_id, item, unnest(range(place, place + width)) AS word FROM runs JOIN phrases USING (width, phrase))
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""

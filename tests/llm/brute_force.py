@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import batched, combinations
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -97,3 +98,78 @@ def mix_targets(sizes: dict, weights=(1, 2, 3), max_epochs: int = 3) -> dict:
         if not over:
             return capped | shares
         capped |= over
+
+
+def contamination(texts: dict, items: list[tuple], window: int = 10) -> dict[int, tuple[int, set[int], list[str]]]:
+    """From items of id and text: each document's number of words, its hit words, and the items that occur in it."""
+
+    def plain_words(text):
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_LOWER)))
+
+    phrases = defaultdict(set)
+    for item_id, text in items:
+        for at in range(max(1, len(plain_words(text)) - window + 1)):
+            phrases[plain_words(text)[at : at + window]].add(item_id)
+    lengths, results = set(map(len, phrases)) - {0}, {}
+    for doc_id, text in texts.items():
+        found, hit, named = plain_words(text), set(), set()
+        for length in lengths:
+            for at in range(len(found) - length + 1):
+                if owners := phrases.get(found[at : at + length]):
+                    hit.update(range(at, at + length))
+                    named.update(owners)
+        results[doc_id] = len(found), hit, sorted(map(str, named - {None}))
+    return results
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(row: dict) -> str:
+    values = (row.get(name) for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(leaves: list[str], fanout: int) -> tuple[str, list[list[dict]]]:
+    """The root, and each leaf's proof."""
+    level, proofs, span = leaves, [[] for _ in leaves], 1
+    while len(level) > 1:
+        runs = list(batched(level, fanout))
+        for number, proof in enumerate(proofs):
+            run, place = divmod(number // span, fanout)
+            proof.append({"before": "".join(runs[run][:place]), "after": "".join(runs[run][place + 1 :])})
+        level, span = [sha256(*run) for run in runs], span * fanout
+    return level[0], proofs
+
+
+def manifest(rows: list[dict], fanout: int = 2) -> list[dict]:
+    sections = []
+    for lang in sorted({row["lang"] for row in rows}, key=lambda lang: (lang is not None, (lang or "").encode())):
+        own = sorted((row["doc_id"] is not None, row["doc_id"], leaf_of(row)) for row in rows if row["lang"] == lang)
+        sections.append((own, *merkle_tree([leaf for *_, leaf in own], fanout)))
+    root, tops = merkle_tree([subroot for _, subroot, _ in sections], fanout)
+    return [
+        {"doc_id": doc_id, "leaf": leaf, "proof": proof + top, "subroot": subroot, "root": root}
+        for (own, subroot, proofs), top in zip(sections, tops)
+        for (_, doc_id, leaf), proof in zip(own, proofs)
+    ]
+
+
+def hard_negatives(rows: list[tuple], anchors, n_positives=5, n_negatives=3, low=50, high=95) -> list[tuple]:
+    """From rows of id, vector and label: anchor, positive, rank, negative and the two scores."""
+    usable = {
+        vec_id: ([math.floor(256 * float(np.float32(x))) for x in vector], label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector)
+    }
+    mined = []
+    for anchor in usable.keys() & anchors:
+        own, label = usable[anchor]
+        scores = {key: math.sumprod(own, other) for key, (other, _) in usable.items() if len(other) == len(own)}
+        ranked = sorted((key for key in scores if abs(scores[key]) < 2**63), key=lambda key: (-scores[key], key))
+        for positive in [key for key in ranked if key != anchor and usable[key][1] == label][:n_positives]:
+            inside = [key for key in ranked if low * scores[positive] <= 100 * scores[key] <= high * scores[positive]]
+            negatives = enumerate([key for key in inside if usable[key][1] != label][:n_negatives], start=1)
+            mined += [(anchor, positive, rank, key, scores[positive], scores[key]) for rank, key in negatives]
+    return sorted(mined)

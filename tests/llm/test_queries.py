@@ -17,12 +17,13 @@ from tests.support import assert_same_rows, rows_of
         (queries.embedding_duplicates, queries_sql.EMBEDDING_DUPLICATES),
         (queries.jaccard_components, queries_sql.JACCARD_COMPONENTS),
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
+        (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_a_query_agrees_with_its_sql(spark, small_dir, query, sql):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             database.execute(f"CREATE VIEW {table} AS FROM '{small_dir}/{table}.parquet'")
         result = database.sql(sql)
         expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
