@@ -13,15 +13,15 @@ TILE = ("group", "tile_row", "tile_column")
 _SLICE_MEMBERS = 2000
 
 
-def tiled(members: DataFrame, key: str, capacity: int) -> DataFrame:
+def tiled(members: DataFrame, key: str, capacity: int, max_members: int = _SLICE_MEMBERS) -> DataFrame:
     """Repeat each member for every tile that it takes part in. Groups of one have no tiles.
 
     ``members`` has the id column ``key``, ``group``, ``weight`` and ``side``. Where a group's sides are 0 and 1, every
     member of one side meets every member of the other in exactly one tile. Where they are null, any two members meet,
     and count as meeting only in the tile whose row and column are their own two slices. The result adds ``slice`` and
-    the columns ``TILE``; a slice weighs about ``capacity`` at most, and has at most about 2,000 members however light.
+    the columns ``TILE``; a slice weighs about ``capacity`` at most, and has about ``max_members`` at most.
     """
-    share = f"greatest(weight / {capacity}, {1 / _SLICE_MEMBERS}D)"
+    share = f"greatest(weight / {capacity}, {1 / max_members}D)"
     shapes = checkpoint(
         members.groupBy("group")
         .agg(
