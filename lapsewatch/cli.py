@@ -14,8 +14,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from lapsewatch.errors import BrokenPackage, IdCollision, MissingFeatures, MissingInput, NothingToDo
-from lapsewatch.jobs import daily, evaluation, exchange, loading, preparing, serving, sync, training, versions
+from lapsewatch.errors import BrokenPackage, IdCollision, MissingFeatures, MissingInput, NothingToDo, UnusableIds
+from lapsewatch.features import FeatureSpec
+from lapsewatch.jobs import daily, evaluation, exchange, loading, preparing, scorers, serving, sync, training, versions
+from lapsewatch.ml import load_scorer
 from lapsewatch.operators.cohorts import CohortSizes
 from lapsewatch.operators.reports import TOP_CUSTOMERS
 from lapsewatch.operators.requests import ROUTES
@@ -29,9 +31,12 @@ from lapsewatch.sources.database import Database
 from lapsewatch.sources.installation import Installation
 from lapsewatch.sources.tables import Tables
 from lapsewatch.streaming import customers, registry, requests
+from lapsewatch.streaming.scorers import score_into
 
 Arguments = argparse.Namespace
 
+USER_ERRORS = (MissingInput, MissingFeatures, UnusableIds, BrokenPackage, IdCollision, NothingToDo, FileExistsError)
+
 # Streaming jobs by name, with the input table that each follows.
 STREAMS = {
     "ingest": (customers.ingest_lines, "upload_lines"),
@@ -179,6 +184,28 @@ def show(site: Installation, args: Arguments) -> DataFrame:
     return site.results(args.table).read()
 
 
+def export(site: Installation, args: Arguments) -> None:
+    """Save the serving model, its background and its thresholds as a scorer that needs no installation."""
+    scorers.export_serving(site, args.scorer, ROUTES[args.route])
+
+
+def fit_table(spark: SparkSession, args: Arguments) -> None:
+    """Fit a scorer on chosen columns of any Parquet table."""
+    spec = FeatureSpec.of(args.id, args.features, args.categories)
+    scorers.train_on_table(spark.read.parquet(args.table), spec, args.scorer, args.version)
+
+
+def score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score, explain and tier a Parquet table with a saved scorer."""
+    return load_scorer(spark, args.scorer).transform(spark.read.parquet(args.table))
+
+
+def score_stream(spark: SparkSession, args: Arguments) -> None:
+    """Score the Parquet files that arrive in a folder with a saved scorer, each once."""
+    arrivals = spark.readStream.schema(spark.read.parquet(args.table).schema).parquet(args.table)
+    score_into(load_scorer(spark, args.scorer), arrivals, args.answers, every=args.every).awaitTermination()
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on input tables or on an installation, changing neither."""
     run = catalog.queries()[args.name]
@@ -237,12 +264,24 @@ def build_parser() -> argparse.ArgumentParser:
     job(model_info)
     job(reload)
 
+    exporting, fitting, scoring, following = job(export), command(fit_table), command(score), command(score_stream)
+    for options in (exporting, fitting, scoring, following):
+        options.add_argument("scorer", help="the scorer's folder")
+    for options in (fitting, scoring, following):
+        options.add_argument("table", help="a Parquet table")
+    exporting.add_argument("--route", choices=ROUTES, default="predict", help="whose score and drivers to give")
+    fitting.add_argument("--id", required=True, metavar="COLUMN", help="the column that tells rows apart")
+    fitting.add_argument("--features", required=True, nargs="+", metavar="COLUMN")
+    fitting.add_argument("--categories", nargs="+", default=(), metavar="COLUMN", help="features that are no numbers")
+    fitting.add_argument("--version", default="model_v1", help="the name that answers carry")
+    following.add_argument("answers", help="the folder of the scored rows")
+
     streaming, watching = job(stream), job(watch)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("tables", help="the folder that holds the job's input table")
     streaming.add_argument("--files-per-trigger", type=int, metavar="N", help="work off a backlog in smaller steps")
     watching.add_argument("folder")
-    for options in (streaming, watching):
+    for options in (streaming, watching, following):
         options.add_argument("--every", metavar="INTERVAL", help='keep looking, e.g. "1 minute"; else catch up and end')
 
     pulling, pushing, syncing = job(pull), job(push), job(sync_database)
@@ -262,7 +301,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     showing = job(show)
     showing.add_argument("table", choices=RESULT_TABLES, metavar="table", help="one of: %(choices)s")
-    for reading in (options, showing):
+    for reading in (options, showing, scoring):
         reading.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
     return parser
 
@@ -273,7 +312,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (MissingInput, MissingFeatures, BrokenPackage, IdCollision, NothingToDo) as error:
+    except USER_ERRORS as error:
         print(f"lapsewatch: {error}", file=sys.stderr)
         return 1
     _present(result, getattr(args, "output", None))

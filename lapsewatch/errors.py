@@ -6,7 +6,11 @@ class MissingInput(FileNotFoundError):
 
 
 class MissingFeatures(ValueError):
-    """A customer table lacks one or more feature columns."""
+    """A table lacks one or more of the columns that a model reads."""
+
+
+class UnusableIds(ValueError):
+    """A table's id column is null somewhere, or holds a value twice."""
 
 
 class BrokenPackage(ValueError):

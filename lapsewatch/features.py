@@ -1,8 +1,9 @@
-"""The customer features: their names, order, types and valid values."""
+"""What a model reads of a table, and the customer features: their names, order, types and valid values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from lapsewatch.errors import MissingFeatures
@@ -16,11 +17,12 @@ class Feature:
     domain: tuple[str, ...] = ()
     limits: tuple[int, int] | None = None
     whole: bool = False
+    alias: str | None = None
 
     @property
     def column(self) -> str:
-        """The feature's name in tables; files, request bodies and reports use ``name``."""
-        return self.name.lower()
+        """The feature's name in conformed tables; files, request bodies and reports use ``name``."""
+        return self.alias or self.name.lower()
 
     @property
     def is_category(self) -> bool:
@@ -33,6 +35,50 @@ class Feature:
         return "int" if self.whole else "double"
 
 
+@dataclass(frozen=True)
+class FeatureSpec:
+    """A table's id column and its features in model order. It is saved with every model that is fitted by it."""
+
+    id_column: str
+    features: tuple[Feature, ...]
+
+    @classmethod
+    def of(cls, id_column: str, features: Sequence[str], categories: Collection[str] = ()) -> FeatureSpec:
+        """The spec for any table. Features that are not among the ``categories`` are read as numbers.
+
+        Columns may have any names: each feature is worked on under an alias, which alone enters expressions.
+        """
+        if not features or len({name.lower() for name in features}) < len(features):
+            raise ValueError("a model needs one or more features, each named once")
+        if strangers := sorted(set(categories) - set(features)):
+            raise ValueError(f"the categories {', '.join(strangers)} are not among the features")
+        limits = {name: None if name in categories else (-math.inf, math.inf) for name in features}
+        listed = (Feature(name, limits=limits[name], alias=f"_feature_{place}") for place, name in enumerate(features))
+        return cls(id_column, tuple(listed))
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return tuple(feature.name for feature in self.features)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(feature.column for feature in self.features)
+
+    @property
+    def categories(self) -> tuple[Feature, ...]:
+        return tuple(feature for feature in self.features if feature.is_category)
+
+    @property
+    def numerics(self) -> tuple[Feature, ...]:
+        return tuple(feature for feature in self.features if not feature.is_category)
+
+    def require(self, columns: Iterable[str]) -> None:
+        """Raise ``MissingFeatures`` unless every feature is among ``columns``, under its name or its alias."""
+        present = {column.lower() for column in columns}
+        if absent := [each.name for each in self.features if present.isdisjoint({each.name.lower(), each.column})]:
+            raise MissingFeatures(f"the table lacks {', '.join(absent)}")
+
+
 UNKNOWN = "Unknown"
 
 # The 19 telecom features in model order, with the values that a customer may have.
@@ -62,20 +108,12 @@ FEATURES = (
     Feature("TotalCharges", limits=(0, 100_000)),
 )
 
-CATEGORIES = tuple(feature for feature in FEATURES if feature.is_category)
-NUMERICS = tuple(feature for feature in FEATURES if not feature.is_category)
+TELECOM = FeatureSpec("id", FEATURES)
+
+CATEGORIES, NUMERICS = TELECOM.categories, TELECOM.numerics
+FEATURE_NAMES, FEATURE_COLUMNS = TELECOM.names, TELECOM.columns
 ADD_ON_COLUMNS = tuple(feature.column for feature in FEATURES if feature.domain == ADD_ON)
-FEATURE_NAMES = tuple(feature.name for feature in FEATURES)
-FEATURE_COLUMNS = tuple(feature.column for feature in FEATURES)
 BY_COLUMN = {feature.column: feature for feature in FEATURES}
 
 TYPED_FEATURES = ", ".join(f"{feature.column} {feature.sql_type}" for feature in FEATURES)
 DOUBLE_FEATURES = ", ".join(f"{column} double" for column in FEATURE_COLUMNS)
-
-
-def require_features(columns: Iterable[str]) -> None:
-    """Raise ``MissingFeatures`` unless every feature is among ``columns``."""
-    present = {column.lower() for column in columns}
-    absent = [feature.name for feature in FEATURES if feature.column not in present]
-    if absent:
-        raise MissingFeatures(f"the customer table lacks {', '.join(absent)}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from lapsewatch.features import FEATURE_NAMES
 from lapsewatch.functions.literals import text, texts
 from lapsewatch.wording import DECREASES_RISK, INCREASES_RISK, SUMMARY_OPENING
@@ -11,29 +13,29 @@ DRIVERS_TYPE = "array<struct<driver_rank int, feature string, shap_value double,
 _MIN_STRONGEST = 0.0001
 
 
-def each_feature(values: str) -> list[str]:
+def each_feature(values: str, names: Sequence[str] = FEATURE_NAMES) -> list[str]:
     """The items of an array with one value per feature. Spark compiles such terms, whereas it interprets lambdas."""
-    return [f"get({values}, {position})" for position in range(len(FEATURE_NAMES))]
+    return [f"get({values}, {position})" for position in range(len(names))]
 
 
-def feature_name(position: str) -> str:
+def feature_name(position: str, names: Sequence[str] = FEATURE_NAMES) -> str:
     """The name of the feature at a position counted from 0; null for any other number."""
-    return f"get(array({texts(FEATURE_NAMES)}), {position})"
+    return f"get(array({texts(names)}), {position})"
 
 
-def leading_features(attributions: str, count: int) -> str:
+def leading_features(attributions: str, count: int, names: Sequence[str] = FEATURE_NAMES) -> str:
     """The ``count`` features of largest absolute attribution, ties in feature order, with ``place`` and ``value``."""
-    weights = ", ".join(f"-abs({value})" for value in each_feature(attributions))
-    ranking = f"sort_array(arrays_zip(array({weights}), sequence(0, {len(FEATURE_NAMES) - 1}), {attributions}))"
+    weights = ", ".join(f"-abs({value})" for value in each_feature(attributions, names))
+    ranking = f"sort_array(arrays_zip(array({weights}), sequence(0, {len(names) - 1}), {attributions}))"
     return f"CAST(slice({ranking}, 1, {count}) AS array<struct<weight double, place int, value double>>)"
 
 
-def ranked_drivers(leading: str) -> str:
+def ranked_drivers(leading: str, names: Sequence[str] = FEATURE_NAMES) -> str:
     """A column of ``leading_features`` as shown to people, of ``DRIVERS_TYPE``."""
     strongest = f"greatest(abs({leading}[0].value), {_MIN_STRONGEST}D)"
     return f"""transform({leading}, (item, above) -> struct(
         above + 1 AS driver_rank,
-        {feature_name("item.place")} AS feature,
+        {feature_name("item.place", names)} AS feature,
         rint(item.value * 1e6) / 1e6 + 0D AS shap_value,
         IF(item.value > 0, '{INCREASES_RISK}', '{DECREASES_RISK}') AS direction,
         int(100 * (abs(item.value) / {strongest}) + 0.5D) AS strength_pct))"""

@@ -22,6 +22,11 @@ def texts(values: Iterable[str]) -> str:
     return ", ".join(map(text, values))
 
 
+def identifier(name: str) -> str:
+    """A column's name, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def double(value: float) -> str:
     """A double that reads back bit for bit."""
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"

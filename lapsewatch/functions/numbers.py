@@ -22,6 +22,17 @@ def parse_whole(value: str) -> str:
     return f"IF({value} RLIKE r'{_DECIMAL}' AND {number} % 1 = 0, try_cast({number} AS INT), NULL)"
 
 
+def as_number(value: str, sql_type: str) -> str:
+    """A value of any plain type as a double, or null if it is missing. A time counts its UTC date's days from 1970."""
+    if sql_type == "string":
+        return parse_number(value)
+    if sql_type == "timestamp":
+        return f"double(floor(unix_seconds({value}) / 86400))"
+    if sql_type in ("date", "timestamp_ntz"):
+        return f"double(unix_date(date({value})))"
+    return finite(f"double({value})")
+
+
 def clip(value: str, low: float, high: float) -> str:
     """Limit a value that is not null to the inclusive range."""
     return f"least(greatest({value}, {low!r}D), {high!r}D)"

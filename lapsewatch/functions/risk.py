@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from lapsewatch.features import FEATURE_NAMES
 from lapsewatch.functions.explanations import each_feature
 from lapsewatch.functions.literals import double, first_match, text
 from lapsewatch.functions.numbers import clip
@@ -38,10 +41,10 @@ def risk_score(score: str) -> str:
     return f"round(100 * {score}, 2)"
 
 
-def risk_share(attributions: str) -> str:
+def risk_share(attributions: str, names: Sequence[str] = FEATURE_NAMES) -> str:
     """The part of all attribution that raises risk; 0.5 where there is none."""
-    raising = " + ".join(f"greatest({value}, 0D)" for value in each_feature(attributions))
-    overall = " + ".join(f"abs({value})" for value in each_feature(attributions))
+    raising = " + ".join(f"greatest({value}, 0D)" for value in each_feature(attributions, names))
+    overall = " + ".join(f"abs({value})" for value in each_feature(attributions, names))
     return f"coalesce(try_divide({raising}, {overall}), 0.5D)"
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.features import FEATURES, NUMERICS, require_features
-from lapsewatch.functions.literals import double, text
-from lapsewatch.functions.numbers import finite, uniform
+from lapsewatch.errors import MissingFeatures
+from lapsewatch.features import FEATURES, TELECOM, FeatureSpec
+from lapsewatch.functions.literals import double, identifier, text
+from lapsewatch.functions.numbers import as_number, finite, uniform
 from lapsewatch.functions.validation import from_text, invalid_names, is_valid
 from lapsewatch.settings import SEED
 
@@ -22,17 +23,33 @@ _SKETCH_ACCURACY = 4000
 _MERGED_IDS = 1_000_000
 
 
-def conform(customers: DataFrame) -> DataFrame:
-    """Stop if a feature is absent; otherwise make the numeric features numbers, with every missing one null."""
-    require_features(customers.columns)
+def conform(customers: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
+    """Stop if a feature is absent; otherwise make the numeric features numbers, with every missing one null.
+
+    A feature that has an alias is added under it, as text or as a double, and the table's own column is left alone.
+    """
+    spec.require(customers.columns)
     types = {name.lower(): sql_type for name, sql_type in customers.dtypes}
-    cleaned = {}
-    for feature in NUMERICS:
-        if types[feature.column] == "string":
-            cleaned[feature.column] = F.expr(from_text(feature, feature.column))
-        elif types[feature.column] in ("double", "float"):
-            cleaned[feature.column] = F.expr(finite(feature.column))
-    return customers.withColumns(cleaned)
+    aliased, cleaned = {}, {}
+    for feature in spec.features:
+        column = feature.column
+        if column not in types:
+            aliased[column] = F.col(identifier(feature.name))
+            number = as_number(column, types[feature.name.lower()])
+            cleaned[column] = F.expr(f"string({column})" if feature.is_category else number)
+        elif not feature.is_category and types[column] == "string":
+            cleaned[column] = F.expr(from_text(feature, column))
+        elif not feature.is_category and types[column] in ("double", "float"):
+            cleaned[column] = F.expr(finite(column))
+    return (customers.withColumns(aliased) if aliased else customers).withColumns(cleaned)
+
+
+def as_processed(table: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Any table as processed customers: its id as ``id``, its conformed features, and none of its other columns."""
+    if spec.id_column.lower() not in map(str.lower, table.columns):
+        raise MissingFeatures(f"the table lacks its id column {spec.id_column}")
+    key = F.col(identifier(spec.id_column)).alias("id")
+    return conform(table, spec).select(key, *spec.columns, F.lit(1).alias("is_processed"))
 
 
 def validate(customers: DataFrame) -> DataFrame:

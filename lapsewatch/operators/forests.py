@@ -23,7 +23,7 @@ from lapsewatch.operators.scoring import as_matrix
 from lapsewatch.schemas import FOREST_TYPE
 from lapsewatch.settings import ForestSettings
 
-_FOREST_DTYPES = (np.int16, np.int16, np.int8, np.float64, np.int16)
+_FOREST_DTYPES = (np.int16, np.int16, np.int16, np.float64, np.int16)
 _CHUNK_ROWS = 10_000
 
 

@@ -5,19 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import NoCustomers
-from lapsewatch.features import BY_COLUMN, CATEGORIES, FEATURE_COLUMNS, FEATURES, NUMERICS, UNKNOWN, Feature
+from lapsewatch.features import CATEGORIES, FEATURE_COLUMNS, NUMERICS, TELECOM, UNKNOWN, Feature, FeatureSpec
 from lapsewatch.functions.literals import double, text, texts
 from lapsewatch.functions.validation import or_unknown
 from lapsewatch.operators.customers import PENDING, conform
 from lapsewatch.operators.joins import look_up
 from lapsewatch.operators.ordered import running_totals
 from lapsewatch.operators.percentiles import exact_percentiles
-from lapsewatch.session import checkpoint, concurrently
+from lapsewatch.session import checkpoint, concurrently, local_frame
 
 UNSEEN_CODE = -1
 
@@ -38,7 +39,7 @@ def is_inline(value: str, n_classes: str, n_bytes: str) -> str:
 class FeatureFit:
     """What was learnt about one feature. ``codes`` holds the inline part of a category's ``n_classes`` values."""
 
-    name: str
+    feature: Feature
     mean: float
     scale: float
     median: float | None = None
@@ -46,8 +47,8 @@ class FeatureFit:
     codes: Mapping[str, int] = field(default_factory=dict)
 
     @property
-    def feature(self) -> Feature:
-        return BY_COLUMN[self.name.lower()]
+    def name(self) -> str:
+        return self.feature.name
 
     @property
     def is_long(self) -> bool:
@@ -75,21 +76,23 @@ class FeatureFit:
 
 @dataclass(frozen=True, eq=False)
 class Preparation:
-    """The fits of all features, in order, and the whole vocabulary as ``feature, category_value, code``."""
+    """The fits of a spec's features, in order, and the whole vocabulary as ``feature, category_value, code``."""
 
     fits: tuple[FeatureFit, ...]
     vocabulary: DataFrame
+    spec: FeatureSpec = TELECOM
 
     def apply(self, customers: DataFrame) -> DataFrame:
-        """Add the array ``prepared`` with each customer's 19 prepared values."""
+        """Add the array ``prepared`` with each customer's prepared values, in feature order."""
         rows, (values,) = prepared_values(customers, [self])
         helpers = [value for value, fit in zip(values, self.fits) if fit.is_long]
-        return rows.withColumn("prepared", F.expr(f"array({', '.join(values)})")).drop(*helpers)
+        aliases = [feature.alias for feature in self.spec.features if feature.alias]
+        return rows.withColumn("prepared", F.expr(f"array({', '.join(values)})")).drop(*helpers, *aliases)
 
     def matrix(self, customers: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The ``keep`` columns and one column of prepared values per feature."""
         rows, (values,) = prepared_values(customers, [self])
-        return rows.selectExpr(*keep, *(f"{value} AS {column}" for value, column in zip(values, FEATURE_COLUMNS)))
+        return rows.selectExpr(*keep, *(f"{value} AS {column}" for value, column in zip(values, self.spec.columns)))
 
     def unseen(self, customers: DataFrame) -> DataFrame:
         """The category values that would be coded -1, with how many customers have them and since when."""
@@ -116,10 +119,10 @@ def prepared_values(customers: DataFrame, preparations: Sequence[Preparation]) -
 
     Only customers with a rare value of a long vocabulary are joined to it; all others stay where they are.
     """
-    customers = conform(customers)
+    customers = reduce(conform, dict.fromkeys(preparation.spec for preparation in preparations), customers)
     values, long = [], {}
     for number, preparation in enumerate(preparations):
-        helpers = {fit.name: f"_{fit.name}_{number}" for fit in preparation.fits if fit.is_long}
+        helpers = {fit.name: f"_{fit.feature.column}_{number}" for fit in preparation.fits if fit.is_long}
         values.append([helpers.get(fit.name) or fit.inline_value() for fit in preparation.fits])
         long.update({helpers[fit.name]: (fit, preparation.vocabulary) for fit in preparation.fits if fit.is_long})
     return _join_long_vocabularies(customers, long) if long else customers, values
@@ -130,23 +133,25 @@ def feature_columns(values: str) -> list[str]:
     return [f"{values}[{position}] AS {column}" for position, column in enumerate(FEATURE_COLUMNS)]
 
 
-def fit_preparation(customers: DataFrame) -> Preparation:
+def fit_preparation(customers: DataFrame, spec: FeatureSpec = TELECOM) -> Preparation:
     """Learn medians, vocabularies, means and population deviations. Raises ``NoCustomers`` on an empty table."""
-    customers = conform(customers)
+    customers = conform(customers, spec)
     numerics, (categories, vocabulary) = concurrently(
-        customers.sparkSession, lambda: _fit_numerics(customers), lambda: _fit_categories(customers)
+        customers.sparkSession,
+        lambda: _fit_numerics(customers, spec.numerics),
+        lambda: _fit_categories(customers, spec.categories),
     )
     fits = {fit.name: fit for fit in numerics + categories}
-    return Preparation(tuple(fits[feature.name] for feature in FEATURES), vocabulary)
+    return Preparation(tuple(fits[name] for name in spec.names), vocabulary, spec)
 
 
-def fit_vocabulary(customers: DataFrame) -> DataFrame:
+def fit_vocabulary(customers: DataFrame, categories: Sequence[Feature] = CATEGORIES) -> DataFrame:
     """Number each category's distinct values from 0 in code-point order. Null counts as ``Unknown``.
 
     Every row also has its feature's ``n_classes`` and their ``n_bytes``.
     """
     counts = (
-        _long_form(customers, {feature.name: or_unknown(feature.column) for feature in CATEGORIES})
+        _long_form(customers, {feature.name: or_unknown(feature.column) for feature in categories})
         .groupBy("feature", "category_value")
         .agg(F.count("*").alias("n_customers"))
         .selectExpr("*", "1 AS classes", "octet_length(category_value) AS bytes")
@@ -165,7 +170,7 @@ def fill_missing(customers: DataFrame) -> DataFrame:
     """Replace missing numbers by their column's exact median and null categories by ``Unknown``; add ``n_filled``."""
     customers = conform(customers)
     filled = {feature.column: or_unknown(feature.column) for feature in CATEGORIES}
-    for feature, (_, median, _) in _ranges(customers).items():
+    for feature, (_, median, _) in _ranges(customers, NUMERICS).items():
         filled[feature.column] = f"coalesce({feature.column}, {double(median)})"
     n_filled = " + ".join(f"int({column} IS NULL)" for column in FEATURE_COLUMNS)
     return customers.withColumn("n_filled", F.expr(n_filled)).withColumns({c: F.expr(v) for c, v in filled.items()})
@@ -191,18 +196,18 @@ def _long_form(customers: DataFrame, values: Mapping[str, str], *keep: str) -> D
     return customers.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS (feature, category_value)")
 
 
-def _ranges(customers: DataFrame) -> dict[Feature, tuple[float, ...]]:
+def _ranges(customers: DataFrame, numerics: Sequence[Feature]) -> dict[Feature, tuple[float, ...]]:
     """Each numeric feature's minimum, median and maximum; zeros if it has no value at all."""
-    found = exact_percentiles(customers, [feature.column for feature in NUMERICS], (0, 50, 100))
-    return {feature: percentiles.values or (0.0, 0.0, 0.0) for feature, percentiles in zip(NUMERICS, found)}
+    found = exact_percentiles(customers, [feature.column for feature in numerics], (0, 50, 100)) if numerics else []
+    return {feature: percentiles.values or (0.0, 0.0, 0.0) for feature, percentiles in zip(numerics, found)}
 
 
-def _fit_numerics(customers: DataFrame) -> list[FeatureFit]:
+def _fit_numerics(customers: DataFrame, numerics: Sequence[Feature]) -> list[FeatureFit]:
     """Moments are summed in fixed point, so a fit is the same bit for bit however the rows are ordered or split.
 
     Values are taken from the median, in a power of two that spans them all; so even absurd ones cannot overflow.
     """
-    ranges = _ranges(customers)
+    ranges = _ranges(customers, numerics)
     units, sums = {}, []
     for feature, (low, median, high) in ranges.items():
         units[feature] = math.ldexp(0.5, math.frexp(high / 2 - low / 2 or 1.0)[1])
@@ -214,13 +219,16 @@ def _fit_numerics(customers: DataFrame) -> list[FeatureFit]:
     fits = []
     for (feature, (_, median, _)), (total, squares) in zip(ranges.items(), measured):
         mean, deviation = _mean_and_deviation(n_customers * _FIXED_POINT, int(total), int(squares))
-        fits.append(FeatureFit(feature.name, median + mean * units[feature], deviation * units[feature] or 1.0, median))
+        fits.append(FeatureFit(feature, median + mean * units[feature], deviation * units[feature] or 1.0, median))
     return fits
 
 
-def _fit_categories(customers: DataFrame) -> tuple[list[FeatureFit], DataFrame]:
+def _fit_categories(customers: DataFrame, categories: Sequence[Feature]) -> tuple[list[FeatureFit], DataFrame]:
     """The codes' moments follow from the vocabulary's counts, without a second scan."""
-    vocabulary = checkpoint(fit_vocabulary(customers))
+    if not categories:
+        return [], local_frame(customers.sparkSession, [], "feature string, category_value string, code int")
+    by_name = {feature.name: feature for feature in categories}
+    vocabulary = checkpoint(fit_vocabulary(customers, categories))
     inline = is_inline("category_value", "n_classes", "n_bytes")
     summary = vocabulary.groupBy("feature").agg(
         F.count("*"),
@@ -232,7 +240,7 @@ def _fit_categories(customers: DataFrame) -> tuple[list[FeatureFit], DataFrame]:
     fits = []
     for name, n_classes, n_customers, total, squares, codes in summary.collect():
         mean, deviation = _mean_and_deviation(n_customers, int(total), int(squares))
-        fits.append(FeatureFit(name, mean, deviation or 1.0, None, n_classes, dict(sorted(codes))))
+        fits.append(FeatureFit(by_name[name], mean, deviation or 1.0, None, n_classes, dict(sorted(codes))))
     return fits, vocabulary.select("feature", "category_value", "code")
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import NoCustomers
-from lapsewatch.features import FEATURES
+from lapsewatch.features import FEATURE_NAMES, FeatureSpec
 from lapsewatch.functions import explanations, risk
-from lapsewatch.functions.literals import double
+from lapsewatch.functions.literals import double, text
 from lapsewatch.functions.numbers import clip
 from lapsewatch.kernels.shapley import Explainer
 from lapsewatch.kernels.trees import MAX_DEPTH, Forest, expected_depth
@@ -43,6 +43,10 @@ class RiskModel:
         if len(self.nodes["node"]) > MAX_NODES or self.nodes["node"].max() >= 2 << MAX_DEPTH:
             raise ValueError(f"{self.version} has more than {MAX_NODES} nodes or {MAX_DEPTH} levels")
 
+    @property
+    def spec(self) -> FeatureSpec:
+        return self.preparation.spec
+
     @cached_property
     def path_length(self) -> Callable[[Column | str], Column]:
         """A function from a column of prepared values to the column of mean path lengths."""
@@ -65,19 +69,15 @@ class RiskModel:
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``prepared``, ``path_length``, ``anomaly_score``, ``anomaly_label`` and ``base_score``."""
-        return self.score_with(customers, {})
+        return self.score_prepared(self.preparation.apply(customers))
 
-    def score_with(self, customers: DataFrame, also: dict[str, Column]) -> DataFrame:
-        """Like ``score``, with further functions of ``prepared`` sharing the trip to the Python worker."""
+    def score_prepared(self, prepared: DataFrame, **also: Column) -> DataFrame:
+        """``score`` for rows that have ``prepared``. Further functions of it share the trip to the Python worker."""
+        label = F.expr(risk.anomaly_label("anomaly_score", double(self.cutoff)))
         return (
-            self.preparation.apply(customers)
-            .withColumns({"path_length": self.path_length("prepared"), **also})
-            .selectExpr("*", f"{self.anomaly_score('path_length')} AS anomaly_score")
-            .selectExpr(
-                "*",
-                f"{risk.anomaly_label('anomaly_score', double(self.cutoff))} AS anomaly_label",
-                f"{self.base_score('anomaly_score')} AS base_score",
-            )
+            prepared.withColumns({"path_length": self.path_length("prepared"), **also})
+            .withColumn("anomaly_score", F.expr(self.anomaly_score("path_length")))
+            .withColumns({"anomaly_label": label, "base_score": F.expr(self.base_score("anomaly_score"))})
         )
 
 
@@ -95,8 +95,8 @@ class ExplainedModel:
     @classmethod
     def against(cls, customers: DataFrame, model: RiskModel) -> ExplainedModel:
         """Draw the background from a customer table's processed rows."""
-        drawn = draw_background(customers, model.preparation).toArrow()
-        return cls(model, as_matrix(drawn.sort_by("sample_no")["prepared"]))
+        drawn = draw_background(customers, model.preparation).toArrow().sort_by("sample_no")
+        return cls(model, as_matrix(drawn["prepared"]).reshape(-1, len(model.spec.features)))
 
     @property
     def can_explain(self) -> bool:
@@ -111,13 +111,12 @@ class ExplainedModel:
 
         Without a background the attributions are null and the adjusted score is the base score.
         """
-        attributions = self._attributions("prepared") if self.can_explain else F.lit(None).cast("array<double>")
-        return (
-            self.model.score_with(customers, {"attributions": attributions})
-            .selectExpr("*", f"{risk.risk_share('attributions')} AS risk_share")
-            .selectExpr("*", f"{risk.adjustment_factor('risk_share')} AS factor")
-            .selectExpr("*", f"{clip('base_score * factor', 0, 1)} AS adjusted_score")
-        )
+        scored = self.model.score_prepared(self.model.preparation.apply(customers), attributions=self.attributions())
+        return with_adjustment(scored, self.model.spec.names)
+
+    def attributions(self) -> Column:
+        """The attributions of the column ``prepared``; null without a background."""
+        return self._attributions("prepared") if self.can_explain else F.lit(None).cast("array<double>")
 
     @cached_property
     def _attributions(self) -> Callable[[str], Column]:
@@ -142,16 +141,28 @@ def draw_background(
     processed = customers.where(PROCESSED)
     digests = processed.selectExpr(f"md5(concat('{seed}:background:', id)) AS digest", "id")
     lowest = top_ranked(digests, ["digest", "id"], size, "sample_no", descending=False)
-    ids = ", ".join(f"{row.id}L" for row in lowest.collect()) or "NULL"
+    id_type, drawn = processed.schema["id"].dataType.simpleString(), lowest.selectExpr("string(id)").collect()
+    ids = ", ".join(f"CAST({text(value)} AS {id_type})" for (value,) in drawn) or "NULL"
     chosen = preparation.apply(processed.where(f"id IN ({ids})"))
     return chosen.selectExpr("id", f"int(array_position(array({ids}), id)) AS sample_no", "prepared")
 
 
-def with_drivers(explained: DataFrame, count: int, fallback: str = "") -> DataFrame:
+def with_adjustment(attributed: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Add ``risk_share``, ``factor`` and ``adjusted_score`` to rows with a base score and attributions."""
+    return (
+        attributed.withColumn("risk_share", F.expr(risk.risk_share("attributions", names)))
+        .withColumn("factor", F.expr(risk.adjustment_factor("risk_share")))
+        .withColumn("adjusted_score", F.expr(clip("base_score * factor", 0, 1)))
+    )
+
+
+def with_drivers(
+    explained: DataFrame, count: int, fallback: str = "", names: Sequence[str] = FEATURE_NAMES
+) -> DataFrame:
     """Add the ``count`` leading ``drivers`` and their one-line ``summary`` to rows with attributions."""
     return (
-        explained.withColumn("drivers", F.expr(explanations.leading_features("attributions", count)))
-        .withColumn("drivers", F.expr(explanations.ranked_drivers("drivers")))
+        explained.withColumn("drivers", F.expr(explanations.leading_features("attributions", count, names)))
+        .withColumn("drivers", F.expr(explanations.ranked_drivers("drivers", names)))
         .withColumn("summary", F.expr(explanations.driver_summary("drivers", fallback)))
     )
 
@@ -170,7 +181,8 @@ def as_matrix(prepared: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of prepared values as a matrix with one row per customer."""
     if isinstance(prepared, pa.ChunkedArray):
         prepared = prepared.combine_chunks()
-    return prepared.flatten().to_numpy().reshape(-1, len(FEATURES))
+    values = prepared.flatten().to_numpy()
+    return values.reshape(len(prepared), len(values) // max(len(prepared), 1))
 
 
 def _build_explainer(nodes: dict[str, np.ndarray], background: np.ndarray) -> Explainer:

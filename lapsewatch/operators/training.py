@@ -7,8 +7,9 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lapsewatch.errors import NoCustomers
-from lapsewatch.operators.customers import window_start
+from lapsewatch.errors import NoCustomers, UnusableIds
+from lapsewatch.features import TELECOM, FeatureSpec
+from lapsewatch.operators.customers import as_processed, window_start
 from lapsewatch.operators.forests import grow_seeded, unpack
 from lapsewatch.operators.percentiles import exact_percentiles
 from lapsewatch.operators.preparation import Preparation, fit_preparation
@@ -17,12 +18,22 @@ from lapsewatch.session import checkpoint, concurrently
 from lapsewatch.settings import FOREST, ForestSettings
 
 
-def fit_model(customers: DataFrame, version: str, settings: ForestSettings = FOREST) -> RiskModel:
+def fit_model(
+    customers: DataFrame, version: str, settings: ForestSettings = FOREST, spec: FeatureSpec = TELECOM
+) -> RiskModel:
     """Fit preparation, forest, cutoff and bounds on all the customers given."""
-    (model,) = grow_models(customers, 1, settings)
+    (model,) = grow_models(customers, 1, settings, spec)
     return replace(_with_limits(model, customers, settings), version=version)
 
 
+def fit_table(table: DataFrame, spec: FeatureSpec, version: str, settings: ForestSettings = FOREST) -> RiskModel:
+    """``fit_model`` for any table. Every sample is drawn by id, so ids must be unique and never null."""
+    rows = as_processed(table, spec)
+    if odd := rows.groupBy("id").count().where("id IS NULL OR count > 1").first():
+        raise UnusableIds(f"{spec.id_column} must tell all rows apart, but it is {odd.id} in {odd['count']} of them")
+    return fit_model(rows, version, settings, spec)
+
+
 def refit_model(customers: DataFrame, parent: RiskModel, version: str, settings: ForestSettings = FOREST) -> RiskModel:
     """Grow a new forest on the window of highest ids, whose size is fixed and whose scores can thus be collected.
 
@@ -41,17 +52,21 @@ def refit_model(customers: DataFrame, parent: RiskModel, version: str, settings:
 
 
 def prepare_and_grow(
-    customers: DataFrame, count: int = 1, settings: ForestSettings = FOREST
+    customers: DataFrame, count: int = 1, settings: ForestSettings = FOREST, spec: FeatureSpec = TELECOM
 ) -> tuple[Preparation, DataFrame]:
     """Fit a preparation and, under it, a table of ``count`` forests with consecutive seeds."""
-    preparation, population = concurrently(customers.sparkSession, lambda: fit_preparation(customers), customers.count)
+    preparation, population = concurrently(
+        customers.sparkSession, lambda: fit_preparation(customers, spec), customers.count
+    )
     seeds = range(settings.seed, settings.seed + count)
     return preparation, grow_seeded(customers, population, preparation, settings, seeds)
 
 
-def grow_models(customers: DataFrame, count: int = 1, settings: ForestSettings = FOREST) -> list[RiskModel]:
+def grow_models(
+    customers: DataFrame, count: int = 1, settings: ForestSettings = FOREST, spec: FeatureSpec = TELECOM
+) -> list[RiskModel]:
     """The forests of ``prepare_and_grow`` ready to score; cutoffs and bounds are left at their defaults."""
-    return _as_models(*prepare_and_grow(customers, count, settings))
+    return _as_models(*prepare_and_grow(customers, count, settings, spec))
 
 
 def _as_models(preparation: Preparation, forests: DataFrame) -> list[RiskModel]:

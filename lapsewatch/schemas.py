@@ -46,15 +46,17 @@ INPUT_TABLES = {
 }
 
 # The tables of a saved model. A feature's ``codes`` repeat the part of its vocabulary that scoring keeps at hand.
+# A model without a ``spec`` reads the customer features.
 
-MODEL_SUMMARY = """model_version string, cutoff double, global_min double, global_max double, n_nodes int,
+MODEL_SPEC = "struct<id_column string, features array<string>, categories array<string>>"
+MODEL_SUMMARY = f"""model_version string, cutoff double, global_min double, global_max double, n_nodes int,
     features array<struct<name string, mean double, scale double, median double, n_classes int,
-        codes array<struct<category_value string, code int>>>>"""
+        codes array<struct<category_value string, code int>>>>, spec {MODEL_SPEC}"""
 MODEL_VOCABULARY = "model_version string, feature string, category_value string, code int"
 MODEL_NODES = "model_version string, tree int, node int, feature int, threshold double, n_rows int"
 
 # A forest in one cell: the fields of its nodes as parallel arrays.
-FOREST_TYPE = """struct<tree array<smallint>, node array<smallint>, feature array<tinyint>, threshold array<double>,
+FOREST_TYPE = """struct<tree array<smallint>, node array<smallint>, feature array<smallint>, threshold array<double>,
     n_rows array<smallint>>"""
 
 # An installation's own tables.

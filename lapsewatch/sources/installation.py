@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch import schemas
 from lapsewatch.operators import registry, tallies
 from lapsewatch.operators.scoring import RiskModel
-from lapsewatch.session import struct_of
+from lapsewatch.session import scratch_path, struct_of, with_columns
 from lapsewatch.sources.customer_table import CustomerTable
 from lapsewatch.sources.files import CommitLog, Folder
 from lapsewatch.sources.models import ModelStore, ModelTables
@@ -159,6 +159,15 @@ class InstallationTables(Tables):
             return getattr(self._site, _KEPT_AS[name]).read().selectExpr(*struct_of(schemas.INPUT_TABLES[name]).names)
         return self._site.existing.read(name) if self._site.existing else super().read(name)
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        return (self._site.existing or super()).read_as_stored(name)
+
+    def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
+        """An installation's state is no folder of arrivals, so a copy of it is streamed."""
+        copy = scratch_path(self.spark, "arrivals")
+        with_columns(self.read(name), schemas.INPUT_TABLES[name]).write.parquet(f"{copy}/{name}.parquet")
+        return Tables(self.spark, copy).stream(name, files_per_trigger)
+
     @cached_property
     def packages(self) -> ModelTables:
         return self._site.models.read()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import asdict
 from functools import partial, reduce
 from itertools import batched
 from typing import NamedTuple
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch import schemas
 from lapsewatch.errors import BrokenPackage, NoModel
-from lapsewatch.features import FEATURE_NAMES
+from lapsewatch.features import TELECOM, FeatureSpec
 from lapsewatch.functions import risk
 from lapsewatch.functions.literals import text
 from lapsewatch.kernels.trees import NODE_FIELDS
@@ -28,6 +27,7 @@ from lapsewatch.sources.files import CommitLog, Folder
 MODELS_AT_ONCE = 8  # forests held in memory together; reports work through any number of models in such groups
 
 _COLUMNS = {"summary": schemas.MODEL_SUMMARY, "vocabulary": schemas.MODEL_VOCABULARY, "nodes": schemas.MODEL_NODES}
+_FIGURES = ("mean", "scale", "median", "n_classes")
 
 
 class ModelTables(NamedTuple):
@@ -52,6 +52,7 @@ class ModelTables(NamedTuple):
             "coalesce(global_max, 1) AS global_max",
             "size(nodes.tree) AS n_nodes",
             f"zip_with(features, {sizes}, (f, n_bytes) -> {fit}) AS features",
+            f"CAST(NULL AS {schemas.MODEL_SPEC}) AS spec",
         )
         vocabulary = packages.selectExpr("model_version", "inline(features)").selectExpr(
             "model_version", "name AS feature", "posexplode(classes) AS (code, category_value)"
@@ -182,6 +183,10 @@ class ModelStore:
     def read_batch(self, batch: str) -> ModelTables:
         return self._tables(self._folder_of_batch(batch))
 
+    def load_batch(self, batch: str) -> RiskModel:
+        """The model that was saved as ``batch``, whatever its version."""
+        return self.read_batch(batch).load_all()[0]
+
     def load(self, version: str) -> RiskModel:
         """A version as one unit. Raises ``NoModel`` if it is absent and ``BrokenPackage`` if part of it is."""
         key = version, self.package_of(version)
@@ -222,17 +227,25 @@ class ModelStore:
 
 
 def _preparation_tables(spark: SparkSession, preparation: Preparation, version: str, **also) -> dict[str, DataFrame]:
-    features = [{**asdict(fit), "codes": list(fit.codes.items())} for fit in preparation.fits]
-    summary = local_frame(spark, [{"model_version": version, "features": features, **also}], schemas.MODEL_SUMMARY)
+    spec, row = preparation.spec, {"model_version": version, **also}
+    row["features"] = [
+        {name: getattr(fit, name) for name in ("name", *_FIGURES)} | {"codes": list(fit.codes.items())}
+        for fit in preparation.fits
+    ]
+    if spec != TELECOM:
+        categories = [feature.name for feature in spec.categories]
+        row["spec"] = {"id_column": spec.id_column, "features": spec.names, "categories": categories}
+    summary = local_frame(spark, [row], schemas.MODEL_SUMMARY)
     return {"summary": summary, "vocabulary": preparation.vocabulary.withColumn("model_version", F.lit(version))}
 
 
 def _preparation(summary: dict, vocabulary: DataFrame) -> Preparation:
-    if len(summary["features"]) != len(FEATURE_NAMES):
-        raise BrokenPackage(f"{summary['model_version']} does not prepare the {len(FEATURE_NAMES)} features")
-    fits = (
-        FeatureFit(**{**fit, "name": name, "codes": {e["category_value"]: e["code"] for e in reversed(fit["codes"])}})
-        for name, fit in zip(FEATURE_NAMES, summary["features"])
-    )
+    spec = FeatureSpec.of(**summary["spec"]) if summary["spec"] else TELECOM
+    if len(summary["features"]) != len(spec.features):
+        raise BrokenPackage(f"{summary['model_version']} does not prepare the {len(spec.features)} features")
+    fits = []
+    for feature, fit in zip(spec.features, summary["features"]):
+        codes = {entry["category_value"]: entry["code"] for entry in reversed(fit["codes"])}
+        fits.append(FeatureFit(feature, codes=codes, **{name: fit[name] for name in _FIGURES}))
     own = vocabulary.where(f"model_version = {text(summary['model_version'])}")
-    return Preparation(tuple(fits), own.selectExpr("feature", "category_value", "code"))
+    return Preparation(tuple(fits), own.selectExpr("feature", "category_value", "code"), spec)

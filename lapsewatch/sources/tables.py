@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.errors import MissingInput
-from lapsewatch.features import require_features
+from lapsewatch.features import TELECOM
 from lapsewatch.operators import registry
 from lapsewatch.operators.customers import conform
 from lapsewatch.operators.run_history import clean_runs
@@ -31,6 +31,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(struct_of(INPUT_TABLES[name])).parquet(self._checked_path(name))
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A table of the user's own, with whatever columns and types its files have."""
+        return self.spark.read.parquet(self._checked_path(name))
+
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """The table as a stream in which every new Parquet file is an arrival."""
         self._checked_path(name)
@@ -67,5 +71,5 @@ class Tables:
             raise MissingInput(f"there is no table at {path}")
         if name == "raw_customers":
             # Under a stated schema an absent column would silently read as nulls.
-            require_features(self.spark.read.parquet(path).columns)
+            TELECOM.require(self.spark.read.parquet(path).columns)
         return path

@@ -10,6 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewatch.sources.installation import Installation
 
 
+def trigger(every: str | None) -> dict[str, str | bool]:
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def start(
     site: Installation,
     name: str,
@@ -23,11 +27,10 @@ def start(
     The query looks for arrivals ``every`` so often, such as ``"1 minute"``; given None, it works off what is there and
     ends. Its progress is kept with the tables it writes, so starting it again resumes where it stopped.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda rows, number: handle(rows, f"{name}/{number}"))
         .option("checkpointLocation", site / f"streams/{name}")
-        .trigger(**trigger)
+        .trigger(**trigger(every))
         .start()
     )

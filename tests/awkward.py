@@ -172,6 +172,21 @@ def runs(draw: random.Random, versions: list[str]) -> list[dict]:
     ]
 
 
+def orders(draw: random.Random) -> list[dict]:
+    """A table that has nothing to do with customers."""
+    return [
+        {
+            "o_orderkey": key,
+            "o_orderstatus": draw.choice(["F", "F", "O", "P", None, "Unknown"]),
+            "o_totalprice": draw.choice([None, NAN, -INF, 0.0, 1e9, *(draw.expovariate(1e-5) for _ in range(20))]),
+            "o_orderdate": draw.choice([None, datetime(1969, 12, 31, 23), *(moment(draw) for _ in range(10))]),
+            "o_orderpriority": draw.choice(ODD_TEXTS),
+            "o_comment": "no feature",
+        }
+        for key in [-5, *draw.sample(range(2**40), 249)]
+    ]
+
+
 @cache
 def tables() -> dict[str, list[dict]]:
     draw = random.Random(7)
@@ -269,6 +284,7 @@ def tables() -> dict[str, list[dict]]:
             ]
         ),
         "run_quantiles": [{"run_id": key, "score_quantiles": QUANTILES} for key in range(2**34, 2**34 + 1100)],
+        "orders": orders(draw),
     }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from itertools import combinations
@@ -63,6 +64,10 @@ def anomaly_scores(nodes: list[dict], rows: np.ndarray) -> np.ndarray:
     return 2 ** (-path_lengths(nodes, rows) / leaf_extra(max(node["n_rows"] for node in nodes)))
 
 
+def background_ids(ids) -> list:
+    return sorted(ids, key=lambda key: hashlib.md5(f"42:background:{key}".encode()).hexdigest())[:200]
+
+
 def attributions(nodes: list[dict], rows: np.ndarray, background: np.ndarray) -> np.ndarray:
     """Minus the Shapley values, from the worth of every coalition of the features that each tree uses."""
     trees, values = trees_of(nodes), np.zeros(rows.shape)

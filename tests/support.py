@@ -21,7 +21,7 @@ def rows_of(frame) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
+        for table in (*INPUT_TABLES, "orders"):
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
