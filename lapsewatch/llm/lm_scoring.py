@@ -1,8 +1,9 @@
 """Scoring documents with a causal self-attention language model that is trained on the corpus itself.
 
-Texts are turned into subword ids once. A short warm-up on a bounded sample gives all tasks a common starting point.
-In each epoch, every task then trains that model on its own share of *all* training tokens; Spark averages the changes
-to the weights and adds up the expected counts, and only the model, whose size is fixed, reaches the driver.
+Texts are turned into subword ids once. A short warm-up on a bounded sample gives a common starting point. *All*
+training documents are then dealt into shares by a hash of their ids, and in each epoch that model is trained on every
+share apart; Spark averages the changes to the weights and adds up the expected counts, in fixed point. So the model
+follows from the documents alone, not from files, tasks or cores. Only the model, of fixed size, reaches the driver.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.corpus import Scratch, per_worker, texts_of
+from lapsewatch.llm.corpus import Scratch, shipped, texts_of
 from lapsewatch.llm.kernels.attention import AttentionModel, ModelSettings
 from lapsewatch.llm.kernels.ragged import from_strings, offsets_of, to_lists, to_strings
 from lapsewatch.llm.kernels.word_cache import WordCache
@@ -28,19 +29,24 @@ from lapsewatch.llm.kernels.words import Words, chunks
 from lapsewatch.llm.word_counts import unigram_scores
 from lapsewatch.session import checkpoint, spread
 
-# Merging is slow within very long pieces, so long words are merged 64 characters at a time.
-_PIECE = " ?[^ ]{1,64}"
-# How many tokens' worth of weight a task gives to the counts that it starts from.
+_PIECE = " ?[^ ]+"
+_FIXED_POINT = 2**16
+# How many tokens' worth of weight a share gives to the counts that it starts from.
 _INHERITED_TOKENS = 200_000
 _WARM_UP_WINDOWS = 256
 _WARM_UP_MEMORY = 0.96
+_LEARNED = ("weights", "counts", "squares")
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The warm-up takes ``warm_up_steps`` on about ``warm_up_tokens``; each of the ``epochs`` covers every token."""
+    """The warm-up takes ``warm_up_steps`` on about ``warm_up_tokens``; each of the ``epochs`` covers every token.
+
+    A share holds about ``share_tokens``, besides any one document that is longer than that.
+    """
 
     epochs: int = 1
+    share_tokens: int = 2**22
     batch_windows: int = 1024
     warm_up_steps: int = 600
     warm_up_tokens: int = 1_000_000
@@ -58,23 +64,23 @@ def score_texts(
 
     A null or blank text is just its end. Without training documents the model stays as it began, close to uniform.
     Rows without an id are left out, rows that share an id count once with the greatest of their texts, and other
-    columns are ignored. An empty table gives no rows. ``score`` varies slightly with how the corpus is partitioned.
+    columns are ignored. An empty table gives no rows. Row order and partitioning make no difference.
     """
     lines = Path(ranks_file).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     end_id = max(ranks.values()) + 1
     texts = spread(texts_of(docs), "doc_id").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    cache = per_worker(docs.sparkSession, lambda: WordCache(_word_encoder(ranks)))
-    with Scratch(docs.sparkSession) as scratch:
-        encoding = partial(_encode, cache=cache, end_id=end_id)
-        encoded = texts.mapInArrow(encoding, "doc_id long, held_out boolean, n_subwords long, ids binary")
-        encoded = scratch.store(encoded, "subwords")
+    spark, counted = docs.sparkSession, "doc_id long, held_out boolean, n_subwords long"
+    with Scratch(spark) as scratch:
+        with shipped(spark, lambda: WordCache(_word_encoder(ranks))) as cache:
+            encoded = texts.mapInArrow(partial(_encode, cache=cache, end_id=end_id), f"{counted}, ids binary")
+            encoded = scratch.store(encoded, "subwords")
         model = train(encoded.where("NOT held_out"), AttentionModel(end_id + 1, end_id, settings.model), settings)
-        scoring = partial(_score, model=per_worker(docs.sparkSession, lambda: model))
-        scores = encoded.mapInArrow(scoring, "doc_id long, held_out boolean, n_subwords long, score double")
         baseline = unigram_scores(texts, scratch)
-        joined = baseline.join(scores.hint("merge"), "doc_id")
-        return checkpoint(joined.select("doc_id", "held_out", *baseline.columns[1:], "score", "n_subwords"))
+        with shipped(spark, lambda: model) as trained:
+            scores = encoded.mapInArrow(partial(_score, model=trained), f"{counted}, score double")
+            joined = baseline.join(scores.hint("merge"), "doc_id")
+            return checkpoint(joined.select("doc_id", "held_out", *baseline.columns[1:], "score", "n_subwords"))
 
 
 def train(encoded: DataFrame, model: AttentionModel, settings: TrainingSettings) -> AttentionModel:
@@ -83,12 +89,16 @@ def train(encoded: DataFrame, model: AttentionModel, settings: TrainingSettings)
     if not n_tokens:
         return model
     _warm_up(encoded, n_tokens, model, settings)
-    width = settings.model.width
-    figures = [f"figure_{number}" for number in range(1 + 2 * width)]
+    n_shares = n_tokens // settings.share_tokens + 1
+    dealt = encoded.selectExpr(f"int(pmod(xxhash64(doc_id), {n_shares})) AS share", "doc_id", "ids")
+    shares = dealt.repartitionById(n_shares, "share")
+    figures = [f"figure_{number}" for number in range(1 + 2 * settings.model.width)]
+    totals = [F.expr(f"double(sum(CAST({name} AS DECIMAL(20)))) / {_FIXED_POINT}") for name in figures]
     for _ in range(settings.epochs):
-        training = partial(_train_share, start=per_worker(encoded.sparkSession, lambda: model), settings=settings)
-        learned = encoded.select("ids").mapInArrow(training, ", ".join(["row long", *(f"{n} double" for n in figures)]))
-        rows, uses, *sums = (column.to_numpy() for column in learned.groupBy("row").sum(*figures).toArrow().columns)
+        with shipped(encoded.sparkSession, lambda: model) as start:
+            training = partial(_train_share, start=start, settings=settings)
+            learned = shares.mapInArrow(training, ", ".join(f"{name} long" for name in ("row", *figures)))
+            rows, uses, *sums = (column.to_numpy() for column in learned.groupBy("row").agg(*totals).toArrow().columns)
         changes, counts = np.hsplit(np.stack(sums, axis=1), 2)
         model.weights[rows] += changes / uses[:, None]
         model.counts[:] = 0
@@ -98,23 +108,30 @@ def train(encoded: DataFrame, model: AttentionModel, settings: TrainingSettings)
 
 
 def _warm_up(encoded: DataFrame, n_tokens: int, model: AttentionModel, settings: TrainingSettings) -> None:
-    """Averaging needs the tasks to agree on what the states mean, and this settles it.
+    """Averaging needs the shares to agree on what the states mean, and one task settles that beforehand.
 
     The sample is of stretches of 1,024 bytes rather than of documents, so its size is bounded however long those are.
     """
+
+    def warming(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            sample = pa.Table.from_batches(arrived).sort_by([("doc_id", "ascending"), ("nth", "ascending")])
+            windows, bounds = model.windows(*_ids(sample["ids"], model))
+            random = np.random.default_rng(settings.model.seed)
+            order = random.integers(0, bounds[-1], settings.warm_up_steps * _WARM_UP_WINDOWS)
+            for batch in windows.batches(order, _WARM_UP_WINDOWS):
+                model.step(batch)
+                model.rescale_counts(_WARM_UP_MEMORY)
+            yield pa.record_batch({name: [getattr(model, name).tobytes()] for name in _LEARNED})
+
     stretches = encoded.selectExpr(
         "doc_id",
         "posexplode(transform(sequence(1, octet_length(ids), 1024), at -> substring(ids, at, 1024))) AS (nth, ids)",
     )
     drawn = stretches.where(F.expr("pmod(xxhash64(doc_id, nth), 1e12D) / 1e12D") < settings.warm_up_tokens / n_tokens)
-    sample = drawn.toArrow().sort_by([("doc_id", "ascending"), ("nth", "ascending")])
-    windows, bounds = model.windows(*_ids(sample["ids"], model))
-    if bounds[-1]:
-        random = np.random.default_rng(settings.model.seed)
-        order = random.integers(0, bounds[-1], settings.warm_up_steps * _WARM_UP_WINDOWS)
-        for batch in windows.batches(order, _WARM_UP_WINDOWS):
-            model.step(batch)
-            model.rescale_counts(_WARM_UP_MEMORY)
+    for warmed in drawn.repartition(1).mapInArrow(warming, ", ".join(f"{name} binary" for name in _LEARNED)).collect():
+        for name in _LEARNED:
+            getattr(model, name).reshape(-1)[:] = np.frombuffer(warmed[name], np.float32)
 
 
 def _word_encoder(ranks: dict[bytes, int]) -> Callable[[pa.LargeBinaryArray], pa.ListArray]:
@@ -150,21 +167,22 @@ def _ids(packed: pa.Array, model: AttentionModel) -> tuple[np.ndarray, np.ndarra
 def _train_share(
     batches: Iterator[pa.RecordBatch], start: Callable[[], AttentionModel], settings: TrainingSettings
 ) -> Iterator[pa.RecordBatch]:
-    """For each row of weights that the task used: how often, its change times that, and its new expected counts."""
+    """For each row of weights that the share used: how often, its change times that, and its new expected counts."""
+    if not (arrived := list(batches)):
+        return
     model, random = copy.deepcopy(start()), np.random.default_rng(settings.model.seed)
     model.rescale_counts(_INHERITED_TOKENS / model.counts.sum())
-    inherited, uses = model.counts.copy(), np.zeros(len(model.weights))
-    for chunk in chunks(batches, "ids"):
-        ids, offsets = _ids(chunk["ids"], model)
-        windows, bounds = model.windows(ids, offsets)
-        for batch in windows.batches(random.permutation(bounds[-1]), settings.batch_windows):
-            model.step(batch)
-        uses += np.bincount(ids, minlength=len(uses))
-        uses[model.vocabulary :] += len(ids)
+    ids, offsets = _ids(pa.Table.from_batches(arrived).sort_by("doc_id")["ids"], model)
+    inherited, (windows, bounds) = model.counts.copy(), model.windows(ids, offsets)
+    for batch in windows.batches(random.permutation(bounds[-1]), settings.batch_windows):
+        model.step(batch)
+    uses = np.bincount(ids, minlength=len(model.weights))
+    uses[model.vocabulary :] = len(ids)
     rows = np.flatnonzero(uses)
     counts = np.pad(model.counts - inherited, ((0, len(uses) - model.vocabulary), (0, 0)))
     figures = np.vstack([uses[rows], (model.weights - start().weights)[rows].T * uses[rows], counts[rows].T])
-    yield pa.record_batch({"row": rows} | {f"figure_{number}": figure.copy() for number, figure in enumerate(figures)})
+    figures = np.rint(figures * _FIXED_POINT).astype(np.int64, order="C")
+    yield pa.record_batch({"row": rows} | {f"figure_{number}": figure for number, figure in enumerate(figures)})
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Callable[[], AttentionModel]) -> Iterator[pa.RecordBatch]:

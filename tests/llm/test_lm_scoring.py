@@ -1,9 +1,11 @@
 """The attention model is a proper causal language model, and the baseline's counts are exact."""
 
+import base64
 import random
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import lm_scoring
@@ -15,14 +17,16 @@ from lapsewatch.llm.word_counts import unigram_scores
 from lapsewatch.session import local_frame
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, numbered, prose
+from tests.support import configured
 
 BASELINE = ("n_tokens", "n_known", "train_tokens", "base_score")
 QUICK = TrainingSettings(warm_up_steps=200)
+RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 VOCABULARY, END = 9, 8
 
 
 def score(spark, texts, held_out):
-    return lm_scoring.score_texts(documents(spark, texts), held_out, tokenizer_file("byte_bpe_50k.tiktoken"), QUICK)
+    return lm_scoring.score_texts(documents(spark, texts), held_out, RANKS, QUICK)
 
 
 def assert_baseline(found, texts, held_out):
@@ -59,6 +63,25 @@ def test_held_out_text_in_the_learned_order_beats_the_same_words_shuffled(spark)
         assert natural.score > natural.base_score + 10 > shuffled.score
 
 
+def test_scores_are_the_same_from_any_number_of_files(spark, tmp_path):
+    draw = random.Random(12)
+    docs, scores = documents(spark, numbered([prose(draw, draw.randrange(200)) for _ in range(150)])), []
+    settings = TrainingSettings(share_tokens=8000, batch_windows=64, warm_up_steps=20, warm_up_tokens=5000)
+    for n_files in (1, 3, 16):
+        docs.repartition(n_files).write.parquet(path := f"{tmp_path}/{n_files}")
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(7 * n_files)}):
+            found = lm_scoring.score_texts(spark.read.parquet(path), F.col("doc_id") < 0, RANKS, settings)
+        scores.append(by_id(found, "score"))
+    assert scores[1:] == [pytest.approx(scores[0], rel=1e-6)] * 2
+
+
+def test_a_long_word_gets_the_ids_of_the_whole_word(spark):
+    found = score(spark, {1: "=" * 64 * 20}, F.lit(True))
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, RANKS.read_bytes().splitlines())}
+    library = tiktoken.Encoding("whole", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    assert found.first().n_subwords == len(library.encode(" " + "=" * 64 * 20)) + 1
+
+
 def test_words_beyond_the_broadcast_ones_are_counted_by_a_join(spark):
     draw = random.Random(10)
     texts = numbered([*ODD_TEXTS, *ODD_TEXTS, "-7 0", *(prose(draw, 80) for _ in range(60))])
