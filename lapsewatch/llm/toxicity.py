@@ -1,42 +1,49 @@
 """Scoring documents for toxicity with a small convolutional network, and rejecting them by thresholds per language.
 
 The network is fitted by one task on a bounded sample of the labelled documents, and sees nothing but their text. It
-then scores every whole text without a shuffle. Thresholds are calibrated on all labelled documents outside that sample.
+then scores every whole text without a shuffle. Thresholds are calibrated on *all* labelled documents, each under a
+network that has not seen it: the sample is cut into folds, and each fold is scored by a fit on the others.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from lapsewatch.llm.corpus import one_per_id, without
+from lapsewatch.functions.literals import double
+from lapsewatch.llm.corpus import one_per_id, shipped, without
 from lapsewatch.llm.kernels.text_cnn import NetworkSettings, TextNetwork
 from lapsewatch.llm.kernels.words import chunks
 from lapsewatch.operators.joins import look_up
-from lapsewatch.session import checkpoint, spread
+from lapsewatch.session import checkpoint, spread, struct_of
 
 _STEPS = 100
 _WEIGHTS_PER_ROW = 2**16
+# A row is a run of the final network's weights, or the score of a sampled document under a network that lacked it.
+_FITTED = "array long, first long, weights binary, doc_id long, unseen_score double"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The fit uses at most ``max_examples`` documents of ``max_example_bytes`` in all, drawn by a hash of the id.
 
-    A ``calibration_share`` of the labelled documents is always kept out of it. A language gets its own threshold if it
-    has ``min_examples`` toxic and as many clean documents there, and ``default_threshold`` otherwise.
+    In calibration, every language counts as having ``pooled_examples`` more documents, which score like those of all
+    languages together. A distance ``d`` from ``default_threshold`` must save ``stiffness * d ** 2`` mistakes.
     """
 
     max_examples: int = 12_000
     max_example_bytes: int = 40 * 2**20
-    calibration_share: float = 0.15
-    min_examples: int = 20
+    folds: int = 3
+    pooled_examples: float = 100
+    stiffness: float = 8
     default_threshold: float = 0.7
     network: NetworkSettings = NetworkSettings()
 
@@ -55,12 +62,13 @@ def assess(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = Toxi
     known = usable.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     known = checkpoint(known.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi"))
     sample = _sample(docs, known, settings)
-    scored = checkpoint(score(docs, fit(sample, settings.network)))
-    unseen = known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
-    thresholds = checkpoint(calibrate(scored.join(unseen.hint("merge"), "doc_id"), settings))
+    network, out_of_fold = fit(sample, settings)
+    scored = score(docs, network)
+    labelled = scored.join(known.hint("merge"), "doc_id").join(F.broadcast(out_of_fold), "doc_id", "left")
+    thresholds, pooled = calibrate(labelled.withColumn("score", F.coalesce("unseen_score", "score")), settings)
     return (
         look_up(scored.withColumn("language", F.struct("lang")), [thresholds], ["doc_id"])
-        .selectExpr("doc_id", "lang", "score", f"coalesce(threshold, {settings.default_threshold}D) AS threshold")
+        .selectExpr("doc_id", "lang", "score", f"coalesce(threshold, {pooled}D) AS threshold")
         .selectExpr("*", "score >= threshold AS rejected")
     )
 
@@ -70,67 +78,88 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings =
     return without(one_per_id(docs), assess(docs, labels, settings).where("rejected"))
 
 
-def fit(examples: DataFrame, settings: NetworkSettings) -> TextNetwork:
-    """Fit on a bounded table of ``doc_id``, ``text`` and ``toxic``. Only the weights come back from the task."""
+def fit(examples: DataFrame, settings: ToxicitySettings) -> tuple[Callable[[], TextNetwork], DataFrame]:
+    """Fit on a bounded table of ``doc_id``, ``text`` and ``toxic``: in one task on all, and in others without a fold.
+
+    Returns a function that builds the network, and each example's ``unseen_score``. The weights stay compressed until
+    they reach the workers.
+    """
+    folds, schema = settings.folds, to_arrow_schema(struct_of(_FITTED))
 
     def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = TextNetwork(settings)
-        if arrived := list(batches):
-            arrived = pa.concat_batches(arrived)
-            network.fit(arrived["text"], arrived["toxic"].to_numpy())
-        del arrived
-        pa.default_memory_pool().release_unused()
-        for array, weights in enumerate(network.weights()):
+        if not (arrived := list(batches)):
+            return
+        arrived, network = pa.concat_batches(arrived), TextNetwork(settings.network)
+        n_seen = arrived["is_unseen"].false_count
+        network.fit(arrived["text"][:n_seen], arrived["toxic"][:n_seen].to_numpy())
+        for chunk in chunks([arrived[n_seen:]]):
+            scores = zip(chunk["doc_id"].to_pylist(), network.scores(chunk["text"]))
+            yield pa.RecordBatch.from_pylist([{"doc_id": key, "unseen_score": value} for key, value in scores], schema)
+        for array, weights in enumerate(network.weights() if arrived["left_out"][0].as_py() == folds else []):
             for first in range(0, weights.size, _WEIGHTS_PER_ROW):
-                part = weights.ravel()[first : first + _WEIGHTS_PER_ROW]
-                yield pa.record_batch({"array": [array], "first": [first], "weights": [zlib.compress(part, 1)]})
+                part = zlib.compress(weights.ravel()[first : first + _WEIGHTS_PER_ROW], 1)
+                yield pa.RecordBatch.from_pylist([{"array": array, "first": first, "weights": part}], schema)
 
-    gathered = examples.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id")
-    fitted = TextNetwork(settings)
-    for array, first, part in gathered.mapInArrow(fitting, "array long, first long, weights binary").collect():
-        weights = np.frombuffer(zlib.decompress(part), np.float32)
-        fitted.weights()[array].reshape(-1)[first : first + _WEIGHTS_PER_ROW] = weights
-    return fitted
+    def fitting_and_freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fitting(batches)
+        pa.default_memory_pool().release_unused()
 
+    dealt = (
+        examples.selectExpr("doc_id", "text", "toxic", f"explode(sequence(0, {folds})) AS left_out")
+        .selectExpr("*", f"pmod(xxhash64(doc_id, 'fold'), {folds}) = left_out AS is_unseen")
+        .repartitionById(folds + 1, "left_out")
+        .sortWithinPartitions("is_unseen", "doc_id")
+    )
+    fitted = checkpoint(dealt.mapInArrow(fitting_and_freeing, _FITTED))
+    parts = fitted.where("weights IS NOT NULL").select("array", "first", "weights").collect()
+    return partial(_network, parts, settings.network), fitted.where("weights IS NULL").select("doc_id", "unseen_score")
 
-def score(docs: DataFrame, network: TextNetwork) -> DataFrame:
-    """``doc_id``, ``lang`` and the ``score`` of each row's whole text."""
-    shipped = docs.sparkSession.sparkContext.broadcast(network)
+
+def score(docs: DataFrame, build: Callable[[], TextNetwork]) -> DataFrame:
+    """A checkpoint of ``doc_id``, ``lang`` and the ``score`` of each row's whole text."""
 
     def scoring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield chunk.drop_columns("text").append_column("score", pa.array(shipped.value.scores(chunk["text"])))
+            yield chunk.drop_columns("text").append_column("score", pa.array(network().scores(chunk["text"])))
 
-    return spread(docs.select("doc_id", "lang", "text")).mapInArrow(scoring, "doc_id long, lang string, score double")
+    with shipped(docs.sparkSession, build) as network:
+        texts = spread(docs.select("doc_id", "lang", "text"))
+        return checkpoint(texts.mapInArrow(scoring, "doc_id long, lang string, score double"))
 
 
-def calibrate(scored: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """For each ``language`` with enough labelled scores, the ``threshold`` in hundredths with the best F1.
+def calibrate(scored: DataFrame, settings: ToxicitySettings) -> tuple[DataFrame, float]:
+    """Each ``language``'s ``threshold`` in hundredths, and the one for languages that have no labelled scores.
 
-    Of equally good thresholds, the one nearest the default is taken.
+    A threshold makes the fewest mistakes, counted as ``ToxicitySettings`` says. So the fewer labels a language has, the
+    nearer it stays to the pooled threshold, and the fewer there are in all, the nearer that stays to the default.
     """
-    histogram = scored.groupBy(F.struct("lang").alias("language"), F.floor(F.col("score") * _STEPS).alias("step")).agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
-    )
-    outcomes = (
-        histogram.selectExpr("*", f"explode(sequence(1, {_STEPS - 1})) AS cut")
+    steps = scored.groupBy(F.struct("lang").alias("language"), F.floor(F.col("score") * _STEPS).alias("step"))
+    outcomes = checkpoint(
+        steps.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+        .selectExpr("*", f"explode(sequence(1, {_STEPS - 1})) AS cut")
         .groupBy("language", "cut")
-        .agg(
-            F.expr("least(sum(toxic), sum(clean)) AS examples"),
-            F.expr("2 * sum(if(step >= cut, toxic, 0)) AS twice_caught"),
-            F.expr("sum(toxic + if(step >= cut, toxic + clean, 0)) AS toxic_and_rejected"),
-        )
-        .where(f"examples >= {max(1, settings.min_examples)}")
+        .agg(F.expr("sum(if(step >= cut, n - toxic, toxic)) AS mistakes"), F.sum("n").alias("n"))
     )
-    merit = f"struct(twice_caught / toxic_and_rejected, -abs(cut - {settings.default_threshold * _STEPS}D), cut)"
-    return outcomes.groupBy("language").agg(F.expr(f"max({merit}).cut / {_STEPS} AS threshold"))
+    prior = settings.stiffness * (np.arange(_STEPS) / _STEPS - settings.default_threshold) ** 2
+    for cut, rate in outcomes.groupBy("cut").agg(F.expr("sum(mistakes) / sum(n)")).collect():
+        prior[cut] += settings.pooled_examples * rate
+    cost = f"mistakes + array({', '.join(map(double, prior))})[cut]"
+    thresholds = outcomes.groupBy("language").agg(F.expr(f"min(struct({cost}, cut)).cut / {_STEPS} AS threshold"))
+    return checkpoint(thresholds), (1 + int(prior[1:].argmin())) / _STEPS
+
+
+def _network(parts: list[tuple[int, int, bytes]], settings: NetworkSettings) -> TextNetwork:
+    network = TextNetwork(settings)
+    for array, first, part in parts:
+        weights = np.frombuffer(zlib.decompress(part), np.float32)
+        network.weights()[array].reshape(-1)[first : first + _WEIGHTS_PER_ROW] = weights
+    return network
 
 
 def _sample(docs: DataFrame, known: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The first labelled documents in hash order that fit within both bounds."""
     drawn = known.selectExpr("*", f"pmod(xxhash64(doc_id, {settings.network.seed}), 1000000007) / 1000000007 AS draw")
-    eligible = drawn.where(F.col("draw") >= settings.calibration_share)
-    chosen = eligible.orderBy("draw", "doc_id").limit(settings.max_examples)
+    chosen = drawn.orderBy("draw", "doc_id").limit(settings.max_examples)
     fetched = checkpoint(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic", "draw"))
     room, cut = settings.max_example_bytes, 1.0
     fitting = fetched.where(F.octet_length("text") <= room)

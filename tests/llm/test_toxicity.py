@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from lapsewatch.llm import toxicity
 from lapsewatch.llm.kernels import text_cnn
@@ -49,16 +50,73 @@ def test_without_toxic_examples_nothing_is_dropped(spark):
     assert toxicity.assess(documents(spark, {}), labels(spark, [(1, 1)]), settings).collect() == []
 
 
-def test_each_language_gets_the_threshold_that_parts_its_own_scores(spark):
-    groups = [("shy", 0.105, 0.405, 5), ("loud", 0.855, 0.955, 5), (None, 0.0, 1.0, 5), ("rare", 0.1, 0.2, 4)]
+def thresholds(spark, groups, **settings):
     rows = [
         {"lang": lang, "score": score, "toxic": toxic}
         for lang, *scores, count in groups
         for toxic, score in list(enumerate(scores)) * count
     ]
     scored = local_frame(spark, rows, "lang string, score double, toxic int")
-    found = toxicity.calibrate(scored, ToxicitySettings(min_examples=5)).select("language.lang", "threshold")
-    assert dict(found.collect()) == {"shy": 0.4, "loud": 0.86, None: 0.7}
+    found, pooled = toxicity.calibrate(scored, ToxicitySettings(**settings))
+    return dict(found.select("language.lang", "threshold").collect()), pooled
+
+
+def test_each_language_gets_the_threshold_that_parts_its_own_scores(spark):
+    groups = [("shy", 0.105, 0.405, 5), ("loud", 0.855, 0.955, 5), (None, 0.0, 1.0, 5), ("rare", 0.1, 0.2, 1)]
+    assert thresholds(spark, groups, pooled_examples=0) == ({"shy": 0.4, "loud": 0.86, None: 0.7, "rare": 0.7}, 0.7)
+
+
+def test_a_language_with_few_labels_follows_the_others(spark):
+    groups = [("shy", 0.105, 0.405, 400), ("loud", 0.855, 0.955, 60), ("rare", 0.855, 0.955, 3)]
+    assert thresholds(spark, groups) == ({"shy": 0.4, "loud": 0.86, "rare": 0.4}, 0.4)
+    assert thresholds(spark, []) == ({}, 0.7)
+
+
+def test_a_sampled_document_is_calibrated_under_a_network_that_never_saw_its_label(spark):
+    draw, settings = random.Random(4), ToxicitySettings(network=NetworkSettings(hash_bits=12, min_steps=20))
+    rows = [{"doc_id": key, "text": prose(draw, 30), "toxic": key % 2} for key in range(40)]
+    scores = []
+    for label in (0, 1):
+        examples = local_frame(spark, [rows[0] | {"toxic": label}, *rows[1:]], "doc_id long, text string, toxic int")
+        scores.append(by_id(toxicity.fit(examples, settings)[1], "unseen_score"))
+    assert len(scores[0]) == 40 and scores[0][0] == scores[1][0] and scores[0] != scores[1]
+
+
+@pytest.fixture
+def network():
+    network, draw = TextNetwork(NetworkSettings(hash_bits=5, embedding_size=3)), np.random.default_rng(0)
+    for weights in network.weights():
+        weights[:] = draw.normal(0, 0.3, weights.shape)
+    network.filters *= network._taps
+    return network
+
+
+def plain_score(weights, rows) -> float:
+    """Each filter slides over the words one at a time, at its own width."""
+    embeddings, filters, output, bias = weights
+    words, peaks = [embeddings[hashed].sum(axis=0) for hashed in rows.T], []
+    for taps, width in zip(filters.reshape(len(filters), 3, -1), np.repeat((1, 2, 3), 4)):
+        responses = [sum(map(np.dot, taps[:width], words[at : at + width])) for at in range(len(words))]
+        peaks.append(max([0, *responses]))
+    return 1 / (1 + np.exp(-np.dot(peaks, output) - bias[0]))
+
+
+def test_the_network_is_a_plain_convolution_with_max_pooling(network):
+    texts = pa.array(["", "one", "two words", prose(random.Random(0), 60)])
+    expected = [plain_score(network.weights(), rows) for rows in network._rows(texts)]
+    assert network.scores(texts) == pytest.approx(expected, abs=1e-6)
+
+
+def test_gradients_match_finite_differences(network):
+    (rows,) = network._rows(pa.array([prose(random.Random(1), 12)]))
+    exact = [weights.astype(np.float64) for weights in network.weights()]
+    found = [np.atleast_1d(gradient) for gradient in network._learn(rows, 1)]
+    found.insert(0, (exact[0] - network.embeddings) / NetworkSettings().embedding_rate)
+    for weights, gradient in zip(exact, found):
+        for place in np.ndindex(weights.shape):
+            before = -np.log(plain_score(exact, rows))
+            weights[place] += 1e-7
+            assert gradient[place] == pytest.approx((-np.log(plain_score(exact, rows)) - before) / 1e-7, abs=1e-4)
 
 
 def test_the_sample_keeps_to_both_bounds(spark):
