@@ -14,6 +14,7 @@ See Cognetta and Okazaki, "Tokenization as Finite-State Transduction", 2024.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow as pa
 from lapsewatch.llm.kernels.ragged import from_strings, offsets_of, ranges, row_numbers, to_lists
 
 _MEMO_SLOTS = 1_048_573
+_LONG_STRETCH = 512
 
 
 class Lexicon:
@@ -150,7 +152,11 @@ class Transducer:
         """
         spanning = np.bincount(arcs[0] + 1, minlength=size + 1) - np.bincount(arcs[1], minlength=size + 1)
         meets, origin = np.cumsum(spanning) == 0, size + 1
-        depths = arcs[1] - np.maximum.accumulate(np.where(meets, np.arange(size + 1), 0))[arcs[0]]
+        bounds, stretch = np.flatnonzero(meets), (np.cumsum(meets, dtype=np.int32) - 1)[arcs[0]]
+        if self._neighbours and (is_long := np.diff(bounds) > _LONG_STRETCH).any():
+            walked = self._only_paths(arcs[:, is_long[stretch]], bounds[:-1][is_long], bounds[1:][is_long])
+            return self._shortest_paths(np.hstack([arcs[:, ~is_long[stretch]], walked]), size)
+        depths = arcs[1] - bounds[stretch]
         by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         starts, ends, pieces = arcs[:, by_depth]
         starts = np.where(meets[starts], origin, starts)
@@ -170,3 +176,30 @@ class Transducer:
         while len(at := at[at != origin]):
             on_path[at], at = True, came_from[at]
         return np.flatnonzero(on_path), last[: size + 1][on_path]
+
+    def _only_paths(self, arcs: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Trim long stretches to the arcs of the one path of finite weight that the neighbour acceptor leaves in each.
+
+        Relaxing such a stretch would take a step per byte. A depth-first walk that tries long arcs first, and never
+        returns to a dead end, takes about a step per piece.
+        """
+        by_start = np.argsort(arcs[0], kind="stable")
+        offsets, (_, ends, pieces) = offsets_of(np.bincount(arcs[0], minlength=stops[-1])), arcs
+
+        @cache
+        def may_follow(before: int, piece: int) -> bool:
+            return self._fallback in (before, piece) or self._neighbours.allows(*np.array([[before], [piece]]))[0]
+
+        walked, dead_ends = [], set()
+        for first, stop in zip(firsts.tolist(), stops.tolist()):
+            path = [(first, first, self._fallback)]
+            while (at := path[-1][1]) < stop:
+                leaving = by_start[offsets[at] : offsets[at + 1]][::-1]
+                for end, piece in zip(ends[leaving].tolist(), pieces[leaving].tolist()):
+                    if end not in dead_ends and may_follow(path[-1][2], piece):
+                        path.append((at, end, piece))
+                        break
+                else:
+                    dead_ends.add(path.pop()[1])
+            walked += path[1:]
+        return np.array(walked, np.int32).T

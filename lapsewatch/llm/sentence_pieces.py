@@ -105,7 +105,8 @@ def encode(docs: DataFrame, codec: PieceCodec) -> DataFrame:
 
     That is false only where the model's normaliser changes the text, as all do with U+2581. A null text counts as
     empty and has no ids. Every row is encoded, whatever its id and however often it is repeated. Other columns are
-    passed through, except that those named like the new ones are replaced. An empty table gives no rows.
+    passed through, except that those named like the new ones are replaced. An empty table gives no rows. A BPE model
+    allows just one path through a text; of a unigram model's equally short ones, that with the longer last piece wins.
     """
 
     def columns(codec: PieceCodec, texts: pa.Array) -> list[pa.Array]:
@@ -129,13 +130,16 @@ def _replace(
 ) -> DataFrame:
     new, shipped = struct_of(added), per_worker(rows.sparkSession, lambda: codec)
     rows, names = rows.drop(*new.names), new.names
+    # Other columns travel under numbers, since Spark would read a dot in a name as a path on the way to Python.
+    aliases = [source if name.lower() == source else f"_{place}" for place, name in enumerate(rows.columns)]
+    passed, rows = rows.drop(source).columns, rows.toDF(*aliases)
 
     def replacing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, source):
             kept = chunk.drop_columns(source)
             yield pa.record_batch([*kept.columns, *make(shipped(), chunk[source])], [*kept.schema.names, *names])
 
-    return spread(rows).mapInArrow(replacing, StructType([*rows.drop(source).schema, *new]))
+    return spread(rows).mapInArrow(replacing, StructType([*rows.drop(source).schema, *new])).toDF(*passed, *names)
 
 
 def _require_supported(model: ModelProto) -> None:

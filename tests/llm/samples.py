@@ -21,10 +21,10 @@ ODD_TEXTS = [
     "x" * 20_000,
 ]
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that Spark could take for a path.
 CLASHING = (
     "key size count score ids bucket slot lane start group rule host path origin words parts content original"
-    " component_id keep_id n_words places threshold rejected language doc part draw toxic shard"
+    " component_id keep_id n_words places threshold rejected language doc part draw toxic shard meta.url"
 ).split()
 
 

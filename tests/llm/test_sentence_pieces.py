@@ -98,3 +98,9 @@ def test_a_model_without_byte_fallback_is_refused(tmp_path):
     (tmp_path / "plain.model").write_bytes(ModelProto().SerializeToString())
     with pytest.raises(ValueError, match="byte fallback"):
         compile_model(tmp_path / "plain.model")
+
+
+def test_unbroken_runs_are_walked_piece_by_piece_to_the_librarys_ids(codec, library):
+    draw = random.Random(3)
+    runs = ["=" * 200_001, "a " + " " * 3000 + "b", "語" + "-" * 700 + "😀", "".join(draw.choices("acgt", k=20_000))]
+    assert codec.encode(pa.array(runs)).to_pylist() == library.encode(runs)
