@@ -1,10 +1,10 @@
 """Near-duplicate vectors: random-hyperplane hashing in several tables, exact cosines, and connected components.
 
 Identical vectors are folded into one first. Each remaining vector gets a code in every table, from the sides of the
-table's hyperplanes on which it lies, and vectors with the same label and code meet in tiles. A pair counts only in the
-first table in which it meets, and only if its codes agree in enough bits overall. So it is the codes that are sent to
-every table; a vector itself follows only to the few tiles in which it has such a candidate. Tasks hand on a count and
-at most one link per vector, never the pairs.
+table's hyperplanes on which it lies, and vectors with the same label and code meet in tiles. What goes to a table is of
+fixed size: that table's code and a 256-bit sketch. A vector itself follows only to the tiles in which some sketch is
+close to its own. There cosines are verified, and a pair counts only if it has met in no earlier table. Tasks hand on a
+count and at most one link per vector, never the pairs.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewatch.llm.components import connected_components, smallest_reachable, with_components
 from lapsewatch.llm.corpus import one_per_id
-from lapsewatch.llm.kernels.ragged import from_lists, from_strings, to_strings
+from lapsewatch.llm.kernels.ragged import from_lists, from_strings, to_lists, to_strings
 from lapsewatch.llm.kernels.words import chunks
 from lapsewatch.llm.tiles import TILE, tiled
 from lapsewatch.operators.joins import look_up
-from lapsewatch.session import checkpoint
+from lapsewatch.session import checkpoint, struct_of
 
 _COMPARABLE = """
     label IS NOT NULL
@@ -34,15 +35,14 @@ _COMPARABLE = """
     AND exists(embedding, x -> x != 0)
 """
 _MIN_BITS = 6
-_MIN_HYPERPLANES = 256
+_SKETCH_BITS = 256
 
 
 class Shape(NamedTuple):
-    """Vectors get ``n_codes`` codes of ``bits`` bits, of which the first ``n_tables`` make buckets."""
+    """Vectors get ``n_tables`` codes of ``bits`` bits. Close sketches differ in ``max_differing_bits`` at most."""
 
     n_tables: int
     bits: int
-    n_codes: int
     max_differing_bits: int
 
 
@@ -61,14 +61,39 @@ class HashingSettings:
     seed: int = 0
 
     def shape(self, n_vectors: int) -> Shape:
-        """Half the miss rate is spent on pairs that meet in no table, and half on those whose codes differ too much."""
+        """Half the miss rate is spent on pairs that meet in no table, and half on sketches that differ too much."""
         parted, allowed = math.acos(self.threshold) / math.pi, self.miss_rate / 2
         bits = max(_MIN_BITS, math.ceil(math.log2(max(1, n_vectors / self.bucket_size))))
         n_tables = math.ceil(math.log(allowed) / math.log1p(-((1 - parted) ** bits))) if parted else 1
-        n_codes, by_differing_bits = max(n_tables, -(-_MIN_HYPERPLANES // bits)), np.ones(1)
-        for _ in range(n_codes * bits):
+        by_differing_bits = np.ones(1)
+        for _ in range(_SKETCH_BITS):
             by_differing_bits = np.convolve(by_differing_bits, [1 - parted, parted])
-        return Shape(n_tables, bits, n_codes, int(np.searchsorted(by_differing_bits.cumsum(), 1 - allowed)))
+        return Shape(n_tables, bits, int(np.searchsorted(by_differing_bits.cumsum(), 1 - allowed)))
+
+
+class Hyperplanes:
+    """Random hyperplanes for the sketch and for every table.
+
+    Both they and the vectors are rounded to integers, whose products are exact. So a vector's sides come out the same
+    wherever and in whatever company they are computed, and codes can be made again instead of being carried along.
+    """
+
+    def __init__(self, shape: Shape, seed: int):
+        self.shape, self._seed, self._by_length = shape, seed, {}
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        return np.packbits(self._sides(vectors, 0, _SKETCH_BITS), axis=1)
+
+    def codes(self, vectors: np.ndarray, n_tables: int) -> np.ndarray:
+        """The codes in the first few tables."""
+        sides = self._sides(vectors, _SKETCH_BITS, n_tables * self.shape.bits)
+        return sides.reshape(len(vectors), n_tables, self.shape.bits) @ (1 << np.arange(self.shape.bits))
+
+    def _sides(self, vectors: np.ndarray, first: int, count: int) -> np.ndarray:
+        if (length := vectors.shape[1]) not in self._by_length:
+            size = (_SKETCH_BITS + self.shape.n_tables * self.shape.bits, length)
+            self._by_length = {length: np.rint(np.random.default_rng([self._seed, length]).normal(0, 2**10, size))}
+        return np.rint(_scaled_rows(vectors) * 2**20) @ self._by_length[length][first : first + count].T > 0
 
 
 def near_duplicate_vectors(vectors: DataFrame, settings: HashingSettings = HashingSettings()) -> DataFrame:
@@ -106,26 +131,20 @@ def near_duplicate_vectors(vectors: DataFrame, settings: HashingSettings = Hashi
 def _compare(distinct: DataFrame, settings: HashingSettings) -> DataFrame:
     """For each tile, its linked vectors with the number of their links and one vector that they reach."""
     largest = distinct.groupBy("label").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    shape = settings.shape(largest)
-    hashing = partial(_codes, shape=shape, seed=settings.seed)
+    planes = Hyperplanes(settings.shape(largest), settings.seed)
     vectors = distinct.selectExpr("original", "struct(label, size(embedding) AS length) AS kind", "embedding")
-    # Checkpointed, because the sign of a product that is nearly zero could differ if it were computed again.
-    coded = checkpoint(vectors.mapInArrow(hashing, vectors.drop("embedding").schema.add("codes", "binary")))
-    width = _code_type(shape).itemsize
-    members = coded.selectExpr("*", f"explode(sequence(0, {shape.n_tables - 1})) AS nth").selectExpr(
-        "original",
-        "codes",
-        f"struct(kind, nth, substring(codes, nth * {width} + 1, {width}) AS code) AS group",
-        "1 AS weight",
-        "int(NULL) AS side",
+    columns = StructType([*vectors.drop("embedding").schema, *struct_of("sketch binary, codes array<long>")])
+    coded = vectors.mapInArrow(partial(_codes, planes=planes), columns)
+    members = coded.selectExpr("*", "posexplode(codes) AS (nth, code)").selectExpr(
+        "original", "sketch", "struct(kind, nth, code) AS group", "1 AS weight", "int(NULL) AS side"
     )
-    places = tiled(members, "original", settings.slice_size).select(*TILE, "slice", "original", "codes")
+    places = tiled(members, "original", settings.slice_size, min_slices=4).select(*TILE, "slice", "original", "sketch")
 
     def screen(tile: pa.Table) -> pa.Table:
-        return tile.take(np.union1d(*_candidates(tile, shape)))
+        return tile.take(np.union1d(*_candidates(tile, planes.shape)))
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, shape, settings.threshold)
+        return _links_in_tile(tile, planes, settings.threshold)
 
     return (
         places.groupBy(*TILE)
@@ -136,53 +155,49 @@ def _compare(distinct: DataFrame, settings: HashingSettings) -> DataFrame:
     )
 
 
-def _code_type(shape: Shape) -> np.dtype:
-    return np.min_scalar_type(2**shape.bits - 1)
-
+def _scaled_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix.astype(np.float64) / np.abs(matrix).max(axis=1, keepdims=True)
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    scaled = matrix.astype(np.float64)
-    scaled /= np.abs(scaled).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
-
-def _codes(batches: Iterator[pa.RecordBatch], shape: Shape, seed: int) -> Iterator[pa.RecordBatch]:
-    """A vector's codes are packed into one binary value, padded to whole 64-bit words."""
-    for chunk in chunks(batches, "embedding", 2**18):
+def _codes(batches: Iterator[pa.RecordBatch], planes: Hyperplanes) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "embedding", 2**16):
         values, offsets = from_lists(chunk["embedding"])
-        lengths = np.diff(offsets)
-        codes = np.zeros((chunk.num_rows, shape.n_codes + -shape.n_codes % 8), _code_type(shape))
+        lengths, n_tables, bounds = np.diff(offsets), planes.shape.n_tables, np.arange(len(chunk) + 1)
+        sketches, codes = np.zeros((len(chunk), _SKETCH_BITS // 8), np.uint8), np.zeros((len(chunk), n_tables), int)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            planes = np.random.default_rng([seed, length]).standard_normal((length, shape.n_codes * shape.bits))
-            above = _unit_rows(values[offsets[rows, None] + np.arange(length)]) @ planes > 0
-            codes[rows, : shape.n_codes] = above.reshape(len(rows), -1, shape.bits) @ (1 << np.arange(shape.bits))
-        packed = to_strings(codes.ravel().view(np.uint8), np.arange(len(codes) + 1) * codes.strides[0])
-        yield chunk.drop_columns("embedding").append_column("codes", packed.cast(pa.binary()))
+            vectors = values[offsets[rows, None] + np.arange(length)]
+            sketches[rows], codes[rows] = planes.sketches(vectors), planes.codes(vectors, n_tables)
+        packed = to_strings(sketches.ravel(), bounds * sketches.shape[1]).cast(pa.binary())
+        sketched = chunk.drop_columns("embedding").append_column("sketch", packed)
+        yield sketched.append_column("codes", to_lists(codes.ravel(), bounds * n_tables))
 
 
 def _candidates(tile: pa.Table, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows whose codes are close, and which meet in this tile for the first time."""
-    slices, packed = tile["slice"].to_numpy(), from_strings(tile["codes"])[0].reshape(len(tile), -1)
+    """The pairs of rows that meet in this tile and whose sketches are close."""
+    slices, packed = tile["slice"].to_numpy(), from_strings(tile["sketch"])[0].reshape(len(tile), -1)
     rows, columns = (np.flatnonzero(slices == tile[name][0].as_py()) for name in ("tile_row", "tile_column"))
     differing = np.zeros((len(rows), len(columns)), np.int32)
     for words in packed.view(np.uint64).T:
         differing += np.bitwise_count(words[rows, None] ^ words[columns])
     close = differing <= shape.max_differing_bits
     left, right = np.nonzero(np.triu(close, 1) if tile["tile_row"][0] == tile["tile_column"][0] else close)
-    left, right = rows[left], columns[right]
-    for codes in packed.view(_code_type(shape)).T[: tile["group"][0]["nth"].as_py()]:
-        unmet = codes[left] != codes[right]
-        left, right = left[unmet], right[unmet]
-    return left, right
+    return rows[left], columns[right]
 
 
-def _links_in_tile(tile: pa.Table, shape: Shape, threshold: float) -> pa.Table:
+def _links_in_tile(tile: pa.Table, planes: Hyperplanes, threshold: float) -> pa.Table:
     ids, copies = tile["original"].to_numpy(), tile["copies"].to_numpy()
-    units = _unit_rows(from_lists(tile["embedding"])[0].reshape(len(ids), -1))
-    left, right = _candidates(tile, shape)
+    vectors = from_lists(tile["embedding"])[0].reshape(len(ids), -1)
+    units = _scaled_rows(vectors)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    left, right = _candidates(tile, planes.shape)
     linked = (units @ units.T)[left, right] >= threshold
     left, right = left[linked], right[linked]
+    for codes in planes.codes(vectors, tile["group"][0]["nth"].as_py()).T:
+        if not len(left):
+            break
+        unmet = codes[left] != codes[right]
+        left, right = left[unmet], right[unmet]
     n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     reached = ids[smallest_reachable(len(ids), left, right)]
     return pa.table({"original": ids, "n_links": n_links.astype(np.int64), "linked_to": reached}).filter(n_links > 0)

@@ -233,7 +233,7 @@ def _screen(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     # Strays of one leader have no sides, but those of one slice need to meet only in that slice's own tile.
     side = "coalesce(side, if(tile_row = tile_column, NULL, int(slice = tile_column)))"
-    places = tiled(members, "doc_id", settings.slice_shingles).withColumn("side", F.expr(side))
+    places = tiled(members, "doc_id", settings.slice_shingles, min_slices=8).withColumn("side", F.expr(side))
     listed = places.select("doc_id", *TILE, "side", "follows").schema
 
     def screen(tile: pa.Table) -> pa.Table:

@@ -11,23 +11,32 @@ from lapsewatch.session import checkpoint
 TILE = ("group", "tile_row", "tile_column")
 
 _SLICE_MEMBERS = 2000
+_THIN_SLICE = 128
 
 
-def tiled(members: DataFrame, key: str, capacity: int, max_members: int = _SLICE_MEMBERS) -> DataFrame:
+def tiled(
+    members: DataFrame, key: str, capacity: int, max_members: int = _SLICE_MEMBERS, min_slices: int = 1
+) -> DataFrame:
     """Repeat each member for every tile that it takes part in. Groups of one have no tiles.
 
     ``members`` has the id column ``key``, ``group``, ``weight`` and ``side``. Where a group's sides are 0 and 1, every
     member of one side meets every member of the other in exactly one tile. Where they are null, any two members meet,
     and count as meeting only in the tile whose row and column are their own two slices. The result adds ``slice`` and
     the columns ``TILE``; a slice weighs about ``capacity`` at most, and has about ``max_members`` at most.
+    So that one middling group does not hold a stage up, a side is cut into ``min_slices`` if each gets 128 members.
     """
     share = f"greatest(weight / {capacity}, {1 / max_members}D)"
+
+    def n_slices(other_side: int) -> str:
+        thin = f"least(count_if(side IS DISTINCT FROM {other_side}) DIV {_THIN_SLICE}, {min_slices})"
+        return f"int(greatest(ceil(sum(if(side = {other_side}, 0, {share}))), {thin}))"
+
     shapes = checkpoint(
         members.groupBy("group")
         .agg(
             F.count("*").alias("members"),
-            F.expr(f"int(ceil(sum(if(side = 1, 0, {share})))) AS n_rows"),
-            F.expr(f"int(ceil(sum(if(side = 0, 0, {share})))) AS n_columns"),
+            F.expr(f"{n_slices(1)} AS n_rows"),
+            F.expr(f"{n_slices(0)} AS n_columns"),
         )
         .where("members > 1 AND n_rows > 0 AND n_columns > 0")
         .drop("members")
