@@ -4,30 +4,41 @@ A corpus has about as many fingerprints as words, which is too many to give each
 *shards* packed into parcels, and what is found there travels on in parcels to the *home* of each document. Repeats
 within a chunk of documents are settled on the spot, and only one witness of each goes to its shard; a shard does the
 same as its parcels stream in. However common a fingerprint is, no task holds all its occurrences.
+
+Parcels pay only while they hold many items, so a task never addresses more than a few thousand destinations. Where
+there are more, it sends to *bundles* of them, and a relay pools the parcels of many senders and deals them out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.llm.kernels.ragged import from_strings, offsets_of, to_lists, to_strings
 from lapsewatch.llm.kernels.varints import decode, encode
 from lapsewatch.llm.kernels.words import chunks, scramble
 
 MARKS_PER_SHARD = 2**20
+MAX_FAN_OUT = 2048
+MAX_TASKS = 2**17
 
 _SHARDS_PER_HOME = 3
-_PARCEL = "to int, kind byte, count long, keys binary, owners binary, places binary"
+_PARCEL = "to int, kind byte, count long, keys binary, owners binary, places binary, onward binary"
 # What a parcel holds: marks to be settled, places found repeated, or each document's number of marks.
 _MARKS, _FINDINGS, _CENSUS = range(3)
 _REPORTED = -1
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Marks(NamedTuple):
     """Fingerprints of a chunk of texts, ordered by text.
@@ -59,13 +70,8 @@ def repeated_marks(
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, expected // MARKS_PER_SHARD + 1)
     search = Search(marks_of, shards, max(cores, shards // _SHARDS_PER_HOME), spare_first)
-    return (
-        texts.mapInArrow(search.send, _PARCEL)
-        .repartitionById(search.shards, "to")
-        .mapInArrow(search.settle_shard, _PARCEL)
-        .repartitionById(search.homes, "to")
-        .mapInArrow(search.gather, "doc_id long, n_marks long, places array<int>")
-    )
+    settled = _deliver(texts.mapInArrow(search.send, _PARCEL), search.shards, search.settle_shard, _PARCEL)
+    return _deliver(settled, search.homes, search.gather, "doc_id long, n_marks long, places array<int>")
 
 
 class Search(NamedTuple):
@@ -76,35 +82,35 @@ class Search(NamedTuple):
     homes: int
     spare_first: bool
 
-    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(self, batches: Batches) -> Batches:
         """A task has only one output, so parcels for a home first pass through the shard of the same number."""
         for chunk in chunks(batches):
             ids, marks = chunk["doc_id"].to_numpy(), self.marks_of(chunk)
             owners, whole_keys = ids[marks.rows], marks.keys ^ (marks.routes.astype(np.uint64) << 32)
-            findings, witnesses, places = self._settle(whole_keys, owners, marks.places)
-            yield self._homeward(_CENSUS, ids, np.bincount(marks.rows, minlength=len(ids)))
+            findings, witnesses, places = self._settle(whole_keys, owners, marks.places, self.shards)
+            yield self._homeward(_CENSUS, ids, np.bincount(marks.rows, minlength=len(ids)), self.shards)
             yield findings
             shards = marks.routes[witnesses] % np.uint32(self.shards)
-            yield _pack(_MARKS, shards, owners[witnesses], places, marks.keys[witnesses])
+            yield _pack(_MARKS, self.shards, shards, owners[witnesses], places, marks.keys[witnesses])
 
-    def settle_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle_shard(self, batches: Batches) -> Batches:
         held, n_held, room = [], 0, 2 * MARKS_PER_SHARD
         for batch in batches:
             yield batch.filter(pc.not_equal(batch["kind"], _MARKS))
             if len(parcels := batch.filter(pc.equal(batch["kind"], _MARKS))):
-                (owners, places), (data, _) = _unpack(parcels), from_strings(parcels["keys"])
-                held.append((data.view(f"u{len(data) // len(owners)}"), owners, places))
+                owners, places = _unpack(parcels)
+                held.append((_keys(parcels, len(owners)), owners, places))
                 n_held += len(owners)
             if n_held > room:
                 keys, owners, places = map(np.concatenate, zip(*held))
-                findings, witnesses, places = self._settle(keys, owners, places)
+                findings, witnesses, places = self._settle(keys, owners, places, self.homes)
                 held, n_held = [(keys[witnesses], owners[witnesses], places)], len(places)
                 room = max(room, 2 * n_held)
                 yield findings
         if held:
-            yield self._settle(*map(np.concatenate, zip(*held)))[0]
+            yield self._settle(*map(np.concatenate, zip(*held)), self.homes)[0]
 
-    def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(self, batches: Batches) -> Batches:
         if arrived := list(batches):
             parcels = pa.Table.from_batches(arrived)
             ids, n_marks = _unpack(parcels.filter(pc.equal(parcels["kind"], _CENSUS)))
@@ -115,7 +121,7 @@ class Search(NamedTuple):
             yield pa.record_batch({"doc_id": ids[by_id], "n_marks": n_marks[by_id], "places": listed})
 
     def _settle(
-        self, keys: np.ndarray, owners: np.ndarray, places: np.ndarray
+        self, keys: np.ndarray, owners: np.ndarray, places: np.ndarray, n_next: int
     ) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
         """The findings among some marks, which of them stay as witnesses, and the places that those have from now."""
         order = np.argsort(keys)
@@ -129,29 +135,87 @@ class Search(NamedTuple):
         later = crowd[1:][keys[crowd[1:]] == keys[crowd[:-1]]]
         found = later if self.spare_first else crowd[places[crowd] != _REPORTED]
         found = found[np.argsort(owners[found])]
-        findings = self._homeward(_FINDINGS, owners[found], places[found])
+        findings = self._homeward(_FINDINGS, owners[found], places[found], n_next)
         witnesses, places = np.ones(len(keys), bool), places.copy()
         witnesses[later], places[found] = False, _REPORTED
         return findings, witnesses, places[witnesses]
 
-    def _homeward(self, kind: int, owners: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-        return _pack(kind, scramble(owners.view(np.uint64)) % np.uint64(self.homes), owners, places)
+    def _homeward(self, kind: int, owners: np.ndarray, places: np.ndarray, n_next: int) -> pa.RecordBatch:
+        """Parcels for the owners' homes, packed for a next stage of ``n_next`` destinations."""
+        return _pack(kind, n_next, scramble(owners.view(np.uint64)) % np.uint64(self.homes), owners, places)
+
+
+def _bundle_size(n_destinations: int) -> int:
+    """One if a task may address them all; otherwise such that senders and relays have the same fan-out."""
+    return 1 if n_destinations <= MAX_FAN_OUT else math.isqrt(n_destinations) + 1
+
+
+def _deliver(parcels: DataFrame, n_destinations: int, handle: Callable[[Batches], Batches], columns: str) -> DataFrame:
+    """Have ``handle`` read the parcels of each destination. If these are very many, a task takes several in turn."""
+    n_tasks = min(n_destinations, MAX_TASKS)
+    if (size := _bundle_size(n_destinations)) > 1:
+        # A bundle has as many relays as tasks, each for its own share of the senders.
+        lane = F.spark_partition_id() % max(1, size * n_tasks // n_destinations)
+        pooled = parcels.repartition(n_tasks, "to", lane).sortWithinPartitions("to", "kind")
+        parcels = pooled.mapInArrow(partial(_in_runs, names=("to", "kind"), handle=_relay), _PARCEL)
+    dealt = parcels.repartitionById(n_tasks, "to")
+    if n_tasks < n_destinations:
+        dealt, handle = dealt.sortWithinPartitions("to"), partial(_in_runs, names=("to",), handle=handle)
+    return dealt.mapInArrow(handle, columns)
+
+
+def _in_runs(batches: Batches, names: tuple[str, ...], handle: Callable[[Batches], Batches]) -> Batches:
+    """Stream each run of rows that agree in some columns through ``handle``."""
+
+    def pieces() -> Batches:
+        for batch in batches:
+            starts = np.flatnonzero(np.diff([batch[name].to_numpy() for name in names], prepend=-1).any(axis=0))
+            yield from (batch[first:end] for first, end in pairwise([*starts, len(batch)]))
+
+    for _, run in groupby(pieces(), lambda piece: [piece[name][0] for name in names]):
+        yield from handle(run)
+
+
+def _relay(batches: Batches) -> Batches:
+    """Deal out one bundle's parcels of one kind, a shard's worth at a time. Any that are dealt already just pass."""
+    held, n_held = [], 0
+    for batch in batches:
+        yield batch.filter(batch["onward"].is_null())
+        held.append(batch.filter(batch["onward"].is_valid()))
+        if (n_held := n_held + held[-1]["count"].to_numpy().sum()) > MARKS_PER_SHARD:
+            yield _dealt_out(pa.concat_batches(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _dealt_out(pa.concat_batches(held))
+
+
+def _dealt_out(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    kind, to = parcels["kind"][0].as_py(), parcels["to"][0].as_py() + decode(from_strings(parcels["onward"])[0])
+    return _pack(kind, 1, to, *_unpack(parcels), _keys(parcels, len(to)) if kind == _MARKS else None)
 
 
 def _pack(
-    kind: int, to: np.ndarray, owners: np.ndarray, places: np.ndarray, keys: np.ndarray | None = None
+    kind: int, n_next: int, to: np.ndarray, owners: np.ndarray, places: np.ndarray, keys: np.ndarray | None = None
 ) -> pa.RecordBatch:
-    """One parcel per destination. Owners are sent as differences, and places shifted so that none is negative."""
+    """One parcel per destination, or per bundle, addressed to its first and saying how far ``onward`` each item goes.
+
+    Owners are sent as differences, and places shifted so that none is negative.
+    """
+    size, onward = _bundle_size(n_next), None
+    if size > 1:
+        to, onward = to - to % size, (to % size).astype(np.int64)
     order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
     to, owners = to[order].astype(np.int32), owners[order]
     firsts = np.flatnonzero(np.diff(to, prepend=-1))
     bounds = np.append(firsts, len(order))
     steps = np.diff(owners, prepend=0)
     steps[firsts] = owners[firsts]
-    blobs = {"keys": pa.nulls(len(firsts))}
+    blobs = dict.fromkeys(("keys", "owners", "places", "onward"), pa.nulls(len(firsts)))
     if keys is not None:
         blobs["keys"] = to_strings(keys[order].view(np.uint8), bounds * keys.itemsize)
-    for name, (data, offsets) in (("owners", encode(steps)), ("places", encode(places[order] - _REPORTED))):
+    numbers = {"owners": steps, "places": places[order] - _REPORTED} | ({"onward": onward[order]} if size > 1 else {})
+    for name, values in numbers.items():
+        data, offsets = encode(values)
         blobs[name] = to_strings(data, offsets[bounds])
     columns = {"to": to[firsts], "kind": np.full(len(firsts), kind, np.int8), "count": np.diff(bounds)}
     return pa.record_batch(columns | {name: blob.cast(pa.binary()) for name, blob in blobs.items()})
@@ -163,3 +227,8 @@ def _unpack(parcels: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]
     walked = offsets_of(decode(from_strings(parcels["owners"])[0]))
     owners = walked[1:] - np.repeat(walked[offsets_of(counts)[:-1]], counts)
     return owners, decode(from_strings(parcels["places"])[0]) + _REPORTED
+
+
+def _keys(parcels: pa.RecordBatch, count: int) -> np.ndarray:
+    data, _ = from_strings(parcels["keys"])
+    return data.view(f"u{len(data) // count}")

@@ -42,6 +42,25 @@ def test_removal_matches_brute_force(spark, cover):
         assert kept == " ".join(word for place, word in enumerate(words) if place not in gone)
 
 
+def test_relays_and_tasks_with_several_shards_change_nothing(spark, monkeypatch):
+    for name, value in {"MARKS_PER_SHARD": 60, "MAX_FAN_OUT": 3, "MAX_TASKS": 7}.items():
+        monkeypatch.setattr(repeats, name, value)
+    given_texts = {doc_id: text for doc_id, text in texts().items() if len(text or "") < 5000}
+    expected = {doc_id: len(gone) for doc_id, gone in brute_force.removed_words(given_texts).items()}
+    assert by_id(remove_repeats(documents(spark, given_texts)), "n_removed") == expected
+
+
+@pytest.mark.parametrize("shards", [80, 2048, 10**4, 10**6, 16 * 10**6])
+def test_parcels_stay_full_however_many_the_shards(shards):
+    draw, n_marks = np.random.default_rng(0), 300_000
+    rows = np.arange(n_marks) // 500
+    marks = repeats.short_marks(rows, np.zeros(n_marks, int), draw.integers(0, 2**64, n_marks, np.uint64))
+    search = repeats.Search(lambda chunk: marks, shards, shards // 3, spare_first=False)
+    sent = pa.Table.from_batches(search.send([pa.record_batch({"doc_id": np.arange(600), "text": [""] * 600})]))
+    assert len(sent) < 5000
+    assert sent.nbytes < 9 * n_marks
+
+
 def test_tables_without_words(spark):
     assert remove_repeats(documents(spark, {})).collect() == []
     assert by_id(remove_repeats(documents(spark, {1: None})), "n_words", "removed", "kept_text") == {1: (0, [], "")}
