@@ -40,14 +40,16 @@ _LEXICAL = {
     "entropy": f"int(8 * aggregate({_SHARES}, 0D, (bits, share) -> bits - share * log2(share)))",
 }
 
-# Parts of a URL for which the blocked share of the labelled URLs is a feature.
+# Suffixes of a URL for which the blocked share of the labelled URLs is a feature.
 _PARTS = {
     "top_domain": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
     "file_suffix": "regexp_extract(path, '[.]([^./]*)$')",
-    "section": "substring_index(path, '/', 2)",
 }
+_WIDER = {"domain": "top_domain"}
 _PRIOR_URLS = 10
+_FOLDS = 5
+_FOLD = f"int(crc32(url) % {_FOLDS})"
 
 
 @dataclass(frozen=True)
@@ -68,10 +70,14 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``part_shares`` has the blocked share by ``part`` and ``value``; other values count as ``blocked_share``."""
+    """``part_counts`` has, by ``part`` and ``value``, the ``counts`` of labelled and of blocked URLs.
+
+    A share that counted a URL's own label would give it away. So URLs fall into folds by a hash, there are counts
+    without each fold, and every URL, labelled or not, takes those without its own.
+    """
 
     trees: BoostedTrees
-    part_shares: DataFrame
+    part_counts: DataFrame
     blocked_share: float
 
 
@@ -80,16 +86,14 @@ def fit(labelled: DataFrame, settings: BoostingSettings = BoostingSettings()) ->
     examples = _parsed(labelled.where("blocked IS NOT NULL"), "blocked")
     blocked_share = examples.selectExpr("(count_if(carried) + 0.5D) / (count(*) + 1)").first()[0]
     parts = ", ".join(f"'{name}', {part}" for name, part in _PARTS.items())
-    # A rare value's share would give away the labels of its few URLs, and the trees would learn nothing else.
-    part_shares = checkpoint(
-        examples.selectExpr("carried", f"stack({len(_PARTS)}, {parts}) AS (part, value)")
-        .groupBy("part", "value")
-        .agg(F.count("*").alias("urls"), F.count_if("carried").alias("blocked"))
-        .where(f"urls >= {_PRIOR_URLS}")
-        .withColumn("share", (F.col("blocked") + _PRIOR_URLS * blocked_share) / (F.col("urls") + _PRIOR_URLS))
+    counts = ", ".join(
+        f"struct(count_if(fold != {fold}) AS urls, count_if(carried AND fold != {fold}) AS blocked)"
+        for fold in range(_FOLDS)
     )
-    features = _with_features(examples, part_shares, blocked_share)
-    return UrlModel(boosting.fit(features, [*_LEXICAL, *_PARTS], "carried", settings), part_shares, blocked_share)
+    suffixes = examples.selectExpr("carried", f"{_FOLD} AS fold", f"stack({len(_PARTS)}, {parts}) AS (part, value)")
+    part_counts = checkpoint(suffixes.groupBy("part", "value").agg(F.expr(f"array({counts}) AS counts")))
+    features = _with_features(examples, part_counts, blocked_share)
+    return UrlModel(boosting.fit(features, [*_LEXICAL, *_PARTS], "carried", settings), part_counts, blocked_share)
 
 
 def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -108,7 +112,7 @@ def judge(
     decides, and block wins a tie. Where no rule fits, a probability above ``threshold`` blocks. The key is passed
     through even if null or repeated, and other columns are ignored.
     """
-    scored = _with_features(_parsed(pages, key), model.part_shares, model.blocked_share).withColumns(
+    scored = _with_features(_parsed(pages, key), model.part_counts, model.blocked_share).withColumns(
         {"decided": F.expr(_longest_rule(rules)), "block_probability": F.expr(model.trees.probability())}
     )
     return scored.select(
@@ -130,13 +134,20 @@ def _parsed(rows: DataFrame, carry: str) -> DataFrame:
     )
 
 
-def _with_features(parsed: DataFrame, part_shares: DataFrame, blocked_share: float) -> DataFrame:
+def _with_features(parsed: DataFrame, part_counts: DataFrame, blocked_share: float) -> DataFrame:
     tables = [
-        part_shares.where(f"part = '{name}'").selectExpr(f"value AS {name}", f"share AS {name}_share")
+        part_counts.where(f"part = '{name}'").selectExpr(f"value AS {name}", f"counts AS {name}_counts")
         for name in _PARTS
     ]
     joined = look_up(parsed.withColumns({name: F.expr(part) for name, part in _PARTS.items()}), tables, parsed.columns)
-    shares = {name: f"int(32 * coalesce({name}_share, {double(blocked_share)}))" for name in _PARTS}
+
+    def share(name: str) -> str:
+        """A suffix with few labelled URLs stays near the share of the wider suffix, or else of all URLs."""
+        urls, blocked = (f"coalesce({name}_counts[{_FOLD}].{count}, 0)" for count in ("urls", "blocked"))
+        prior = share(_WIDER[name]) if name in _WIDER else double(blocked_share)
+        return f"(({blocked} + {_PRIOR_URLS} * {prior}) / ({urls} + {_PRIOR_URLS}))"
+
+    shares = {name: f"int(32 * {share(name)})" for name in _PARTS}
     return joined.withColumns({name: F.expr(feature) for name, feature in (_LEXICAL | shares).items()})
 
 

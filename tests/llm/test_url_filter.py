@@ -1,12 +1,17 @@
 """URL parsing, rule precedence and the boosted trees. All URLs are made up."""
 
+import math
 import random
+import re
+import zlib
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from lapsewatch.llm import boosting, url_filter
 from lapsewatch.llm.boosting import BoostingSettings
-from lapsewatch.llm.queries import URL_RULES
+from lapsewatch.llm.queries import URL_RULES, url_verdicts
 from lapsewatch.llm.url_filter import Rule
 from lapsewatch.session import local_frame
 from tests.llm.samples import CLASHING, by_id
@@ -35,6 +40,79 @@ def pages(spark, urls):
     return local_frame(spark, rows, "page_id long, url string").selectExpr("*", *(f"1 AS `{c}`" for c in CLASHING))
 
 
+def plain_parts(url: str | None) -> tuple[str, str, str]:
+    rest, _, query = (url or "").partition("://")[2].partition("#")[0].partition("?")
+    host, slash, path = rest.partition("/")
+    return re.sub("[A-Z]", lambda found: found[0].lower(), host), slash + path, query
+
+
+def plain_rule(url: str | None) -> Rule | None:
+    host, path, _ = plain_parts(url)
+    fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    return max(fitting, key=lambda rule: len(str(rule)), default=None)
+
+
+def plain_suffixes(url: str | None) -> dict[str, str]:
+    host, path, _ = plain_parts(url)
+    name, labels = path.rpartition("/")[2], host.split(".")
+    file_suffix = name.rpartition(".")[2] if "." in name else ""
+    return {"top_domain": labels[-1], "domain": ".".join(labels[-2:]), "file_suffix": file_suffix}
+
+
+def fold_of(url: str) -> int:
+    return zlib.crc32(url.encode()) % 5
+
+
+def plain_features(url: str | None, examples: list[tuple[int, dict, bool]], prior: float) -> dict[str, int]:
+    """From labelled examples, each given by its fold and suffixes."""
+    (host, path, query), url = plain_parts(url), url or ""
+    counts = {"url_length": len(url), "host_length": len(host), "path_length": len(path)}
+    counts |= {"host_depth": len(re.findall("[^.]+", host)), "path_depth": len(re.findall("[^/]+", path))}
+    counts |= {"host_hyphens": host.count("-"), "parameters": len(re.findall("[^&;]+", query))}
+    features = {name: int(4 * math.log2(1 + count)) for name, count in counts.items()}
+    for name, part in (("digit_ratio", url), ("host_digit_ratio", host)):
+        features[name] = 32 * len(re.findall("[0-9]", part)) // max(len(part), 1)
+    features["entropy"] = int(-8 * sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values()))
+    shares = {}
+    for name, suffix in plain_suffixes(url).items():
+        alike = [blocked for fold, suffixes, blocked in examples if suffixes[name] == suffix and fold != fold_of(url)]
+        shares[name] = (sum(alike) + 10 * (shares["top_domain"] if name == "domain" else prior)) / (len(alike) + 10)
+    return features | {name: int(32 * share) for name, share in shares.items()}
+
+
+def plain_probability(trees: boosting.BoostedTrees, features: dict[str, int]) -> float:
+    margin = trees.prior
+    for tree in trees.trees:
+        node = 1
+        while node in tree.splits:
+            node = 2 * node + (features[tree.splits[node][0]] > tree.splits[node][1])
+        margin += tree.outputs[node]
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_rules_features_and_trees_match_plain_python(spark, small_dir, tmp_path, monkeypatch):
+    urls = pq.read_table(f"{small_dir}/pages.parquet")["url"].to_pylist() + [case[0] for case in CASES]
+    urls += [f"http://a-{n}.b.com/{'de' if n % 3 else 'fr'}/{n}.{'exe' if n % 3 else 'txt'}?a;b&&c" for n in range(40)]
+    pages(spark, urls).write.parquet(f"{tmp_path}/pages.parquet")
+    fits, fit = [], boosting.fit
+    monkeypatch.setattr(boosting, "fit", lambda rows, *more: fits.append((rows, fit(rows, *more))) or fits[0][1])
+    judged = url_verdicts(spark, str(tmp_path)).collect()
+    ((learned_from, trees),) = fits
+
+    labelled = [(url, plain_rule(url).verdict == "block") for url in urls if plain_rule(url)]
+    prior = (sum(blocked for _, blocked in labelled) + 0.5) / (len(labelled) + 1)
+    examples = [(fold_of(url), plain_suffixes(url), blocked) for url, blocked in labelled]
+    assert len(judged) == len(urls) and trees.trees
+    for row in judged:
+        url = urls[row.page_id]
+        rule, probability = plain_rule(url), plain_probability(trees, plain_features(url, examples, prior))
+        assert (row.host, row.path, row.rule) == (*plain_parts(url)[:2], rule and str(rule))
+        assert row.block_probability == pytest.approx(probability)
+        assert row.verdict == (rule.verdict if rule else "block" if probability > 0.5 else "allow")
+    for row in learned_from.collect():
+        assert row.asDict().items() >= plain_features(row.url, examples, prior).items()
+
+
 def test_the_longest_rule_decides_and_the_model_judges_the_rest(spark, no_broadcasts):
     table = pages(spark, [case[0] for case in CASES])
     model = url_filter.fit(url_filter.label_by_rules(table, URL_RULES), BoostingSettings(trees=1))
