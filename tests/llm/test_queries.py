@@ -1,12 +1,19 @@
 """The ready-made corpus queries on the smallest generated data set."""
 
 import zlib
+from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from lapsewatch.llm import queries, queries_sql
+from lapsewatch.llm.corpus import tokenizer_file
+from tests.llm import brute_force
+from tests.llm.samples import by_id
 from tests.support import assert_same_rows, rows_of
 
 
@@ -42,3 +49,42 @@ def test_held_out_labels_have_no_effect_on_toxicity_scores(spark, small_dir, tmp
     assert_same_rows(found, rows_of(queries.toxicity_scores(spark, str(tmp_path))), tolerance=0)
     for row in found:
         assert (row["held_out"], row["predicted"]) == (is_held_out(row["doc_id"]), row["score"] >= 0.7)
+
+
+@pytest.fixture(scope="module")
+def docs(small_dir):
+    return {row["doc_id"]: row for row in pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id").to_pylist()}
+
+
+def test_the_language_model_holds_out_its_fold(spark, small_dir, docs):
+    def is_held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % 7 == 2
+
+    counted = brute_force.unigram_scores({doc_id: row["text"] for doc_id, row in docs.items()}, is_held_out)
+    found = queries.language_model_scores(spark, small_dir)
+    assert by_id(found, "held_out") == {doc_id: is_held_out(doc_id) for doc_id in docs}
+    figures = by_id(found, "n_tokens", "n_known", "train_tokens", "base_score")
+    assert figures == {doc_id: pytest.approx(expected) for doc_id, expected in counted.items()}
+
+
+def test_token_files_hold_the_librarys_ids_in_id_order(spark, small_dir, docs):
+    library, expected, start = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), {}, 0
+    for doc_id, row in docs.items():
+        ids = np.array([*library.encode(row["text"] or "", add_special_tokens=False).ids, 0], "<u4")
+        expected[doc_id], start = (start, len(ids), zlib.crc32(ids)), start + len(ids)
+    assert by_id(queries.token_file_digests(spark, small_dir), "start", "n_tokens", "ids_crc32") == expected
+
+
+def test_piece_ids_are_the_librarys(spark, small_dir, docs):
+    library = SentencePieceProcessor(model_file=str(tokenizer_file(queries.PIECE_MODEL)))
+    expected = {doc_id: library.encode(row["text"] or "") for doc_id, row in docs.items()}
+    assert by_id(queries.piece_ids(spark, small_dir), "ids") == expected
+
+
+def test_the_mix_comes_near_every_sources_target(spark, small_dir, docs):
+    sizes, taken = Counter(), Counter()
+    for row in queries.source_mix(spark, small_dir).collect():
+        assert row.size == len(brute_force.words(docs[row.doc_id]["text"])) and row.taken <= 3 * row.size
+        sizes[docs[row.doc_id]["source"]] += row.size
+        taken[docs[row.doc_id]["source"]] += row.taken
+    assert dict(taken) == pytest.approx(brute_force.mix_targets(sizes), abs=64)
