@@ -14,7 +14,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from lapsewatch.errors import BrokenPackage, IdCollision, MissingFeatures, MissingInput, NothingToDo, UnusableIds
+from lapsewatch.errors import (
+    BrokenPackage,
+    IdCollision,
+    MissingFeatures,
+    MissingInput,
+    NothingToDo,
+    TooManyRemovals,
+    UnusableIds,
+)
 from lapsewatch.features import FeatureSpec
 from lapsewatch.jobs import daily, evaluation, exchange, loading, preparing, scorers, serving, sync, training, versions
 from lapsewatch.ml import load_scorer
@@ -35,7 +43,16 @@ from lapsewatch.streaming.scorers import score_into
 
 Arguments = argparse.Namespace
 
-USER_ERRORS = (MissingInput, MissingFeatures, UnusableIds, BrokenPackage, IdCollision, NothingToDo, FileExistsError)
+USER_ERRORS = (
+    MissingInput,
+    MissingFeatures,
+    UnusableIds,
+    BrokenPackage,
+    IdCollision,
+    TooManyRemovals,
+    NothingToDo,
+    FileExistsError,
+)
 
 # Streaming jobs by name, with the input table that each follows.
 STREAMS = {
@@ -164,7 +181,12 @@ def watch(site: Installation, args: Arguments) -> None:
 
 def pull(site: Installation, args: Arguments) -> object:
     """Take over the customers that the application has added, re-queued, edited or removed."""
-    return exchange.pull(site, _source(site.spark, args), args.flags_only)._asdict()
+    return exchange.pull(site, _source(site.spark, args), args.flags_only, args.max_removed)._asdict()
+
+
+def preview_pull(site: Installation, args: Arguments) -> DataFrame:
+    """List the customers that a pull would add, flag, edit or remove, and change nothing."""
+    return exchange.preview(site, _source(site.spark, args), args.flags_only)
 
 
 def push(site: Installation, args: Arguments) -> object:
@@ -284,13 +306,15 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (streaming, watching, following):
         options.add_argument("--every", metavar="INTERVAL", help='keep looking, e.g. "1 minute"; else catch up and end')
 
-    pulling, pushing, syncing = job(pull), job(push), job(sync_database)
+    pulling, previewing, pushing, syncing = job(pull), job(preview_pull), job(push), job(sync_database)
     syncing.add_argument("url", help="the JDBC URL")
-    for options in (pulling, pushing):
+    for options in (pulling, previewing, pushing):
         options.add_argument("url", metavar="source", help="a JDBC URL, or the folder of a stored customer table")
-    for options in (pulling, pushing, syncing):
+    for options in (pulling, previewing, pushing, syncing):
         options.add_argument("--properties", metavar="FILE", help="a JSON file of JDBC options, such as the user")
-    pulling.add_argument("--flags-only", action="store_true", help="look for changes in ids and flags alone")
+    for options in (pulling, previewing):
+        options.add_argument("--flags-only", action="store_true", help="look for changes in ids and flags alone")
+    pulling.add_argument("--max-removed", type=int, metavar="ROWS", help="change nothing if more customers are gone")
 
     options = command(query)
     options.add_argument("name", choices=catalog.queries(), metavar="name", help="one of: %(choices)s")
@@ -301,7 +325,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     showing = job(show)
     showing.add_argument("table", choices=RESULT_TABLES, metavar="table", help="one of: %(choices)s")
-    for reading in (options, showing, scoring):
+    for reading in (options, showing, scoring, previewing):
         reading.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
     return parser
 

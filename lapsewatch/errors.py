@@ -21,6 +21,10 @@ class IdCollision(ValueError):
     """The installation and a database use the same id for different rows."""
 
 
+class TooManyRemovals(ValueError):
+    """The application's table has lost more customers than a pull was allowed to remove."""
+
+
 class NothingToDo(LookupError):
     """A job lacks something it cannot work without; reports answer this with no rows."""
 
