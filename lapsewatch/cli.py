@@ -29,6 +29,7 @@ from lapsewatch.ml import load_scorer
 from lapsewatch.operators.cohorts import CohortSizes
 from lapsewatch.operators.reports import TOP_CUSTOMERS
 from lapsewatch.operators.requests import ROUTES
+from lapsewatch.operators.table_drift import table_health
 from lapsewatch.plans import catalog
 from lapsewatch.schemas import RESULT_TABLES
 from lapsewatch.session import build_session
@@ -217,6 +218,21 @@ def fit_table(spark: SparkSession, args: Arguments) -> None:
     scorers.train_on_table(spark.read.parquet(args.table), spec, args.scorer, args.version)
 
 
+def refit_table(spark: SparkSession, args: Arguments) -> None:
+    """Refit a saved scorer on the newest rows of its table, and save it as a new one."""
+    scorers.refit_on_table(spark.read.parquet(args.table), args.scorer, args.new_scorer, args.version)
+
+
+def table_drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure how far a table's features and scores have moved from a baseline, under a saved scorer."""
+    return scorers.drift_under(args.scorer, spark.read.parquet(args.baseline), spark.read.parquet(args.table))
+
+
+def judge_table(spark: SparkSession, args: Arguments) -> object:
+    """Say whether a saved scorer is GOOD, WARNING or DEGRADED on a table, and which features have drifted."""
+    return table_health(table_drift(spark, args)).first().asDict()
+
+
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score, explain and tier a Parquet table with a saved scorer."""
     return load_scorer(spark, args.scorer).transform(spark.read.parquet(args.table))
@@ -287,15 +303,20 @@ def build_parser() -> argparse.ArgumentParser:
     job(reload)
 
     exporting, fitting, scoring, following = job(export), command(fit_table), command(score), command(score_stream)
-    for options in (exporting, fitting, scoring, following):
+    refitting, drifting, judging = command(refit_table), command(table_drift), command(judge_table)
+    for options in (exporting, fitting, refitting, drifting, judging, scoring, following):
         options.add_argument("scorer", help="the scorer's folder")
-    for options in (fitting, scoring, following):
+    for options in (fitting, refitting, drifting, judging, scoring, following):
         options.add_argument("table", help="a Parquet table")
     exporting.add_argument("--route", choices=ROUTES, default="predict", help="whose score and drivers to give")
     fitting.add_argument("--id", required=True, metavar="COLUMN", help="the column that tells rows apart")
     fitting.add_argument("--features", required=True, nargs="+", metavar="COLUMN")
     fitting.add_argument("--categories", nargs="+", default=(), metavar="COLUMN", help="features that are no numbers")
     fitting.add_argument("--version", default="model_v1", help="the name that answers carry")
+    refitting.add_argument("new_scorer", help="the folder of the refitted scorer")
+    refitting.add_argument("--version", required=True, help="the name that answers carry")
+    for options in (drifting, judging):
+        options.add_argument("--baseline", required=True, metavar="TABLE", help="the Parquet table to compare with")
     following.add_argument("answers", help="the folder of the scored rows")
 
     streaming, watching = job(stream), job(watch)
@@ -325,7 +346,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     showing = job(show)
     showing.add_argument("table", choices=RESULT_TABLES, metavar="table", help="one of: %(choices)s")
-    for reading in (options, showing, scoring, previewing):
+    for reading in (options, showing, scoring, drifting, previewing):
         reading.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
     return parser
 

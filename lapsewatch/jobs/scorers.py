@@ -1,4 +1,4 @@
-"""Making scorers that run without an installation: from its serving model, or from any table."""
+"""Scorers that run without an installation: made from its serving model or any table, watched and refitted."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from lapsewatch.features import FeatureSpec
 from lapsewatch.jobs.serving import Serving
-from lapsewatch.ml import assemble_scorer, calibrate_scorer, save_scorer
+from lapsewatch.ml import assemble_scorer, calibrate_scorer, load_scorer, refit_scorer, save_scorer
 from lapsewatch.operators.requests import PREDICT, Route
+from lapsewatch.operators.table_drift import table_drift
 from lapsewatch.operators.training import fit_table
-from lapsewatch.settings import FOREST, ForestSettings
+from lapsewatch.settings import FOREST, LIMITS, ForestSettings, HealthLimits
 from lapsewatch.sources.installation import Installation
 
 
@@ -25,3 +26,15 @@ def train_on_table(
 ) -> None:
     """Fit a model on all rows of a table, calibrate it on them, and save it as a scorer that knows its features."""
     save_scorer(table.sparkSession, calibrate_scorer(fit_table(table, spec, version, settings), table), path)
+
+
+def refit_on_table(table: DataFrame, path: str, new_path: str, version: str, settings: ForestSettings = FOREST) -> None:
+    """Refit the scorer at ``path`` on a table's newest rows and save it at ``new_path``, where it stands alone."""
+    spark = table.sparkSession
+    save_scorer(spark, refit_scorer(load_scorer(spark, path), table, version, settings), new_path)
+
+
+def drift_under(path: str, baseline: DataFrame, current: DataFrame, limits: HealthLimits = LIMITS) -> DataFrame:
+    """``table_drift`` between two tables as the scorer at ``path`` sees them."""
+    scorer = load_scorer(current.sparkSession, path)
+    return table_drift(scorer.model, scorer.model_input(baseline), scorer.model_input(current), limits)

@@ -1,7 +1,8 @@
 """The prediction chain as ``pyspark.ml`` stages, which can be fitted, chained with others, saved and loaded."""
 
 from lapsewatch.ml.estimators import FeaturePreparation, RiskForest, RiskScorer, RiskTiers
-from lapsewatch.ml.scorers import assemble_scorer, calibrate_scorer, load_scorer, save_scorer
+from lapsewatch.ml.refitting import refit_scorer
+from lapsewatch.ml.scorers import Scorer, assemble_scorer, calibrate_scorer, load_scorer, save_scorer
 from lapsewatch.ml.stages import (
     ExplanationModel,
     ForestModel,
@@ -21,9 +22,11 @@ __all__ = [
     "RiskScorer",
     "RiskTiers",
     "ScoreAdjustment",
+    "Scorer",
     "TierModel",
     "assemble_scorer",
     "calibrate_scorer",
     "load_scorer",
+    "refit_scorer",
     "save_scorer",
 ]

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections import deque
+from itertools import takewhile
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.errors import MissingInput
-from lapsewatch.ml.stages import ExplanationModel, ForestModel, PreparationModel, ScoreAdjustment, TierModel
+from lapsewatch.errors import MissingInput, NoModel
+from lapsewatch.ml.stages import (
+    ExplanationModel,
+    ForestModel,
+    PreparationModel,
+    RiskForestModel,
+    ScoreAdjustment,
+    TierModel,
+)
 from lapsewatch.operators.customers import as_processed
 from lapsewatch.operators.requests import PREDICT
 from lapsewatch.operators.scoring import ExplainedModel, RiskModel
@@ -16,12 +26,42 @@ from lapsewatch.settings import Tiers
 from lapsewatch.sources.files import Folder
 
 
+class Scorer(PipelineModel):
+    """Gives what its stages give in turn, but a forest and the explanation after it share one trip to Python."""
+
+    @property
+    def model(self) -> RiskModel:
+        """The package of the first forest stage."""
+        for stage in self.stages:
+            if isinstance(stage, ForestModel | RiskForestModel):
+                return stage.model
+        raise NoModel("the scorer has no forest")
+
+    def model_input(self, table: DataFrame) -> DataFrame:
+        """The table as the model meets it: after any stages of your own that precede the preparation."""
+        leading = takewhile(lambda stage: not isinstance(stage, PreparationModel | RiskForestModel), self.stages)
+        return PipelineModel(list(leading)).transform(table)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        waiting = deque(self.stages)
+        while waiting:
+            stage = waiting.popleft()
+            # A subclass may transform differently, so only these very types are applied together.
+            if type(stage) is ForestModel and waiting and type(waiting[0]) is ExplanationModel:
+                explanation = waiting.popleft()
+                attributed = stage.score(dataset, attributions=explanation.explained.attributions())
+                dataset = explanation.name_drivers(attributed)
+            else:
+                dataset = stage.transform(dataset)
+        return dataset
+
+
 def assemble_scorer(
     explained: ExplainedModel, tiers: Tiers, score: str = PREDICT.score, n_drivers: int = PREDICT.n_drivers
-) -> PipelineModel:
+) -> Scorer:
     """A scorer from parts that are fitted already. ``tiers`` must be those of the same kind of ``score``."""
     model = explained.model
-    return PipelineModel(
+    return Scorer(
         [
             PreparationModel(model.preparation),
             ForestModel(model),
@@ -34,7 +74,7 @@ def assemble_scorer(
 
 def calibrate_scorer(
     model: RiskModel, table: DataFrame, score: str = PREDICT.score, n_drivers: int = PREDICT.n_drivers
-) -> PipelineModel:
+) -> Scorer:
     """A scorer whose background is drawn from a table, and whose thresholds are exact over all its rows.
 
     The model says which columns to read. An empty table gives no background and the default thresholds.
@@ -58,8 +98,9 @@ def save_scorer(spark: SparkSession, scorer: PipelineModel, path: str) -> None:
         folder.release(draft)
 
 
-def load_scorer(spark: SparkSession, path: str) -> PipelineModel:
+def load_scorer(spark: SparkSession, path: str) -> Scorer:
     """A saved scorer. It reads nothing outside ``path``, which must stay in place while it is used."""
     if not Folder(spark, path).exists("metadata"):
         raise MissingInput(f"there is no scorer at {path}")
-    return PipelineModel.read().session(spark).load(path)
+    loaded = PipelineModel.read().session(spark).load(path)
+    return Scorer(loaded.stages)._resetUid(loaded.uid)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.ml import Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.features import FEATURE_NAMES
@@ -82,8 +82,12 @@ class ForestModel(_PackageStage):
     """Adds the scores and label of ``RiskModel.score`` from ``prepared``, and ``is_anomaly`` and ``model_version``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.score(dataset)
+
+    def score(self, dataset: DataFrame, **also: Column) -> DataFrame:
+        """``transform``, with further functions of ``prepared`` that share the trip to the Python worker."""
         described = {"is_anomaly": F.expr("anomaly_label = -1"), "model_version": F.lit(self.model.version)}
-        return self.model.score_prepared(dataset).withColumns(described)
+        return self.model.score_prepared(dataset, **also).withColumns(described)
 
 
 class RiskForestModel(_PackageStage):
@@ -105,7 +109,10 @@ class ExplanationModel(_PackageStage, HasDriverCount):
         self._set(**values)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        attributed = dataset.withColumn("attributions", self.explained.attributions())
+        return self.name_drivers(dataset.withColumn("attributions", self.explained.attributions()))
+
+    def name_drivers(self, attributed: DataFrame) -> DataFrame:
+        """``transform`` for rows that have their ``attributions`` already."""
         return with_drivers(attributed, self.getOrDefault(self.numDrivers), names=self.model.spec.names)
 
     def write_tables(self, spark: SparkSession, path: str) -> None:

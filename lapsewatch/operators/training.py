@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from lapsewatch.errors import NoCustomers, UnusableIds
 from lapsewatch.features import TELECOM, FeatureSpec
@@ -28,10 +29,15 @@ def fit_model(
 
 def fit_table(table: DataFrame, spec: FeatureSpec, version: str, settings: ForestSettings = FOREST) -> RiskModel:
     """``fit_model`` for any table. Every sample is drawn by id, so ids must be unique and never null."""
-    rows = as_processed(table, spec)
-    if odd := rows.groupBy("id").count().where("id IS NULL OR count > 1").first():
-        raise UnusableIds(f"{spec.id_column} must tell all rows apart, but it is {odd.id} in {odd['count']} of them")
-    return fit_model(rows, version, settings, spec)
+    return fit_model(_told_apart(table, spec), version, settings, spec)
+
+
+def refit_table(table: DataFrame, parent: RiskModel, version: str, settings: ForestSettings = FOREST) -> RiskModel:
+    """``refit_model`` for the parent's kind of table. Its ids must be whole numbers too, a higher one being newer."""
+    rows = _told_apart(table, parent.spec)
+    if not isinstance(rows.schema["id"].dataType, IntegralType):
+        raise UnusableIds(f"{parent.spec.id_column} must be a whole number to tell which rows are the newest")
+    return refit_model(rows, parent, version, settings)
 
 
 def refit_model(customers: DataFrame, parent: RiskModel, version: str, settings: ForestSettings = FOREST) -> RiskModel:
@@ -69,6 +75,13 @@ def grow_models(
     return _as_models(*prepare_and_grow(customers, count, settings, spec))
 
 
+def _told_apart(table: DataFrame, spec: FeatureSpec) -> DataFrame:
+    rows = as_processed(table, spec)
+    if odd := rows.groupBy("id").count().where("id IS NULL OR count > 1").first():
+        raise UnusableIds(f"{spec.id_column} must tell all rows apart, but it is {odd.id} in {odd['count']} of them")
+    return rows
+
+
 def _as_models(preparation: Preparation, forests: DataFrame) -> list[RiskModel]:
     grown = forests.toArrow().sort_by("seed")
     return [RiskModel(f"seed_{seed}", preparation, unpack(nodes)) for seed, nodes in zip(*grown.columns)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features import FeatureSpec
+from lapsewatch.functions.numbers import as_number
 from lapsewatch.jobs import scorers
 from lapsewatch.ml import load_scorer
 from lapsewatch.operators.customers import PENDING, PROCESSED
@@ -19,6 +20,8 @@ ORDER_FEATURES = FeatureSpec.of(
     categories=("o_orderstatus", "o_orderpriority"),
 )
 
+RECENT_DAYS = 365
+
 _ANSWER = """model_version string, risk_score double, risk_tier string, anomaly_label int, is_anomaly boolean,
     summary string"""
 _PREPARED = {f"{name}_prepared": f"prepared[{place}]" for place, name in enumerate(ORDER_FEATURES.names)}
@@ -50,3 +53,34 @@ def custom_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = load_scorer(spark, path)
     scored = scorer.transform(spread(orders, ORDER_FEATURES.id_column))
     return scored.selectExpr("*", *(f"{value} AS {name}" for name, value in (_PREPARED | _ATTRIBUTED).items()))
+
+
+@returns(
+    """name string, is_feature boolean, ks_distance double, ks_band string, n_baseline bigint, n_current bigint,
+    baseline_mean double, current_mean double"""
+)
+def custom_feature_drift(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:
+    """How far the features and scores of the last ``days`` of orders have moved, under a model of the earlier ones."""
+    earlier, recent = _split_orders(open_tables(spark, data_dir).read_as_stored("orders"), days)
+    scorers.train_on_table(earlier, ORDER_FEATURES, path := scratch_path(spark, "scorer"), "earlier")
+    return scorers.drift_under(path, earlier, recent)
+
+
+@returns("o_orderkey bigint, old_score double, old_tier string, risk_score double, risk_tier string, summary string")
+def custom_feature_refit(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:
+    """Every order's score and tier under a scorer that lacks the last ``days``, and after that is refitted."""
+    orders, folder = open_tables(spark, data_dir).read_as_stored("orders"), scratch_path(spark, "scorers")
+    earlier, _ = _split_orders(orders, days)
+    scorers.train_on_table(earlier, ORDER_FEATURES, f"{folder}/old", "earlier")
+    scorers.refit_on_table(orders, f"{folder}/old", f"{folder}/new", "refitted")
+    before = load_scorer(spark, f"{folder}/old").transform(spread(orders, ORDER_FEATURES.id_column))
+    kept = (ORDER_FEATURES.id_column, *ORDER_FEATURES.names, "risk_score AS old_score", "risk_tier AS old_tier")
+    return load_scorer(spark, f"{folder}/new").transform(before.selectExpr(*kept))
+
+
+def _split_orders(orders: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
+    """The earlier orders, undated ones among them, and those of the ``days`` that end with the last order."""
+    day = as_number("o_orderdate", dict(orders.dtypes)["o_orderdate"])
+    (last_day,) = orders.selectExpr(f"coalesce(max({day}), 0)").first()
+    is_recent = f"({day} > {int(last_day) - days}) IS TRUE"
+    return orders.where(f"NOT ({is_recent})"), orders.where(is_recent)

@@ -1,6 +1,6 @@
 """Those columns of the scorer queries that DuckDB SQL can state; forests and Shapley values are beyond it."""
 
-from lapsewatch.plans.common_sql import WITH_SERVING_TIERS, finite
+from lapsewatch.plans.common_sql import KS_DISTANCES, WITH_SERVING_TIERS, finite
 
 SCORER_LABELS = f"""
 {WITH_SERVING_TIERS}
@@ -25,3 +25,28 @@ filled AS (
     FROM numbers)
 SELECT o_orderkey, {", ".join(map(_standardised, ("o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority")))}
 FROM filled"""
+
+
+def _earlier_code(name: str) -> str:
+    value = f"coalesce({name}, 'Unknown')"
+    classes = f"(SELECT list_sort(list(DISTINCT {value})) FROM sides WHERE is_left)"
+    return f"coalesce(list_position({classes}, {value}), 0) - 1"
+
+
+def _earlier_fill(name: str) -> str:
+    return f"coalesce({name}, (SELECT median({name}) FROM sides WHERE is_left), 0)"
+
+
+# Scaling keeps the order of values, so the distances need none.
+DRIFT_OF_ORDER_FEATURES = f"""
+WITH numbers AS (
+    SELECT *, {finite("o_totalprice")} AS price, (o_orderdate::DATE - DATE '1970-01-01')::DOUBLE AS day FROM orders),
+sides AS (SELECT *, (day > max(day) OVER () - 365) IS NOT TRUE AS is_left FROM numbers),
+samples AS (
+    SELECT unnest(['o_orderstatus', 'o_totalprice', 'o_orderdate', 'o_orderpriority']) AS sample, is_left,
+        unnest([{_earlier_code("o_orderstatus")}, {_earlier_fill("price")}, {_earlier_fill("day")},
+            {_earlier_code("o_orderpriority")}]) AS value
+    FROM sides),
+{KS_DISTANCES}
+SELECT sample AS name, ks_distance, count(*) FILTER (is_left) AS n_baseline, count(*) FILTER (NOT is_left) AS n_current
+FROM samples JOIN distances USING (sample) WHERE ks_distance IS NOT NULL GROUP BY sample, ks_distance"""
