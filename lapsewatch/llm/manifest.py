@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.literals import identifier
-from lapsewatch.llm.corpus import store
+from lapsewatch.llm.corpus import only, store
 from lapsewatch.llm.merkle import Shape, build_trees, folded, proof_at
 from lapsewatch.operators.joins import look_up
 from lapsewatch.session import checkpoint, local_frame, task_count
@@ -81,6 +81,14 @@ class Manifest:
         """One row per leaf: ``doc_id``, ``leaf``, ``proof``, ``subroot`` and ``root``."""
         return _with_proofs(self.parts, self.layout.shape).withColumnRenamed("key", "doc_id").drop("asked")
 
+    def proofs_of(self, chosen: DataFrame) -> DataFrame:
+        """``proofs`` for the ``doc_id``s of a table; no other proof is built. Null and unknown ids get none."""
+        places = self.parts.selectExpr("group", "part", "posexplode(keys) AS (place, doc_id)")
+        wanted = only(places, chosen.selectExpr("CAST(doc_id AS BIGINT) AS doc_id").distinct())
+        asked = wanted.groupBy("group", "part").agg(F.expr("collect_list(struct(place)) AS places"))
+        proved = _with_proofs(self.parts.join(asked.hint("merge"), ["group", "part"]), self.layout.shape, "places")
+        return proved.withColumnRenamed("key", "doc_id").drop("asked")
+
     def verify(self, docs: DataFrame) -> DataFrame:
         """Check a copy of the data set: ``proofs`` with ``folded_root``, ``verified`` and ``status``.
 
@@ -111,6 +119,23 @@ class Manifest:
         )
 
 
+def verify_excerpt(docs: DataFrame, proofs: DataFrame, root: str, layout: Layout = Layout()) -> DataFrame:
+    """Check some rows against a published ``root``, with no manifest and no trust in whoever sent the ``proofs``.
+
+    Gives ``doc_id``, ``leaf``, ``n_rows`` and ``verified`` for each distinct row. It is verified if any proof of its
+    leaf folds to the root; that shows it to be in the data set, but not how often. Null, malformed and repeated proofs
+    do no harm, other columns are ignored, and an empty table gives no rows.
+    """
+    # Were any text allowed in a step, a forged leaf that some document quotes could fold to that document's leaf.
+    sides = ("step.before", "step.after")
+    digests = " AND ".join(f"length({side}) % 64 = 0 AND NOT {side} RLIKE '[^0-9a-f]'" for side in sides)
+    sound = proofs.select("leaf", "proof").where(f"forall(proof, step -> {digests})")
+    proven = sound.where(F.expr(folded("leaf", "proof")) == root).selectExpr("leaf", "true AS verified").distinct()
+    claims = layout.leaves(docs).groupBy("key", "leaf").agg(F.count("*").alias("n_rows"))
+    checked = claims.join(proven.hint("merge"), "leaf", "left")
+    return checked.selectExpr("key AS doc_id", "leaf", "n_rows", "verified IS TRUE AS verified")
+
+
 def _with_proofs(parts: DataFrame, shape: Shape, asked: str | None = None) -> DataFrame:
     """``key``, ``leaf`` and ``proof`` for each struct with a ``place`` in the array ``asked``; by default, for all.
 

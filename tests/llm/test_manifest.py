@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from lapsewatch.llm.manifest import Layout, Manifest
-from lapsewatch.llm.merkle import Shape
+from lapsewatch.llm.manifest import Layout, Manifest, verify_excerpt
+from lapsewatch.llm.merkle import PROOF, Shape
 from lapsewatch.session import local_frame
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING, DOCUMENTS, ODD_TEXTS
@@ -57,3 +57,25 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     assert Manifest.of(table(spark, [])).verify(table(spark, [])).collect() == []
     with pytest.raises(ValueError):
         Shape(fanout=16)
+
+
+def test_an_excerpt_is_verified_by_the_published_root_alone(spark):
+    # A made-up forgery, whose leaf one of the real documents happens to quote.
+    forged = {"doc_id": 1, "text": "forged"}
+    quoting = {"doc_id": 2, "lang": None, "text": brute_force.leaf_of(forged)}
+    rows = [quoting, *made_up_rows({"en": 11, "de": 3})]
+    manifest, expected = Manifest.of(table(spark, rows), Layout(shape=Shape(2, 2))), brute_force.manifest(rows)
+    excerpt = [quoting, rows[3], rows[3], rows[13], {**rows[5], "text": "edited"}, forged, {"doc_id": None}]
+    proofs, chosen = rows_of(manifest.proofs_of(table(spark, excerpt))), {row["doc_id"] for row in excerpt}
+    assert_same_rows(proofs, [row for row in expected if row["doc_id"] in chosen])
+
+    (genuine,) = (row["proof"] for row in proofs if row["doc_id"] == 2)
+    into_quote = {"before": "1:2---64:", "after": ""}
+    assert brute_force.sha256(into_quote["before"], quoting["text"]) == brute_force.leaf_of(quoting)
+    proofs += [*proofs, *({"leaf": quoting["text"], "proof": proof} for proof in ([into_quote, *genuine], [], None))]
+    sent, root = local_frame(spark, proofs, f"leaf string, proof {PROOF}"), expected[0]["root"]
+    verdicts = verify_excerpt(table(spark, excerpt), sent, root).collect()
+    found = {row.doc_id: row.n_rows for row in verdicts if row.verified}
+    assert (found, len(verdicts)) == ({2: 1, rows[3]["doc_id"]: 2, rows[13]["doc_id"]: 1}, 6)
+    assert verify_excerpt(table(spark, excerpt), sent, "0" * 64).where("verified").isEmpty()
+    assert verify_excerpt(table(spark, []), sent, root).isEmpty()
