@@ -102,6 +102,18 @@ def cut_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
     return marked.mapInArrow(_cut, "doc_id long, text string")
 
 
+def leaked_items(benchmark: DataFrame, contamination: DataFrame) -> DataFrame:
+    """For each distinct ``item_id``, as a string: the ``n_documents`` that it occurs in, and their ``first_doc_id``.
+
+    Where a model has been trained on the corpus already, the items with no document are those still fit to test it.
+    Items without an id are left out, and other columns are ignored.
+    """
+    found = contamination.selectExpr("explode(item_ids) AS item_id", "doc_id")
+    listed = benchmark.selectExpr("string(item_id) AS item_id", "bigint(NULL) AS doc_id").where("item_id IS NOT NULL")
+    figures = F.count("doc_id").alias("n_documents"), F.min("doc_id").alias("first_doc_id")
+    return found.union(listed).groupBy("item_id").agg(*figures)
+
+
 class _Phrases:
     """A block of items: their distinct ``vocabulary``, their ``words`` as its numbers, and phrases as runs of those."""
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm import decontamination
-from lapsewatch.llm.decontamination import CorpusIndex, cut_spans, drop_contaminated
+from lapsewatch.llm.decontamination import CorpusIndex, cut_spans, drop_contaminated, leaked_items
 from lapsewatch.llm.kernels.fm_index import FMIndex, WaveletTree, suffix_array
 from lapsewatch.llm.kernels.ragged import offsets_of
 from lapsewatch.session import local_frame
@@ -83,3 +83,13 @@ def test_one_index_serves_several_benchmarks_and_spans_are_cut_from_the_text(spa
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     index = CorpusIndex.write(documents(spark, {}), f"{tmp_path}/index")
     assert index.contamination(benchmark(spark, [(1, "a")])).collect() == []
+
+
+def test_each_item_is_listed_with_the_documents_that_leak_it(spark, tmp_path):
+    texts = {9: "red fox, red fox", 4: "A red fox and a blue jay", 6: "grey owl", 7: None}
+    docs = local_frame(spark, [{"doc_id": key, "text": texts[key]} for key in texts], "doc_id long, text string")
+    items = benchmark(spark, [(1, "red fox"), (1, "blue jay"), (2, "blue jay"), (3, "elk"), (4, None), (None, "owl")])
+    found = CorpusIndex.write(docs, f"{tmp_path}/index").contamination(items)
+    leaks = sorted(map(tuple, leaked_items(items, found).collect()))
+    assert leaks == [("1", 2, 4), ("2", 1, 4), ("3", 0, None), ("4", 0, None)]
+    assert leaked_items(items.limit(0), found.limit(0)).isEmpty()
