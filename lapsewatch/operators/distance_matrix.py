@@ -26,6 +26,7 @@ FIRST_BITS, PASS_BITS, MAX_BITS = 10, 8, 58
 MAX_LISTED = 2048
 
 _PARTS_AT_ONCE = 2**18
+_PART_BYTES = 128  # no cell, and no part with its share of a histogram's row, takes more
 _FINDINGS = """pair struct<a int, b int>, size_a double, size_b double, widest double,
     cell double, before_a double, before_b double, bound double, weight double"""
 
@@ -40,8 +41,10 @@ def ks_between_all(values: DataFrame, n_sides: int) -> DataFrame:
         "struct(a, b) AS pair", *(f"0D AS {name}" for name in "size_a size_b widest cell before_a before_b".split())
     )
     in_doubt, bits, passes = values.selectExpr("side", "value", "0D AS cell"), FIRST_BITS, []
+    max_parts = n_sides * (2**FIRST_BITS + 1)
     while True:
-        passes.append(checkpoint(_examine(doubts, _histogram(in_doubt, bits))))
+        histogram = broadcast_if_small(_histogram(in_doubt, bits), max_parts * _PART_BYTES)
+        passes.append(checkpoint(_examine(doubts, histogram)))
         figures = (F.max(name).alias(name) for name in ("size_a", "size_b", "widest"))
         pairs = reduce(DataFrame.union, passes).groupBy("pair").agg(*figures)
         doubts = passes[-1].where("bound > widest")
@@ -49,12 +52,14 @@ def ks_between_all(values: DataFrame, n_sides: int) -> DataFrame:
             # A pair's cells were examined apart, so the widest gap of one may settle the others.
             doubts = look_up(doubts.drop("widest"), [checkpoint(pairs.select("pair", "widest"))], ["cell"])
             doubts = checkpoint(doubts.where("bound > widest"))
-        if bits is None or (heaviest := doubts.selectExpr("max(weight)").first()[0]) is None:
+        max_cells, heaviest = (0, 0) if bits is None else doubts.selectExpr("2 * count(*)", "max(weight)").first()
+        if not max_cells:
             break
         cells = doubts.selectExpr("explode(array(pair.a, pair.b)) AS side", "cell").distinct()
         in_doubt = values.selectExpr("side", "value", f"{_start(bits)} AS cell")
-        in_doubt = in_doubt.join(broadcast_if_small(cells), ["side", "cell"], "left_semi")
+        in_doubt = in_doubt.join(broadcast_if_small(cells, max_cells * _PART_BYTES), ["side", "cell"], "left_semi")
         bits = bits + PASS_BITS if heaviest > MAX_LISTED and bits + PASS_BITS <= MAX_BITS else None
+        max_parts = max_cells * (heaviest if bits is None else 2**PASS_BITS)
     sizes = ("bigint(size_a) AS size_a", "bigint(size_b) AS size_b")
     return pairs.selectExpr("pair.*", *sizes, "widest / (size_a * size_b) AS ks_distance")
 
@@ -73,10 +78,9 @@ def _histogram(values: DataFrame, bits: int | None) -> DataFrame:
 
 
 def _examine(doubts: DataFrame, histogram: DataFrame) -> DataFrame:
-    shared = broadcast_if_small(histogram)
     for side in "ab":
         doubts = doubts.withColumn(side, F.col(f"pair.{side}"))
-        doubts = doubts.join(shared.toDF(side, "cell", f"parts_{side}"), [side, "cell"])
+        doubts = doubts.join(histogram.toDF(side, "cell", f"parts_{side}"), [side, "cell"])
     return doubts.mapInArrow(_findings, _FINDINGS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Hint a broadcast if the table measures small enough; otherwise the join shuffles."""
-    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+def broadcast_if_small(table: DataFrame, max_bytes: float = math.inf) -> DataFrame:
+    """Hint a broadcast if the table is small enough; otherwise the join shuffles.
+
+    The table is measured, unless the caller has proven that it takes ``max_bytes`` at most and that is little enough.
+    """
+    return F.broadcast(table) if max_bytes <= BROADCAST_BYTES or fits_broadcast(table) else table.hint("merge")
 
 
 def look_up(rows: DataFrame, tables: Sequence[DataFrame], spread_by: Sequence[str] = ()) -> DataFrame:
