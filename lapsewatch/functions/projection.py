@@ -35,9 +35,10 @@ def steady_score(start: str, step: str, month_no: str | int) -> str:
     return clip(f"{first} + ({month_no} - 1) * {step}", LOWEST_SCORE, HIGHEST_SCORE)
 
 
-def noisy_scores(start: str, step: str) -> str:
-    """The scores of all months as an array. Noise depends on the month and the start only, so scenarios share it."""
-    noise = f"{double(MAX_NOISE)} * (2 * {uniform(text('noise'), f'floor(100 * {start})', 'month')} - 1)"
-    moved = clip(f"path[month - 1] + {step} + {noise}", LOWEST_SCORE, HIGHEST_SCORE)
-    path = f"aggregate(sequence(1, {MONTHS}), array({start}), (path, month) -> concat(path, array({moved})))"
-    return f"slice({path}, 2, {MONTHS})"
+def monthly_noise(start: str, month_no: int) -> str:
+    """Noise depends on the month and the start only, so scenarios share it."""
+    return f"{double(MAX_NOISE)} * (2 * {uniform(text('noise'), f'floor(100 * {start})', month_no)} - 1)"
+
+
+def next_score(score: str, step: str, noise: str) -> str:
+    return clip(f"{score} + {step} + {noise}", LOWEST_SCORE, HIGHEST_SCORE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.features import BY_COLUMN, CONTRACTS, Feature
 from lapsewatch.functions import risk
 from lapsewatch.functions.literals import double, text
-from lapsewatch.functions.projection import MONTHS, noisy_scores, scenario_steps, steady_score
+from lapsewatch.functions.projection import MONTHS, monthly_noise, next_score, scenario_steps, steady_score
 from lapsewatch.functions.validation import invalid_names, is_valid
 from lapsewatch.settings import Tiers
 
@@ -22,6 +22,7 @@ _REQUEST_FIELDS = (
     Feature("monthly_charges", limits=BY_COLUMN["monthlycharges"].limits),
 )
 _PROJECTABLE = f"{is_valid(BY_COLUMN['tenure'])} AND {is_valid(BY_COLUMN['monthlycharges'])}"
+_MONTH_NOS = range(1, MONTHS + 1)
 
 
 def judge_timelines(requests: DataFrame) -> DataFrame:
@@ -32,12 +33,13 @@ def judge_timelines(requests: DataFrame) -> DataFrame:
 def project_timelines(requests: DataFrame, *keep: str) -> DataFrame:
     """For each valid request, scenario and month: the ``steady_score`` and the ``score`` with noise."""
     terms = ("contract", "tenure", "monthly_charges")
-    scenarios = _scenarios(requests, terms, "timeline_id", *keep, "churn_risk_score AS start")
-    return scenarios.selectExpr("*", f"posexplode({noisy_scores('start', 'step')}) AS (month, noisy)").selectExpr(
+    paths = _noisy_paths(requests, terms, "churn_risk_score", "timeline_id", *keep)
+    scores = ", ".join(f"score_{month}" for month in _MONTH_NOS)
+    return paths.selectExpr("*", f"posexplode(array({scores})) AS (month, noisy)").selectExpr(
         "timeline_id",
         "scenario",
         "month + 1 AS month_no",
-        f"{steady_score('start', 'step', 'month + 1')} AS steady_score",
+        f"{steady_score('score_0', 'step', 'month + 1')} AS steady_score",
         f"{_shown('noisy')} AS score",
         *keep,
     )
@@ -48,10 +50,9 @@ def project_customers(scored: DataFrame, score: str) -> DataFrame:
 
     These are the scores that a projection request with the customer's values would get.
     """
-    started = scored.where(_PROJECTABLE).selectExpr("id", *TERMS, f"{risk.risk_score(score)} AS risk_score")
-    paths = _scenarios(started, TERMS, "id", "risk_score").selectExpr("*", f"{noisy_scores('risk_score', 'step')} path")
-    months = (f"{_shown(f'path[{month}]')} AS month_{month + 1}" for month in range(MONTHS))
-    return paths.selectExpr("id", "scenario", "risk_score", *months)
+    paths = _noisy_paths(scored.where(_PROJECTABLE), TERMS, risk.risk_score(score), "id")
+    months = (f"{_shown(f'score_{month}')} AS month_{month}" for month in _MONTH_NOS)
+    return paths.selectExpr("id", "scenario", "score_0 AS risk_score", *months)
 
 
 def retention_offers(tiered: DataFrame) -> DataFrame:
@@ -85,6 +86,20 @@ def _shown(score: str) -> str:
     return f"rint(100 * {score}) / 100"
 
 
+def _noisy_paths(rows: DataFrame, terms: tuple[str, str, str], start: str, *keep: str) -> DataFrame:
+    """Per row and scenario: the ``step``, the start as ``score_0``, and each month's score as ``score_1`` and so on.
+
+    Months are columns because Spark compiles those, whereas it interprets a fold over an array. The noise is drawn
+    before the scenarios part, once for all of them.
+    """
+    noises = {f"noise_{month}": F.expr(monthly_noise("score_0", month)) for month in _MONTH_NOS}
+    drawn = rows.withColumn("score_0", F.expr(start)).withColumns(noises)
+    paths = _scenarios(drawn, terms, *keep, "score_0", *noises)
+    for month in _MONTH_NOS:
+        paths = paths.withColumn(f"score_{month}", F.expr(next_score(f"score_{month - 1}", "step", f"noise_{month}")))
+    return paths
+
+
 def _scenarios(rows: DataFrame, terms: tuple[str, str, str], *keep: str) -> DataFrame:
     steps = scenario_steps(*terms)
     scenarios = ", ".join(f"struct({text(name)} AS scenario, {step} AS step)" for name, step in steps.items())

@@ -128,6 +128,14 @@ def test_a_customers_path_is_that_of_a_request_with_its_values(spark, awkward_di
     assert found == expected
 
 
+@pytest.mark.parametrize("query", [report_plans.project_customer_risk, requests.project_risk])
+def test_projections_leave_spark_nothing_to_interpret(spark, awkward_dir, capsys, query):
+    query(spark, awkward_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "lambdafunction" not in plan
+    assert plan.count("xxhash64(noise") == 12
+
+
 @pytest.mark.parametrize("pattern", ["DDDGGGGG", "DDGGGGG", "GDGWGGDGGGWDDGGGGGGGGGD"])
 def test_replay_across_blocks_even_if_the_start_is_never_forgotten(spark, many_slices, pattern):
     verdicts = "WWWWWWW" + pattern * 20 + "G" * 14 + "DGG" * 50
