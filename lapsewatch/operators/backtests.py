@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from lapsewatch.errors import NoCustomers
 from lapsewatch.functions.literals import double
 from lapsewatch.kernels.trees import Forest
-from lapsewatch.operators.forests import chunk_count, grow_from, pack, pool_draw, score_by_own_forest
+from lapsewatch.operators.forests import chunk_count, grow_from, pack, pool_draw, score_by_own_forest, sorting_tasks
 from lapsewatch.operators.percentiles import exact_percentiles
 from lapsewatch.operators.preparation import Preparation
 from lapsewatch.operators.scoring import as_matrix, score_with_each
 from lapsewatch.operators.training import grow_models
 from lapsewatch.schemas import FOREST_TYPE
-from lapsewatch.session import checkpoint, collect_at_most, local_frame, spread, task_count
+from lapsewatch.session import checkpoint, collect_at_most, local_frame, spread
 from lapsewatch.settings import FOREST, MAX_DAYS, ForestSettings
 
 _MIN_WINDOW = 2
@@ -39,8 +39,8 @@ def walk_forward(customers: DataFrame, preparation: Preparation, settings: Fores
     All days are fitted at once rather than one after another, and only rows that can be in a window are shuffled.
     """
     dated = customers.withColumn("arrival_date", F.expr("date(created_at)"))
-    tasks = task_count(customers)
     days = _outline_days(dated, settings.window_size)
+    tasks = sorting_tasks(customers, sum(day["n_rows"] for day in days))
     if not any(day["has_window"] for day in days):
         raise NoCustomers("no day has earlier customers to train on")
     floors = [day["window_floor"] for day in days[::_DAYS_PER_TASK]]

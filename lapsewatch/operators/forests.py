@@ -21,10 +21,12 @@ from lapsewatch.kernels.trees import LEAF, NODE_FIELDS, Forest, grow
 from lapsewatch.operators.preparation import Preparation
 from lapsewatch.operators.scoring import as_matrix
 from lapsewatch.schemas import FOREST_TYPE
+from lapsewatch.session import task_count
 from lapsewatch.settings import ForestSettings
 
 _FOREST_DTYPES = (np.int16, np.int16, np.int16, np.float64, np.int16)
 _CHUNK_ROWS = 10_000
+_TASK_ROWS = 125_000  # about 40 MB of prepared customers
 
 
 def pool_draw(seed: str | int) -> str:
@@ -72,6 +74,14 @@ def list_nodes(forests: DataFrame) -> DataFrame:
     )
 
 
+def sorting_tasks(customers: DataFrame, n_rows: int) -> int:
+    """Among how many tasks to deal ``n_rows`` customers that are sorted with their prepared values.
+
+    Those take over ten times the room of a compressed row, so one task per input split would hold gigabytes.
+    """
+    return max(task_count(customers), math.ceil(n_rows / _TASK_ROWS))
+
+
 def chunk_count(n_rows: str, tasks: int) -> str:
     """Among how many tasks to split the scoring of a group."""
     return f"least(ceil({n_rows} / {_CHUNK_ROWS}), {tasks})"

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import risk
-from lapsewatch.operators.forests import chunk_count, grow_forests, score_by_own_forest
+from lapsewatch.operators.forests import chunk_count, grow_forests, score_by_own_forest, sorting_tasks
 from lapsewatch.operators.joins import look_up
 from lapsewatch.operators.percentiles import percentiles_by_group
 from lapsewatch.operators.preparation import Preparation
-from lapsewatch.session import checkpoint, task_count
+from lapsewatch.session import checkpoint
 from lapsewatch.settings import FOREST, ForestSettings
 
 
@@ -28,8 +28,7 @@ def fit_market_forests(
 ) -> MarketForests:
     """Grow every market's forest and score its customers. The forests stay a table, however many markets there are."""
     members = customers.where("market_id IS NOT NULL")
-    tasks = task_count(members)
-    sizes = _market_sizes(members, tasks)
+    sizes, tasks = _sizes_and_tasks(members)
     sized = look_up(members, [sizes], ["id"]).withColumn("seed", F.lit(settings.seed))
     forests = checkpoint(look_up(grow_forests(sized, "market_id", preparation, settings, tasks), [sizes]))
     scores = checkpoint(score_by_own_forest(preparation.apply(sized), forests, "market_id", tasks))
@@ -41,16 +40,18 @@ def fit_market_forests(
 def score_in_markets(customers: DataFrame, preparation: Preparation, models: DataFrame) -> DataFrame:
     """Score any customers with saved market ``models``; those whose market has none are left out."""
     limits = models.select("market_id", "global_min", "cutoff", "global_max")
-    tasks = task_count(customers)
-    sizes = _market_sizes(customers, tasks).join(limits, "market_id", "left_semi")
+    sizes, tasks = _sizes_and_tasks(customers)
+    sizes = sizes.join(limits, "market_id", "left_semi")
     sized, forests = look_up(customers, [sizes], ["id"]), look_up(models.select("market_id", "forest"), [sizes])
     sized, forests = (side.where("n_chunks IS NOT NULL") for side in (sized, forests))
     return _judge(score_by_own_forest(preparation.apply(sized), forests, "market_id", tasks), limits)
 
 
-def _market_sizes(customers: DataFrame, tasks: int) -> DataFrame:
-    sizes = customers.groupBy("market_id").agg(F.count("*").alias("population"))
-    return checkpoint(sizes.selectExpr("*", f"{chunk_count('population', tasks)} AS n_chunks"))
+def _sizes_and_tasks(customers: DataFrame) -> tuple[DataFrame, int]:
+    """Each market's ``population`` and ``n_chunks``, and how many tasks all markets together call for."""
+    sizes = checkpoint(customers.groupBy("market_id").agg(F.count("*").alias("population")))
+    tasks = sorting_tasks(customers, sizes.selectExpr("sum(population)").first()[0] or 0)
+    return sizes.selectExpr("*", f"{chunk_count('population', tasks)} AS n_chunks"), tasks
 
 
 def _judge(scores: DataFrame, limits: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fitting models, against independently grown forests and the laws that any fit must obey."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -147,6 +148,16 @@ def test_each_market_is_judged_by_its_own_saved_forest(site, monkeypatch):
     pd.testing.assert_frame_equal(by_id(later), alone, check_exact=True)
 
 
+def test_markets_get_tasks_by_their_rows_however_few_the_input_splits(site, monkeypatch):
+    customers, prepare = site.customers.read().coalesce(1), site.serving_model().preparation
+    expected = by_id(markets.fit_market_forests(customers, prepare, SMALL).scores)
+    monkeypatch.setattr(forests, "_TASK_ROWS", len(expected) // 9, raising=False)
+    with mock.patch.object(markets, "grow_forests", wraps=forests.grow_forests) as grown:
+        scores = markets.fit_market_forests(customers, prepare, SMALL).scores
+    assert scores.rdd.getNumPartitions() == grown.call_args.args[-1] >= 9
+    pd.testing.assert_frame_equal(by_id(scores), expected, check_exact=True)
+
+
 @pytest.mark.parametrize("ids", ["id", "xxhash64(id) DIV 4"])
 def test_walk_forward_fits_each_day_on_its_own_window(tables, monkeypatch, ids):
     monkeypatch.setattr(backtests, "_CELL_BITS", 2)
