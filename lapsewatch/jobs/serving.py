@@ -70,7 +70,7 @@ class Serving:
         table = self.site.results("adjusted_scores")
         if table.noted("calibration") != self._name:
             explained = self.explained.explain(spread(self._processed, "id"))
-            table.replace(explained, f"scores/{uuid.uuid4().hex}", calibration=self._name)
+            table.replace(explained, f"scores/{uuid.uuid4().hex}", calibration=self._name, has_base_scores=True)
         return table.read()
 
     def get_ready(self, route: Route) -> None:
@@ -91,7 +91,9 @@ class Serving:
         return self.site.customers.read().where(PROCESSED)
 
     def _calibrate(self, score: str) -> Tiers:
-        if score == "adjusted_score":
+        """Explaining yields the base scores too, so once that is done nobody has to be scored again."""
+        kept = self.site.results("adjusted_scores")
+        if score == "adjusted_score" or (kept.noted("calibration") == self._name and kept.noted("has_base_scores")):
             return tiers.calibrate(self.adjusted_scores(), [score])[0]
         return tiers.base_tiers(self._processed, self.model)
 
