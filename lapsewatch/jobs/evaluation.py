@@ -19,7 +19,7 @@ from lapsewatch.operators import run_history
 from lapsewatch.operators.customers import PROCESSED
 from lapsewatch.operators.distances import ks_between_sides, ks_to_clipped_normal
 from lapsewatch.operators.scoring import RiskModel
-from lapsewatch.session import checkpoint, concurrently, local_frame
+from lapsewatch.session import checkpoint, concurrently, in_small_files, local_frame, scratch_path
 from lapsewatch.settings import LIMITS, HealthLimits, utc_now
 from lapsewatch.sources.installation import Installation
 
@@ -35,8 +35,14 @@ def evaluate(site: Installation, batch: str, limits: HealthLimits = LIMITS, now:
 
 
 def score_processed(site: Installation, model: RiskModel) -> DataFrame:
-    """A checkpoint of the processed customers' base scores and labels."""
-    return checkpoint(model.score(site.customers.read().where(PROCESSED)).select("base_score", "anomaly_label"))
+    """The processed customers' base scores and labels, computed once into the shared folder.
+
+    Thresholds, figures and drift take some six passes over them, and Parquet is read far faster than a checkpoint.
+    """
+    scores = model.score(site.customers.read().where(PROCESSED)).select("base_score", "anomaly_label")
+    path = scratch_path(site.spark, "scores")
+    in_small_files(scores).parquet(path)
+    return site.spark.read.schema(scores.schema).parquet(path)
 
 
 def log_run(

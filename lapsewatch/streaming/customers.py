@@ -11,7 +11,7 @@ from lapsewatch.jobs.alerts import alerting_on_failure
 from lapsewatch.operators import tallies
 from lapsewatch.operators.customers import conform, window_start
 from lapsewatch.operators.ordered import top_ranked
-from lapsewatch.session import checkpoint, collect_at_most, with_columns
+from lapsewatch.session import checkpoint, collect_at_most, in_small_files, with_columns
 from lapsewatch.settings import FOREST, LIMITS, MAX_DAYS, ForestSettings, HealthLimits
 from lapsewatch.sources import csv_files
 from lapsewatch.sources.files import Folder
@@ -59,7 +59,7 @@ def retrain_on_history(site: Installation, customers: DataFrame, settings: Fores
     # Spark's file source does not look into folders whose name begins with an underscore.
     inbox = Folder(site.spark, site / "history")
     waiting = inbox.claim("_waiting")
-    by_month.write.partitionBy("month").parquet(inbox / waiting)
+    in_small_files(by_month).partitionBy("month").parquet(inbox / waiting)
     arrivals = site.spark.readStream.schema(customers.schema).option("recursiveFileLookup", True).parquet(inbox.path)
     for month in months:
         if not inbox.exists(str(month)):
